@@ -1,0 +1,191 @@
+"""The alert rules on streams. Each job keeps ``<folder>/alerts`` equal to what a batch run gives.
+
+The rules themselves are the batch rules. What differs per job is the smallest summary of the past
+from which they can be run again for the keys that a micro-batch touches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from billsentry.functions.periods import frames_holding, month_start
+from billsentry.operators.accrual import accrual_findings
+from billsentry.operators.findings import (
+    ALERT_COLUMNS,
+    GRAIN,
+    LARGE_INCREASE,
+    MISSING_INVOICE_RULES,
+    VENDOR_NOT_SEEN,
+    as_alerts,
+)
+from billsentry.operators.skew import salted_join
+from billsentry.operators.timeline import billing_days, frame_months, frame_spend, timeline_of
+from billsentry.operators.vendor_rules import ends_silence, vendor_findings
+from billsentry.session import run_together
+from billsentry.settings import STANDARD, RuleSettings
+from billsentry.sources.cleaning import clean_rows
+from billsentry.sources.schemas import INVOICE, LINE, VENDOR
+from billsentry.storage.scratch import cached
+from billsentry.storage.tables import AppendTable, KeyedTable, Step
+from billsentry.streaming.running import StreamJob, for_each_batch
+
+# The billed months of a trailing frame are the bits of one 64-bit number.
+MAX_TRAILING_DAYS = 5 * 365
+
+
+def watch_silent_vendors(
+    raw: DataFrame, folder: str, settings: RuleSettings = STANDARD, interval: str | None = None
+) -> StreamJob:
+    """Raise long-silence alerts, and revise or withdraw them when a late invoice fills the gap.
+
+    A late invoice only ever shortens a gap. So it is enough to remember each vendor's *spells*,
+    the stretches of billing between its long silences, and not the dates inside them.
+    """
+    spark = raw.sparkSession
+    alerts = KeyedTable(spark, f"{folder}/alerts", [VENDOR])
+    spells = KeyedTable(spark, f"{folder}/spells", [VENDOR])
+
+    def store(invoices: DataFrame, step: Step) -> None:
+        pieces = billing_days(invoices).selectExpr(
+            VENDOR, "invoice_date", "first_invoice_id", "invoice_date AS last_date"
+        )
+        if spells.exists():
+            known = spells.read(matching=invoices.select(VENDOR).distinct())
+            pieces = pieces.unionByName(known)
+        with cached(_join_spells(pieces, settings)) as joined:
+            findings = vendor_findings(joined, settings, [VENDOR_NOT_SEEN])
+            run_together(
+                spark,
+                lambda: alerts.upsert(as_alerts(findings), step, clear=joined),
+                lambda: spells.upsert(joined.drop("previous_date"), step),
+            )
+
+    invoices = clean_rows(raw, INVOICE).select(*INVOICE.needed)
+    return StreamJob([for_each_batch(invoices, store, folder, "alerts", interval)], alerts.read)
+
+
+def watch_accruals(
+    raw_invoices: DataFrame,
+    raw_lines: DataFrame,
+    folder: str,
+    settings: RuleSettings = STANDARD,
+    interval: str | None = None,
+) -> StreamJob:
+    """Raise accrual alerts whichever side arrives first, once per invoice id, vendor and date.
+
+    A stream-to-stream join would keep every line for ever. This job keeps one latest period end
+    per id, and the invoices' vendors and dates. An end only grows, so alerts are never withdrawn.
+    """
+    spark = raw_invoices.sparkSession
+    alerts = KeyedTable(spark, f"{folder}/alerts", ["invoice_id", VENDOR, "alert_date"])
+    latest_ends = KeyedTable(spark, f"{folder}/latest_ends", ["invoice_id"])
+    headers = AppendTable(spark, f"{folder}/headers")
+
+    def store(rows: DataFrame, step: Step) -> None:
+        arrived = rows.where("invoice_date IS NOT NULL").drop("latest_end").distinct()
+        all_headers = arrived.unionByName(headers.read()) if headers.exists() else arrived
+        ends = rows.select("invoice_id", "latest_end")
+        if latest_ends.exists():
+            ends = ends.union(latest_ends.read(matching=rows.select("invoice_id").distinct()))
+        with cached(ends.groupBy("invoice_id").agg(F.expr("max(latest_end) latest_end"))) as touched:
+            candidates = salted_join(all_headers, touched, ["invoice_id"])
+            findings = accrual_findings(candidates, settings).distinct()
+            run_together(
+                spark,
+                lambda: alerts.upsert(as_alerts(findings), step),
+                lambda: latest_ends.upsert(touched, step),
+                lambda: headers.append(arrived, step),
+            )
+
+    period_end = "period_end_date AS latest_end"
+    invoices = clean_rows(raw_invoices, INVOICE).selectExpr(*INVOICE.ids, "invoice_date", period_end)
+    lines = clean_rows(raw_lines, LINE).selectExpr("invoice_id", period_end)
+    both = invoices.unionByName(lines, allowMissingColumns=True)
+    return StreamJob([for_each_batch(both, store, folder, "alerts", interval)], alerts.read)
+
+
+def watch_large_increases(
+    raw: DataFrame, folder: str, settings: RuleSettings = STANDARD, interval: str | None = None
+) -> StreamJob:
+    """Raise, revise and withdraw large-increase alerts as month-to-date spend changes.
+
+    An invoice is added to the state of every month whose trailing frame holds it. Spark then
+    emits just the vendor-months whose verdict may have changed, and no history is read back.
+    """
+    if settings.trailing_days > MAX_TRAILING_DAYS:
+        raise ValueError(f"a streaming mean reaches back {MAX_TRAILING_DAYS} days at most")
+    alerts = KeyedTable(raw.sparkSession, f"{folder}/alerts", [VENDOR, "alert_date"])
+    frames = frames_holding("invoice_date", settings.trailing_days)
+    months = (
+        clean_rows(raw, INVOICE)
+        .selectExpr("*", f"{month_start('invoice_date')} AS billed_month")
+        .selectExpr("*", f"explode({frames}) AS step")
+        .groupBy(VENDOR, F.expr("add_months(billed_month, step) AS invoice_month"))
+        .agg(
+            F.expr("sum(IF(step = 0, total_amount, NULL)) AS month_spend"),
+            F.expr(f"sum(total_amount) AS {frame_spend(settings)}"),
+            F.expr(f"bit_count(bit_or(shiftleft(1L, step))) AS {frame_months(settings)}"),
+        )
+        .where("month_spend IS NOT NULL")
+        .selectExpr("*", "true AS closes_month")
+    )
+
+    def store(changed: DataFrame, step: Step) -> None:
+        findings = vendor_findings(changed, settings, [LARGE_INCREASE])
+        keys = changed.selectExpr(VENDOR, f"{LARGE_INCREASE.date_style('invoice_month')} alert_date")
+        alerts.upsert(as_alerts(findings), step, clear=keys)
+
+    return StreamJob([for_each_batch(months, store, folder, "alerts", interval)], alerts.read)
+
+
+def watch_missing_invoices(
+    raw: DataFrame, folder: str, settings: RuleSettings = STANDARD, interval: str | None = None
+) -> StreamJob:
+    """Keep the missing-invoice alerts current, with their ``grain``.
+
+    A vendor's state is its set of billed months and its number of invoices on each day of the
+    month. A late invoice can move the usual day, so all alerts of a touched vendor are made anew.
+    """
+    alerts = KeyedTable(raw.sparkSession, f"{folder}/alerts", [VENDOR])
+    per_day = ", ".join(f"sum(int(day_of_month = {day}))" for day in range(1, 32))
+    vendors = (
+        clean_rows(raw, INVOICE)
+        .selectExpr("*", "day(invoice_date) AS day_of_month")
+        .groupBy(VENDOR)
+        .agg(
+            F.expr(f"collect_set({month_start('invoice_date')}) AS billed_months"),
+            F.expr(f"array({per_day}) AS per_day"),
+        )
+        .selectExpr(VENDOR, "billed_months", "int(array_position(per_day, array_max(per_day))) mode")
+    )
+
+    def store(changed: DataFrame, step: Step) -> None:
+        # These rules read neither counts nor spend from the timeline, once the usual day is known.
+        months = changed.selectExpr(
+            VENDOR, "mode", "explode(billed_months) invoice_date", "1 invoice_count", "0 day_spend"
+        )
+        timeline = timeline_of(months).withColumn("usual_day", F.col("mode"))
+        findings = vendor_findings(timeline, settings, MISSING_INVOICE_RULES)
+        alerts.upsert(as_alerts(findings, [GRAIN, *ALERT_COLUMNS]), step, clear=changed)
+
+    return StreamJob([for_each_batch(vendors, store, folder, "alerts", interval)], alerts.read)
+
+
+def _join_spells(pieces: DataFrame, settings: RuleSettings) -> DataFrame:
+    """Join stretches from ``invoice_date`` to ``last_date`` that no long silence separates."""
+    in_order = f"PARTITION BY {VENDOR} ORDER BY invoice_date, first_invoice_id"
+    before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    throughout = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        pieces.selectExpr(
+            "* EXCEPT (last_date)",
+            f"max(last_date) OVER ({before}) AS previous_date",
+            f"max(last_date) OVER ({throughout}) AS final_date",
+        )
+        .where(f"previous_date IS NULL OR {ends_silence(settings)}")
+        .selectExpr(
+            "* EXCEPT (final_date)",
+            f"coalesce(lead(previous_date) OVER ({in_order}), final_date) AS last_date",
+        )
+    )
