@@ -1,0 +1,184 @@
+"""Probabilities that put alerts in order: disputes, hidden prepayments, and vendors that return."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from billsentry.functions.parsing import AMOUNT, DATE
+from billsentry.functions.periods import (
+    date_literal,
+    midnight_literal,
+    months_apart,
+    next_month_start,
+)
+from billsentry.models.fitting import with_probability
+from billsentry.operators.skew import salted_join
+from billsentry.operators.timeline import BY_MONTH, vendor_months
+from billsentry.operators.vendor_rules import misses_next_month
+from billsentry.settings import STANDARD, RuleSettings
+from billsentry.sources.cleaning import CLEAN, verdict
+from billsentry.sources.schemas import LINE, VENDOR
+from billsentry.storage.scratch import materialize
+
+LONG_PERIOD_DAYS = 180
+RETURN_MONTHS = 3
+
+_DISPUTE_FEATURES = {
+    "size": "log_amount",
+    "above_usual": "least(greatest(log_amount - usual_log_amount, 0), 3)",
+    "below_usual": "least(greatest(usual_log_amount - log_amount, 0), 3)",
+    "credit": "total_amount < 0",
+    "no_lines": "line_total IS NULL",
+    "lines_disagree": "unpriced_lines = 0 AND line_total != total_amount",
+    "billed_ahead": f"datediff(latest_end, invoice_date) > {STANDARD.accrual_days}",
+    "billed_far_ahead": f"datediff(latest_end, invoice_date) > {LONG_PERIOD_DAYS}",
+}
+
+_RETURN_FEATURES = {
+    "history": "ln(billed_months)",
+    "came_back_before": "earlier_pauses > 0",
+    "pause_share": "earlier_pauses / billed_months",
+    "last_month_low": "least(greatest(mean_size - size, 0), 1)",
+    "last_month_high": "least(greatest(size - mean_size - 0.7, 0), 2)",
+    "tapering": "least(greatest(mean_size - recent_size, 0), 1)",
+    "unevenness": "least(size_spread, 2)",
+    "busyness": "ln(invoices_so_far / billed_months)",
+}
+
+
+def dispute_risk(
+    invoices: DataFrame, raw_lines: DataFrame, reviews: DataFrame, cutoff: date
+) -> DataFrame:
+    """The ``risk`` of a dispute for each review from ``cutoff`` on, learned from earlier verdicts.
+
+    It looks at the amount against the vendor's usual one, at whether the lines add up, and at how
+    far ahead the invoice bills. Raw lines are used, since a line without a period still has a price.
+    """
+    log_amount = "log1p(abs(double(total_amount)))"
+    usual = invoices.groupBy(VENDOR).agg(F.expr(f"avg({log_amount}) AS usual_log_amount"))
+    facts = _reviewed_invoices(invoices, raw_lines, reviews).selectExpr("*", f"{log_amount} log_amount")
+    described = salted_join(facts, usual, [VENDOR], skewed_like=invoices).selectExpr(
+        "invoice_id", *_as_numbers(_DISPUTE_FEATURES)
+    )
+    cases = materialize(salted_join(reviews, described, ["invoice_id"]))
+    earlier = f"reviewed_at < {midnight_literal(cutoff)}"
+    examples = cases.where(f"{earlier} AND disputed IN (0, 1)").selectExpr(
+        *_DISPUTE_FEATURES, "disputed AS label", "1 AS weight"
+    )
+    assembler = VectorAssembler(inputCols=list(_DISPUTE_FEATURES), outputCol="features")
+    scored = with_probability(cases.where(f"NOT {earlier}"), "risk", examples, assembler, 1e-4)
+    return scored.select("review_id", "invoice_id", "risk")
+
+
+def long_period_probability(raw_lines: DataFrame, cutoff: date) -> DataFrame:
+    """Per description: the chance that its line covers a long period, and its lines without a date.
+
+    Learns from the words and word pairs of the whole description, on clean lines received before
+    ``cutoff``. Lines are counted per description first, so each text is tokenized once per use.
+    """
+    start, end = DATE.parse("period_start_date"), DATE.parse("period_end_date")
+    known = f"received_at < {midnight_literal(cutoff)} AND {verdict(raw_lines, LINE)} = '{CLEAN}'"
+    words = r"regexp_extract_all(lower(description), r'[\p{L}\p{N}]+', 0)"
+    pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', coalesce(b, '')))"
+    texts = (
+        materialize(
+            raw_lines.where("description != ''")
+            .selectExpr(
+                "description",
+                f"{end} IS NULL AS undated",
+                f"IF({known}, datediff({end}, {start}), NULL) AS days",
+            )
+            .groupBy("description")
+            .agg(
+                F.expr("count_if(undated) AS undated_lines"),
+                F.expr(f"count_if(days > {LONG_PERIOD_DAYS}) AS long_lines"),
+                F.expr(f"count_if(days BETWEEN 0 AND {LONG_PERIOD_DAYS}) AS short_lines"),
+            )
+        )
+        .selectExpr("*", f"{words} AS words")
+        .selectExpr("* EXCEPT (words)", f"concat(words, {pairs}) AS terms")
+    )
+    examples = texts.selectExpr(
+        "terms", "stack(2, 1, long_lines, 0, short_lines) AS (label, weight)"
+    ).where("weight > 0")
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True)
+    scored = with_probability(texts, "long_probability", examples, hasher, 1e-4)
+    return scored.select("description", "undated_lines", "long_probability")
+
+
+def return_probability(invoices: DataFrame, first: date, last: date) -> DataFrame:
+    """For each month from ``first`` through ``last`` that a monthly vendor missed: will it be back?
+
+    A vendor is back if it bills in one of the next three months. The model learns from the cases
+    whose outcome was known before ``first``. It sees only what came before the missed month: earlier
+    pauses, the length of the history, and last bills that taper off or settle up.
+    """
+    so_far = f"OVER ({BY_MONTH})"
+    cases = materialize(
+        vendor_months(invoices)
+        .selectExpr("*", "log1p(abs(double(day_spend))) AS size")
+        .selectExpr(
+            "*",
+            f"count(*) {so_far} AS billed_months",
+            f"sum(invoice_count) {so_far} AS invoices_so_far",
+            f"count_if({months_apart('previous_date', 'invoice_date')} > 1) {so_far} earlier_pauses",
+            f"avg(size) {so_far} AS mean_size",
+            f"stddev_pop(size) {so_far} AS size_spread",
+            f"avg(size) OVER ({BY_MONTH} ROWS 1 PRECEDING) AS recent_size",
+        )
+        .where(misses_next_month(RuleSettings(whole_calendar=True)))
+        .selectExpr(
+            VENDOR,
+            f"{next_month_start('invoice_date')} AS missed_month",
+            f"IF({months_apart('invoice_date', 'next_date')} <= {RETURN_MONTHS + 1}, 1, 0) AS label",
+            "1 AS weight",
+            *_as_numbers(_RETURN_FEATURES),
+        )
+    )
+    examples = cases.where(f"add_months(missed_month, {RETURN_MONTHS}) < {date_literal(first)}")
+    asked = cases.where(f"missed_month BETWEEN {date_literal(first)} AND {date_literal(last)}")
+    assembler = VectorAssembler(inputCols=list(_RETURN_FEATURES), outputCol="features")
+    scored = with_probability(asked, "return_probability", examples, assembler, 1e-3)
+    return scored.select(VENDOR, "missed_month", "return_probability")
+
+
+def _reviewed_invoices(invoices: DataFrame, raw_lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per reviewed id with a clean invoice: its first delivered row, and its lines in sum."""
+    headers = invoices.selectExpr(
+        "invoice_id",
+        "period_end_date",
+        f"struct(received_at, invoice_date, total_amount, {VENDOR}) AS header",
+    )
+    line_sums = (
+        raw_lines.where("invoice_id != ''")
+        .selectExpr("*", f"{AMOUNT.parse('total_amount')} AS amount")
+        .groupBy("invoice_id")
+        .agg(
+            F.expr(f"max({DATE.parse('period_end_date')}) AS line_end"),
+            F.expr("sum(amount) AS line_total"),
+            F.expr("count_if(amount IS NULL) AS unpriced_lines"),
+        )
+    )
+    reviewed = reviews.select("invoice_id").distinct()
+    return (
+        salted_join(headers, reviewed, ["invoice_id"], "left_semi")
+        .groupBy("invoice_id")
+        .agg(F.expr("min(header) AS header"), F.expr("max(period_end_date) AS header_end"))
+        .join(line_sums, "invoice_id", "left")
+        .selectExpr(
+            "invoice_id",
+            "header.*",
+            "greatest(header_end, line_end) AS latest_end",
+            "line_total",
+            "unpriced_lines",
+        )
+    )
+
+
+def _as_numbers(features: Mapping[str, str]) -> list[str]:
+    return [f"coalesce(double({sql}), 0) AS {name}" for name, sql in features.items()]
