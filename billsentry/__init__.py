@@ -1,0 +1 @@
+"""Alerts on vendor invoices, and the reports, tables, streams and models around them, on Spark."""

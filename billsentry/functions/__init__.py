@@ -1,5 +1 @@
-"""Scalar building blocks: text validation, calendar arithmetic, exact rounding and templates.
-
-Each takes and returns Spark SQL text, for use in ``selectExpr``, ``where`` and ``F.expr``. A whole
-formula then costs one call into the JVM instead of one per operator, and runs as generated code.
-"""
+"""Column expressions: text validation, calendar arithmetic, exact rounding and templates."""

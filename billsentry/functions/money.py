@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 
-def as_total(amount: str) -> str:
-    """An amount in the type that sums of amounts are reported in."""
-    return f"CAST({amount} AS DECIMAL(28,2))"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from billsentry.functions.columns import ColumnOrName
 
-def ratio_half_even(numerator: str, denominator: str) -> str:
+AMOUNT_TYPE = "decimal(18,2)"
+TOTAL_TYPE = "decimal(28,2)"
+WIDEST_TYPE = "decimal(38,2)"
+
+
+def total_of(amounts: ColumnOrName) -> Column:
+    """The sum of amounts, or of sums of amounts, in the type that totals are reported in."""
+    return F.sum(amounts).cast(TOTAL_TYPE)
+
+
+def ratio_half_even(numerator: Column, denominator: Column) -> Column:
     """A quotient of decimals (the divisor positive), rounded half to even to two places.
 
-    Plain decimal division rounds to six places first, which can turn a near half into a half. So
+    Plain decimal division keeps as few as six places, which can turn a near half into a half. So
     the quotient is split into whole hundredths and an exact remainder, and the remainder only says
     whether the rest is below, at or above one half.
     """
-    hundredths = f"(({numerator}) * 100)"
-    remainder = f"pmod({hundredths}, {denominator})"
-    whole = f"({hundredths} - {remainder}) / ({denominator})"
-    rest = f"0.5 + 0.25 * int(sign(2 * {remainder} - ({denominator})))"
-    return f"CAST(bround({whole} + {rest}, 0) / 100 AS DECIMAL(38,2))"
+    hundredths = numerator * 100
+    remainder = F.pmod(hundredths, denominator)
+    whole = (hundredths - remainder) / denominator
+    side_of_half = F.signum(2 * remainder - denominator).cast("int")
+    rest = side_of_half * Decimal("0.25") + Decimal("0.5")
+    return (F.bround(whole + rest, 0) / 100).cast(WIDEST_TYPE)

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from billsentry.functions.columns import ColumnOrName, as_column
+from billsentry.functions.money import AMOUNT_TYPE
+
 
 @dataclass(frozen=True)
 class TextFormat:
@@ -18,26 +24,26 @@ class TextFormat:
     sql_type: str
     pattern_suffices: bool
 
-    def cast(self, text: str) -> str:
+    def cast(self, text: ColumnOrName) -> Column:
         """The typed value of a text that is known to be valid."""
-        return f"try_cast({text} AS {self.sql_type})"
+        return as_column(text).try_cast(self.sql_type)
 
-    def accepts(self, text: str) -> str:
+    def accepts(self, text: ColumnOrName) -> Column:
         """Whether the text is valid; never true for null."""
         if self.pattern_suffices:
             return self._matches(text)
-        return f"({self._matches(text)} AND {self.cast(text)} IS NOT NULL)"
+        return self._matches(text) & self.cast(text).isNotNull()
 
-    def parse(self, text: str) -> str:
+    def parse(self, text: ColumnOrName) -> Column:
         """The typed value, or null if the text is not valid."""
-        return f"CASE WHEN {self._matches(text)} THEN {self.cast(text)} END"
+        return F.when(self._matches(text), self.cast(text))
 
-    def _matches(self, text: str) -> str:
-        return f"(CAST({text} AS STRING) RLIKE r'{self.pattern}')"
+    def _matches(self, text: ColumnOrName) -> Column:
+        return as_column(text).cast("string").rlike(self.pattern)
 
 
 # Year-month-day naming a real day from year 1 on; month and day may be unpadded.
-DATE = TextFormat(r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "DATE", pattern_suffices=False)
+DATE = TextFormat(r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "date", pattern_suffices=False)
 
 # A plain number of up to 15 whole digits; it is rounded to cents, halves away from zero.
-AMOUNT = TextFormat(r"\A *[+-]?[0-9]{1,15}(?:\.[0-9]+)? *\z", "DECIMAL(18,2)", pattern_suffices=True)
+AMOUNT = TextFormat(r"\A *[+-]?[0-9]{1,15}(?:\.[0-9]+)? *\z", AMOUNT_TYPE, pattern_suffices=True)

@@ -1,71 +1,80 @@
-"""Calendar arithmetic on whole numbers, free of time zones and of the year 2038."""
+"""Calendar arithmetic on dates and whole numbers, free of time zones and of the year 2038."""
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def month_number(day: str) -> str:
-    """Months since January of year 0, so that consecutive months differ by one."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+from billsentry.functions.columns import ColumnOrName
 
 
-def quarter_number(day: str) -> str:
-    """Quarters since the start of year 0, so that consecutive quarters differ by one."""
-    return f"(year({day}) * 4 + quarter({day}) - 1)"
+def month_number(day: ColumnOrName) -> Column:
+    """A count of months in which consecutive months differ by one."""
+    return F.year(day) * 12 + F.month(day)
 
 
-def month_start(day: str) -> str:
+def quarter_number(day: ColumnOrName) -> Column:
+    """A count of quarters in which consecutive quarters differ by one."""
+    return F.year(day) * 4 + F.quarter(day)
+
+
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the day's month."""
-    return f"trunc({day}, 'month')"
+    return F.trunc(day, "month")
 
 
-def next_month_start(day: str) -> str:
+def next_month_start(day: ColumnOrName) -> Column:
     """The first day of the month after the day's."""
-    return f"add_months(trunc({day}, 'month'), 1)"
+    return F.add_months(month_start(day), 1)
 
 
-def next_quarter_start(day: str) -> str:
+def next_quarter_start(day: ColumnOrName) -> Column:
     """The first day of the quarter after the day's."""
-    return f"add_months(trunc({day}, 'quarter'), 3)"
+    return F.add_months(F.trunc(day, "quarter"), 3)
 
 
-def months_apart(earlier: str, later: str) -> str:
+def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The difference of two calendar months, days ignored: 31 March to 1 April is 1."""
-    return f"({month_number(later)} - {month_number(earlier)})"
+    return month_number(later) - month_number(earlier)
+
+
+def quarters_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The difference of two calendar quarters, days ignored: 31 March to 1 April is 1."""
+    return quarter_number(later) - quarter_number(earlier)
 
 
-def frames_holding(day: str, trailing_days: int) -> str:
-    """The months whose trailing frame holds the day's month, as offsets from it: 0, 1, 2, ..."""
-    last_reached = f"date_add({month_start(day)}, {trailing_days})"
-    return f"sequence(0, {months_apart(day, last_reached)})"
+def months_in_reach(month: ColumnOrName, days: int) -> Column:
+    """How many later months start within so many days of the given first day of a month."""
+    return months_apart(month, F.date_add(month, days))
 
 
-def days_to_month_end(day_of_month: str, month: str) -> str:
+def days_to_month_end(day_of_month: Column, month: ColumnOrName) -> Column:
     """How many days a month has from the given day on; 0 if it is too short to have that day."""
-    return f"greatest(day(last_day({month})) - {day_of_month} + 1, 0)"
+    return F.greatest(F.day(F.last_day(month)) - day_of_month + 1, F.lit(0))
 
 
-def iso_day(day: str) -> str:
+def day_in_month(day_of_month: Column, month: ColumnOrName) -> Column:
+    """That day of a month given by its first day, or the last day if the month is too short."""
+    return F.least(F.date_add(month, day_of_month - 1), F.last_day(month))
+
+
+def iso_day(day: Column) -> Column:
     """The day as "2023-04-07"."""
-    return f"CAST({day} AS STRING)"
+    return day.cast("string")
 
 
-def unpadded_day(day: str) -> str:
+def unpadded_day(day: Column) -> Column:
     """The day as "2023-4-7"."""
-    return f"concat(string(year({day})), '-', string(month({day})), '-', string(day({day})))"
+    return F.concat_ws("-", unpadded_month(day), F.day(day).cast("string"))
 
 
-def unpadded_month(day: str) -> str:
+def unpadded_month(day: Column) -> Column:
     """The day's month as "2023-4"."""
-    return f"concat(string(year({day})), '-', string(month({day})))"
-
-
-def date_literal(day: date) -> str:
-    """A Python date as SQL."""
-    return f"DATE '{day.isoformat()}'"
+    return F.concat_ws("-", F.year(day).cast("string"), F.month(day).cast("string"))
 
 
-def midnight_literal(day: date) -> str:
+def midnight(day: date) -> Column:
     """The start of a day as a timestamp without zone, the type of all arrival times."""
-    return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
+    return F.lit(day).cast("timestamp_ntz")

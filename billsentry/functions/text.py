@@ -1,31 +1,27 @@
-"""Quoting and message templates."""
+"""Missing values and message templates."""
 
 from __future__ import annotations
 
 from string import Formatter
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def identifier(name: str) -> str:
-    """A column name as SQL. Names from a file header may hold dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
+from billsentry.functions.columns import ColumnOrName, as_column
 
 
-def literal(text: str) -> str:
-    """A Python string as SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def is_filled(text: str) -> str:
+def is_filled(text: ColumnOrName) -> Column:
     """Whether a text is neither null nor empty. White space, "NA" and "null" are ordinary text."""
-    return f"({text} IS NOT NULL AND {text} != '')"
+    column = as_column(text)
+    return column.isNotNull() & (column != "")
 
 
-def fill(template: str, **values: str) -> str:
-    """The template with each ``{name}`` replaced by the SQL given for it, or else by that column."""
+def fill(template: str, **values: ColumnOrName) -> Column:
+    """The template with each ``{name}`` replaced by the given value, or else by that column."""
     parts = []
     for fixed, name, _, _ in Formatter().parse(template):
         if fixed:
-            parts.append(literal(fixed))
+            parts.append(F.lit(fixed))
         if name:
-            parts.append(f"CAST({values.get(name, identifier(name))} AS STRING)")
-    return f"concat({', '.join(parts)})"
+            parts.append(as_column(values.get(name, name)).cast("string"))
+    return F.concat(*parts)

@@ -6,18 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsentry.jobs.loading import load_uploads, quarantine
+from billsentry.jobs.loading import quarantine_table
 from billsentry.operators.alerts import all_findings, findings_as_of
-from billsentry.operators.findings import ALERT_COLUMNS, numbered_alerts
+from billsentry.operators.findings import ALERT_SCHEMA, numbered_alerts
 from billsentry.session import run_together
 from billsentry.settings import STANDARD, RuleSettings
-from billsentry.sources.cleaning import clean_rows, rejected_rows
+from billsentry.sources.cleaning import accepted, screened_rows, set_aside
 from billsentry.sources.csv_files import CsvDialect, check_output_folder, read_csv, write_csv
 from billsentry.sources.schemas import INVOICE, LINE, RecordKind
+from billsentry.sources.uploads import screened_records
 from billsentry.storage.scratch import materialize
-
-# Inside the output folder, and skipped by CSV readers: the tables with the rows set aside.
-INTAKE = "_intake"
+from billsentry.storage.tables import StoredTable
 
 
 def run_csv_job(
@@ -33,31 +32,23 @@ def run_csv_job(
 ) -> None:
     """Read both CSV inputs, apply every rule, number the alerts and write them as CSV.
 
-    The rules read a narrow, typed copy of the clean rows instead of parsing the text again and
-    again. An earlier output stays in place until the new alerts are computed and numbered.
+    Each input is parsed once, into a narrow typed copy that the rules read. Rows that are not clean
+    go to ``rejects_table``. An earlier output stays in place until the new alerts are numbered.
 
     Args:
         as_of: Ignore invoices dated after this day, and raise no alert after it.
         max_files: Write at most this many files. Each is written by one task.
     """
 
-    def intake(path: str, kind: RecordKind) -> DataFrame:
+    def take_in(path: str, kind: RecordKind) -> DataFrame:
         raw = read_csv(spark, path, kind.needed, dialect)
-        clean = clean_rows(raw, kind).select(*kind.needed)
-        return run_together(
-            spark,
-            lambda: materialize(clean),
-            lambda: quarantine(rejected_rows(raw, kind), kind, f"{output_csv}/{INTAKE}"),
-        )[0]
+        return materialize(screened_rows(raw, kind, kind.needed))
 
     check_output_folder(spark, output_csv)
     invoices, lines = run_together(
-        spark, lambda: intake(invoice_csv, INVOICE), lambda: intake(line_item_csv, LINE)
+        spark, lambda: take_in(invoice_csv, INVOICE), lambda: take_in(line_item_csv, LINE)
     )
-    if as_of:
-        alerts = numbered_alerts(findings_as_of(invoices, lines, as_of, settings))
-    else:
-        alerts = numbered_alerts(all_findings(invoices, lines, settings))
+    alerts = _alerts_and_rejects(invoices, lines, output_csv, settings, as_of)
     write_csv(alerts.coalesce(max_files) if max_files else alerts, output_csv)
 
 
@@ -68,18 +59,48 @@ def run_uploads_job(
     settings: RuleSettings = STANDARD,
 ) -> None:
     """The same run over uploaded files, each read by its own header and all of them pooled."""
-    spark, folder = invoice_files.sparkSession, f"{output_csv}/{INTAKE}"
+    spark = invoice_files.sparkSession
     check_output_folder(spark, output_csv)
     invoices, lines = run_together(
         spark,
-        lambda: load_uploads(invoice_files, INVOICE, INVOICE.needed, folder).clean,
-        lambda: load_uploads(line_files, LINE, LINE.needed, folder).clean,
+        lambda: materialize(screened_records(invoice_files, INVOICE, INVOICE.needed)),
+        lambda: materialize(screened_records(line_files, LINE, LINE.needed)),
     )
-    write_csv(numbered_alerts(all_findings(invoices, lines, settings)), output_csv)
+    write_csv(_alerts_and_rejects(invoices, lines, output_csv, settings), output_csv)
 
 
 def read_alerts_csv(spark: SparkSession, output_csv: str) -> DataFrame:
     """The alerts that a run has written. Vendor alerts have an empty ``invoice_id``."""
-    schema = ", ".join(["alert_id BIGINT", *(f"{name} STRING" for name in ALERT_COLUMNS)])
+    schema = f"alert_id BIGINT, {ALERT_SCHEMA}"
     alerts = spark.read.csv(output_csv, schema, header=True, escape='"', multiLine=True)
     return alerts.fillna("", ["invoice_id"])
+
+
+def rejects_table(spark: SparkSession, output_csv: str, kind: RecordKind) -> StoredTable:
+    """The rows that a run has set aside. CSV readers of the output folder skip them."""
+    return quarantine_table(spark, f"{output_csv}/_quarantine", kind)
+
+
+def _alerts_and_rejects(
+    screened_invoices: DataFrame,
+    screened_lines: DataFrame,
+    output_csv: str,
+    settings: RuleSettings,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Number the alerts of the clean rows, and meanwhile store the rejected ones."""
+    spark = screened_invoices.sparkSession
+
+    def number_alerts() -> DataFrame:
+        invoices, lines = accepted(screened_invoices), accepted(screened_lines)
+        if as_of:
+            return numbered_alerts(findings_as_of(invoices, lines, as_of, settings))
+        return numbered_alerts(all_findings(invoices, lines, settings))
+
+    alerts, _, _ = run_together(
+        spark,
+        number_alerts,
+        lambda: rejects_table(spark, output_csv, INVOICE).replace(set_aside(screened_invoices)),
+        lambda: rejects_table(spark, output_csv, LINE).replace(set_aside(screened_lines)),
+    )
+    return alerts

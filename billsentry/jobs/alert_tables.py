@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsentry.functions.periods import month_start
 from billsentry.operators.findings import (
     ALERT_COLUMNS,
-    alert_order,
+    ALERT_SCHEMA,
     as_alerts,
     daily,
     numbered_alerts,
+    with_alert_ids,
     with_texts,
 )
-from billsentry.operators.ordering import numbered
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 from billsentry.storage.tables import MonthlyTable, Step, StoredTable
@@ -37,29 +37,33 @@ def publish_alerts(table: MonthlyTable, findings: DataFrame, run: str) -> None:
     ids that it would have given; restarting a finished one does nothing.
     """
     if not table.includes(Step(run)):
-        alerts = numbered_alerts(_with_month(findings), [*ALERT_COLUMNS, "alert_month"])
-        table.replace(alerts, Step(run))
+        table.replace(numbered_alerts(findings, [*ALERT_COLUMNS, _alert_month()]), Step(run))
 
 
 def store_alerts(table: MonthlyTable, findings: DataFrame, run: str) -> None:
     """Like ``publish_alerts`` without ids, so that single months can be backfilled later."""
-    table.replace(as_alerts(_with_month(findings), ["alert_month", *ALERT_COLUMNS]), Step(run))
+    table.replace(as_alerts(findings, [_alert_month(), *ALERT_COLUMNS]), Step(run))
 
 
 def backfill_alerts(table: MonthlyTable, findings: DataFrame, first: date, last: date) -> None:
     """Replace the months from ``first`` through ``last`` by what the findings give for them.
 
     The findings have to come from the whole history, since a vendor's usual day depends on all of
-    it. Only those inside the range are turned into alerts and written.
+    it. Only those inside the range are turned into texts and written.
     """
     if first > last:
         raise ValueError(f"the range {first} to {last} is empty")
-    alerts = as_alerts(_with_month(findings), ["alert_month", *ALERT_COLUMNS])
-    table.replace_months(alerts, first, last)
+    table.replace_months(as_alerts(findings, [_alert_month(), *ALERT_COLUMNS]), first, last)
+
+
+def alert_history_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table at ``path``, with one row for every alert that any merged run has raised."""
+    schema = f"alert_id BIGINT, rule_name STRING, {ALERT_SCHEMA}, status STRING"
+    return StoredTable(spark, path, schema)
 
 
 def merge_run(table: StoredTable, findings: DataFrame, run: str) -> None:
-    """Merge the distinct alerts of a run into a table of all alerts ever raised.
+    """Merge the distinct alerts of a run into an ``alert_history_table``.
 
     Stored alerts keep their ``alert_id``, and alerts not seen before get greater ones. ``status``
     says what this run did to each: ``new``, ``unchanged``, ``updated`` (its text), ``withdrawn``,
@@ -67,35 +71,30 @@ def merge_run(table: StoredTable, findings: DataFrame, run: str) -> None:
     """
     if table.includes(Step(run)):
         return
-    raised = daily(materialize(findings.distinct()))
-    if not table.exists():
-        table.replace(_as_new(raised, first_id=0), Step(run))
-        return
-    stored, current = table.read(), with_texts(raised)
+    stored, raised = table.read(), daily(materialize(findings.distinct()))
+    current = with_texts(raised)
     unseen = current.join(stored, ALERT_IDENTITY, "left_anti").select(raised.columns)
-    next_id = stored.agg(F.expr("coalesce(max(alert_id) + 1, 0)")).first()[0]
-    table.replace(_revised(stored, current).unionByName(_as_new(unseen, next_id)), Step(run))
+    next_id = stored.agg(F.coalesce(F.max("alert_id") + 1, F.lit(0))).first()[0]
+    added = with_texts(with_alert_ids(unseen, next_id)).withColumn("status", F.lit("new"))
+    table.replace(_revised(stored, current).union(added.select(stored.columns)), Step(run))
 
 
-def _with_month(findings: DataFrame) -> DataFrame:
-    """All days of a finding lie in one month."""
-    return findings.selectExpr("*", f"{month_start('alert_day')} AS alert_month")
-
-
-def _as_new(days: DataFrame, first_id: int) -> DataFrame:
-    alerts = with_texts(numbered(days, alert_order(), "alert_id", first_id))
-    return alerts.selectExpr("alert_id", "rule_name", *ALERT_COLUMNS, "'new' AS status")
+def _alert_month() -> Column:
+    return month_start("alert_day").alias("alert_month")
 
 
 def _revised(stored: DataFrame, current: DataFrame) -> DataFrame:
-    status = """CASE WHEN current_text IS NULL THEN 'withdrawn'
-                     WHEN status = 'withdrawn' THEN 'reopened'
-                     WHEN current_text = alert_text THEN 'unchanged'
-                     ELSE 'updated' END"""
-    texts = current.selectExpr(*ALERT_IDENTITY, "alert_text AS current_text")
+    """The stored alerts with the text and status that the current ones give them."""
+    current_text = F.col("current_text")
+    status = (
+        F.when(current_text.isNull(), "withdrawn")
+        .when(F.col("status") == "withdrawn", "reopened")
+        .when(current_text == F.col("alert_text"), "unchanged")
+        .otherwise("updated")
+    )
+    texts = current.select(*ALERT_IDENTITY, F.col("alert_text").alias("current_text"))
     return (
         stored.join(texts, ALERT_IDENTITY, "left")
-        .withColumn("status", F.expr(status))
-        .withColumn("alert_text", F.coalesce("current_text", "alert_text"))
+        .withColumns({"status": status, "alert_text": F.coalesce(current_text, "alert_text")})
         .select(stored.columns)
     )

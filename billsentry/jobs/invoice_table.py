@@ -39,8 +39,7 @@ class InvoiceTable:
     def changes_from(self, corrections: DataFrame) -> DataFrame:
         """The versions that a feed would store, each with the one that it has ``replaced``."""
         corrected = corrected_versions(corrections)
-        stored = self.versions.read(matching=corrected.select("invoice_id"))
-        return effective_changes(stored, corrected)
+        return effective_changes(self.versions.lookup(corrected), corrected)
 
     def apply(self, corrections: DataFrame, changes: DataFrame, step: Step) -> None:
         """The second half of ``merge``, for callers that need the changes themselves."""

@@ -3,53 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from billsentry.session import run_together
-from billsentry.sources.cleaning import clean_rows, rejected_rows
+from billsentry.sources.cleaning import accepted, screened_rows, set_aside
 from billsentry.sources.schemas import RecordKind
-from billsentry.sources.uploads import clean_records, judged_records, rejected_records
-from billsentry.storage.scratch import cached
-from billsentry.storage.tables import StoredTable
+from billsentry.sources.uploads import screened_records
+from billsentry.storage.tables import AppendTable, StoredTable
 
 
-class Loaded(NamedTuple):
-    """What a load has stored."""
+class IntakeTable(AppendTable):
+    """A typed table and its quarantine, stored in ``<folder>/<table>`` with a folder per verdict.
 
-    clean: DataFrame
-    rejected: DataFrame
+    One pass over the input writes both, and they change together.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, kind: RecordKind) -> None:
+        super().__init__(spark, f"{folder}/{kind.table}", split_by=["verdict"])
 
-def load_rows(raw: DataFrame, kind: RecordKind, columns: Sequence[str], folder: str) -> Loaded:
-    """Store the ``columns`` of the clean rows in ``<folder>/<table>``, and quarantine the others."""
-    return _store(clean_rows(raw, kind).select(*columns), rejected_rows(raw, kind), kind, folder)
+    def clean(self) -> DataFrame:
+        """The typed rows."""
+        return accepted(self.read())
 
-
-def load_uploads(files: DataFrame, kind: RecordKind, columns: Sequence[str], folder: str) -> Loaded:
-    """Like ``load_rows`` for the records of uploaded files, each stored with its ``file_id``."""
-    extra = [name for name in columns if name not in kind.needed]
-    with cached(judged_records(files, kind, extra)) as records:
-        clean = clean_records(records, kind).select("file_id", *columns)
-        return _store(clean, rejected_records(records), kind, folder)
+    def rejected(self) -> DataFrame:
+        """The other rows as they were delivered, with the ``reason``."""
+        return set_aside(self.read())
 
 
-def quarantine(rejected: DataFrame, kind: RecordKind, folder: str) -> DataFrame:
-    """Store rejected rows in ``<folder>/<table>_rejected``, in place of an earlier load's."""
-    return _replace(rejected, f"{folder}/{kind.table}_rejected")
+def load_rows(raw: DataFrame, kind: RecordKind, columns: Sequence[str], folder: str) -> IntakeTable:
+    """Store the ``columns`` of the clean rows and quarantine the others, replacing earlier ones."""
+    table = IntakeTable(raw.sparkSession, folder, kind)
+    table.replace(screened_rows(raw, kind, columns))
+    return table
 
 
-def _store(clean: DataFrame, rejected: DataFrame, kind: RecordKind, folder: str) -> Loaded:
-    stored = run_together(
-        clean.sparkSession,
-        lambda: _replace(clean, f"{folder}/{kind.table}"),
-        lambda: quarantine(rejected, kind, folder),
-    )
-    return Loaded(*stored)
+def load_uploads(
+    files: DataFrame, kind: RecordKind, columns: Sequence[str], folder: str
+) -> IntakeTable:
+    """Like ``load_rows`` for the records of uploaded files, each stored with its ``file_id``."""
+    table = IntakeTable(files.sparkSession, folder, kind)
+    table.replace(screened_records(files, kind, columns))
+    return table
 
 
-def _replace(rows: DataFrame, path: str) -> DataFrame:
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
+def quarantine_table(spark: SparkSession, folder: str, kind: RecordKind) -> StoredTable:
+    """The table for the rejected rows of a job that does not keep the clean ones."""
+    return StoredTable(spark, f"{folder}/{kind.table}_rejected")

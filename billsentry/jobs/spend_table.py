@@ -2,50 +2,51 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
-from billsentry.functions.periods import midnight_literal
-from billsentry.reports.spend import month_totals
-from billsentry.sources.schemas import VENDOR
+from billsentry.functions.money import TOTAL_TYPE, total_of
+from billsentry.operators.timeline import month_totals
+from billsentry.sources.schemas import VENDOR, VENDOR_MONTH
+from billsentry.storage.scratch import cached, materialize
 from billsentry.storage.tables import KeyedTable, Step
 
-VENDOR_MONTH = [VENDOR, "invoice_month"]
+_SCHEMA = f"""{VENDOR} STRING, invoice_month DATE, spend {TOTAL_TYPE}, invoice_count BIGINT,
+    first_invoice_date DATE, delivery_count BIGINT"""
 
 
 def vendor_month_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at ``path``, with one row per vendor and month."""
-    return KeyedTable(spark, path, VENDOR_MONTH)
+    return KeyedTable(spark, path, VENDOR_MONTH, _SCHEMA)
 
 
 def apply_delivery(table: KeyedTable, invoices: DataFrame, delivery: str) -> None:
     """Add a named delivery to the months that it touches. A name is only ever applied once."""
-    if table.includes(Step(delivery)):
-        return
-    totals = month_totals(invoices).selectExpr("*", "1L AS delivery_count")
-    if table.exists():
-        totals = (
-            totals.unionByName(table.read(matching=totals.select(VENDOR_MONTH)))
-            .groupBy(VENDOR_MONTH)
-            .agg(
-                F.expr(f"{as_total('sum(spend)')} AS spend"),
-                F.expr("sum(invoice_count) AS invoice_count"),
-                F.expr("min(first_invoice_date) AS first_invoice_date"),
-                F.expr("sum(delivery_count) AS delivery_count"),
-            )
-        )
-    table.upsert(totals, Step(delivery))
+    with cached(month_totals(invoices)) as totals:
+        _add_totals(table, totals, delivery)
 
 
 def apply_yearly_deliveries(table: KeyedTable, invoices: DataFrame) -> None:
-    """Apply the invoices as one delivery per year of arrival, from the first unfinished one on."""
-    years = sorted(year for (year,) in invoices.select(F.year("received_at")).distinct().collect())
-    for year in years:
-        start = midnight_literal(date(year, 1, 1))
-        arrived = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 YEAR"
-        apply_delivery(table, invoices.where(arrived), f"received-{year}")
-    if not years:
-        apply_delivery(table, invoices, "nothing-received")
+    """Apply the invoices as one delivery per year of arrival, from the first unfinished one on.
+
+    One pass sums all years, so the invoices are not read again for each.
+    """
+    by_arrival = invoices.withColumn("year", F.year("received_at"))
+    totals = materialize(month_totals(by_arrival, "year"))
+    for (year,) in sorted(totals.select("year").distinct().collect()):
+        _add_totals(table, totals.where(F.col("year") == year).drop("year"), f"received-{year}")
+
+
+def _add_totals(table: KeyedTable, totals: DataFrame, delivery: str) -> None:
+    merged = (
+        totals.withColumn("delivery_count", F.lit(1))
+        .unionByName(table.lookup(totals))
+        .groupBy(*VENDOR_MONTH)
+        .agg(
+            total_of("spend").alias("spend"),
+            F.sum("invoice_count").alias("invoice_count"),
+            F.min("first_invoice_date").alias("first_invoice_date"),
+            F.sum("delivery_count").alias("delivery_count"),
+        )
+    )
+    table.upsert(merged, Step(delivery))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions.periods import month_number
-from billsentry.operators.skew import salted_join, spread_by
+from billsentry.models.fitting import clipped
+from billsentry.operators.skew import salted_join
+from billsentry.operators.timeline import month_totals
 from billsentry.reports.alert_counts import with_category
-from billsentry.reports.spend import month_totals
-from billsentry.sources.schemas import VENDOR
+from billsentry.sources.schemas import VENDOR, VENDOR_MONTH
 from billsentry.storage.scratch import materialize
 
 # While fitting, a deviation of log spend counts as this much at most, so spikes teach nothing.
-CLIP = 1.0
+MAX_DEVIATION = 1.0
+# Likewise for the distance from a vendor's middle month, so a mistyped year gets no leverage.
+MAX_YEARS = 3.0
 # How much evidence it takes to move an estimate half the way from its prior: vendor-months for a
 # category's season, squared years for a trend, and months for a vendor's own spread.
 SEASON_PRIOR = 10
@@ -25,9 +28,6 @@ MIN_SPREAD = 0.05
 _MEDIAN_TO_SPREAD = 1.4826
 _MEAN_TO_SPREAD = 1.2533
 
-_OF_VENDOR = f"OVER (PARTITION BY {VENDOR})"
-_OF_CATEGORY = "OVER (PARTITION BY category)"
-
 
 def anomaly_scores(invoices: DataFrame, directory: DataFrame) -> DataFrame:
     """Per vendor-month: its ``spend``, the ``expected_spend``, and an ``anomaly_score``.
@@ -37,68 +37,73 @@ def anomaly_scores(invoices: DataFrame, directory: DataFrame) -> DataFrame:
     beyond 4 or so is worth a look. A vendor's trend and spread start from its category's and become
     its own as its history grows. A month that nets a credit is scored as one without spend.
     """
-    month = month_number("invoice_month")
-    months = materialize(
-        with_category(spread_by(month_totals(invoices), VENDOR), directory)
-        .selectExpr("*", "log1p(greatest(double(spend), 0)) AS size")
-        .selectExpr(
-            VENDOR,
-            "invoice_month",
-            "category",
-            "spend",
-            "size",
-            "month(invoice_month) AS season",
-            f"size - median(size) {_OF_VENDOR} AS deviation",
-            # A mistyped year must not get the leverage of decades.
-            f"{_clipped(f'({month} - median({month}) {_OF_VENDOR}) / 12', 3)} AS years",
-        )
-    )
-    with_peers = salted_join(months, materialize(_category_effects(months)), ["category", "season"])
-    own_trend = (
-        f"sum(years * {_clipped('unexplained')}) {_OF_VENDOR}"
-        f" / (sum(years * years) {_OF_VENDOR} + {TREND_PRIOR})"
-    )
-    own_spread = f"{_MEDIAN_TO_SPREAD} * median(abs(residual)) {_OF_VENDOR}"
-    spread = f"(others * {own_spread} + {SPREAD_PRIOR} * peer_spread) / (others + {SPREAD_PRIOR})"
+    months = materialize(_centred_months(invoices, directory))
+    peers = materialize(_category_effects(months))
+
+    years, residual = F.col("years"), F.col("residual")
+    unexplained = F.col("deviation") - F.col("season_effect") - F.col("peer_trend") * years
+    rise = _of_vendor(F.sum(years * clipped(unexplained, -MAX_DEVIATION, MAX_DEVIATION)))
+    own_trend = rise / (_of_vendor(F.sum(years * years)) + TREND_PRIOR)
+
+    other_months = _of_vendor(F.count("*")) - 1
+    own_share = other_months / (other_months + SPREAD_PRIOR)
+    own_spread = _MEDIAN_TO_SPREAD * _of_vendor(F.median(F.abs(residual)))
+    spread = own_share * own_spread + (1 - own_share) * F.col("peer_spread")
     return (
-        spread_by(with_peers, VENDOR)
-        .selectExpr("*", "deviation - season_effect - peer_trend * years AS unexplained")
-        .selectExpr(
-            "*", f"unexplained - years * {own_trend} AS residual", f"count(*) {_OF_VENDOR} - 1 others"
-        )
-        .selectExpr(
-            VENDOR,
-            "invoice_month",
+        salted_join(months, peers, ["category", "season"])
+        .withColumn("residual", unexplained - own_trend * years)
+        .select(
+            *VENDOR_MONTH,
             "category",
             "spend",
-            "greatest(expm1(size - residual), 0) AS expected_spend",
-            f"residual / greatest({spread}, {MIN_SPREAD}) AS anomaly_score",
+            F.greatest(F.expm1(F.col("log_spend") - residual), F.lit(0.0)).alias("expected_spend"),
+            (residual / F.greatest(spread, F.lit(MIN_SPREAD))).alias("anomaly_score"),
         )
     )
 
 
+def _centred_months(invoices: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each month's ``deviation`` of log spend, and its ``years``, from the vendor's median."""
+    log_spend = F.log1p(F.greatest(F.col("spend").cast("double"), F.lit(0.0)))
+    month = month_number("invoice_month")
+    years = (month - _of_vendor(F.median(month))) / 12
+    return with_category(month_totals(invoices), directory).select(
+        *VENDOR_MONTH,
+        "category",
+        "spend",
+        log_spend.alias("log_spend"),
+        F.month("invoice_month").alias("season"),
+        (log_spend - _of_vendor(F.median(log_spend))).alias("deviation"),
+        clipped(years, -MAX_YEARS, MAX_YEARS).alias("years"),
+    )
+
+
 def _category_effects(months: DataFrame) -> DataFrame:
     """Per category and month of the year: ``season_effect``, ``peer_trend`` and ``peer_spread``."""
+    years, deviation = F.col("years"), clipped(F.col("deviation"), -MAX_DEVIATION, MAX_DEVIATION)
+
+    def all_year(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("category"))
+
     return (
-        months.selectExpr("*", f"{_clipped('deviation')} AS clipped")
-        .groupBy("category", "season")
+        months.groupBy("category", "season")
         .agg(
-            F.expr("count(*) AS months"),
-            F.expr("sum(clipped) AS total"),
-            F.expr("sum(abs(clipped)) AS distance"),
-            F.expr("sum(years * clipped) AS rise"),
-            F.expr("sum(years * years) AS run"),
+            F.count("*").alias("months"),
+            F.sum(deviation).alias("total"),
+            F.sum(F.abs(deviation)).alias("distance"),
+            F.sum(years * deviation).alias("rise"),
+            F.sum(years * years).alias("run"),
         )
-        .selectExpr(
+        .select(
             "category",
             "season",
-            f"total / (months + {SEASON_PRIOR}) AS season_effect",
-            f"sum(rise) {_OF_CATEGORY} / (sum(run) {_OF_CATEGORY} + {TREND_PRIOR}) AS peer_trend",
-            f"{_MEAN_TO_SPREAD} * sum(distance) {_OF_CATEGORY} / sum(months) {_OF_CATEGORY}"
-            " AS peer_spread",
+            (F.col("total") / (F.col("months") + SEASON_PRIOR)).alias("season_effect"),
+            (all_year("rise") / (all_year("run") + TREND_PRIOR)).alias("peer_trend"),
+            (_MEAN_TO_SPREAD * all_year("distance") / all_year("months")).alias("peer_spread"),
         )
     )
 
 
-def _clipped(value: str, limit: float = CLIP) -> str:
-    return f"least(greatest({value}, {-limit}), {limit})"
+def _of_vendor(aggregate: Column) -> Column:
+    """An aggregate over the vendor's months, of which there are no more than the calendar has."""
+    return aggregate.over(Window.partitionBy(VENDOR))

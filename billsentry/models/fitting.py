@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billsentry.functions.columns import ColumnOrName
+from billsentry.storage.scratch import temporary_folder
+
+
+def clipped(value: Column, lowest: float, highest: float) -> Column:
+    """The value, or the nearer bound if it lies outside them. Null counts as too low."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
+def log_size(amount: ColumnOrName) -> Column:
+    """The size of an amount on a scale of ratios; a credit counts like a charge."""
+    return F.log1p(F.abs(amount).cast("double"))
+
+
+def as_features(features: Mapping[str, Column]) -> list[Column]:
+    """Numbers and truth values as named doubles, with 0 for null."""
+    return [F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items()]
+
 
 def cohort_medians(examples: DataFrame, cohort: Sequence[str], min_examples: int = 5) -> DataFrame:
     """Per cohort, the ``median`` of ``outcome`` and the ``mean_error`` of predicting it.
@@ -18,20 +36,17 @@ def cohort_medians(examples: DataFrame, cohort: Sequence[str], min_examples: int
     to be whole numbers from a limited range. In return it is exact, the same for any partitioning,
     and no cohort's examples meet in one task. Cohorts with too few examples are left out.
     """
-    same_cohort = f"PARTITION BY {', '.join(cohort)}"
-    past_half = f"2 * sum(count) OVER ({same_cohort} ORDER BY outcome) >= sum(count) OVER ({same_cohort})"
+    same_cohort, count, outcome = Window.partitionBy(*cohort), F.col("count"), F.col("outcome")
+    so_far = F.sum(count).over(same_cohort.orderBy(outcome))
     return (
-        examples.groupBy(*cohort, "outcome")
+        examples.groupBy(*cohort, outcome)
         .count()
-        .selectExpr("*", f"{past_half} AS past_half")
-        .selectExpr("*", f"min(IF(past_half, outcome, NULL)) OVER ({same_cohort}) AS median")
+        .withColumn("examples", F.sum(count).over(same_cohort))
+        .where(F.col("examples") >= min_examples)
+        .withColumn("past_half", 2 * so_far >= F.col("examples"))
+        .withColumn("median", F.min(F.when(F.col("past_half"), outcome)).over(same_cohort))
         .groupBy(*cohort, "median")
-        .agg(
-            F.expr("sum(count) AS examples"),
-            F.expr("sum(count * abs(outcome - median)) / sum(count) AS mean_error"),
-        )
-        .where(f"examples >= {min_examples}")
-        .drop("examples")
+        .agg((F.sum(count * F.abs(outcome - F.col("median"))) / F.sum(count)).alias("mean_error"))
     )
 
 
@@ -52,8 +67,12 @@ def with_probability(
     weights = dict(examples.groupBy("label").sum("weight").collect())
     if len(weights) < 2:
         return rows.withColumn(name, F.lit((weights.get(1, 0) + 1) / (sum(weights.values()) + 2)))
-    model = LogisticRegression(
+    regression = LogisticRegression(
         weightCol="weight", regParam=penalty, standardization=False, maxIter=iterations, tol=1e-4
-    ).fit(featurizer.transform(examples))
-    scored = model.transform(featurizer.transform(rows))
+    )
+    # A model fresh from training holds on to the session, which cannot be sent to the executors
+    # once anything in it has used an Observation. A model that was saved and loaded does not.
+    path = f"{temporary_folder(rows.sparkSession)}/model"
+    regression.fit(featurizer.transform(examples)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(featurizer.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

@@ -1,21 +1,22 @@
 """Forecasts of each vendor's spend and next invoice date.
 
-Both learn by backtesting. The vendors are described as they looked on a few earlier days, what
-followed is measured, and vendors of like rhythm are pooled into cohorts. A cohort is a handful of
-small codes, so there are a few hundred at most and the learned table can be broadcast. Nothing dated
-on or after the cutoff is read.
+Both learn by backtesting. The vendors are described as they looked on a few earlier days, the
+*origins*; what followed is measured, and vendors of like rhythm are pooled into cohorts. A cohort
+is a handful of small codes, so there are a few hundred at most and the learned table can be
+broadcast. Nothing dated on or after the cutoff is read.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
-from billsentry.functions.periods import date_literal, months_apart
-from billsentry.models.fitting import cohort_medians
+from billsentry.functions.columns import stacked
+from billsentry.functions.money import total_of
+from billsentry.functions.periods import day_in_month, month_start, months_apart
+from billsentry.models.fitting import clipped, cohort_medians
 from billsentry.operators.timeline import vendor_months, vendor_timeline
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
@@ -23,6 +24,11 @@ from billsentry.storage.scratch import materialize
 BACKTESTS = 3
 DAYS_PER_MONTH = 30.44
 
+# Vendors beyond these limits behave alike, and share a cohort or an outcome.
+MAX_CADENCE_MONTHS = 13
+MAX_BEATS_MISSED = 2
+MAX_PERCENT_OF_TYPICAL = 500
+
 
 def forecast_spend(invoices: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """The spend of the ``months`` from ``cutoff`` on, per vendor that billed in the year before.
@@ -33,123 +39,135 @@ def forecast_spend(invoices: DataFrame, cutoff: date, months: int = 6) -> DataFr
     """
     if cutoff.day != 1:
         raise ValueError(f"the cutoff has to be the first day of a month, not {cutoff}")
-    history = vendor_months(invoices.where(f"invoice_date < {date_literal(cutoff)}")).selectExpr(
-        VENDOR,
-        "invoice_month",
-        "day_spend AS spend",
-        f"{months_apart('previous_date', 'invoice_date')} AS gap",
-        _origins(cutoff, months),
-    )
-    last_year = "ahead BETWEEN -12 AND -1"
-    followed = ", ".join(f"sum(IF(ahead = {step}, double(spend), 0))" for step in range(months))
-    snapshots = materialize(
-        history.selectExpr("*", f"{months_apart('origin', 'invoice_month')} AS ahead")
-        .where(f"ahead BETWEEN -24 AND {months - 1}")
-        .groupBy(VENDOR, "origin")
-        .agg(
-            F.expr(f"{as_total(f'sum(IF({last_year}, spend, NULL))')} AS prior_year_spend"),
-            F.expr(f"median(IF({last_year} AND spend > 0, double(spend), NULL)) AS typical"),
-            F.expr("sort_array(collect_list(IF(ahead < 0, gap, NULL))) AS gaps"),
-            F.expr("-max(IF(ahead < 0, ahead, NULL)) AS silent"),
-            F.expr(f"array({followed}) AS followed"),
-        )
-        .where("prior_year_spend IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (gaps)",
-            f"least({_quartile('gaps', 2)}, 13) AS cadence",
-            f"coalesce({_quartile('gaps', 1)} = {_quartile('gaps', 3)}, false) AS steady",
-        )
-    )
-    cases = snapshots.selectExpr("*", "posexplode(followed) AS (step, actual)").selectExpr(
-        "*",
-        "(silent + step) % cadence = 0 AS on_beat",
-        "least((silent - 1) DIV cadence, 2) AS beats_missed",
-    )
-    cohort = ["cadence", "steady", "on_beat", "beats_missed"]
-    examples = cases.where(f"origin < {date_literal(cutoff)} AND typical > 0").selectExpr(
-        *cohort, "int(least(greatest(rint(100 * actual / typical), 0), 500)) AS outcome"
+    cohort = ["cadence", "steady", "beats_missed", "on_beat"]
+    typical = F.col("typical")
+    cases = (
+        materialize(_spend_snapshots(invoices, cutoff, months))
+        .select("*", F.posexplode("followed").alias("step", "actual"))
+        .withColumn("on_beat", (F.col("silent_months") + F.col("step")) % F.col("cadence") == 0)
     )
+    percent_of_typical = clipped(F.rint(100 * F.col("actual") / typical), 0, MAX_PERCENT_OF_TYPICAL)
+    backtests = cases.where((F.col("origin") < cutoff) & (typical > 0))
+    learned = cohort_medians(backtests.withColumn("outcome", percent_of_typical), cohort)
+    percent = F.coalesce("median", F.when(F.col("on_beat"), 100).otherwise(0))
     return (
-        cases.where(f"origin = {date_literal(cutoff)}")
-        .join(F.broadcast(cohort_medians(examples, cohort)), cohort, "left")
-        .selectExpr(
+        cases.where(F.col("origin") == cutoff)
+        .join(F.broadcast(learned), cohort, "left")
+        .select(
             VENDOR,
-            "add_months(origin, step) AS forecast_month",
+            F.add_months("origin", F.col("step")).alias("forecast_month"),
             "prior_year_spend",
-            "coalesce(typical, 0) * coalesce(median, IF(on_beat, 100, 0)) / 100 AS forecast_spend",
+            (F.coalesce(typical, F.lit(0.0)) * percent / 100).alias("forecast_spend"),
         )
     )
 
 
 def forecast_next_invoice(invoices: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
-    """The likeliest date of the next invoice from ``cutoff`` on, given that one comes in ``months``.
+    """The likeliest date of the next invoice from ``cutoff`` on, if one comes within ``months``.
 
-    Covers vendors with at least three invoice dates. A prediction is an anchor plus a learned number
-    of days. Each cohort also learns which anchor serves it better: the vendor's next beat, or, where
-    billing has no rhythm, the cutoff itself.
+    Covers vendors with at least three invoice dates. A prediction is an anchor plus a learned
+    number of days. Each cohort also learns which anchor serves it better: the vendor's next beat,
+    or, where billing has no rhythm, the cutoff itself.
     """
-    history = vendor_timeline(invoices.where(f"invoice_date < {date_literal(cutoff)}")).selectExpr(
-        VENDOR,
-        "invoice_date",
-        "next_date",
-        "day_of_month",
-        "datediff(invoice_date, previous_date) AS gap",
-        _origins(cutoff, months),
-    )
-    beats_in_months = f"ceil({months_apart('last_date', 'origin')} / gap_months) * gap_months"
-    beat_month = f"add_months(trunc(last_date, 'month'), int(greatest({beats_in_months}, gap_months)))"
-    cases = materialize(
-        history.where("invoice_date < origin")
-        .groupBy(VENDOR, "origin")
-        .agg(
-            F.expr("max(invoice_date) AS last_date"),
-            F.expr("max_by(next_date, invoice_date) AS actual"),
-            F.expr("sort_array(collect_list(gap)) AS gaps"),
-            F.expr("mode(day_of_month, true) AS usual_day"),
-        )
-        .where("size(gaps) >= 2")
-        .selectExpr("*", f"{_quartile('gaps', 2)} AS gap")
-        .selectExpr("*", f"int(round(gap / {DAYS_PER_MONTH})) AS gap_months")
-        .selectExpr(
-            "* EXCEPT (gaps)",
-            f"gap_months > 0 AND abs(gap - gap_months * {DAYS_PER_MONTH}) <= 2 + gap_months"
-            " AS by_calendar",
-            f"{_quartile('gaps', 3)} - {_quartile('gaps', 1)} <= 0.3 * gap AS steady",
-            "int(log2(gap)) AS pace",
-            "least((datediff(origin, last_date) - 1) DIV gap, 2) AS beats_missed",
-        )
-        .selectExpr(
-            "*",
-            f"""IF(by_calendar,
-                   least(date_add({beat_month}, usual_day - 1), last_day({beat_month})),
-                   date_add(last_date, int(ceil(datediff(origin, last_date) / gap) * gap))) AS beat""",
-        )
-    )
     cohort = ["by_calendar", "steady", "pace", "beats_missed"]
-    examples = cases.where(f"actual < add_months(origin, {months})").selectExpr(
-        *cohort,
-        """stack(2, true, datediff(actual, beat), false, datediff(actual, origin))
-        AS (from_beat, outcome)""",
+    cases = materialize(_date_snapshots(invoices, cutoff, months))
+    either_anchor = stacked(
+        {"from_origin": False, "outcome": F.datediff("actual", "beat")},
+        {"from_origin": True, "outcome": F.datediff("actual", "origin")},
     )
+    backtests = cases.where(F.col("actual") < F.add_months("origin", months))
     learned = (
-        cohort_medians(examples, [*cohort, "from_beat"])
+        cohort_medians(backtests.select(*cohort, either_anchor), [*cohort, "from_origin"])
         .groupBy(cohort)
-        .agg(F.expr("min(struct(mean_error, NOT from_beat AS from_origin, median)) AS best"))
+        .agg(F.min(F.struct("mean_error", "from_origin", "median")).alias("best"))
     )
-    predicted = "date_add(IF(best.from_origin, origin, beat), coalesce(best.median, 0))"
+    anchor = F.when(F.col("best.from_origin"), F.col("origin")).otherwise(F.col("beat"))
+    predicted = F.date_add(anchor, F.coalesce("best.median", F.lit(0)))
     return (
-        cases.where(f"origin = {date_literal(cutoff)}")
+        cases.where(F.col("origin") == cutoff)
         .join(F.broadcast(learned), cohort, "left")
-        .selectExpr(VENDOR, "last_date", f"greatest({predicted}, origin) AS predicted_date")
+        .select(VENDOR, "last_date", F.greatest(predicted, "origin").alias("predicted_date"))
+    )
+
+
+def _spend_snapshots(invoices: DataFrame, cutoff: date, months: int) -> DataFrame:
+    """Per vendor and origin: the rhythm of its last two years, and the spend that ``followed``."""
+    ahead, spend = F.col("months_ahead"), F.col("day_spend").cast("double")
+    last_year = ahead.between(-12, -1)
+    followed = (F.sum(F.when(ahead == step, spend).otherwise(0.0)) for step in range(months))
+    return (
+        vendor_months(invoices.where(F.col("invoice_date") < cutoff))
+        .withColumn("origin", _each_origin(cutoff, months))
+        .withColumn("months_ahead", months_apart("origin", "invoice_month"))
+        .where(ahead.between(-24, months - 1))
+        .groupBy(VENDOR, "origin")
+        .agg(
+            total_of(F.when(last_year, F.col("day_spend"))).alias("prior_year_spend"),
+            F.median(F.when(last_year & (spend > 0), spend)).alias("typical"),
+            F.sort_array(F.collect_list(F.when(ahead < 0, F.col("gap_months")))).alias("gaps"),
+            F.min(F.when(ahead < 0, -ahead)).alias("silent_months"),
+            F.array(*followed).alias("followed"),
+        )
+        .where(F.col("prior_year_spend").isNotNull())
+        .withColumn("cadence", F.least(_gap_quartile(2), F.lit(MAX_CADENCE_MONTHS)))
+        .withColumn("steady", F.coalesce(_gap_quartile(1) == _gap_quartile(3), F.lit(False)))
+        .withColumn("beats_missed", _beats_missed(F.col("silent_months"), F.col("cadence")))
+        .drop("gaps")
+    )
+
+
+def _date_snapshots(invoices: DataFrame, cutoff: date, months: int) -> DataFrame:
+    """Per vendor and origin: its rhythm so far, its next ``beat``, and the ``actual`` next date."""
+    gap, gap_months = F.col("gap"), F.col("gap_months")
+    off_calendar_days = F.abs(gap - gap_months * DAYS_PER_MONTH)
+    rhythm = {
+        "by_calendar": (gap_months > 0) & (off_calendar_days <= 2 + gap_months),
+        "steady": _gap_quartile(3) - _gap_quartile(1) <= 0.3 * gap,
+        "pace": F.floor(F.log2(gap)),
+        "beats_missed": _beats_missed(F.datediff("origin", "last_date"), gap),
+    }
+    return (
+        vendor_timeline(invoices.where(F.col("invoice_date") < cutoff))
+        .withColumn("origin", _each_origin(cutoff, months))
+        .where(F.col("invoice_date") < F.col("origin"))
+        .groupBy(VENDOR, "origin")
+        .agg(
+            F.max("invoice_date").alias("last_date"),
+            F.max_by("next_date", "invoice_date").alias("actual"),
+            F.sort_array(F.collect_list("gap_days")).alias("gaps"),
+            F.mode("day_of_month", deterministic=True).alias("usual_day"),
+        )
+        .where(F.size("gaps") >= 2)
+        .withColumn("gap", _gap_quartile(2))
+        .withColumn("gap_months", F.rint(gap / DAYS_PER_MONTH).cast("int"))
+        .withColumns(rhythm)
+        .withColumn("beat", _next_beat())
+        .drop("gaps")
     )
 
 
-def _origins(cutoff: date, months: int) -> str:
-    """SQL that repeats a row for the cutoff and for each earlier day that is backtested."""
-    days = (f"add_months({date_literal(cutoff)}, {-months * back})" for back in range(BACKTESTS + 1))
-    return f"explode(array({', '.join(days)})) AS origin"
+def _next_beat() -> Column:
+    """The first day from the origin on that keeps the vendor's rhythm, in months or in days."""
+
+    def whole_beats(elapsed: Column, beat: Column) -> Column:
+        return (F.greatest(F.ceil(elapsed / beat), F.lit(1)) * beat).cast("int")
+
+    months = whole_beats(months_apart("last_date", "origin"), F.col("gap_months"))
+    days = whole_beats(F.datediff("origin", "last_date"), F.col("gap"))
+    on_usual_day = day_in_month(F.col("usual_day"), F.add_months(month_start("last_date"), months))
+    return F.when(F.col("by_calendar"), on_usual_day).otherwise(F.date_add("last_date", days))
+
+
+def _beats_missed(silence: Column, beat: Column) -> Column:
+    return F.least(F.floor((silence - 1) / beat), F.lit(MAX_BEATS_MISSED))
+
+
+def _each_origin(cutoff: date, months: int) -> Column:
+    """Repeats a row for the cutoff and for each earlier day that is backtested."""
+    origins = (F.add_months(F.lit(cutoff), -months * back) for back in range(BACKTESTS + 1))
+    return F.explode(F.array(*origins))
 
 
-def _quartile(sorted_array: str, number: int) -> str:
-    """An element at the given quartile; null for an empty array."""
-    return f"get({sorted_array}, int(((size({sorted_array}) - 1) * {number} + 1) DIV 4))"
+def _gap_quartile(number: int) -> Column:
+    """The element of the sorted ``gaps`` at the given quartile; null if there are none."""
+    return F.get("gaps", F.floor(((F.size("gaps") - 1) * number + 1) / 4).cast("int"))

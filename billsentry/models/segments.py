@@ -19,21 +19,22 @@ _MIN_SPREAD = 1e-9
 
 def billing_behaviour(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
     """Per vendor: how often, how much, how far apart and how far ahead it bills."""
-    span = "datediff(max(invoice_date), min(invoice_date))"
-    ahead = f"datediff(period_end_date, invoice_date) > {settings.accrual_days}"
+    rows = F.count("*")
+    span = F.datediff(F.max("invoice_date"), F.min("invoice_date"))
+    is_ahead = F.datediff("period_end_date", "invoice_date") > settings.accrual_days
     return invoices.groupBy(VENDOR).agg(
-        F.expr("ln(count(*)) AS log_count"),
-        F.expr("log1p(double(sum(abs(total_amount))) / count(*)) AS log_amount"),
-        F.expr(f"log1p({span} / count(DISTINCT invoice_date)) AS log_spacing"),
-        F.expr(f"count_if({ahead}) / count(*) AS ahead_share"),
+        F.log(rows).alias("log_count"),
+        F.log1p(F.sum(F.abs("total_amount")).cast("double") / rows).alias("log_amount"),
+        F.log1p(span / F.count_distinct("invoice_date")).alias("log_spacing"),
+        (F.count_if(is_ahead) / rows).alias("ahead_share"),
     )
 
 
 def vendor_segments(invoices: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """The ``billing_behaviour`` with a ``segment``, by k-means on features scaled to variance 1."""
     vendors = materialize(billing_behaviour(invoices))
-    spreads = vendors.agg(*(F.stddev_pop(name).alias(name) for name in FEATURES)).first()
-    scaled = [F.col(name) / spreads[name] for name in FEATURES if (spreads[name] or 0) > _MIN_SPREAD]
+    spreads = zip(FEATURES, vendors.agg(*map(F.stddev_pop, FEATURES)).first())
+    scaled = [F.col(name) / spread for name, spread in spreads if spread and spread > _MIN_SPREAD]
     if not scaled:
         return vendors.withColumn("segment", F.lit(0))
     points = vendors.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.operators.findings import ACCRUAL, Trigger, raise_findings
 from billsentry.operators.skew import salted_join
-from billsentry.settings import STANDARD, Thresholds
+from billsentry.settings import STANDARD, RuleSettings, Thresholds
 from billsentry.sources.schemas import VENDOR
 
 
@@ -20,56 +20,58 @@ def invoice_coverage(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     lines without an invoice. Stacking the inputs takes the place of a join, so an invoice with any
     number of lines is reduced before the shuffle.
     """
-    headers = invoices.selectExpr("invoice_id", "invoice_date", "period_end_date AS header_end")
-    items = lines.selectExpr("invoice_id", "period_end_date AS line_end")
+    period_end = F.col("period_end_date")
+    headers = invoices.select("invoice_id", "invoice_date", period_end.alias("header_end"))
+    items = lines.select("invoice_id", period_end.alias("line_end"))
     return (
         headers.unionByName(items, allowMissingColumns=True)
         .groupBy("invoice_id")
         .agg(
-            F.expr("min(invoice_date) AS invoice_date"),
-            F.expr("max(header_end) AS header_end"),
-            F.expr("max(line_end) AS line_end"),
-            F.expr("count(line_end) AS line_count"),
+            F.min("invoice_date").alias("invoice_date"),
+            F.max("header_end").alias("header_end"),
+            F.max("line_end").alias("line_end"),
+            F.count("line_end").alias("line_count"),
         )
-        .selectExpr("*", "greatest(header_end, line_end) AS latest_end")
-        .selectExpr("*", "datediff(latest_end, invoice_date) AS days_ahead")
+        .withColumn("latest_end", F.greatest("header_end", "line_end"))
+        .withColumn("days_ahead", F.datediff("latest_end", "invoice_date"))
     )
 
 
-def far_reaching_ids(
-    invoices: DataFrame, lines: DataFrame, thresholds: Thresholds = STANDARD
-) -> DataFrame:
-    """The invoice ids that could fire under any of the thresholds, with their ``latest_end``.
+def far_reaching_ids(invoices: DataFrame, lines: DataFrame, accrual_days: int) -> DataFrame:
+    """The invoice ids that reach over ``accrual_days`` ahead, with their ``latest_end``.
 
     If an id's earliest row is not far enough ahead, none of its rows is. Most ids drop out that
     way, before any join.
     """
-    fewest_days = min(settings.accrual_days for settings in thresholds.choices)
     coverage = invoice_coverage(invoices, lines)
-    return coverage.where(f"days_ahead > {fewest_days}").select("invoice_id", "latest_end")
+    return coverage.where(F.col("days_ahead") > accrual_days).select("invoice_id", "latest_end")
 
 
-def accrual_candidates(
-    invoices: DataFrame, lines: DataFrame, thresholds: Thresholds = STANDARD
-) -> DataFrame:
+def accrual_candidates(invoices: DataFrame, lines: DataFrame, accrual_days: int) -> DataFrame:
     """The invoice rows of the ``far_reaching_ids``, with their id's ``latest_end``."""
     rows = invoices.select("invoice_id", VENDOR, "invoice_date")
-    return salted_join(rows, far_reaching_ids(invoices, lines, thresholds), ["invoice_id"])
+    return salted_join(rows, far_reaching_ids(invoices, lines, accrual_days), ["invoice_id"])
 
 
-def covers_future(thresholds: Thresholds = STANDARD) -> str:
+def covers_future(settings: Thresholds = STANDARD) -> Column:
     """Whether ``latest_end`` lies too long after ``invoice_date``."""
-    allowed = thresholds.pick(lambda settings: settings.accrual_days)
-    return f"(datediff(latest_end, invoice_date) > {allowed})"
+    return F.datediff("latest_end", "invoice_date") > settings.accrual_days
 
 
-def accrual_findings(
-    candidates: DataFrame, thresholds: Thresholds = STANDARD, keep: Sequence[str] = ()
+def candidate_findings(
+    candidates: DataFrame, settings: Thresholds = STANDARD, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One finding per candidate row that fires; rows that repeat or share an id each count."""
     values = {
-        "alert_day": "invoice_date",
-        "invoice_id": "invoice_id",
-        "covered_through": "latest_end",
+        "alert_day": F.col("invoice_date"),
+        "invoice_id": F.col("invoice_id"),
+        "covered_through": F.col("latest_end"),
     }
-    return raise_findings(candidates, [Trigger(ACCRUAL, covers_future(thresholds), values)], keep)
+    return raise_findings(candidates, [Trigger(ACCRUAL, covers_future(settings), values)], keep)
+
+
+def accrual_findings(
+    invoices: DataFrame, lines: DataFrame, settings: RuleSettings = STANDARD
+) -> DataFrame:
+    """The findings of the accrual rule for clean invoices and lines."""
+    return candidate_findings(accrual_candidates(invoices, lines, settings.accrual_days), settings)

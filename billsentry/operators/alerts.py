@@ -1,4 +1,4 @@
-"""All rules at once: plainly, as of a day, after vendor merges, or with thresholds per vendor."""
+"""All rules at once: plainly, as of a day, or after vendor merges."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.periods import date_literal, midnight_literal
-from billsentry.operators.accrual import accrual_candidates, accrual_findings
+from billsentry.functions.periods import midnight
+from billsentry.operators.accrual import accrual_findings
 from billsentry.operators.findings import FINDING_COLUMNS
-from billsentry.operators.skew import salted_join
+from billsentry.operators.skew import hot_keys
 from billsentry.operators.timeline import vendor_timeline
 from billsentry.operators.vendor_merges import with_surviving_ids
 from billsentry.operators.vendor_rules import vendor_findings
-from billsentry.settings import PROFILE, STANDARD, Profiles, RuleSettings
+from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
 
 
@@ -23,13 +23,12 @@ def all_findings(
 ) -> DataFrame:
     """The findings of all five rules. The four vendor rules share one pass over the invoices."""
     by_vendor = vendor_findings(vendor_timeline(invoices, settings), settings)
-    by_invoice = accrual_findings(accrual_candidates(invoices, lines, settings), settings)
-    return by_vendor.unionByName(by_invoice)
+    return by_vendor.union(accrual_findings(invoices, lines, settings))
 
 
 def received_before(rows: DataFrame, day: date) -> DataFrame:
     """The rows that had arrived when the day began."""
-    return rows.where(f"received_at < {midnight_literal(day)}")
+    return rows.where(F.col("received_at") < midnight(day))
 
 
 def findings_as_of(
@@ -45,10 +44,13 @@ def findings_as_of(
         timed = "received_at" in rows.columns
         return received_before(rows, day + timedelta(days=1)) if timed else rows
 
-    today = date_literal(day)
-    findings = all_findings(known(invoices).where(f"invoice_date <= {today}"), known(lines), settings)
-    days_so_far = F.expr(f"least(day_count, datediff({today}, alert_day) + 1)")
-    return findings.where(f"alert_day <= {today}").withColumn("day_count", days_so_far)
+    dated_by_then = known(invoices).where(F.col("invoice_date") <= day)
+    days_so_far = F.datediff(F.lit(day), "alert_day") + 1
+    return (
+        all_findings(dated_by_then, known(lines), settings)
+        .where(days_so_far > 0)
+        .withColumn("day_count", F.least("day_count", days_so_far))
+    )
 
 
 def findings_after_merges(
@@ -56,43 +58,13 @@ def findings_after_merges(
 ) -> DataFrame:
     """The findings when all ids of a vendor are pooled under the surviving one.
 
-    The accrual rule does not depend on the vendor, so only its few findings are renamed.
+    The accrual rule does not depend on the vendor, so only its findings are renamed.
     """
-    pooled = vendor_timeline(with_surviving_ids(invoices, survivors), settings)
-    by_invoice = accrual_findings(accrual_candidates(invoices, lines, settings), settings)
-    return vendor_findings(pooled, settings).unionByName(
-        with_surviving_ids(by_invoice, survivors, skewed_like=invoices)
-    )
-
-
-def findings_by_profile(
-    invoices: DataFrame, lines: DataFrame, directory: DataFrame, profiles: Profiles
-) -> DataFrame:
-    """The findings under each vendor's own thresholds, with the ``profile_name`` applied.
-
-    ``directory`` names a vendor's profile. Unlisted vendors, and null or unknown names, get the
-    fallback thresholds and a null ``profile_name``.
-    """
-    assigned = directory.select(VENDOR, profiles.number_of("profile_name").alias(PROFILE)).where(
-        f"{PROFILE} IS NOT NULL"
-    )
-    timeline = vendor_timeline(invoices, profiles).join(assigned, VENDOR, "left")
-    candidates = accrual_candidates(invoices, lines, profiles)
-    candidates = salted_join(candidates, assigned, [VENDOR], "left", skewed_like=invoices)
-    return _findings_with_profile(timeline, candidates, profiles)
-
-
-def findings_for_every_profile(
-    invoices: DataFrame, lines: DataFrame, profiles: Profiles
-) -> DataFrame:
-    """The findings that each profile would give for all vendors, from one pass over the inputs."""
-    numbers = ", ".join(str(number + 1) for number in range(len(profiles.named)))
-    each_profile = f"explode(CAST(array({numbers}) AS ARRAY<INT>)) AS {PROFILE}"
-    return _findings_with_profile(
-        vendor_timeline(invoices, profiles).selectExpr("*", each_profile),
-        accrual_candidates(invoices, lines, profiles).selectExpr("*", each_profile),
-        profiles,
-    )
+    hot_vendors = hot_keys(invoices, [VENDOR])
+    pooled = vendor_timeline(with_surviving_ids(invoices, survivors, hot_vendors), settings)
+    accruals = accrual_findings(invoices, lines, settings)
+    renamed_accruals = with_surviving_ids(accruals, survivors, hot_vendors)
+    return vendor_findings(pooled, settings).union(renamed_accruals)
 
 
 def compare_findings(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -101,18 +73,10 @@ def compare_findings(before: DataFrame, after: DataFrame) -> DataFrame:
     Two findings either stand for the same alerts or share none, since the text of a daily alert
     names its first day. Comparing findings is therefore the same as comparing their alerts.
     """
-    both = before.selectExpr(*FINDING_COLUMNS, "true AS _before").unionByName(
-        after.selectExpr(*FINDING_COLUMNS, "false AS _before")
-    )
-    return both.groupBy(*FINDING_COLUMNS).agg(
-        F.expr("bool_or(_before) AS in_before"), F.expr("bool_or(NOT _before) AS in_after")
-    )
-
-
-def _findings_with_profile(
-    timeline: DataFrame, candidates: DataFrame, profiles: Profiles
-) -> DataFrame:
-    findings = vendor_findings(timeline, profiles, keep=[PROFILE]).unionByName(
-        accrual_findings(candidates, profiles, keep=[PROFILE])
+    is_before = F.col("is_before")
+    return (
+        before.select(*FINDING_COLUMNS, F.lit(True).alias("is_before"))
+        .union(after.select(*FINDING_COLUMNS, F.lit(False)))
+        .groupBy(*FINDING_COLUMNS)
+        .agg(F.bool_or(is_before).alias("in_before"), F.bool_or(~is_before).alias("in_after"))
     )
-    return findings.withColumn("profile_name", profiles.name_of()).drop(PROFILE)

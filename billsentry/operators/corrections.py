@@ -9,43 +9,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billsentry.functions.columns import all_of
 from billsentry.functions.text import is_filled
 from billsentry.sources.schemas import INVOICE, INVOICE_COLUMNS, VENDOR
 
-_VALUES = tuple(name for name in INVOICE_COLUMNS if name != "invoice_id")
 VERSION_COLUMNS = (*INVOICE_COLUMNS, "changed_at", "correction_id", "voided")
 
-_VALID_VALUES = " AND ".join(
-    [is_filled(VENDOR), *(fmt.accepts(name) for name, fmt in INVOICE.checked.items())]
-)
-_FAULT = f"""CASE
-    WHEN NOT {is_filled("invoice_id")} THEN 'no_invoice_id'
-    WHEN change_type = 'void' THEN NULL
-    WHEN change_type = 'upsert' THEN IF({_VALID_VALUES}, NULL, 'invalid_values')
-    ELSE 'unknown_change_type' END"""
+_VALUES = tuple(name for name in INVOICE_COLUMNS if name != "invoice_id")
 
 
 def delivered_versions(invoices: DataFrame) -> DataFrame:
     """Of each id's clean rows, the one received last; the greater values break a tie."""
-    return _greatest_per_invoice(invoices, ["received_at", *_VALUES]).selectExpr(
+    return _greatest_per_invoice(invoices, ["received_at", *_VALUES]).select(
         *INVOICE_COLUMNS,
-        "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
-        "bigint(NULL) AS correction_id",
-        "false AS voided",
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit(None).cast("bigint").alias("correction_id"),
+        F.lit(False).alias("voided"),
     )
 
 
 def corrected_versions(corrections: DataFrame) -> DataFrame:
     """Per invoice id, the version that its last usable correction asks for."""
-    usable = corrections.where(f"({_FAULT}) IS NULL").selectExpr(
+    usable = corrections.where(_fault().isNull()).select(
         *INVOICE.ids,
-        *(f"{fmt.parse(name)} AS {name}" for name, fmt in INVOICE.checked.items()),
+        *(text_format.parse(name).alias(name) for name, text_format in INVOICE.checked.items()),
         "changed_at",
         "correction_id",
-        "change_type = 'void' AS voided",
+        (F.col("change_type") == "void").alias("voided"),
     )
     last = _greatest_per_invoice(usable, ["changed_at", "correction_id", "voided", *_VALUES])
     return last.select(*VERSION_COLUMNS)
@@ -53,7 +46,7 @@ def corrected_versions(corrections: DataFrame) -> DataFrame:
 
 def unusable_corrections(corrections: DataFrame) -> DataFrame:
     """The corrections that are ignored, with their raw values and a ``reason``."""
-    return corrections.selectExpr("*", f"{_FAULT} AS reason").where("reason IS NOT NULL")
+    return corrections.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 
 def effective_changes(current: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -61,11 +54,12 @@ def effective_changes(current: DataFrame, corrected: DataFrame) -> DataFrame:
 
     ``replaced`` is a struct, null for a new invoice. Both inputs have one row per invoice id.
     """
-    replaced = current.selectExpr("invoice_id", f"struct({', '.join(VERSION_COLUMNS)}) AS replaced")
-    return corrected.join(replaced, "invoice_id", "left").where(
-        """replaced.correction_id IS NULL
-        OR (changed_at, correction_id) > (replaced.changed_at, replaced.correction_id)"""
+    replaced = current.select("invoice_id", F.struct(*VERSION_COLUMNS).alias("replaced"))
+    is_first = F.col("replaced.correction_id").isNull()
+    is_newer = F.struct("changed_at", "correction_id") > F.struct(
+        "replaced.changed_at", "replaced.correction_id"
     )
+    return corrected.join(replaced, "invoice_id", "left").where(is_first | is_newer)
 
 
 def apply_versions(current: DataFrame, newer: DataFrame) -> DataFrame:
@@ -76,10 +70,23 @@ def apply_versions(current: DataFrame, newer: DataFrame) -> DataFrame:
 
 def standing_invoices(versions: DataFrame) -> DataFrame:
     """The invoices that are not voided, each with the ``correction_id`` that decided it."""
-    return versions.where("NOT voided").select(*INVOICE_COLUMNS, "correction_id")
+    return versions.where(~F.col("voided")).select(*INVOICE_COLUMNS, "correction_id")
+
+
+def _fault() -> Column:
+    """Why a correction cannot be used; null if it can."""
+    change_type = F.col("change_type")
+    valid = [text_format.accepts(name) for name, text_format in INVOICE.checked.items()]
+    return (
+        F.when(~is_filled("invoice_id"), "no_invoice_id")
+        .when(change_type == "void", None)
+        .when(~change_type.eqNullSafe("upsert"), "unknown_change_type")
+        .when(all_of([is_filled(VENDOR), *valid]), None)
+        .otherwise("invalid_values")
+    )
 
 
 def _greatest_per_invoice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """An aggregate rather than a window, so that an id's rows are reduced before the shuffle."""
-    greatest = F.expr(f"max(struct({', '.join(columns)})) AS greatest")
+    greatest = F.max(F.struct(*columns)).alias("greatest")
     return rows.groupBy("invoice_id").agg(greatest).select("invoice_id", "greatest.*")

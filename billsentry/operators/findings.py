@@ -2,32 +2,36 @@
 
 A finding is one incident with its evidence. It stands for ``day_count`` alerts on consecutive days
 from ``alert_day`` on: one, except for a missing invoice, which is reported daily. Findings are
-several times smaller than their alerts, so jobs count, compare and sort findings and make the
-texts last.
+several times smaller than their alerts, so jobs count and compare findings and make the texts last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from billsentry.functions.columns import ColumnOrName, choose, count_up_to, named
+from billsentry.functions.money import WIDEST_TYPE
 from billsentry.functions.periods import iso_day, unpadded_day, unpadded_month
-from billsentry.functions.text import fill, literal
+from billsentry.functions.text import fill
 from billsentry.operators.ordering import numbered
 from billsentry.sources.schemas import VENDOR
 
 
 @dataclass(frozen=True)
 class Rule:
-    """How the findings of one rule are named and worded."""
+    """How the findings of one rule are named and worded. ``grain`` is a missed period's kind."""
 
     name: str
     alert_type: str
     location: str
-    date_style: Callable[[str], str]
+    date_style: Callable[[Column], Column]
     message: str
+    grain: str | None = None
 
 
 # The names and the wording of the alerts. Readers of alert files match on these texts.
@@ -51,23 +55,25 @@ LARGE_INCREASE = Rule(
     alert_type="large_month_increase_mtd",
     location="vendor",
     date_style=unpadded_month,
-    message="Monthly spend with {vendor} is ${excess_spend} ({excess_percent}%) higher than average",
+    message="Monthly spend with {vendor} is ${excess_spend} ({excess_percent}%)"
+    " higher than average",
 )
 MISSING_MONTH = Rule(
     name="missing_month_alerts",
     alert_type="no_invoice_received",
     location="vendor",
     date_style=unpadded_day,
-    message="{vendor} generally charges between on {usual_day} day of each month invoices are sent."
-    " On {date}, an invoice from {vendor} has not been received",
+    message="{vendor} generally charges between on {usual_day} day of each {grain} invoices are"
+    " sent. On {alert_date}, an invoice from {vendor} has not been received",
+    grain="month",
 )
 MISSING_QUARTER = Rule(
     name="missing_quarter_alerts",
     alert_type="no_invoice_received",
     location="vendor",
     date_style=unpadded_day,
-    message="{vendor} generally charges between on {usual_day} day of each quarter invoices are sent."
-    " On {date}, an invoice from {vendor} has not been received",
+    message=MISSING_MONTH.message,
+    grain="quarter",
 )
 
 RULES = (VENDOR_NOT_SEEN, ACCRUAL, LARGE_INCREASE, MISSING_MONTH, MISSING_QUARTER)
@@ -76,92 +82,99 @@ ALERT_TYPES = tuple(dict.fromkeys(rule.alert_type for rule in RULES))
 
 # The figures behind an alert's text; each rule fills its own and leaves the others null.
 EVIDENCE = {
-    "silent_months": "INT",
-    "covered_through": "DATE",
-    "excess_spend": "DECIMAL(38,2)",
-    "excess_percent": "DECIMAL(38,2)",
-    "usual_day": "INT",
+    "silent_months": "int",
+    "covered_through": "date",
+    "excess_spend": WIDEST_TYPE,
+    "excess_percent": WIDEST_TYPE,
+    "usual_day": "int",
 }
 FINDING_COLUMNS = ("rule_name", VENDOR, "alert_day", "day_count", "invoice_id", *EVIDENCE)
 ALERT_COLUMNS = ("alert_date", "alert_text", "alert_type", "alert_location", "invoice_id", VENDOR)
+ALERT_SCHEMA = ", ".join(f"{name} STRING" for name in ALERT_COLUMNS)
 
-# For the alerts of the two missing-invoice rules: which kind of period was missed.
-GRAIN = f"IF(rule_name = '{MISSING_MONTH.name}', 'month', 'quarter') AS grain"
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Trigger:
-    """A rule as SQL over some table: when a row ``fires``, and the ``values`` of its finding."""
+    """A rule over the rows of some table: when one ``fires``, and the ``values`` of its finding."""
 
     rule: Rule
-    fires: str
-    values: Mapping[str, str]
+    fires: Column
+    values: Mapping[str, Column]
+
+    def finding(self) -> list[Column]:
+        """All ``FINDING_COLUMNS`` of a row that fires."""
+        columns = {"rule_name": self.rule.name, **_finding_defaults(), **self.values}
+        return named(**{name: columns[name] for name in FINDING_COLUMNS})
 
 
 def raise_findings(
     rows: DataFrame, triggers: Sequence[Trigger], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One finding per row and trigger that it fires, in one pass; ``keep`` names more columns."""
-    defaults = {
-        "alert_day": "CAST(NULL AS DATE)",
-        "day_count": "1",
-        "invoice_id": "''",
-        **{name: f"CAST(NULL AS {sql_type})" for name, sql_type in EVIDENCE.items()},
-    }
-    fired = ", ".join(f"IF({t.fires}, '{t.rule.name}', NULL)" for t in triggers)
-    values = (
-        f"{_by_rule({t.rule: t.values[name] for t in triggers if name in t.values}, default)}"
-        f" AS {name}"
-        for name, default in defaults.items()
-    )
-    return (
-        rows.selectExpr("*", f"explode(array({fired})) AS rule_name")
-        .where("rule_name IS NOT NULL")
-        .selectExpr("rule_name", VENDOR, *values, *keep)
-    )
+    if len(triggers) == 1:
+        return rows.where(triggers[0].fires).select(*triggers[0].finding(), *keep)
+    fired = F.array(*(F.when(trigger.fires, F.struct(*trigger.finding())) for trigger in triggers))
+    return rows.select(F.inline(fired), *keep).where(F.col("rule_name").isNotNull())
 
 
-def as_alerts(findings: DataFrame, columns: Sequence[str] = ALERT_COLUMNS) -> DataFrame:
+def as_alerts(findings: DataFrame, columns: Sequence[ColumnOrName] = ALERT_COLUMNS) -> DataFrame:
     """The alerts that findings stand for; ``columns`` may also name columns of the findings."""
-    return with_texts(daily(findings)).selectExpr(*columns)
+    return with_texts(daily(findings)).select(*columns)
 
 
-def numbered_alerts(findings: DataFrame, columns: Sequence[str] = ALERT_COLUMNS) -> DataFrame:
-    """Like ``as_alerts``, after a first column ``alert_id`` that counts from 0 without gaps.
+def numbered_alerts(
+    findings: DataFrame, columns: Sequence[ColumnOrName] = ALERT_COLUMNS
+) -> DataFrame:
+    """Like ``as_alerts``, after a first column ``alert_id`` from ``with_alert_ids``."""
+    return with_texts(with_alert_ids(daily(findings))).select("alert_id", *columns)
+
+
+def daily(findings: DataFrame) -> DataFrame:
+    """One row per alert, still without its texts."""
+    return (
+        findings.withColumn("_offset", count_up_to(F.col("day_count") - 1))
+        .withColumn("alert_day", F.date_add("alert_day", "_offset"))
+        .drop("day_count", "_offset")
+    )
+
+
+def with_alert_ids(days: DataFrame, start: int = 0) -> DataFrame:
+    """Number ``daily`` rows without gaps, in a first column ``alert_id``.
 
     The order is by type, vendor, day, monthly before quarterly, and invoice id. Alerts that tie in
     it are identical, so every run over the same input gives the same ids.
     """
-    in_order = numbered(daily(findings), alert_order(), "alert_id")
-    return with_texts(in_order).selectExpr("alert_id", *columns)
+    type_rank = _by_rule(lambda rule: ALERT_TYPES.index(rule.alert_type))
+    is_quarterly = F.col("rule_name") == MISSING_QUARTER.name
+    order = [type_rank, VENDOR, "alert_day", is_quarterly, "invoice_id"]
+    return numbered(days, order, "alert_id", start)
 
 
-def alert_order() -> list[str]:
-    """The sort keys by which the rows of ``daily`` are numbered."""
-    type_rank = _by_rule({rule: str(ALERT_TYPES.index(rule.alert_type)) for rule in RULES})
-    return [type_rank, VENDOR, "alert_day", f"rule_name = '{MISSING_QUARTER.name}'", "invoice_id"]
+def with_texts(days: DataFrame) -> DataFrame:
+    """Add ``grain`` and those ``ALERT_COLUMNS`` that ``daily`` rows do not have yet."""
+    return days.withColumns(_labels()).withColumn("alert_text", _message())
 
 
-def daily(findings: DataFrame) -> DataFrame:
-    """One row per alert, still without its texts."""
-    return findings.selectExpr("*", "explode(sequence(0, day_count - 1)) AS _offset").selectExpr(
-        "* EXCEPT (alert_day, day_count, _offset)", "date_add(alert_day, _offset) AS alert_day"
-    )
+@cache
+def _finding_defaults() -> dict[str, Column]:
+    no_evidence = {name: F.lit(None).cast(sql_type) for name, sql_type in EVIDENCE.items()}
+    return {VENDOR: F.col(VENDOR), "day_count": F.lit(1), "invoice_id": F.lit(""), **no_evidence}
 
 
-def with_texts(days: DataFrame) -> DataFrame:
-    """Add ``alert_date``, ``alert_text``, ``alert_type`` and ``alert_location`` to ``daily`` rows."""
-    dates = {rule: rule.date_style("alert_day") for rule in RULES}
-    texts = {rule: fill(rule.message, vendor=VENDOR, date="alert_date") for rule in RULES}
-    return days.selectExpr("*", f"{_by_rule(dates)} AS alert_date").selectExpr(
-        "*",
-        f"{_by_rule(texts)} AS alert_text",
-        f"{_by_rule({rule: literal(rule.alert_type) for rule in RULES})} AS alert_type",
-        f"{_by_rule({rule: literal(rule.location) for rule in RULES})} AS alert_location",
-    )
+@cache
+def _labels() -> dict[str, Column]:
+    return {
+        "alert_date": _by_rule(lambda rule: rule.date_style(F.col("alert_day"))),
+        "alert_type": _by_rule(lambda rule: rule.alert_type),
+        "alert_location": _by_rule(lambda rule: rule.location),
+        "grain": _by_rule(lambda rule: rule.grain),
+    }
+
+
+@cache
+def _message() -> Column:
+    return _by_rule(lambda rule: fill(rule.message, vendor=VENDOR))
 
 
-def _by_rule(values: Mapping[Rule, str], otherwise: str = "NULL") -> str:
-    """SQL that chooses among values by ``rule_name``."""
-    branches = " ".join(f"WHEN '{rule.name}' THEN {sql}" for rule, sql in values.items())
-    return f"CASE rule_name {branches} ELSE {otherwise} END" if branches else otherwise
+def _by_rule(value: Callable[[Rule], object]) -> Column:
+    return choose(F.col("rule_name"), {rule.name: value(rule) for rule in RULES})

@@ -1,4 +1,4 @@
-"""Row numbers and predecessors in a total order, without sending any group through one task."""
+"""Row numbers and predecessors in a total order, without sending a large group through one task."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.storage.scratch import materialize
+from billsentry.functions.columns import ColumnOrName, constant
+from billsentry.operators.skew import HotKeys
+from billsentry.storage.scratch import cached, materialize
 
 ROWS_PER_BLOCK = 10_000
 
@@ -16,7 +18,9 @@ ROWS_PER_BLOCK = 10_000
 _ROW_BITS = 33
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0
+) -> DataFrame:
     """Put a first column ``name`` on the rows that counts up from ``start`` in the given order.
 
     The rows are sorted by range and written once, so that their places cannot shift afterwards.
@@ -24,35 +28,45 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -
     partition is collected. Rows that tie get consecutive numbers, and the partition that they come
     from breaks the tie, so that even a huge group of copies is spread over many tasks.
     """
-    sort_keys = [*map(F.expr, order), F.col("_origin")]
-    placed = materialize(
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .selectExpr("* EXCEPT (_origin)", "monotonically_increasing_id() AS _place")
-    )
-    partition = f"int(shiftright(_place, {_ROW_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+    # A range shuffle reads its input twice, first to choose the bounds.
+    with cached(rows.withColumn("_origin", F.spark_partition_id())) as unsorted:
+        placed = materialize(
+            unsorted.repartitionByRange(*order, "_origin")
+            .drop("_origin")
+            .sortWithinPartitions(*order)
+            .withColumn("_place", F.monotonically_increasing_id())
+        )
+    partition = F.shiftright("_place", _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
-    return placed.selectExpr(f"{first} + _place % {1 << _ROW_BITS} AS {name}", "* EXCEPT (_place)")
+    number = constant(list(firsts), "array<bigint>")[partition] + F.col("_place") % (1 << _ROW_BITS)
+    return placed.select(number.alias(name), *rows.columns)
 
 
 def with_predecessor(
-    rows: DataFrame, order: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    hot: HotKeys,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Add ``predecessor``: the row before, in the given order, as a struct; null for the first.
+    """Add ``predecessor``: the row before in its group, as a struct; null for a group's first.
 
-    The numbered rows are cut into blocks of equal size, and each block borrows the last row of the
-    block before it, so that no window ever holds more than one block.
+    Without ``hot`` groups this is a window per group. With them, all rows are numbered and cut into
+    blocks of equal size. Each block borrows the last row of the one before it, so that no window
+    ever holds more than one block.
     """
-    own_block = f"_number DIV {rows_per_block}"
-    blocks = numbered(rows, order, "_number").selectExpr(
-        "*", f"explode(sequence({own_block}, (_number + 1) DIV {rows_per_block})) AS _block"
-    )
-    before = F.lag(F.struct(*rows.columns)).over(Window.partitionBy("_block").orderBy("_number"))
+    before = F.lag(F.struct(*rows.columns))
+    if not hot:
+        in_group = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn("predecessor", before.over(in_group))
+    own_block = F.floor(F.col("_number") / rows_per_block)
+    successors_block = F.floor((F.col("_number") + 1) / rows_per_block)
+    in_block = Window.partitionBy("_block", *group).orderBy("_number")
     return (
-        blocks.withColumn("predecessor", before)
-        .where(f"_block = {own_block}")
+        numbered(rows, [*group, *order], "_number")
+        .withColumn("_block", F.explode(F.sequence(own_block, successors_block)))
+        .withColumn("predecessor", before.over(in_block))
+        .where(F.col("_block") == own_block)
         .drop("_number", "_block")
     )

@@ -3,29 +3,44 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session settings and their defaults: the rows of one key that a task is expected to take, and the
-# input size below which no key can be large enough to look for.
-ROWS_PER_TASK = ("spark.billsentry.skew.rowsPerTask", 250_000)
-MIN_INPUT_BYTES = ("spark.billsentry.skew.minInputBytes", 8 * 1024 * 1024)
+from billsentry.functions.columns import constant, count_up_to
 
-# A key that is not among this many largest holds under a thousandth of the rows.
+# Session settings: the rows of one key that a task is expected to take, and the input size below
+# which no key can be large enough to look for.
+ROWS_PER_TASK = "spark.billsentry.skew.rowsPerTask"
+MIN_INPUT_BYTES = "spark.billsentry.skew.minInputBytes"
+_DEFAULTS = {ROWS_PER_TASK: 500_000, MIN_INPUT_BYTES: 16 * 1024 * 1024}
+
+# Only so many of the largest keys are salted. Any other holds under a thousandth of the rows and is
+# joined in the ordinary way, where adaptive execution may still split it.
 MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_TASK = 50
 
+# The hashes of the keys that have too many rows for one task, and how many tasks each needs.
+HotKeys = Mapping[int, int]
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by the keys into the session's full number of partitions.
 
-    Adaptive execution merges partitions by their bytes. That starves a stage which does much work
-    on few bytes, as the windows over a timeline do.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the hot values of the key columns in a sample. A small input is not even read."""
+    if _estimated_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
+        return {}
+    rows_per_task = _setting(rows, ROWS_PER_TASK)
+    hits_per_task = min(rows_per_task, _SAMPLED_ROWS_PER_TASK)
+    largest = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(hits_per_task / rows_per_task, seed=0)
+        .groupBy("key_hash")
+        .count()
+        .where(F.col("count") > hits_per_task)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    return {key_hash: math.ceil(hits / hits_per_task) for key_hash, hits in largest}
 
 
 def salted_join(
@@ -33,54 +48,33 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    *,
-    skewed_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, with the rows of each hot key spread over many tasks.
 
     Only the lookup rows of hot keys are repeated, once per task. The result does not depend on
-    which keys are taken to be hot. These are found in a sample of ``rows``; where ``rows`` is
-    costly to compute, pass the table that its skew comes from as ``skewed_like``.
+    which keys are taken to be hot. Where ``rows`` is costly to sample, pass the ``hot_keys`` of the
+    table that its skew comes from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    if hot is None:
+        hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    key_hash = _key_hash(keys)
-    listed = ", ".join(f"{key}L" for key in hot)
-    by_key = ", ".join(f"{key}L, {tasks}" for key, tasks in hot.items())
-    tasks = f"IF({key_hash} IN ({listed}), map({by_key})[{key_hash}], 1)"
+    key_hash = F.xxhash64(*keys)
+    tasks_by_hash = F.map_from_arrays(
+        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
+    )
+    tasks = F.when(key_hash.isin(list(hot)), tasks_by_hash[key_hash]).otherwise(1)
     # Unlike a random salt, the input partition is the same when a lost task is run again.
-    salted = rows.selectExpr("*", f"spark_partition_id() % {tasks} AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {tasks} - 1)) AS _salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
+    repeated = lookup.withColumn("_salt", count_up_to(tasks - 1))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys with too many rows for one task, and how many tasks each needs."""
-    conf = rows.sparkSession.conf
-    rows_per_task, min_bytes = (
-        int(conf.get(name, str(default))) for name, default in (ROWS_PER_TASK, MIN_INPUT_BYTES)
-    )
-    if _estimated_bytes(rows) < min_bytes:
-        return {}
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    hits_per_task = rows_per_task * fraction
-    largest = (
-        rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(f"count > {hits_per_task}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {key: math.ceil(hits / hits_per_task) for key, hits in largest}
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -10,127 +10,179 @@ Beside the columns of ``billing_days``, a timeline has:
     The first day of the row's month, the same as days since 1970, and the day within the month.
 ``previous_date``, ``next_date``
     The vendor's neighbouring invoice dates, null at either end.
+``gap_days``, ``gap_months``, ``months_to_next``
+    The days and calendar months since the previous date, and the calendar months until the next.
 ``opens_month``, ``closes_month``
     Whether the day is the first, or the last, billed one of its month.
 ``usual_day``
     The vendor's commonest invoice day of month over its whole history, ties to the earliest.
+``watched_from``, ``watched_through``
+    The billed months that come first and last as unpadded text; see ``RuleSettings``.
 ``months_in_a_row``, ``quarters_in_a_row``
     The length of the unbroken run of billed periods that ends with the row's own.
-``within_text_bounds``
-    Whether the month lies between the billed months that come first and last as unpadded text.
-``month_spend`` and the columns named by ``frame_spend`` and ``frame_months``
+``month_spend``, ``frame_spend``, ``frame_months``
     The spend of the whole month, and the spend and size of its trailing frame: the billed months
     that start up to ``trailing_days`` before it does, itself included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
-from billsentry.functions.periods import month_number, month_start, quarter_number, unpadded_month
-from billsentry.operators.skew import spread_by
-from billsentry.settings import STANDARD, RuleSettings, Thresholds
+from billsentry.functions.money import TOTAL_TYPE
+from billsentry.functions.periods import (
+    month_number,
+    month_start,
+    months_apart,
+    quarter_number,
+    quarters_apart,
+    unpadded_month,
+)
+from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
 
-# Window specifications over a timeline. All three share one sort.
-BY_DAY = f"PARTITION BY {VENDOR} ORDER BY month_offset, invoice_date"
-BY_MONTH = f"PARTITION BY {VENDOR} ORDER BY month_offset"
-ALL_DAYS = f"{BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 
 def billing_days(invoices: DataFrame) -> DataFrame:
     """Per vendor and ``invoice_date``: ``invoice_count``, ``day_spend``, ``first_invoice_id``."""
     return invoices.groupBy(VENDOR, "invoice_date").agg(
-        F.expr("count(*) AS invoice_count"),
-        F.expr("sum(total_amount) AS day_spend"),
-        F.expr("min(invoice_id) AS first_invoice_id"),
+        F.count("*").alias("invoice_count"),
+        F.sum("total_amount").alias("day_spend"),
+        F.min("invoice_id").alias("first_invoice_id"),
+    )
+
+
+def month_totals(invoices: DataFrame, *keys: str) -> DataFrame:
+    """Per vendor, ``invoice_month`` and any further keys: spend, invoices and the first date."""
+    return invoices.groupBy(*keys, VENDOR, month_start("invoice_date").alias("invoice_month")).agg(
+        F.sum("total_amount").alias("spend"),
+        F.count("*").alias("invoice_count"),
+        F.min("invoice_date").alias("first_invoice_date"),
     )
 
 
-def vendor_timeline(invoices: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
-    """The timeline of clean invoices, with the trailing frames that the thresholds need."""
-    return timeline_of(billing_days(invoices), thresholds)
+def vendor_timeline(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
+    """The timeline of clean invoices."""
+    return timeline_of(billing_days(invoices), settings)
 
 
 def vendor_months(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
     """A timeline with one row per billed month, for questions in which days play no part."""
-    by_month = invoices.withColumn("invoice_date", F.expr(month_start("invoice_date")))
-    return vendor_timeline(by_month, settings)
+    on_first_days = invoices.withColumn("invoice_date", month_start("invoice_date"))
+    return vendor_timeline(on_first_days, settings)
 
 
-def timeline_of(days: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+def timeline_of(days: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
     """The timeline of rows shaped like ``billing_days``."""
-    frames = {}
-    for settings in thresholds.choices:
-        reach = settings.trailing_days
-        frames[frame_spend(settings)] = _trailing_sum("day_spend", reach)
-        frames[frame_months(settings)] = f"int({_trailing_sum('int(opens_month)', reach)})"
     return (
-        spread_by(days, VENDOR)
-        .selectExpr(
-            "*",
-            f"sum(invoice_count) OVER (PARTITION BY {VENDOR}, day(invoice_date)) AS _frequency",
-        )
-        .selectExpr(
-            "*",
-            f"{month_start('invoice_date')} AS invoice_month",
-            f"bigint(unix_date({month_start('invoice_date')})) AS month_offset",
-            "day(invoice_date) AS day_of_month",
-            f"{unpadded_month('invoice_date')} AS _label",
-        )
-        .selectExpr(
-            "* EXCEPT (_frequency, _label)",
-            f"lag(invoice_date) OVER ({BY_DAY}) AS previous_date",
-            f"lead(invoice_date) OVER ({BY_DAY}) AS next_date",
-            f"{commonest_day('_frequency', ALL_DAYS)} AS usual_day",
-            f"""invoice_month >= min_by(invoice_month, _label) OVER ({ALL_DAYS})
-            AND invoice_month <= max_by(invoice_month, _label) OVER ({ALL_DAYS})
-            AS within_text_bounds""",
-        )
-        .selectExpr(
-            "*",
-            "(previous_date IS NULL OR previous_date < invoice_month) AS opens_month",
-            "(next_date IS NULL OR next_date > last_day(invoice_date)) AS closes_month",
-        )
-        .selectExpr(
-            "*",
-            f"{_in_a_row(month_number)} AS months_in_a_row",
-            f"{_in_a_row(quarter_number)} AS quarters_in_a_row",
-            f"{as_total(_trailing_sum('day_spend', 0))} AS month_spend",
-            *(f"{sql} AS {name}" for name, sql in frames.items()),
-        )
+        days.repartition(VENDOR)
+        .withColumns(_place_in_calendar())
+        .withColumns(_neighbours() | _habits())
+        .withColumns(gaps() | _month_edges())
+        .withColumns(_runs() | _month_spend() | trailing_frame(settings.trailing_days))
     )
 
 
-def frame_spend(settings: RuleSettings) -> str:
-    """The timeline column with the total spend of the trailing frame."""
-    return f"frame_spend_{settings.trailing_days}"
+def by_month() -> WindowSpec:
+    """A vendor's timeline by month. Its default frame ends with the row's whole month."""
+    return Window.partitionBy(VENDOR).orderBy("month_offset")
 
 
-def frame_months(settings: RuleSettings) -> str:
-    """The timeline column with the number of billed months in the trailing frame."""
-    return f"frame_months_{settings.trailing_days}"
+def by_day() -> WindowSpec:
+    """A vendor's timeline by day. It shares its sort with ``by_month``."""
+    return Window.partitionBy(VENDOR).orderBy("month_offset", "invoice_date")
 
 
-def commonest_day(frequency: str, window: str) -> str:
-    """SQL for the ``day_of_month`` of highest frequency in a window, ties to the earliest.
+def commonest_day(frequency: str, window: WindowSpec) -> Column:
+    """The ``day_of_month`` of highest frequency in a window, ties to the earliest.
 
     Frequency and day are packed into one number, which is much cheaper to compare than a struct.
     """
-    return f"int(pmod(min(day_of_month - 32 * {frequency}) OVER ({window}), 32))"
-
-
-def _in_a_row(period_number: Callable[[str], str]) -> str:
-    own, previous = period_number("invoice_date"), period_number("previous_date")
-    run_start = f"max(IF({own} - {previous} <= 1, NULL, {own})) OVER ({BY_MONTH})"
-    return f"{own} - {run_start} + 1"
-
-
-def _trailing_sum(value: str, reach: int) -> str:
+    packed = F.col("day_of_month") - 32 * F.col(frequency)
+    return F.pmod(F.min(packed).over(window), 32).cast("int")
+
+
+# Columns are immutable and take many calls into the JVM to build, so each set is built only once.
+@cache
+def trailing_frame(days: int) -> dict[str, Column]:
+    """``frame_spend`` and ``frame_months`` for a frame that reaches so many days back."""
+    return {
+        "frame_spend": _trailing_sum(F.col("day_spend"), days),
+        "frame_months": _trailing_sum(F.col("opens_month").cast("int"), days).cast("int"),
+    }
+
+
+@cache
+def gaps() -> dict[str, Column]:
+    """``gap_days`` and ``gap_months``, from ``previous_date`` to ``invoice_date``."""
+    return {
+        "gap_days": F.datediff("invoice_date", "previous_date"),
+        "gap_months": months_apart("previous_date", "invoice_date"),
+    }
+
+
+@cache
+def _place_in_calendar() -> dict[str, Column]:
+    month, day = month_start("invoice_date"), F.day("invoice_date")
+    return {
+        "invoice_month": month,
+        "month_offset": F.unix_date(month).cast("bigint"),
+        "day_of_month": day,
+        "day_frequency": F.sum("invoice_count").over(Window.partitionBy(VENDOR, day)),
+    }
+
+
+@cache
+def _neighbours() -> dict[str, Column]:
+    return {
+        "previous_date": F.lag("invoice_date").over(by_day()),
+        "next_date": F.lead("invoice_date").over(by_day()),
+    }
+
+
+@cache
+def _habits() -> dict[str, Column]:
+    whole_history = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    month_as_text = unpadded_month(F.col("invoice_month"))
+    return {
+        "usual_day": commonest_day("day_frequency", whole_history),
+        "watched_from": F.min_by("invoice_month", month_as_text).over(whole_history),
+        "watched_through": F.max_by("invoice_month", month_as_text).over(whole_history),
+    }
+
+
+@cache
+def _month_edges() -> dict[str, Column]:
+    months_to_next = months_apart("invoice_date", "next_date")
+    return {
+        "months_to_next": months_to_next,
+        "opens_month": ~gaps()["gap_months"].eqNullSafe(0),
+        "closes_month": ~months_to_next.eqNullSafe(0),
+    }
+
+
+@cache
+def _runs() -> dict[str, Column]:
+    def in_a_row(period: Column, gap: Column) -> Column:
+        run_start = F.when(gap <= 1, None).otherwise(period)
+        return period - F.max(run_start).over(by_month()) + 1
+
+    gap_quarters = quarters_apart("previous_date", "invoice_date")
+    return {
+        "months_in_a_row": in_a_row(month_number("invoice_date"), F.col("gap_months")),
+        "quarters_in_a_row": in_a_row(quarter_number("invoice_date"), gap_quarters),
+    }
+
+
+@cache
+def _month_spend() -> dict[str, Column]:
+    own_month = by_month().rangeBetween(Window.currentRow, Window.currentRow)
+    return {"month_spend": F.sum("day_spend").over(own_month).cast(TOTAL_TYPE)}
+
+
+def _trailing_sum(value: Column, days: int) -> Column:
     """A difference of two running sums, whose cost, unlike a sliding frame's, ignores the reach."""
-    earlier = f"{BY_MONTH} RANGE BETWEEN UNBOUNDED PRECEDING AND {reach + 1}L PRECEDING"
-    return f"(sum({value}) OVER ({BY_MONTH}) - coalesce(sum({value}) OVER ({earlier}), 0))"
+    before_frame = by_month().rangeBetween(Window.unboundedPreceding, -days - 1)
+    return F.sum(value).over(by_month()) - F.coalesce(F.sum(value).over(before_frame), F.lit(0))

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billsentry.functions.columns import stacked
 from billsentry.functions.text import is_filled
-from billsentry.operators.skew import salted_join
+from billsentry.operators.skew import HotKeys, salted_join
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 
 
 def holding_merges(merges: DataFrame) -> DataFrame:
     """Per ``old_vendor_id``, the ``new_vendor_id`` of its latest merge into another id."""
-    usable = merges.where(
-        f"""{is_filled("old_vendor_id")} AND {is_filled("new_vendor_id")}
-        AND old_vendor_id != new_vendor_id"""
-    )
-    return usable.groupBy("old_vendor_id").agg(
-        F.expr("max_by(new_vendor_id, struct(merged_at, merge_id)) AS new_vendor_id")
+    old, new = F.col("old_vendor_id"), F.col("new_vendor_id")
+    return (
+        merges.where(is_filled(old) & is_filled(new) & (old != new))
+        .groupBy(old)
+        .agg(F.max_by(new, F.struct("merged_at", "merge_id")).alias("new_vendor_id"))
     )
 
 
@@ -30,52 +30,51 @@ def surviving_ids(merges: DataFrame) -> DataFrame:
     A path that runs into a cycle ends at the cycle's lowest id, and its ``hops`` is null.
 
     Every id starts a *walk* of one step. Each pass appends to a walk the walk of the id that it has
-    reached, which doubles its length, so a chain of n merges takes about log2(n) passes. A walk that
-    has arrived at a survivor is not written again. Walks into a cycle never arrive; ``_extend``
-    says how they are known to have seen all of it.
+    reached, which doubles its length, so a chain of n merges takes about log2(n) passes. Each pass
+    is written to the shared folder, and a walk that has ended is not written again.
     """
-    walks, unsettled = _store(_first_steps(holding_merges(merges)))
-    arrived_earlier: list[DataFrame] = []
-    while unsettled:
-        all_walks = reduce(DataFrame.union, arrived_earlier, walks)
-        arrived_earlier.append(walks.where("arrived"))
-        walks, unsettled = _store(_extend(walks.where("NOT arrived"), all_walks))
-    return reduce(DataFrame.union, arrived_earlier, walks).selectExpr(
-        f"origin AS {VENDOR}",
-        "IF(arrived, reached, lowest_ahead) AS surviving_vendor_id",
-        "int(IF(arrived, hops, NULL)) AS hops",
+    ended = F.col("ended")
+    walks = materialize(_first_steps(holding_merges(merges)))
+    ended_earlier: list[DataFrame] = []
+    while not walks.where(~ended).isEmpty():
+        all_walks = reduce(DataFrame.union, ended_earlier, walks)
+        ended_earlier.append(walks.where(ended))
+        walks = materialize(_extend(walks.where(~ended), all_walks))
+    return reduce(DataFrame.union, ended_earlier, walks).select(
+        F.col("origin").alias(VENDOR),
+        F.col("reached").alias("surviving_vendor_id"),
+        F.col("hops").cast("int"),
     )
 
 
 def with_surviving_ids(
-    rows: DataFrame, survivors: DataFrame, skewed_like: DataFrame | None = None
+    rows: DataFrame, survivors: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
-    """The rows with each vendor id replaced by its survivor; other ids stay."""
-    renamed = survivors.where(f"{VENDOR} != surviving_vendor_id").drop("hops")
+    """The rows with each vendor id replaced by its ``surviving_vendor_id``; other ids stay."""
+    survivor = F.col("surviving_vendor_id")
+    renamed = survivors.where(F.col(VENDOR) != survivor).select(VENDOR, survivor)
     return (
-        salted_join(rows, renamed, [VENDOR], "left", skewed_like=skewed_like)
-        .withColumn(VENDOR, F.coalesce("surviving_vendor_id", VENDOR))
+        salted_join(rows, renamed, [VENDOR], "left", hot)
+        .withColumn(VENDOR, F.coalesce(survivor, VENDOR))
         .select(rows.columns)
     )
 
 
 def _first_steps(holding: DataFrame) -> DataFrame:
-    """A merged id has walked to its new id; an id that was only merged into has arrived."""
-    ends = holding.selectExpr(
-        "stack(2, old_vendor_id, new_vendor_id, new_vendor_id, NULL) AS (origin, successor)"
-    )
+    """A merged id has walked to its new id; the walk of an id that stays ends at once."""
+    old, new = F.col("old_vendor_id"), F.col("new_vendor_id")
+    both_ids = stacked({"origin": old, "successor": new}, {"origin": new, "successor": None})
+    stays = F.col("successor").isNull()
     return (
-        ends.groupBy("origin")
-        .agg(F.expr("max(successor) AS successor"))
-        .selectExpr(
+        holding.select(both_ids)
+        .groupBy("origin")
+        .agg(F.max("successor").alias("successor"))
+        .select(
             "origin",
-            "coalesce(successor, origin) AS reached",
-            "IF(successor IS NULL, 0L, 1L) AS hops",
-            "successor IS NULL AS arrived",
-            "origin AS lowest",
-            "origin AS lowest_ahead",
-            "false AS repeats",
-            "successor IS NULL AS settled",
+            F.coalesce("successor", "origin").alias("reached"),
+            F.when(stays, 0).otherwise(1).cast("bigint").alias("hops"),
+            F.col("origin").alias("lowest"),
+            stays.alias("ended"),
         )
     )
 
@@ -83,28 +82,16 @@ def _first_steps(holding: DataFrame) -> DataFrame:
 def _extend(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     """Append to each walk the walk that starts where it stands.
 
-    ``lowest`` is the lowest id that a walk has passed, and ``lowest_ahead`` that of its second half.
-    A walk ``repeats`` if both halves have the same lowest id, and is ``settled`` if its second half
-    repeats. Once all walks are settled, no further stretch can hold a lower id, and the stretches
-    cover the cycle, so ``lowest_ahead`` is the cycle's lowest id.
+    ``lowest`` is the lowest id that a walk has passed. If both parts have the same one, the walk
+    has passed it twice. It has then seen a whole cycle, and that id is the cycle's lowest.
     """
-    ahead = all_walks.selectExpr(
-        "origin AS reached", "struct(reached, hops, arrived, lowest, repeats) AS ahead"
-    )
-    return salted_join(walks, ahead, ["reached"]).selectExpr(
+    walk = F.struct("reached", "hops", "lowest", "ended")
+    ahead = all_walks.select(F.col("origin").alias("reached"), walk.alias("ahead"))
+    circled = F.col("lowest") == F.col("ahead.lowest")
+    return salted_join(walks, ahead, ["reached"]).select(
         "origin",
-        "ahead.reached AS reached",
-        "hops + ahead.hops AS hops",
-        "ahead.arrived AS arrived",
-        "least(lowest, ahead.lowest) AS lowest",
-        "ahead.lowest AS lowest_ahead",
-        "lowest = ahead.lowest AS repeats",
-        "ahead.arrived OR ahead.repeats AS settled",
+        F.when(circled, F.col("lowest")).otherwise(F.col("ahead.reached")).alias("reached"),
+        F.when(~circled, F.col("hops") + F.col("ahead.hops")).alias("hops"),
+        F.least("lowest", "ahead.lowest").alias("lowest"),
+        (circled | F.col("ahead.ended")).alias("ended"),
     )
-
-
-def _store(walks: DataFrame) -> tuple[DataFrame, bool]:
-    """Write a pass, and learn from the same job whether another one is needed."""
-    seen = Observation()
-    stored = materialize(walks.observe(seen, F.expr("count_if(NOT settled) AS unsettled")))
-    return stored, seen.get["unsettled"] > 0

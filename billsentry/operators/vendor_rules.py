@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from billsentry.functions.money import ratio_half_even
 from billsentry.functions.periods import (
     days_to_month_end,
-    month_number,
-    months_apart,
     next_month_start,
     next_quarter_start,
-    quarter_number,
+    quarters_apart,
 )
 from billsentry.operators.findings import (
     LARGE_INCREASE,
@@ -24,115 +24,119 @@ from billsentry.operators.findings import (
     Trigger,
     raise_findings,
 )
-from billsentry.operators.timeline import frame_months, frame_spend
-from billsentry.settings import STANDARD, RuleSettings, Thresholds
+from billsentry.settings import STANDARD, Thresholds
 
 VENDOR_RULES = (VENDOR_NOT_SEEN, LARGE_INCREASE, MISSING_MONTH, MISSING_QUARTER)
 
 
 def vendor_findings(
     timeline: DataFrame,
-    thresholds: Thresholds = STANDARD,
+    settings: Thresholds = STANDARD,
     rules: Sequence[Rule] = VENDOR_RULES,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The findings of the chosen rules. The timeline only needs the columns that these read."""
-    return raise_findings(timeline, [vendor_trigger(rule, thresholds) for rule in rules], keep)
+    return raise_findings(timeline, [vendor_trigger(rule, settings) for rule in rules], keep)
 
 
-def vendor_trigger(rule: Rule, thresholds: Thresholds = STANDARD) -> Trigger:
-    """One of ``VENDOR_RULES`` as SQL over a timeline."""
+@lru_cache
+def vendor_trigger(rule: Rule, settings: Thresholds = STANDARD) -> Trigger:
+    """One of ``VENDOR_RULES`` as columns over a timeline."""
     builders = {
         VENDOR_NOT_SEEN: _not_seen,
         LARGE_INCREASE: _large_increase,
         MISSING_MONTH: _missing_month,
         MISSING_QUARTER: _missing_quarter,
     }
-    return builders[rule](thresholds)
+    return builders[rule](settings)
 
 
-def ends_silence(thresholds: Thresholds = STANDARD) -> str:
+def ends_silence(settings: Thresholds = STANDARD) -> Column:
     """Whether a day comes too long after the vendor's previous one."""
-    allowed = thresholds.pick(lambda settings: settings.lapse_days)
-    return f"(previous_date IS NOT NULL AND datediff(invoice_date, previous_date) > {allowed})"
+    return F.coalesce(F.col("gap_days") > settings.lapse_days, F.lit(False))
 
 
-def is_large_increase(spend: str, total: str, months: str, thresholds: Thresholds) -> str:
+def is_large_increase(spend: Column, total: Column, months: Column, settings: Thresholds) -> Column:
     """Whether ``spend`` meets a tier against the mean ``total / months``.
 
     Of the tiers whose minimum spend is exceeded, the lowest percentage decides. Multiplying out
     the divisions keeps the comparison exact. A mean of zero or less never fires.
     """
+    if not settings.spike_tiers:
+        return F.lit(False)
+    percents = [F.when(spend > min_spend, percent) for min_spend, percent in settings.spike_tiers]
+    to_beat = F.least(*percents) if len(percents) > 1 else percents[0]
+    beats = 100 * (spend * months - total) > to_beat * total
+    return F.coalesce((total > 0) & beats, F.lit(False))
 
-    def percent_to_beat(settings: RuleSettings) -> str:
-        easiest_first = sorted(settings.spike_tiers, key=lambda tier: tier.min_percent)
-        cases = " ".join(f"WHEN {spend} > {t.min_spend} THEN {t.min_percent}" for t in easiest_first)
-        return f"CASE {cases} END" if cases else "int(NULL)"
 
-    beats = f"100 * ({spend} * {months} - {total}) > {thresholds.pick(percent_to_beat)} * {total}"
-    return f"coalesce({total} > 0 AND {beats}, false)"
-
-
-def in_spike_month(thresholds: Thresholds = STANDARD) -> str:
+def in_spike_month(settings: Thresholds = STANDARD) -> Column:
     """Whether a day's month is a large increase over its trailing frame."""
-    total, months = thresholds.pick(frame_spend), thresholds.pick(frame_months)
-    return is_large_increase("month_spend", total, months, thresholds)
+    spend, total, months = F.col("month_spend"), F.col("frame_spend"), F.col("frame_months")
+    return is_large_increase(spend, total, months, settings)
 
 
-def misses_next_month(thresholds: Thresholds = STANDARD) -> str:
+def misses_next_month(settings: Thresholds = STANDARD) -> Column:
     """Whether a day is the last before an unbilled month in which an invoice was expected."""
-    required = thresholds.pick(lambda settings: settings.months_required)
-    watched = thresholds.pick(lambda settings: settings.whole_calendar or "within_text_bounds")
-    return f"({_skips_next(month_number)} AND months_in_a_row >= {required} AND {watched})"
+    regular = F.col("months_in_a_row") >= settings.months_required
+    watched = F.lit(settings.whole_calendar) | in_watched_month()
+    return _skips_a_period(F.col("months_to_next")) & regular & watched
+
+
+def in_watched_month() -> Column:
+    """Whether the standard missing-month rule looks at the month after a day's."""
+    return F.col("invoice_month").between(F.col("watched_from"), F.col("watched_through"))
 
 
-def misses_next_quarter(thresholds: Thresholds = STANDARD) -> str:
+def misses_next_quarter(settings: Thresholds = STANDARD) -> Column:
     """Whether a day is the last before an unbilled quarter in which an invoice was expected."""
-    required = thresholds.pick(lambda settings: settings.quarters_required)
-    same_year = f"quarter(invoice_date) % 4 >= {required}"
-    watched = thresholds.pick(lambda settings: settings.whole_calendar or same_year)
-    return f"({_skips_next(quarter_number)} AND quarters_in_a_row >= {required} AND {watched})"
+    regular = F.col("quarters_in_a_row") >= settings.quarters_required
+    run_fits_in_year = F.quarter("invoice_date") % 4 >= settings.quarters_required
+    watched = F.lit(settings.whole_calendar) | run_fits_in_year
+    return _skips_a_period(quarters_apart("invoice_date", "next_date")) & regular & watched
 
 
-def _skips_next(number: Callable[[str], str]) -> str:
-    return f"(next_date IS NULL OR {number('next_date')} - {number('invoice_date')} > 1)"
+def _skips_a_period(periods_to_next: Column) -> Column:
+    """The period after a vendor's last invoice counts as skipped too."""
+    return F.coalesce(periods_to_next > 1, F.lit(True))
 
 
-def _not_seen(thresholds: Thresholds) -> Trigger:
+def _not_seen(settings: Thresholds) -> Trigger:
     values = {
-        "alert_day": "invoice_date",
-        "invoice_id": "first_invoice_id",
-        "silent_months": months_apart("previous_date", "invoice_date"),
+        "alert_day": F.col("invoice_date"),
+        "invoice_id": F.col("first_invoice_id"),
+        "silent_months": F.col("gap_months"),
     }
-    return Trigger(VENDOR_NOT_SEEN, ends_silence(thresholds), values)
+    return Trigger(VENDOR_NOT_SEEN, ends_silence(settings), values)
 
 
-def _large_increase(thresholds: Thresholds) -> Trigger:
-    total, months = thresholds.pick(frame_spend), thresholds.pick(frame_months)
-    excess_times_months = f"(month_spend * {months} - {total})"
+def _large_increase(settings: Thresholds) -> Trigger:
+    total, months = F.col("frame_spend"), F.col("frame_months")
+    excess_times_months = F.col("month_spend") * months - total
     values = {
-        "alert_day": "invoice_month",
+        "alert_day": F.col("invoice_month"),
         "excess_spend": ratio_half_even(excess_times_months, months),
-        "excess_percent": ratio_half_even(f"100 * {excess_times_months}", total),
+        "excess_percent": ratio_half_even(100 * excess_times_months, total),
     }
-    return Trigger(LARGE_INCREASE, f"closes_month AND {in_spike_month(thresholds)}", values)
+    return Trigger(LARGE_INCREASE, F.col("closes_month") & in_spike_month(settings), values)
 
 
-def _missing_month(thresholds: Thresholds) -> Trigger:
-    return _missing(MISSING_MONTH, misses_next_month(thresholds), next_month_start("invoice_date"))
+def _missing_month(settings: Thresholds) -> Trigger:
+    return _missing(MISSING_MONTH, misses_next_month(settings), next_month_start("invoice_date"))
 
 
-def _missing_quarter(thresholds: Thresholds) -> Trigger:
+def _missing_quarter(settings: Thresholds) -> Trigger:
     period_start = next_quarter_start("invoice_date")
-    return _missing(MISSING_QUARTER, misses_next_quarter(thresholds), period_start)
+    return _missing(MISSING_QUARTER, misses_next_quarter(settings), period_start)
 
 
-def _missing(rule: Rule, missed: str, period_start: str) -> Trigger:
+def _missing(rule: Rule, missed: Column, period_start: Column) -> Trigger:
     """A missed period is reported from the usual day to the end of its first month."""
-    day_count = days_to_month_end("usual_day", period_start)
+    usual_day = F.col("usual_day")
+    day_count = days_to_month_end(usual_day, period_start)
     values = {
-        "alert_day": f"date_add({period_start}, usual_day - 1)",
+        "alert_day": F.date_add(period_start, usual_day - 1),
         "day_count": day_count,
-        "usual_day": "usual_day",
+        "usual_day": usual_day,
     }
-    return Trigger(rule, f"{missed} AND {day_count} > 0", values)
+    return Trigger(rule, missed & (day_count > 0), values)

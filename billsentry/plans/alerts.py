@@ -6,17 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsentry.operators.accrual import accrual_candidates, accrual_findings
-from billsentry.operators.alerts import (
-    all_findings,
-    findings_after_merges,
-    findings_as_of,
-    findings_by_profile,
-    findings_for_every_profile,
-)
+from billsentry.operators.accrual import accrual_findings
+from billsentry.operators.alerts import all_findings, findings_after_merges, findings_as_of
 from billsentry.operators.findings import (
     ALERT_COLUMNS,
-    GRAIN,
     LARGE_INCREASE,
     MISSING_INVOICE_RULES,
     MISSING_MONTH,
@@ -25,6 +18,7 @@ from billsentry.operators.findings import (
     as_alerts,
     numbered_alerts,
 )
+from billsentry.operators.profiles import findings_by_profile, findings_for_every_profile
 from billsentry.operators.timeline import vendor_months, vendor_timeline
 from billsentry.operators.vendor_merges import surviving_ids
 from billsentry.operators.vendor_rules import vendor_findings
@@ -52,8 +46,7 @@ def vendor_not_seen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accrual_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An invoice, or one of its lines, covers a period ending over 90 days after its date."""
-    candidates = accrual_candidates(read_invoices(spark, data_dir), read_lines(spark, data_dir))
-    return as_alerts(accrual_findings(candidates))
+    return as_alerts(accrual_findings(read_invoices(spark, data_dir), read_lines(spark, data_dir)))
 
 
 def large_month_increase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +68,10 @@ def missing_quarter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_calendar_missing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both missing-invoice rules without their blind spots, and after three months instead of four."""
+    """Both missing-invoice rules without their blind spots, and after three months, not four."""
     timeline = vendor_timeline(read_invoices(spark, data_dir))
     findings = vendor_findings(timeline, WHOLE_CALENDAR, MISSING_INVOICE_RULES)
-    return as_alerts(findings, [GRAIN, *ALERT_COLUMNS])
+    return as_alerts(findings, ["grain", *ALERT_COLUMNS])
 
 
 def alerts_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 10, 20)) -> DataFrame:

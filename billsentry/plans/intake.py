@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billsentry.jobs.alert_files import read_alerts_csv, run_uploads_job
-from billsentry.jobs.loading import load_rows, load_uploads, quarantine
-from billsentry.reports import quality
+from billsentry.jobs.loading import load_rows, load_uploads, quarantine_table
+from billsentry.reports import quality, spellings
 from billsentry.session import run_together
 from billsentry.sources import cleaning
 from billsentry.sources.schemas import INVOICE, INVOICE_COLUMNS, LINE, LINE_COLUMNS, RecordKind
-from billsentry.sources.tables import read_invoices, read_table
+from billsentry.sources.tables import read_invoices, read_lines, read_table
 from billsentry.storage.scratch import new_folder
 
 
@@ -18,7 +19,7 @@ def invoices_clean(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the clean invoices typed, set the others aside, and return the stored table."""
     raw = read_table(spark, data_dir, INVOICE.table)
     folder = output_dir or new_folder(spark, "invoices")
-    return load_rows(raw, INVOICE, [*INVOICE_COLUMNS, "received_at"], folder).clean
+    return load_rows(raw, INVOICE, [*INVOICE_COLUMNS, "received_at"], folder).clean()
 
 
 def invoice_lines_clean(
@@ -27,18 +28,18 @@ def invoice_lines_clean(
     """Store the clean line items typed, set the others aside, and return the stored table."""
     raw = read_table(spark, data_dir, LINE.table)
     folder = output_dir or new_folder(spark, "lines")
-    return load_rows(raw, LINE, [*LINE_COLUMNS, "received_at"], folder).clean
+    return load_rows(raw, LINE, [*LINE_COLUMNS, "received_at"], folder).clean()
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every invoice and line that the rules never see, and list them with the reason."""
     folder = output_dir or new_folder(spark, "rejected")
+    listed = ("invoice_id", "received_at", "reason", "bad_columns")
 
     def set_aside(kind: RecordKind) -> DataFrame:
-        rejected = cleaning.rejected_rows(read_table(spark, data_dir, kind.table), kind)
-        return quarantine(rejected, kind, folder).selectExpr(
-            f"'{kind.table}' AS source_table", "invoice_id", "received_at", "reason", "bad_columns"
-        )
+        quarantine = quarantine_table(spark, folder, kind)
+        quarantine.replace(cleaning.rejected_rows(read_table(spark, data_dir, kind.table), kind))
+        return quarantine.read().select(F.lit(kind.table).alias("source_table"), *listed)
 
     invoices, lines = run_together(spark, lambda: set_aside(INVOICE), lambda: set_aside(LINE))
     return invoices.union(lines)
@@ -50,14 +51,14 @@ def invoice_files_load(
     """Load the uploaded invoice files into one typed table, quarantining bad records."""
     files = read_table(spark, data_dir, "invoice_files")
     folder = output_dir or new_folder(spark, "invoice-uploads")
-    return load_uploads(files, INVOICE, INVOICE_COLUMNS, folder).clean
+    return load_uploads(files, INVOICE, INVOICE_COLUMNS, folder).clean()
 
 
 def line_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded line-item files into one typed table, quarantining bad records."""
     files = read_table(spark, data_dir, "line_files")
     folder = output_dir or new_folder(spark, "line-uploads")
-    return load_uploads(files, LINE, [*LINE.needed, "description"], folder).clean
+    return load_uploads(files, LINE, [*LINE.needed, "description"], folder).clean()
 
 
 def alerts_from_uploaded_files(
@@ -73,7 +74,8 @@ def alerts_from_uploaded_files(
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty and invalid values of every text column, and the rows that it alone costs."""
     raw_invoices, raw_lines = _raw_tables(spark, data_dir)
-    return quality.column_profile(raw_invoices, INVOICE).union(quality.column_profile(raw_lines, LINE))
+    of_invoices = quality.column_profile(raw_invoices, INVOICE)
+    return of_invoices.union(quality.column_profile(raw_lines, LINE))
 
 
 def repeated_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +94,19 @@ def null_drop_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month arrived after it ended, and so how long its alerts can still change."""
+    """How much of each month arrived after it ended, and so how long its alerts can change."""
     return quality.late_arrivals(read_invoices(spark, data_dir))
 
 
+def vendor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor ids that differ from a commoner one only in case or white space."""
+    return spellings.id_variants(read_invoices(spark, data_dir))
+
+
+def id_variant_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts are caused or hidden because such ids split a vendor's history."""
+    return spellings.id_variant_impact(read_invoices(spark, data_dir), read_lines(spark, data_dir))
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, INVOICE.table), read_table(spark, data_dir, LINE.table)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.operators import accrual
-from billsentry.reports import invoice_checks, spend
-from billsentry.sources.tables import read_invoices, read_lines
+from billsentry.reports import flagged_invoices, invoice_checks, prepayments, spend
+from billsentry.sources.tables import read_invoices, read_lines, read_table
 
 
 def invoice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,7 @@ def spike_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepaid_amortization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's monthly expense and remaining balance from lines that were billed far ahead."""
-    invoices, lines = read_invoices(spark, data_dir), read_lines(spark, data_dir)
-    return invoice_checks.prepaid_amortization(invoices, lines)
+    return prepayments.amortization(read_invoices(spark, data_dir), read_lines(spark, data_dir))
 
 
 def double_billing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +36,22 @@ def service_period_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that at least two alert rules point at."""
-    return invoice_checks.review_queue(read_invoices(spark, data_dir), read_lines(spark, data_dir))
+    invoices, lines = read_invoices(spark, data_dir), read_lines(spark, data_dir)
+    return flagged_invoices.review_queue(invoices, lines)
+
+
+def rule_dispute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the invoices that each combination of rules points at end up disputed."""
+    invoices, lines = read_invoices(spark, data_dir), read_lines(spark, data_dir)
+    reviews = read_table(spark, data_dir, "invoice_reviews")
+    return flagged_invoices.dispute_rates(invoices, lines, reviews)
+
+
+def fixed_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a vendor left a price that it had charged three times in a row."""
+    return invoice_checks.price_changes(read_invoices(spark, data_dir))
+
+
+def overdue_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors whose invoices arrive only after their due date, and the amounts concerned."""
+    return invoice_checks.overdue_on_arrival(read_invoices(spark, data_dir))

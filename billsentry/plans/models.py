@@ -6,11 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsentry.models import anomalies, forecasts, risks, segments
+from billsentry.models import anomalies, descriptions, disputes, forecasts, returns, segments
 from billsentry.sources.tables import read_invoices, read_table
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)
+) -> DataFrame:
     """Each active vendor's spend in the six months from the cutoff on."""
     return forecasts.forecast_spend(read_invoices(spark, data_dir), cutoff)
 
@@ -26,7 +28,7 @@ def dispute_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
     """The risk that each review from the cutoff on ends in a dispute."""
-    return risks.dispute_risk(
+    return disputes.dispute_risk(
         read_invoices(spark, data_dir),
         read_table(spark, data_dir, "invoice_lines"),
         read_table(spark, data_dir, "invoice_reviews"),
@@ -38,7 +40,8 @@ def prepaid_line_classifier(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Which descriptions suggest a long period, to find accruals among lines without dates."""
-    return risks.long_period_probability(read_table(spark, data_dir, "invoice_lines"), cutoff)
+    raw_lines = read_table(spark, data_dir, "invoice_lines")
+    return descriptions.long_period_probability(raw_lines, cutoff)
 
 
 def vendor_return_model(
@@ -47,8 +50,8 @@ def vendor_return_model(
     first_month: date = date(2024, 1, 1),
     last_month: date = date(2024, 9, 1),
 ) -> DataFrame:
-    """Whether a vendor that missed a month skipped an invoice or ended its contract."""
-    return risks.return_probability(read_invoices(spark, data_dir), first_month, last_month)
+    """Whether a vendor that missed a month skipped an invoice or has left for good."""
+    return returns.return_probability(read_invoices(spark, data_dir), first_month, last_month)
 
 
 def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:

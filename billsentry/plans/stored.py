@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.jobs.alert_tables import (
+    alert_history_table,
     backfill_alerts,
     merge_run,
     monthly_alerts_table,
@@ -22,7 +23,7 @@ from billsentry.operators.alerts import all_findings, received_before
 from billsentry.plans.alerts import alert_findings
 from billsentry.sources.tables import read_invoices, read_lines, read_table
 from billsentry.storage.scratch import new_folder
-from billsentry.storage.tables import Step, StoredTable
+from billsentry.storage.tables import Step
 
 
 def alerts_table_publish(
@@ -41,7 +42,7 @@ def alerts_incremental_merge(
     first_run_on: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Store the alerts for what had arrived before a day, then merge in those for all rows."""
-    table = StoredTable(spark, output_dir or new_folder(spark, "merged-alerts"))
+    table = alert_history_table(spark, output_dir or new_folder(spark, "merged-alerts"))
     merge_run(table, _findings_known_on(spark, data_dir, first_run_on), f"before-{first_run_on}")
     merge_run(table, alert_findings(spark, data_dir), "all-rows")
     return table.read()

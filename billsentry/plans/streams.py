@@ -10,10 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsentry.session import DISK_BACKED_STATE, default_settings
 from billsentry.sources.tables import read_invoices, stream_table
 from billsentry.storage.scratch import new_folder
-from billsentry.streaming import alerts, corrections, intake, month_end
+from billsentry.streaming import accruals, corrections, intake, month_end, vendor_alerts
 from billsentry.streaming.running import StreamJob
 
 
@@ -44,7 +43,7 @@ def stream_vendor_not_seen(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The long-silence alerts that stand after all invoices so far."""
-    return _catch_up(spark, data_dir, output_dir, alerts.watch_silent_vendors, "invoices")
+    return _catch_up(spark, data_dir, output_dir, vendor_alerts.watch_silent_vendors, "invoices")
 
 
 def stream_accrual_alerts(
@@ -52,21 +51,21 @@ def stream_accrual_alerts(
 ) -> DataFrame:
     """The distinct accrual alerts that stand after all invoices and lines so far."""
     tables = ("invoices", "invoice_lines")
-    return _catch_up(spark, data_dir, output_dir, alerts.watch_accruals, *tables)
+    return _catch_up(spark, data_dir, output_dir, accruals.watch_accruals, *tables)
 
 
 def stream_large_month_increase(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The large-increase alerts that stand after all invoices so far."""
-    return _catch_up(spark, data_dir, output_dir, alerts.watch_large_increases, "invoices")
+    return _catch_up(spark, data_dir, output_dir, vendor_alerts.watch_large_increases, "invoices")
 
 
 def stream_missing_invoices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The missing-month and missing-quarter alerts that stand after all invoices so far."""
-    return _catch_up(spark, data_dir, output_dir, alerts.watch_missing_invoices, "invoices")
+    return _catch_up(spark, data_dir, output_dir, vendor_alerts.watch_missing_invoices, "invoices")
 
 
 def stream_month_end_notices(
@@ -92,5 +91,4 @@ def _catch_up(
     *tables: str,
 ) -> DataFrame:
     streams = [stream_table(spark, data_dir, name) for name in tables]
-    with default_settings(spark, DISK_BACKED_STATE):
-        return start(*streams, output_dir or new_folder(spark, "stream")).finish()
+    return start(*streams, output_dir or new_folder(spark, "stream")).finish()

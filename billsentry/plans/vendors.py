@@ -40,8 +40,10 @@ def usual_day_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.usual_day_history(read_invoices(spark, data_dir))
 
 
-def dormant_vendors(spark: SparkSession, data_dir: str, day: date = date(2024, 12, 31)) -> DataFrame:
-    """Vendors silent for more than 90 days on the given day, whose next bill would raise an alert."""
+def dormant_vendors(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 12, 31)
+) -> DataFrame:
+    """Vendors silent for over 90 days on the given day, whose next bill would raise an alert."""
     directory = read_table(spark, data_dir, "vendor_directory")
     return billing.dormant_vendors(read_invoices(spark, data_dir), directory, day)
 
@@ -51,6 +53,11 @@ def missed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.missed_periods(read_invoices(spark, data_dir))
 
 
+def vendor_watched_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each vendor's history in which the standard missing-month rule can fire."""
+    return missing.watched_months(read_invoices(spark, data_dir))
+
+
 def overdue_invoice_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reminder for each day on which a monthly vendor's invoice is past its usual day."""
     return missing.overdue_reminders(read_invoices(spark, data_dir))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billsentry.operators.accrual import accrual_candidates, accrual_findings
+from billsentry.functions.columns import constant
+from billsentry.operators.accrual import accrual_findings
+from billsentry.operators.alerts import compare_findings
 from billsentry.operators.findings import (
+    ACCRUAL,
     ALERT_COLUMNS,
     LARGE_INCREASE,
     MISSING_MONTH,
@@ -18,39 +23,63 @@ from billsentry.operators.findings import (
 )
 from billsentry.operators.skew import salted_join
 from billsentry.operators.timeline import vendor_timeline
-from billsentry.operators.vendor_rules import vendor_trigger
-from billsentry.settings import STANDARD, Profiles, RuleSettings
+from billsentry.operators.vendor_rules import VENDOR_RULES, vendor_trigger
+from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 
 NO_CATEGORY = "(none)"
 SUBTOTAL = "(all)"
 
+_INCIDENT_COUNTS = {
+    VENDOR_NOT_SEEN: "not_seen_count",
+    ACCRUAL: "accrual_count",
+    LARGE_INCREASE: "increase_count",
+    MISSING_MONTH: "missed_months",
+    MISSING_QUARTER: "missed_quarters",
+}
 
-def every_rule(spark: SparkSession) -> DataFrame:
-    """One row per ``rule_name``. Stacked under findings, it gives silent rules a count of zero."""
-    names = ", ".join(f"'{rule.name}'" for rule in RULES)
-    return spark.sql(f"SELECT explode(array({names})) AS rule_name")
+# Up to this rank, Spark cuts a window's groups short in each task before it shuffles them.
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def with_category(per_vendor: DataFrame, directory: DataFrame) -> DataFrame:
     """Add the vendor's spend ``category`` to rows of which each vendor has only a few."""
-    return per_vendor.join(directory.select(VENDOR, "category"), VENDOR, "left").withColumn(
-        "category", F.expr(f"coalesce(category, '{NO_CATEGORY}')")
-    )
+    categories = directory.select(VENDOR, "category")
+    return per_vendor.join(categories, VENDOR, "left").fillna(NO_CATEGORY, ["category"])
 
 
-def counts_per_profile(findings: DataFrame, profiles: Profiles) -> DataFrame:
+def counts_per_profile(findings: DataFrame, profile_names: Iterable[str]) -> DataFrame:
     """Alerts and alerted vendors per ``profile_name`` and rule, zeros included."""
-    every_pair = every_rule(findings.sparkSession).withColumn(
-        "profile_name", F.explode(profiles.names())
-    )
+    each_name = F.explode(constant(list(profile_names), "array<string>"))
+    every_pair = _every_rule(findings.sparkSession).withColumn("profile_name", each_name)
     return (
         findings.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("profile_name", "rule_name")
         .agg(
-            F.expr("coalesce(sum(day_count), 0) AS alert_count"),
-            F.expr(f"count(DISTINCT {VENDOR}) AS vendor_count"),
+            F.sum("day_count").alias("alert_count"), F.count_distinct(VENDOR).alias("vendor_count")
+        )
+    )
+
+
+def run_differences(
+    first: DataFrame, second: DataFrame, first_name: str, second_name: str
+) -> DataFrame:
+    """Per rule: the distinct alerts of two runs' findings, and those that the other run lacks."""
+
+    def alerts_where(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("day_count")).otherwise(0))
+
+    in_first, in_second = F.col("in_before"), F.col("in_after")
+    return (
+        compare_findings(first, second)
+        .unionByName(_every_rule(first.sparkSession), allowMissingColumns=True)
+        .groupBy("rule_name")
+        .agg(
+            alerts_where(in_first).alias(f"{first_name}_alerts"),
+            alerts_where(in_second).alias(f"{second_name}_alerts"),
+            alerts_where(~in_second).alias(f"only_{first_name}"),
+            alerts_where(~in_first).alias(f"only_{second_name}"),
         )
     )
 
@@ -60,17 +89,14 @@ def summary_cube(findings: DataFrame, directory: DataFrame) -> DataFrame:
     dimensions = ["alert_type", "category", "alert_year"]
     per_vendor = (
         with_texts(findings)
-        .groupBy(VENDOR, "alert_type", F.expr("string(year(alert_day)) AS alert_year"))
-        .agg(F.expr("sum(day_count) AS alerts"))
+        .groupBy(VENDOR, "alert_type", F.year("alert_day").cast("string").alias("alert_year"))
+        .agg(F.sum("day_count").alias("alerts"))
     )
     return (
         with_category(per_vendor, directory)
         .cube(*dimensions)
-        .agg(
-            F.expr("sum(alerts) AS alert_count"),
-            F.expr(f"count(DISTINCT {VENDOR}) AS vendor_count"),
-        )
-        .where("alert_count > 0")
+        .agg(F.sum("alerts").alias("alert_count"), F.count_distinct(VENDOR).alias("vendor_count"))
+        .where(F.col("alert_count") > 0)
         .fillna(SUBTOTAL, dimensions)
     )
 
@@ -83,35 +109,18 @@ def vendor_ranking(
     A category may hold most vendors, so ranks are read off a histogram of incident counts instead
     of a window over the category's vendors. Ties share a rank.
     """
-    counted = {
-        "not_seen_count": VENDOR_NOT_SEEN,
-        "increase_count": LARGE_INCREASE,
-        "missed_months": MISSING_MONTH,
-        "missed_quarters": MISSING_QUARTER,
-    }
-    fired = {name: vendor_trigger(rule, settings).fires for name, rule in counted.items()}
-    by_history = (
-        vendor_timeline(invoices, settings)
-        .selectExpr(VENDOR, *(f"{fires} AS {name}" for name, fires in fired.items()))
-        .groupBy(VENDOR)
-        .agg(*(F.expr(f"count_if({name}) AS {name}") for name in counted))
-    )
-    accruals = (
-        accrual_findings(accrual_candidates(invoices, lines, settings), settings)
-        .groupBy(VENDOR)
-        .agg(F.expr("count(DISTINCT invoice_id, alert_day) AS accrual_count"))
-    )
-    counts = ["not_seen_count", "accrual_count", "increase_count", "missed_months", "missed_quarters"]
+    counts = list(_INCIDENT_COUNTS.values())
     vendors = materialize(
-        with_category(by_history.join(accruals, VENDOR, "left"), directory)
-        .fillna(0, ["accrual_count"])
-        .selectExpr(VENDOR, "category", *counts, f"{' + '.join(counts)} AS incident_count")
+        with_category(_incidents_per_vendor(invoices, lines, settings), directory).select(
+            VENDOR, "category", *counts, sum(map(F.col, counts)).alias("incident_count")
+        )
     )
-    down_to_here = "sum(count) OVER (PARTITION BY category ORDER BY incident_count DESC)"
+    most_first = Window.partitionBy("category").orderBy(F.desc("incident_count"))
+    vendors_above = F.sum("count").over(most_first) - F.col("count")
     ranks = (
         vendors.groupBy("category", "incident_count")
         .count()
-        .selectExpr("* EXCEPT (count)", f"int({down_to_here} - count + 1) AS category_rank")
+        .withColumn("category_rank", (vendors_above + 1).cast("int"))
     )
     ranked = salted_join(vendors, ranks, ["category", "incident_count"])
     return ranked.select(*vendors.columns, "category_rank")
@@ -123,17 +132,44 @@ def audit_sample(findings: DataFrame, size: int = 100, seed: int = 0) -> DataFra
     The draw takes the alerts whose identity hashes lowest, so it depends on the input and the seed
     alone. Each task keeps only its own lowest few before the shuffle.
     """
+    if size >= int(findings.sparkSession.conf.get(_GROUP_LIMIT)):
+        raise ValueError(f"a sample of {size} needs a greater {_GROUP_LIMIT}")
     population = findings.distinct()
-    totals = population.groupBy("rule_name").agg(F.expr("sum(day_count) AS population_size"))
-    identity = f"{VENDOR}, alert_day, invoice_id"
-    at_random = f"PARTITION BY rule_name ORDER BY xxhash64({seed}, rule_name, {identity}), {identity}"
+    totals = population.groupBy("rule_name").agg(F.sum("day_count").alias("population_size"))
+    identity = [VENDOR, "alert_day", "invoice_id"]
+    lot = F.xxhash64(F.lit(seed), "rule_name", *identity)
+    at_random = Window.partitionBy("rule_name").orderBy(lot, *identity)
     drawn = (
         daily(population)
-        .selectExpr("*", f"row_number() OVER ({at_random}) AS sample_number")
-        .where(f"sample_number <= {size}")
+        .withColumn("sample_number", F.row_number().over(at_random))
+        .where(F.col("sample_number") <= size)
     )
     return (
         with_texts(drawn)
         .join(totals, "rule_name")
         .select("rule_name", "sample_number", "population_size", *ALERT_COLUMNS)
     )
+
+
+def _every_rule(spark: SparkSession) -> DataFrame:
+    """One finding without alerts per rule, so that a rule that never fires is counted as zero."""
+    names = F.explode(F.lit([rule.name for rule in RULES])).alias("rule_name")
+    return spark.range(1, numPartitions=1).select(names, F.lit(0).alias("day_count"))
+
+
+def _incidents_per_vendor(
+    invoices: DataFrame, lines: DataFrame, settings: RuleSettings
+) -> DataFrame:
+    """The number of distinct findings of each rule, for vendors without any as well."""
+    fires = {_INCIDENT_COUNTS[rule]: vendor_trigger(rule, settings).fires for rule in VENDOR_RULES}
+    by_history = (
+        vendor_timeline(invoices, settings)
+        .groupBy(VENDOR)
+        .agg(*(F.count(F.when(test, 1)).alias(name) for name, test in fires.items()))
+    )
+    accruals = (
+        accrual_findings(invoices, lines, settings)
+        .groupBy(VENDOR)
+        .agg(F.count_distinct("invoice_id", "alert_day").alias(_INCIDENT_COUNTS[ACCRUAL]))
+    )
+    return by_history.join(accruals, VENDOR, "left").fillna(0)

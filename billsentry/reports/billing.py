@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
-from billsentry.functions.periods import date_literal, months_apart
+from billsentry.functions.columns import count_up_to, stacked
+from billsentry.functions.money import total_of
+from billsentry.functions.periods import months_apart, quarters_apart
 from billsentry.operators.timeline import (
-    BY_MONTH,
     billing_days,
+    by_month,
     commonest_day,
+    month_totals,
     vendor_months,
     vendor_timeline,
 )
@@ -22,41 +24,36 @@ from billsentry.sources.schemas import VENDOR
 
 def invoice_gaps(invoices: DataFrame) -> DataFrame:
     """Per vendor and invoice date: the days and calendar months since the previous one."""
-    return vendor_timeline(invoices).selectExpr(
-        VENDOR,
-        "invoice_date",
-        "invoice_count",
-        "previous_date",
-        "datediff(invoice_date, previous_date) AS gap_days",
-        f"{months_apart('previous_date', 'invoice_date')} AS gap_months",
+    return vendor_timeline(invoices).select(
+        VENDOR, "invoice_date", "invoice_count", "previous_date", "gap_days", "gap_months"
     )
 
 
 def day_frequency(invoices: DataFrame) -> DataFrame:
     """Per vendor and day of month: its invoices and its rank. Rank 1 is the usual day."""
-    commonest_first = f"PARTITION BY {VENDOR} ORDER BY invoice_count DESC, day_of_month"
+    commonest_first = Window.partitionBy(VENDOR).orderBy(F.desc("invoice_count"), "day_of_month")
     return (
-        invoices.groupBy(VENDOR, F.expr("day(invoice_date) AS day_of_month"))
-        .agg(F.expr("count(*) AS invoice_count"))
-        .selectExpr("*", f"row_number() OVER ({commonest_first}) AS day_rank")
+        invoices.groupBy(VENDOR, F.day("invoice_date").alias("day_of_month"))
+        .agg(F.count("*").alias("invoice_count"))
+        .withColumn("day_rank", F.row_number().over(commonest_first))
     )
 
 
 def billing_profile(invoices: DataFrame) -> DataFrame:
     """One row per vendor: volume, span, billed periods, usual day and exact median interval."""
-    opens_quarter = "previous_date IS NULL OR previous_date < trunc(invoice_date, 'quarter')"
+    opens_quarter = ~quarters_apart("previous_date", "invoice_date").eqNullSafe(0)
     return (
         vendor_timeline(invoices)
         .groupBy(VENDOR)
         .agg(
-            F.expr("sum(invoice_count) AS invoice_count"),
-            F.expr(f"{as_total('sum(day_spend)')} AS spend"),
-            F.expr("min(invoice_date) AS first_date"),
-            F.expr("max(invoice_date) AS last_date"),
-            F.expr("int(count_if(opens_month)) AS billed_months"),
-            F.expr(f"int(count_if({opens_quarter})) AS billed_quarters"),
-            F.expr("min(usual_day) AS usual_day"),
-            F.expr("median(datediff(invoice_date, previous_date)) AS median_gap_days"),
+            F.sum("invoice_count").alias("invoice_count"),
+            total_of("day_spend").alias("spend"),
+            F.min("invoice_date").alias("first_date"),
+            F.max("invoice_date").alias("last_date"),
+            F.count_if("opens_month").cast("int").alias("billed_months"),
+            F.count_if(opens_quarter).cast("int").alias("billed_quarters"),
+            F.min("usual_day").alias("usual_day"),
+            F.median("gap_days").alias("median_gap_days"),
         )
     )
 
@@ -67,53 +64,42 @@ def period_calendar(invoices: DataFrame, settings: RuleSettings = WHOLE_CALENDAR
     ``prior_billed`` is how many of the periods just before were billed, out of as many as the
     settings require. Each billed period makes the unbilled ones after it, so no calendar is joined.
     """
-    in_order = f"PARTITION BY {VENDOR}, months ORDER BY period_start"
-    billed = (
-        invoices.selectExpr(
+    in_order = Window.partitionBy(VENDOR, "grain").orderBy("period_start")
+    length, step = F.col("months_long"), F.col("step")
+    periods_to_next = (months_apart("period_start", "next_billed") / length).cast("int")
+
+    def billed_among_last(count: int) -> Column:
+        return F.count("first_invoice_date").over(in_order.rowsBetween(-count, -1)).cast("int")
+
+    prior_billed = F.when(
+        F.col("grain") == "month", billed_among_last(settings.months_required)
+    ).otherwise(billed_among_last(settings.quarters_required))
+    return (
+        _billed_periods(invoices)
+        .withColumn("next_billed", F.lead("period_start").over(in_order))
+        .withColumn("step", count_up_to(F.coalesce(periods_to_next - 1, F.lit(1))))
+        .select(
             VENDOR,
-            "invoice_date",
-            """stack(2, 1, trunc(invoice_date, 'month'), 3, trunc(invoice_date, 'quarter'))
-            AS (months, period_start)""",
+            "grain",
+            F.add_months("period_start", step * length).alias("period_start"),
+            F.when(step == 0, F.col("invoice_count")).otherwise(0).alias("invoice_count"),
+            F.when(step == 0, F.col("first_invoice_date")).alias("first_invoice_date"),
         )
-        .groupBy(VENDOR, "months", "period_start")
-        .agg(F.expr("count(*) AS invoices"), F.expr("min(invoice_date) AS first_date"))
-        .selectExpr("*", f"lead(period_start) OVER ({in_order}) AS next_billed")
-    )
-    unbilled_after = f"coalesce(int({months_apart('period_start', 'next_billed')} / months) - 1, 1)"
-    periods = billed.selectExpr("*", f"explode(sequence(0, {unbilled_after})) AS step").selectExpr(
-        VENDOR,
-        "months",
-        "add_months(period_start, step * months) AS period_start",
-        "IF(step = 0, invoices, 0) AS invoice_count",
-        "IF(step = 0, first_date, NULL) AS first_invoice_date",
-    )
-
-    def billed_among_last(count: int) -> str:
-        frame = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
-        return f"int(count(first_invoice_date) OVER ({in_order} {frame}))"
-
-    return periods.selectExpr(
-        VENDOR,
-        "IF(months = 1, 'month', 'quarter') AS grain",
-        "period_start",
-        "invoice_count",
-        "first_invoice_date",
-        f"""IF(months = 1, {billed_among_last(settings.months_required)},
-               {billed_among_last(settings.quarters_required)}) AS prior_billed""",
+        .withColumn("prior_billed", prior_billed)
     )
 
 
 def streaks(invoices: DataFrame) -> DataFrame:
     """Each vendor's longest runs of consecutive billed months, and the pause after each."""
-    pause = f"{months_apart('invoice_month', 'next_date')} - 1"
+    first_month = F.add_months("invoice_month", 1 - F.col("months_in_a_row"))
     return (
         vendor_months(invoices)
-        .groupBy(VENDOR, F.expr("add_months(invoice_month, 1 - months_in_a_row) AS first_month"))
+        .groupBy(VENDOR, first_month.alias("first_month"))
         .agg(
-            F.expr("max(invoice_month) AS last_month"),
-            F.expr("max(months_in_a_row) AS month_count"),
-            F.expr(f"{as_total('sum(day_spend)')} AS spend"),
-            F.expr(f"max_by({pause}, invoice_month) AS pause_months"),
+            F.max("invoice_month").alias("last_month"),
+            F.max("months_in_a_row").alias("month_count"),
+            total_of("day_spend").alias("spend"),
+            F.max_by(F.col("months_to_next") - 1, "invoice_month").alias("pause_months"),
         )
     )
 
@@ -124,25 +110,20 @@ def usual_day_history(invoices: DataFrame) -> DataFrame:
     A day's count only ever grows, so the highest running count seen up to a month is the current
     count of the day that leads in that month.
     """
-    same_day = f"PARTITION BY {VENDOR}, day_of_month ORDER BY invoice_date"
+    same_day = Window.partitionBy(VENDOR, "day_of_month").orderBy("invoice_date")
+    shifted = F.col("usual_day") != F.lag("usual_day").over(by_month())
+    so_far = {
+        "usual_day": commonest_day("count_so_far", by_month()),
+        "day_count": F.max("count_so_far").over(by_month()),
+        "invoice_count": F.sum("invoice_count").over(by_month()),
+    }
     return (
         vendor_timeline(invoices)
-        .selectExpr("*", f"sum(invoice_count) OVER ({same_day}) AS count_so_far")
-        .selectExpr(
-            "* EXCEPT (usual_day, invoice_count)",
-            f"{commonest_day('count_so_far', BY_MONTH)} AS usual_day",
-            f"max(count_so_far) OVER ({BY_MONTH}) AS day_count",
-            f"sum(invoice_count) OVER ({BY_MONTH}) AS invoice_count",
-        )
+        .withColumn("count_so_far", F.sum("invoice_count").over(same_day))
+        .withColumns(so_far)
         .where("closes_month")
-        .selectExpr(
-            VENDOR,
-            "invoice_month",
-            "usual_day",
-            "day_count",
-            "invoice_count",
-            f"coalesce(usual_day != lag(usual_day) OVER ({BY_MONTH}), false) AS shifted",
-        )
+        .withColumn("shifted", F.coalesce(shifted, F.lit(False)))
+        .select(VENDOR, "invoice_month", *so_far, "shifted")
     )
 
 
@@ -150,21 +131,33 @@ def dormant_vendors(
     invoices: DataFrame, directory: DataFrame, day: date, settings: RuleSettings = STANDARD
 ) -> DataFrame:
     """Vendors that on ``day`` have been silent for too long, with their last year's spend."""
-    today = date_literal(day)
-    days = billing_days(invoices.where(f"invoice_date <= {today}")).selectExpr(
-        "*", f"max(invoice_date) OVER (PARTITION BY {VENDOR}) AS last_date"
+    return (
+        billing_days(invoices.where(F.col("invoice_date") <= day))
+        .withColumn("last_date", F.max("invoice_date").over(Window.partitionBy(VENDOR)))
+        .withColumn("silent_days", F.datediff(F.lit(day), "last_date"))
+        .where(F.col("silent_days") > settings.lapse_days)
+        .where(F.datediff("last_date", "invoice_date") <= settings.trailing_days)
+        .groupBy(VENDOR, "last_date", "silent_days")
+        .agg(total_of("day_spend").alias("final_year_spend"))
+        .join(directory, VENDOR, "left")
+        .select(VENDOR, "vendor_name", "last_date", "silent_days", "final_year_spend")
+    )
+
+
+def _billed_periods(invoices: DataFrame) -> DataFrame:
+    """Each vendor's billed months and quarters, already partitioned for windows by vendor."""
+    month = F.col("invoice_month")
+    both_grains = stacked(
+        {"grain": "month", "months_long": 1, "period_start": month},
+        {"grain": "quarter", "months_long": 3, "period_start": F.trunc(month, "quarter")},
     )
     return (
-        days.where(f"datediff({today}, last_date) > {settings.lapse_days}")
-        .where(f"datediff(last_date, invoice_date) <= {settings.trailing_days}")
-        .groupBy(VENDOR, "last_date")
-        .agg(F.expr(f"{as_total('sum(day_spend)')} AS final_year_spend"))
-        .join(directory.select(VENDOR, "vendor_name"), VENDOR, "left")
-        .selectExpr(
-            VENDOR,
-            "vendor_name",
-            "last_date",
-            f"datediff({today}, last_date) AS silent_days",
-            "final_year_spend",
+        month_totals(invoices)
+        .repartition(VENDOR)
+        .select("*", both_grains)
+        .groupBy(VENDOR, "grain", "months_long", "period_start")
+        .agg(
+            F.sum("invoice_count").alias("invoice_count"),
+            F.min("first_invoice_date").alias("first_invoice_date"),
         )
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from billsentry.operators.accrual import accrual_candidates, accrual_findings
+from billsentry.operators.accrual import accrual_findings
 from billsentry.operators.alerts import compare_findings
 from billsentry.operators.corrections import (
     apply_versions,
@@ -19,7 +20,7 @@ from billsentry.operators.timeline import vendor_timeline
 from billsentry.operators.vendor_rules import vendor_findings
 from billsentry.session import run_together
 from billsentry.settings import STANDARD, RuleSettings
-from billsentry.sources.schemas import LINE, VENDOR
+from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 
 
@@ -35,23 +36,19 @@ def alert_changes(
     changes = materialize(effective_changes(delivered, corrected_versions(corrections)))
     old, new = standing_invoices(changes.select("replaced.*")), standing_invoices(changes)
     vendors = old.select(VENDOR).union(new.select(VENDOR)).distinct()
-
-    def share_of(rows: DataFrame, affected: DataFrame, key: str) -> DataFrame:
-        return materialize(salted_join(rows, affected.select(key), [key], "left_semi"))
-
+    last_lines = lines.groupBy("invoice_id").agg(F.max("period_end_date").alias("period_end_date"))
     history, changed_lines = run_together(
         invoices.sparkSession,
-        lambda: share_of(delivered, vendors, VENDOR),
-        lambda: share_of(lines.select(*LINE.needed), changes, "invoice_id"),
+        lambda: materialize(salted_join(delivered, vendors, [VENDOR], "left_semi")),
+        lambda: materialize(last_lines.join(changes, "invoice_id", "left_semi")),
     )
 
     def findings(versions: DataFrame, changed: DataFrame) -> DataFrame:
         timeline = vendor_timeline(standing_invoices(versions), settings)
-        candidates = accrual_candidates(changed, changed_lines, settings)
-        return vendor_findings(timeline, settings).union(accrual_findings(candidates, settings))
+        accruals = accrual_findings(changed, changed_lines, settings)
+        return vendor_findings(timeline, settings).union(accruals)
 
-    compared = compare_findings(
-        findings(history, old), findings(apply_versions(history, changes), new)
-    )
-    effect = "IF(in_after, 'added', 'removed') AS effect"
-    return as_alerts(compared.where("in_before != in_after"), [effect, "rule_name", *ALERT_COLUMNS])
+    before, after = findings(history, old), findings(apply_versions(history, changes), new)
+    differing = compare_findings(before, after).where(F.col("in_before") != F.col("in_after"))
+    effect = F.when(F.col("in_after"), "added").otherwise("removed").alias("effect")
+    return as_alerts(differing, [effect, "rule_name", *ALERT_COLUMNS])

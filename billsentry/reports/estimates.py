@@ -1,37 +1,31 @@
-"""Estimates from sketches, whose size is fixed however large a group is."""
+"""Estimates from sketches, which stay small however large a group is."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.periods import frames_holding, month_start
-from billsentry.functions.text import identifier, literal
+from billsentry.functions.columns import as_column, count_up_to, stacked
+from billsentry.functions.money import AMOUNT_TYPE
+from billsentry.functions.periods import month_start, months_in_reach
+from billsentry.functions.text import is_filled
 from billsentry.operators.accrual import invoice_coverage
-from billsentry.operators.ordering import numbered
-from billsentry.operators.skew import salted_join
 from billsentry.operators.timeline import vendor_timeline
 from billsentry.reports.spend import increase_rate
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
-from billsentry.storage.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_LOG_REGISTERS = 14
-# The rank error of a quantile sketch is at most 1 / accuracy.
-RULE_QUANTILE_ACCURACY = 5000
-AMOUNT_QUANTILE_ACCURACY = 1000
+# The sizes of KLL quantile sketches. Their rank errors stay within 0.04% and 0.3%, 99 times in 100.
+RULE_SKETCH_SIZE = 8000
+AMOUNT_SKETCH_SIZE = 1000
 # A frequent-items sketch of this size miscounts by under 0.1% of the rows.
 TRACKED_KEYS = 3000
 
-# Sketches are merged in two steps, so that no task receives one from every input partition.
-_MERGE_GROUP = "spark_partition_id() DIV 256 AS merge_group"
-
-# Quantile sketches hold doubles, which keep every cent of an amount below this.
-_EXACT_AS_DOUBLE = 10**13
-_AMOUNT_QUANTILES = {"median_amount": 0.5, "p95_amount": 0.95}
+_PARTITIONS_PER_MERGE = 256
 
 
 def active_vendors(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
@@ -40,32 +34,32 @@ def active_vendors(invoices: DataFrame, settings: RuleSettings = STANDARD) -> Da
     The trailing figure is a union of the monthly sketches; the invoices are read once.
     """
     monthly = (
-        invoices.selectExpr("*", f"{month_start('invoice_date')} AS billed_month", _MERGE_GROUP)
-        .groupBy("billed_month", "merge_group")
+        _with_merge_group(invoices)
+        .groupBy(month_start("invoice_date").alias("billed_month"), "merge_group")
         .agg(
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.hll_sketch_agg(VENDOR, DISTINCT_LOG_REGISTERS).alias("vendors"),
             F.hll_sketch_agg("invoice_id", DISTINCT_LOG_REGISTERS).alias("ids"),
         )
     )
-    frames = frames_holding("billed_month", settings.trailing_days)
+
+    def own(name: str) -> Column:
+        return F.when(F.col("step") == 0, F.col(name))
+
+    def distinct_count(sketches: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+    later_months = months_in_reach("billed_month", settings.trailing_days)
     return (
-        monthly.selectExpr("*", f"explode({frames}) AS step")
-        .groupBy(F.expr("add_months(billed_month, step) AS invoice_month"))
+        monthly.withColumn("step", count_up_to(later_months))
+        .groupBy(F.add_months("billed_month", F.col("step")).alias("invoice_month"))
         .agg(
-            F.expr("sum(row_count) FILTER (WHERE step = 0) AS row_count"),
-            F.expr("hll_union_agg(vendors) FILTER (WHERE step = 0) AS vendors"),
-            F.expr("hll_union_agg(ids) FILTER (WHERE step = 0) AS ids"),
-            F.expr("hll_union_agg(vendors) AS trailing_vendors"),
-        )
-        .where("row_count IS NOT NULL")
-        .selectExpr(
-            "invoice_month",
-            "row_count",
-            "hll_sketch_estimate(vendors) AS vendor_estimate",
-            "hll_sketch_estimate(ids) AS invoice_estimate",
-            "hll_sketch_estimate(trailing_vendors) AS trailing_vendor_estimate",
+            F.sum(own("row_count")).alias("row_count"),
+            distinct_count(own("vendors")).alias("vendor_estimate"),
+            distinct_count(own("ids")).alias("invoice_estimate"),
+            distinct_count(F.col("vendors")).alias("trailing_vendor_estimate"),
         )
+        .where(F.col("row_count").isNotNull())
     )
 
 
@@ -76,25 +70,30 @@ def rule_quantiles(
     settings: RuleSettings = STANDARD,
 ) -> DataFrame:
     """Percentiles of what the rules test: gap days, days ahead, monthly spend and its increase."""
-    by_vendor = vendor_timeline(invoices, settings).selectExpr(
-        f"""stack(3,
-            'gap_days', double(datediff(invoice_date, previous_date)),
-            'spend', IF(closes_month, double(month_spend), NULL),
-            'increase_rate', IF(closes_month, {increase_rate(settings)}, NULL)
-        ) AS (measure_name, value)"""
+
+    def measures(**values: Column) -> Column:
+        return stacked(*({"measure_name": n, "value": v.cast("double")} for n, v in values.items()))
+
+    once_a_month = F.col("closes_month")
+    by_vendor = vendor_timeline(invoices, settings).select(
+        measures(
+            gap_days=F.col("gap_days"),
+            spend=F.when(once_a_month, F.col("month_spend")),
+            increase_rate=F.when(once_a_month, increase_rate()),
+        )
+    )
+    by_invoice = invoice_coverage(invoices, lines).select(measures(days_ahead=F.col("days_ahead")))
+    quantiles = (
+        {"pct": pct, "estimate": F.kll_sketch_get_quantile_double("sketch", F.lit(pct / 100))}
+        for pct in percents
     )
-    by_invoice = invoice_coverage(invoices, lines).selectExpr("'days_ahead'", "double(days_ahead)")
-    shares = [percent / 100 for percent in percents]
     return (
-        by_vendor.union(by_invoice)
-        .where("value IS NOT NULL")
+        _with_merge_group(by_vendor.union(by_invoice).where(F.col("value").isNotNull()))
+        .groupBy("measure_name", "merge_group")
+        .agg(F.kll_sketch_agg_double("value", RULE_SKETCH_SIZE).alias("sketch"))
         .groupBy("measure_name")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.percentile_approx("value", shares, RULE_QUANTILE_ACCURACY).alias("estimate"),
-        )
-        .withColumn("pct", F.lit(list(percents)))
-        .selectExpr("measure_name", "value_count", "inline(arrays_zip(pct, estimate))")
+        .agg(F.kll_merge_agg_double("sketch", RULE_SKETCH_SIZE).alias("sketch"))
+        .select("*", F.kll_sketch_get_n_double("sketch").alias("value_count"), stacked(*quantiles))
         .select("measure_name", "pct", "value_count", "estimate")
     )
 
@@ -102,27 +101,24 @@ def rule_quantiles(
 def vendor_amount_quantiles(invoices: DataFrame) -> DataFrame:
     """Per vendor, one of its own amounts near the median and one near the 95th percentile.
 
-    Where an estimate is too large for the sketch to have kept its cents, the vendor's amounts are
-    ranked exactly instead.
+    The sketch holds whole cents, which a double would lose in a large amount. For a vendor with
+    fewer invoices than the sketch has room for, the result is exact.
     """
-    shares = list(_AMOUNT_QUANTILES.values())
-    estimates = materialize(
+    cents = (F.col("total_amount") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(cents, AMOUNT_SKETCH_SIZE)
+
+    def amount(place: int) -> Column:
+        return (F.col("cents")[place].cast("decimal(18,0)") / 100).cast(AMOUNT_TYPE)
+
+    return (
         invoices.groupBy(VENDOR)
         .agg(
-            F.expr("count(*) AS invoice_count"),
-            F.percentile_approx("total_amount", shares, AMOUNT_QUANTILE_ACCURACY).alias("found"),
-        )
-        .selectExpr(
-            "* EXCEPT (found)",
-            *(f"found[{place}] AS {name}" for place, name in enumerate(_AMOUNT_QUANTILES)),
+            F.count("*").alias("invoice_count"),
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit([0.5, 0.95])).alias("cents"),
         )
+        .withColumns({"median_amount": amount(0), "p95_amount": amount(1)})
+        .drop("cents")
     )
-    inexact = " OR ".join(f"abs({name}) >= {_EXACT_AS_DOUBLE}" for name in _AMOUNT_QUANTILES)
-    oversized = estimates.where(inexact).select(VENDOR)
-    if oversized.isEmpty():
-        return estimates
-    amounts = salted_join(invoices.select(VENDOR, "total_amount"), oversized, [VENDOR], "left_semi")
-    return estimates.where(f"NOT ({inexact})").unionByName(_exact_amount_quantiles(amounts))
 
 
 def heavy_keys(raw: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -131,39 +127,23 @@ def heavy_keys(raw: DataFrame, columns: Sequence[str], min_share: float = 0.01)
     Values down to three quarters of that share are reported too, which leaves room for the
     sketch's error on both sides. The table is read once and no value is shuffled.
     """
-    cutoff = 0.75 * min_share
-    pairs = ", ".join(f"{literal(name)}, {identifier(name)}" for name in columns)
-    sketch = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
+    cutoff, tracked = 0.75 * min_share, F.lit(TRACKED_KEYS)
+    keys = stacked(*({"key_name": name, "key_value": as_column(name)} for name in columns))
+    sketch = F.call_function("approx_top_k_accumulate", "key_value", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(1 / cutoff) + 1))
     return (
-        raw.selectExpr(f"stack({len(columns)}, {pairs}) AS (key_name, key_value)")
-        .where("key_value != ''")
-        .selectExpr("*", _MERGE_GROUP)
+        _with_merge_group(raw.select(keys).where(is_filled("key_value")))
         .groupBy("key_name", "merge_group")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS}) AS sketch"),
-        )
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
         .groupBy("key_name")
-        .agg(F.expr("sum(row_count) AS total_rows"), F.expr(f"{sketch} AS sketch"))
-        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {int(1 / cutoff) + 1}))")
-        .where(f"count >= {cutoff} * total_rows")
-        .selectExpr("key_name", "item AS key_value", "total_rows", "count AS row_estimate")
+        .agg(F.sum("row_count").alias("total_rows"), merged.alias("sketch"))
+        .select("key_name", "total_rows", F.inline(leaders).alias("key_value", "row_estimate"))
+        .where(F.col("row_estimate") >= cutoff * F.col("total_rows"))
+        .select("key_name", "key_value", "total_rows", "row_estimate")
     )
 
 
-def _exact_amount_quantiles(amounts: DataFrame) -> DataFrame:
-    """Number all amounts in one distributed sort, and pick each vendor's by their place."""
-    ranked = numbered(amounts, [VENDOR, "total_amount"], "place")
-    places = ", ".join(
-        f"'{name}', first_place + bigint(ceil({share} * invoice_count)) - 1"
-        for name, share in _AMOUNT_QUANTILES.items()
-    )
-    return (
-        ranked.groupBy(VENDOR)
-        .agg(F.expr("count(*) AS invoice_count"), F.expr("min(place) AS first_place"))
-        .selectExpr("*", f"explode(map({places})) AS (quantile, place)")
-        .join(ranked.drop(VENDOR), "place")
-        .groupBy(VENDOR, "invoice_count")
-        .pivot("quantile", list(_AMOUNT_QUANTILES))
-        .agg(F.max("total_amount"))
-    )
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Lets sketches be merged in two steps, so that no task receives one from every partition."""
+    return rows.withColumn("merge_group", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))

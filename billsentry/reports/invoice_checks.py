@@ -1,91 +1,39 @@
-"""Checks of single invoices and lines: prepaid service, double billing, breaks in service."""
+"""Checks of single invoices: double billing, breaks in service, price changes and due dates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
-from billsentry.functions.periods import month_start, months_apart
-from billsentry.operators.accrual import covers_future, far_reaching_ids
+from billsentry.functions.columns import all_of
+from billsentry.functions.money import ratio_half_even, total_of
 from billsentry.operators.ordering import with_predecessor
-from billsentry.operators.skew import salted_join, spread_by
-from billsentry.operators.timeline import vendor_timeline
-from billsentry.operators.vendor_rules import ends_silence, in_spike_month
-from billsentry.settings import STANDARD, RuleSettings
+from billsentry.operators.skew import hot_keys
 from billsentry.sources.schemas import VENDOR
 
 
-def prepaid_amortization(
-    invoices: DataFrame, lines: DataFrame, settings: RuleSettings = STANDARD
-) -> DataFrame:
-    """Spread lines that reach far ahead over their months: expense and balance per vendor-month.
-
-    A line's used amount is rounded at each month end, and the expense is its growth, so a line's
-    expenses add up to its amount to the cent. A line belongs to the earliest row of its invoice id.
-    """
-    owners = (
-        invoices.groupBy("invoice_id")
-        .agg(F.expr(f"min(struct(invoice_date, {VENDOR})) AS earliest"))
-        .select("invoice_id", "earliest.*")
-    )
-    terms = ["period_start_date", "period_end_date", "total_amount"]
-    priced = lines.where("total_amount IS NOT NULL AND period_start_date <= period_end_date")
-    prepaid = (
-        salted_join(priced.select("invoice_id", *terms), owners, ["invoice_id"])
-        .where(f"datediff(period_end_date, invoice_date) > {settings.accrual_days}")
-        .groupBy(VENDOR, *terms)
-        .agg(F.expr("count(*) AS copies"))
-    )
-
-    def used_before(day: str) -> str:
-        days_used = f"least(greatest(datediff({day}, period_start_date), 0), period_days)"
-        return f"round(total_amount * {days_used} / period_days, 2)"
-
-    later_months = months_apart("period_start_date", "period_end_date")
-    return (
-        spread_by(prepaid, VENDOR, *terms)
-        .selectExpr(
-            "*",
-            "datediff(period_end_date, period_start_date) + 1 AS period_days",
-            f"explode(sequence(0, {later_months})) AS step",
-        )
-        .selectExpr("*", f"add_months({month_start('period_start_date')}, step) AS expense_month")
-        .selectExpr(
-            "*",
-            f"{used_before('expense_month')} AS opening",
-            f"{used_before('add_months(expense_month, 1)')} AS closing",
-        )
-        .groupBy(VENDOR, "expense_month")
-        .agg(
-            F.expr("sum(copies) AS line_count"),
-            F.expr(f"{as_total('sum((closing - opening) * copies)')} AS expense"),
-            F.expr(f"{as_total('sum((total_amount - closing) * copies)')} AS remaining"),
-        )
-    )
-
-
 def double_billing_suspects(invoices: DataFrame, within_days: int = 6) -> DataFrame:
     """Bills that follow one of the same vendor and amount within days, under another invoice id.
 
-    Redelivery of an id is not suspect: a bill is dated by the earliest row of its id. One vendor
-    may charge one price any number of times on one day, so bills are compared with their
-    predecessor in one distributed sort instead of in a window per vendor and amount.
+    Redelivery of an id is not suspect: a bill is dated by the earliest row of its id. Each bill is
+    compared with its direct predecessor only, so n equal bills give n - 1 rows and not all pairs.
     """
-    bills = (
-        invoices.where("total_amount > 0")
-        .groupBy(VENDOR, "total_amount", "invoice_id")
-        .agg(F.expr("min(invoice_date) AS invoice_date"))
+    same_price = [VENDOR, "total_amount"]
+    charges = invoices.where(F.col("total_amount") > 0).select(
+        *same_price, "invoice_id", "invoice_date"
+    )
+    bills = charges.groupBy(*same_price, "invoice_id").agg(
+        F.min("invoice_date").alias("invoice_date")
     )
+    hot_prices = hot_keys(charges, same_price)
     return (
-        with_predecessor(bills, [VENDOR, "total_amount", "invoice_date", "invoice_id"])
-        .where(f"predecessor.{VENDOR} = {VENDOR} AND predecessor.total_amount = total_amount")
-        .selectExpr(
-            "* EXCEPT (predecessor)",
-            "predecessor.invoice_id AS earlier_invoice_id",
-            "datediff(invoice_date, predecessor.invoice_date) AS days_apart",
+        with_predecessor(bills, same_price, ["invoice_date", "invoice_id"], hot_prices)
+        .select(
+            *bills.columns,
+            F.col("predecessor.invoice_id").alias("earlier_invoice_id"),
+            F.datediff("invoice_date", "predecessor.invoice_date").alias("days_apart"),
         )
-        .where(f"days_apart <= {within_days}")
+        .where(F.col("days_apart") <= within_days)
     )
 
 
@@ -93,72 +41,81 @@ def service_period_breaks(invoices: DataFrame) -> DataFrame:
     """Distinct service periods that leave a gap after, or overlap, the vendor's earlier ones.
 
     A large vendor has far more periods than the calendar has days. So the latest end so far is
-    found in two parts: among the periods with the same start, and across the starts.
+    found in two parts, each no longer than the calendar: among the distinct ends of one start, and
+    across the vendor's starts.
     """
+    start, end = F.col("period_start_date"), F.col("period_end_date")
     starts = (
-        invoices.where("period_start_date <= period_end_date")
-        .groupBy(VENDOR, "period_start_date")
-        .agg(F.expr("sort_array(collect_set(period_end_date)) AS ends"))
-    )
-    earlier_starts = f"""PARTITION BY {VENDOR} ORDER BY period_start_date
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    carried = starts.selectExpr(
-        VENDOR, "period_start_date", f"max(array_max(ends)) OVER ({earlier_starts}) AS carried_end"
+        invoices.where(start <= end)
+        .groupBy(VENDOR, start)
+        .agg(F.sort_array(F.collect_set(end)).alias("ends"))
     )
+    earlier = Window.partitionBy(VENDOR).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    carried = starts.select(VENDOR, start, F.max(F.array_max("ends")).over(earlier).alias("carry"))
+    uncovered = F.datediff(start, "covered_until") - 1
+    covered_twice = F.datediff(F.least(end, "covered_until"), start) + 1
     return (
         starts.join(carried, [VENDOR, "period_start_date"])
-        .selectExpr("*", "posexplode(ends) AS (place, period_end_date)")
-        .selectExpr("*", "greatest(carried_end, get(ends, place - 1)) AS covered_until")
-        .selectExpr("*", "datediff(period_start_date, covered_until) - 1 AS uncovered")
-        .where("uncovered != 0")
-        .selectExpr(
+        .select("*", F.posexplode("ends").alias("place", "period_end_date"))
+        .withColumn("covered_until", F.greatest("carry", F.get("ends", F.col("place") - 1)))
+        .where(uncovered != 0)
+        .select(
             VENDOR,
-            "period_start_date",
-            "period_end_date",
+            start,
+            end,
             "covered_until",
-            "IF(uncovered > 0, 'gap', 'overlap') AS break_type",
-            """IF(uncovered > 0, uncovered,
-                  datediff(least(period_end_date, covered_until), period_start_date) + 1)
-               AS break_days""",
+            F.when(uncovered > 0, "gap").otherwise("overlap").alias("break_type"),
+            F.when(uncovered > 0, uncovered).otherwise(covered_twice).alias("break_days"),
         )
     )
 
 
-def review_queue(
-    invoices: DataFrame, lines: DataFrame, settings: RuleSettings = STANDARD
-) -> DataFrame:
-    """The invoices that at least two of the silence, accrual and increase rules point at.
+def price_changes(invoices: DataFrame, bills_required: int = 3) -> DataFrame:
+    """Days on which a vendor left a price that it had charged on its last few billing days.
 
-    One of any two flags belongs to the vendor's day, so only flagged days are looked at further.
+    A rise of a few percent never meets a spike tier, but is paid from then on. A day has a price if
+    all its charges are equal; credits are ignored. ``lasting`` says whether the next billing day
+    has the new price too, and is null if there is none yet.
     """
-    flagged_days = (
-        vendor_timeline(invoices, settings)
-        .selectExpr(
-            VENDOR,
-            "invoice_date",
-            f"{ends_silence(settings)} AS after_silence",
-            f"{in_spike_month(settings)} AS in_spike_month",
+    in_order = Window.partitionBy(VENDOR).orderBy("invoice_date")
+    lowest, highest = F.min("total_amount"), F.max("total_amount")
+    new, old = F.col("new_price"), F.col("old_price")
+    before = [F.lag(new, back).over(in_order) for back in range(1, bills_required + 1)]
+    bills_again = F.lead("invoice_date").over(in_order).isNotNull()
+    return (
+        invoices.where(F.col("total_amount") > 0)
+        .groupBy(VENDOR, "invoice_date")
+        .agg(F.when(lowest == highest, lowest).alias("new_price"))
+        .withColumns(
+            {
+                "old_price": F.when(all_of(price == before[0] for price in before), before[0]),
+                "lasting": F.when(bills_again, new.eqNullSafe(F.lead(new).over(in_order))),
+            }
         )
-        .where("after_silence OR in_spike_month")
-    )
-    identity = ["invoice_id", VENDOR, "invoice_date"]
-    flagged = (
-        salted_join(invoices.select(*identity, "total_amount"), flagged_days, identity[1:])
-        .groupBy(*identity, "after_silence", "in_spike_month")
-        .agg(F.expr("max(total_amount) AS total_amount"))
+        .where(new != old)
+        .withColumn("change_percent", ratio_half_even(100 * (new - old), old))
+        .select(VENDOR, "invoice_date", old, new, "change_percent", "lasting")
     )
-    ends = far_reaching_ids(invoices, lines, settings)
+
+
+def overdue_on_arrival(invoices: DataFrame) -> DataFrame:
+    """The vendors with invoices that were already past their due date when they first arrived.
+
+    An invoice is a vendor, invoice id and valid due date; a later copy does not make it overdue.
+    Its amount is that of its first delivery, the lowest if several came at once.
+    """
+    first_delivery = F.min(F.struct("received_at", "total_amount")).alias("first")
+    days_overdue = F.datediff(F.to_date("first.received_at"), "due_date")
     return (
-        salted_join(flagged, ends, ["invoice_id"], "left", skewed_like=invoices)
-        .selectExpr(
-            *identity,
-            "total_amount",
-            "after_silence",
-            f"coalesce({covers_future(settings)}, false) AS covers_future",
-            "in_spike_month",
-        )
-        .selectExpr(
-            "*", "int(after_silence) + int(covers_future) + int(in_spike_month) AS flag_count"
+        invoices.where(F.col("due_date").isNotNull())
+        .groupBy(VENDOR, "invoice_id", "due_date")
+        .agg(first_delivery)
+        .groupBy(VENDOR)
+        .agg(
+            F.count("*").alias("invoice_count"),
+            F.count_if(days_overdue > 0).alias("overdue_count"),
+            total_of(F.when(days_overdue > 0, F.col("first.total_amount"))).alias("overdue_amount"),
+            F.max(days_overdue).alias("max_days_overdue"),
         )
-        .where("flag_count >= 2")
+        .where(F.col("overdue_count") > 0)
     )

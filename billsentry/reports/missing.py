@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
+from billsentry.functions.columns import count_up_to, stacked
+from billsentry.functions.money import TOTAL_TYPE
 from billsentry.functions.periods import (
+    day_in_month,
     days_to_month_end,
-    months_apart,
     next_month_start,
     next_quarter_start,
 )
-from billsentry.operators.timeline import BY_MONTH, vendor_timeline
-from billsentry.operators.vendor_rules import misses_next_month, misses_next_quarter
+from billsentry.operators.timeline import by_month, vendor_months, vendor_timeline
+from billsentry.operators.vendor_rules import (
+    in_watched_month,
+    misses_next_month,
+    misses_next_quarter,
+)
 from billsentry.settings import STANDARD, WHOLE_CALENDAR, RuleSettings
 from billsentry.sources.schemas import VENDOR
 
@@ -25,24 +31,50 @@ def missed_periods(invoices: DataFrame) -> DataFrame:
     ``caught_as_written`` says whether the standard rules see the period too. ``alert_days`` is 0
     if the period's first month is too short for the usual day.
     """
-    both_grains = f"""stack(2,
-        'month', {next_month_start("invoice_date")},
-        {misses_next_month(WHOLE_CALENDAR)}, {misses_next_month(STANDARD)},
-        'quarter', {next_quarter_start("invoice_date")},
-        {misses_next_quarter(WHOLE_CALENDAR)}, {misses_next_quarter(STANDARD)}
-    ) AS (grain, period_start, missed, caught_as_written)"""
+    next_month = {
+        "grain": "month",
+        "period_start": next_month_start("invoice_date"),
+        "missed": misses_next_month(WHOLE_CALENDAR),
+        "caught_as_written": misses_next_month(STANDARD),
+    }
+    next_quarter = {
+        "grain": "quarter",
+        "period_start": next_quarter_start("invoice_date"),
+        "missed": misses_next_quarter(WHOLE_CALENDAR),
+        "caught_as_written": misses_next_quarter(STANDARD),
+    }
     return (
         vendor_timeline(invoices)
-        .selectExpr(VENDOR, "usual_day", "next_date", both_grains)
+        .select(VENDOR, "usual_day", "next_date", stacked(next_month, next_quarter))
         .where("missed")
-        .selectExpr(
+        .select(
             VENDOR,
             "grain",
             "period_start",
             "usual_day",
-            f"{days_to_month_end('usual_day', 'period_start')} AS alert_days",
+            days_to_month_end(F.col("usual_day"), "period_start").alias("alert_days"),
             "caught_as_written",
-            "next_date AS next_invoice_date",
+            F.col("next_date").alias("next_invoice_date"),
+        )
+    )
+
+
+def watched_months(invoices: DataFrame) -> DataFrame:
+    """Per vendor: its span of billed months, and the part of it that the standard rule watches.
+
+    A skipped month raises no standard alert if it follows one of the ``unwatched_months``. The
+    watched range is empty where ``watched_from`` lies after ``watched_through``.
+    """
+    return (
+        vendor_months(invoices)
+        .groupBy(VENDOR)
+        .agg(
+            F.min("invoice_month").alias("first_month"),
+            F.max("invoice_month").alias("last_month"),
+            F.min("watched_from").alias("watched_from"),
+            F.min("watched_through").alias("watched_through"),
+            F.count("*").alias("billed_months"),
+            F.count_if(~in_watched_month()).alias("unwatched_months"),
         )
     )
 
@@ -53,50 +85,38 @@ def overdue_reminders(invoices: DataFrame, settings: RuleSettings = STANDARD) ->
     Unlike the missing-month rule, this also covers months in which the invoice comes late;
     ``resolved_on`` is then its date.
     """
+    usual_day, expected_month = F.col("usual_day"), next_month_start("invoice_date")
+    last_overdue_day = F.coalesce(F.day("resolved_on") - 1, F.day(F.last_day(expected_month)))
+    reminder_date = day_in_month(usual_day + F.col("days_overdue"), expected_month)
     return (
         vendor_timeline(invoices)
-        .where(f"closes_month AND months_in_a_row >= {settings.months_required}")
-        .selectExpr(
-            VENDOR,
-            "usual_day",
-            f"{next_month_start('invoice_date')} AS expected_month",
-            f"IF({months_apart('invoice_date', 'next_date')} = 1, next_date, NULL) AS resolved_on",
-        )
-        .selectExpr("*", "coalesce(day(resolved_on) - 1, day(last_day(expected_month))) AS until")
-        .where("usual_day <= until")
-        .selectExpr("*", "explode(sequence(0, until - usual_day)) AS days_overdue")
-        .selectExpr(
-            VENDOR,
-            "date_add(expected_month, usual_day - 1 + days_overdue) AS reminder_date",
-            "usual_day",
-            "days_overdue",
-            "resolved_on",
-        )
+        .where(F.col("closes_month") & (F.col("months_in_a_row") >= settings.months_required))
+        .withColumn("resolved_on", F.when(F.col("months_to_next") == 1, F.col("next_date")))
+        .where(usual_day <= last_overdue_day)
+        .withColumn("days_overdue", count_up_to(last_overdue_day - usual_day))
+        .withColumn("reminder_date", reminder_date)
+        .select(VENDOR, "reminder_date", usual_day, "days_overdue", "resolved_on")
     )
 
 
 def month_end_accruals(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
-    """Per month that a monthly vendor skipped: the mean of the months before, as the amount to accrue.
+    """Per month that a monthly vendor skipped: the mean of the months before, to be accrued.
 
     ``next_month_spend`` shows whether the vendor caught up in the month after.
     """
-    months = settings.months_required
+    months, missed_month = settings.months_required, next_month_start("invoice_date")
+    recent_spend = F.sum("month_spend").over(by_month().rowsBetween(1 - months, Window.currentRow))
+    next_spend = F.lead("month_spend").over(by_month())
+    figures = {
+        "missed_month": missed_month,
+        "accrual_amount": F.round(recent_spend / months, 2).cast(TOTAL_TYPE),
+        "expected_date": day_in_month(F.col("usual_day"), missed_month),
+        "next_month_spend": F.when(F.col("months_to_next") == 2, next_spend),
+    }
     return (
         vendor_timeline(invoices)
         .where("closes_month")
-        .selectExpr(
-            "*",
-            f"{next_month_start('invoice_date')} AS missed_month",
-            f"sum(month_spend) OVER ({BY_MONTH} ROWS {months - 1} PRECEDING) AS recent_spend",
-            f"lead(month_spend) OVER ({BY_MONTH}) AS next_spend",
-        )
+        .withColumns(figures)
         .where(misses_next_month(replace(settings, whole_calendar=True)))
-        .selectExpr(
-            VENDOR,
-            "missed_month",
-            f"{as_total(f'round(recent_spend / {months}, 2)')} AS accrual_amount",
-            "least(date_add(missed_month, usual_day - 1), last_day(missed_month)) AS expected_date",
-            f"IF({months_apart('missed_month', 'next_date')} = 1, next_spend, NULL)"
-            " AS next_month_spend",
-        )
+        .select(VENDOR, *figures)
     )

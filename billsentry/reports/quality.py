@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
+from billsentry.functions.columns import as_column, choose
+from billsentry.functions.money import total_of
 from billsentry.functions.parsing import AMOUNT
 from billsentry.functions.periods import month_start
-from billsentry.functions.text import identifier, is_filled, literal
-from billsentry.operators.alerts import all_findings, compare_findings
-from billsentry.reports.alert_counts import every_rule
+from billsentry.functions.text import is_filled
+from billsentry.operators.alerts import all_findings
+from billsentry.reports.alert_counts import run_differences
 from billsentry.sources.cleaning import clean_rows
 from billsentry.sources.schemas import INVOICE, INVOICE_COLUMNS, LINE, VENDOR, RecordKind
 
@@ -22,63 +23,57 @@ def column_profile(raw: DataFrame, kind: RecordKind) -> DataFrame:
     once, and each distinct value is validated once.
     """
     names = [name for name, dtype in raw.dtypes if dtype == "string"]
-    missing_columns = " + ".join(f"int(NOT {is_filled(identifier(name))})" for name in names)
+    place, value = F.col("place"), F.col("value")
+    missing_columns = sum((~is_filled(name)).cast("int") for name in names)
     values = (
-        raw.selectExpr("*", f"{missing_columns} = 1 AS _one_missing")
-        .selectExpr(
-            "_one_missing",
-            f"posexplode(array({', '.join(map(identifier, names))})) AS (place, value)",
-        )
-        .groupBy("place", "value")
-        .agg(F.expr("count(*) AS copies"), F.expr("count_if(_one_missing) AS one_missing"))
-    )
-    every_column = raw.sparkSession.range(0, len(names), 1, 1).selectExpr(
-        "int(id) AS place", "string(NULL) AS value", "0L AS copies", "0L AS one_missing"
+        raw.withColumn("_one_missing", missing_columns == 1)
+        .select("_one_missing", F.posexplode(F.array(*map(as_column, names))))
+        .groupBy(F.col("pos").alias("place"), F.col("col").alias("value"))
+        .agg(F.count("*").alias("copies"), F.count_if("_one_missing").alias("one_missing"))
     )
-    checks = " ".join(
-        f"WHEN {names.index(name)} THEN NOT {text_format.accepts('value')}"
-        for name, text_format in kind.formats.items()
-        if name in names
-    )
-    invalid = f"value != '' AND CASE place {checks} END"
+    every_column = raw.sparkSession.range(len(names), numPartitions=1).toDF("place")
+    formats = {number: kind.formats[n] for number, n in enumerate(names) if n in kind.formats}
+    is_valid = choose(place, {number: f.accepts(value) for number, f in formats.items()}, True)
+
+    def rows_where(test: Column, counted: str = "copies") -> Column:
+        return F.coalesce(F.sum(F.when(test, F.col(counted))), F.lit(0))
+
+    counts = {
+        "row_count": rows_where(F.lit(True)),
+        "null_count": rows_where(value.isNull()),
+        "empty_count": rows_where(value == ""),
+        "invalid_count": rows_where(is_filled(value) & ~is_valid),
+        "only_missing_count": rows_where(~is_filled(value), "one_missing"),
+        "distinct_count": F.count(value),
+        "max_length": F.max(F.length(value)),
+    }
     return (
-        values.union(every_column)
-        .groupBy("place")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
-            F.expr("sum(IF(value = '', copies, 0)) AS empty_count"),
-            F.expr(f"sum(IF({invalid}, copies, 0)) AS invalid_count"),
-            F.expr(f"sum(IF({is_filled('value')}, 0, one_missing)) AS only_missing_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("max(length(value)) AS max_length"),
-        )
-        .selectExpr(
-            f"'{kind.table}' AS source_table",
-            f"array({', '.join(map(literal, names))})[place] AS column_name",
-            "* EXCEPT (place)",
-        )
+        values.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(place)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumns({"source_table": F.lit(kind.table), "column_name": F.lit(names)[place]})
+        .select("source_table", "column_name", *counts)
     )
 
 
 def repeated_ids(invoices: DataFrame) -> DataFrame:
     """Invoice ids on several rows. A ``version_count`` of 1 means mere redelivery."""
     versions = invoices.groupBy(*INVOICE_COLUMNS).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("min(received_at) AS first_received"),
-        F.expr("max(received_at) AS last_received"),
+        F.count("*").alias("copies"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
     )
     return (
         versions.groupBy("invoice_id")
         .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(*) AS version_count"),
-            F.expr(f"count(DISTINCT {VENDOR}) AS vendor_count"),
-            F.expr(f"{as_total('sum(total_amount * copies)')} AS summed_amount"),
-            F.expr("min(first_received) AS first_received"),
-            F.expr("max(last_received) AS last_received"),
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("version_count"),
+            F.count_distinct(VENDOR).alias("vendor_count"),
+            total_of(F.col("total_amount") * F.col("copies")).alias("summed_amount"),
+            F.min("first_received").alias("first_received"),
+            F.max("last_received").alias("last_received"),
         )
-        .where("row_count > 1")
+        .where(F.col("row_count") > 1)
     )
 
 
@@ -88,29 +83,27 @@ def reconciliation(raw_invoices: DataFrame, raw_lines: DataFrame) -> DataFrame:
     Every row with an id and a valid amount counts, whatever its other columns hold.
     """
 
-    def amounts(raw: DataFrame, is_line: bool) -> DataFrame:
-        usable = raw.where(f"{is_filled('invoice_id')} AND {AMOUNT.accepts('total_amount')}")
-        return usable.selectExpr(
-            "invoice_id", f"{AMOUNT.cast('total_amount')} AS amount", f"{is_line} AS is_line"
-        )
+    def amounts(raw: DataFrame, name: str) -> DataFrame:
+        usable = raw.where(is_filled("invoice_id") & AMOUNT.accepts("total_amount"))
+        return usable.select("invoice_id", AMOUNT.cast("total_amount").alias(name))
 
+    status = (
+        F.when(F.col("invoice_rows") == 0, "orphan_lines")
+        .when(F.col("line_rows") == 0, "no_lines")
+        .when(F.col("invoice_total") == F.col("line_total"), "balanced")
+        .otherwise("unbalanced")
+    )
     return (
-        amounts(raw_invoices, is_line=False)
-        .union(amounts(raw_lines, is_line=True))
+        amounts(raw_invoices, "invoice_amount")
+        .unionByName(amounts(raw_lines, "line_amount"), allowMissingColumns=True)
         .groupBy("invoice_id")
         .agg(
-            F.expr("count_if(NOT is_line) AS invoice_rows"),
-            F.expr("count_if(is_line) AS line_rows"),
-            F.expr("sum(IF(is_line, NULL, amount)) AS invoice_total"),
-            F.expr("sum(IF(is_line, amount, NULL)) AS line_total"),
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN invoice_rows = 0 THEN 'orphan_lines'
-                    WHEN line_rows = 0 THEN 'no_lines'
-                    WHEN invoice_total = line_total THEN 'balanced'
-                    ELSE 'unbalanced' END AS status""",
+            F.count("invoice_amount").alias("invoice_rows"),
+            F.count("line_amount").alias("line_rows"),
+            total_of("invoice_amount").alias("invoice_total"),
+            total_of("line_amount").alias("line_total"),
         )
+        .withColumn("status", status)
     )
 
 
@@ -119,31 +112,27 @@ def late_arrivals(invoices: DataFrame) -> DataFrame:
 
     The exact 95th percentile is read off a histogram of whole days, so no month's rows are sorted.
     """
-    delays = (
-        invoices.selectExpr(
-            f"{month_start('invoice_date')} AS invoice_month",
-            "datediff(date(received_at), invoice_date) AS delay",
-            "date(received_at) > last_day(invoice_date) AS late",
-            "total_amount",
-        )
-        .groupBy("invoice_month", "delay")
-        .agg(
-            F.expr("count(*) AS invoice_count"),
-            F.expr("count_if(late) AS late_count"),
-            F.expr("sum(IF(late, total_amount, 0)) AS late_amount"),
-        )
+    arrival = F.to_date("received_at")
+    is_late = arrival > F.last_day("invoice_date")
+    delays = invoices.groupBy(
+        month_start("invoice_date").alias("invoice_month"),
+        F.datediff(arrival, "invoice_date").alias("delay"),
+    ).agg(
+        F.count("*").alias("invoice_count"),
+        F.count_if(is_late).alias("late_count"),
+        F.sum(F.when(is_late, F.col("total_amount")).otherwise(0)).alias("late_amount"),
     )
-    so_far = "sum(invoice_count) OVER (PARTITION BY invoice_month ORDER BY delay)"
-    in_all = "sum(invoice_count) OVER (PARTITION BY invoice_month)"
+    month = Window.partitionBy("invoice_month")
+    so_far = F.sum("invoice_count").over(month.orderBy("delay"))
     return (
-        delays.selectExpr("*", f"100 * {so_far} >= 95 * {in_all} AS covers_most")
+        delays.withColumn("covers_most", 100 * so_far >= 95 * F.sum("invoice_count").over(month))
         .groupBy("invoice_month")
         .agg(
-            F.expr("sum(invoice_count) AS invoice_count"),
-            F.expr("sum(late_count) AS late_count"),
-            F.expr(f"{as_total('sum(late_amount)')} AS late_amount"),
-            F.expr("min(IF(covers_most, delay, NULL)) AS p95_delay_days"),
-            F.expr("max(delay) AS max_delay_days"),
+            F.sum("invoice_count").alias("invoice_count"),
+            F.sum("late_count").alias("late_count"),
+            total_of("late_amount").alias("late_amount"),
+            F.min(F.when(F.col("covers_most"), F.col("delay"))).alias("p95_delay_days"),
+            F.max("delay").alias("max_delay_days"),
         )
     )
 
@@ -159,15 +148,4 @@ def null_drop_impact(raw_invoices: DataFrame, raw_lines: DataFrame) -> DataFrame
         clean_rows(raw_invoices.select(*INVOICE.needed), INVOICE),
         clean_rows(raw_lines.select(*LINE.needed), LINE),
     )
-    counted = {
-        "strict_alerts": "in_before",
-        "lenient_alerts": "in_after",
-        "only_strict": "NOT in_after",
-        "only_lenient": "NOT in_before",
-    }
-    return (
-        compare_findings(strict, lenient)
-        .unionByName(every_rule(raw_invoices.sparkSession), allowMissingColumns=True)
-        .groupBy("rule_name")
-        .agg(*(F.expr(f"sum(IF({test}, day_count, 0)) AS {n}") for n, test in counted.items()))
-    )
+    return run_differences(strict, lenient, "strict", "lenient")

@@ -2,44 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
+from billsentry.functions.columns import named
+from billsentry.functions.money import TOTAL_TYPE, WIDEST_TYPE, total_of
 from billsentry.functions.periods import month_start
-from billsentry.operators.skew import salted_join, spread_by
-from billsentry.operators.timeline import frame_months, frame_spend, vendor_months, vendor_timeline
+from billsentry.operators.skew import hot_keys, salted_join
+from billsentry.operators.timeline import month_totals, vendor_months, vendor_timeline
 from billsentry.operators.vendor_rules import in_spike_month, is_large_increase
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
 
-
-def month_totals(invoices: DataFrame) -> DataFrame:
-    """Per vendor and ``invoice_month``: ``spend``, ``invoice_count`` and ``first_invoice_date``."""
-    return invoices.groupBy(VENDOR, F.expr(f"{month_start('invoice_date')} AS invoice_month")).agg(
-        F.expr("sum(total_amount) AS spend"),
-        F.expr("count(*) AS invoice_count"),
-        F.expr("min(invoice_date) AS first_invoice_date"),
-    )
+_RATED_MONTHS = f"""array<struct<
+    invoice_month: date, spend: {TOTAL_TYPE}, frame_months: int, baseline: double,
+    is_spike: boolean>>"""
 
 
-def increase_rate(settings: RuleSettings = STANDARD) -> str:
-    """SQL over a timeline for (spend - mean) / mean; null if the mean is 0."""
-    total = frame_spend(settings)
-    excess = f"(month_spend * {frame_months(settings)} - {total})"
-    return f"""CASE WHEN {total} = 0 THEN NULL WHEN {excess} = 0 THEN 0D
-                    ELSE double({excess}) / double({total}) END"""
+def increase_rate() -> Column:
+    """(spend - mean) / mean for the rows of a timeline; null if the mean is 0."""
+    total = F.col("frame_spend")
+    excess = F.col("month_spend") * F.col("frame_months") - total
+    # Adding zero turns the -0.0 of an unchanged negative spend into 0.0.
+    return F.try_divide(excess.cast("double"), total.cast("double")) + 0.0
 
 
 def monthly_spend(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
     """Every vendor-month's spend beside its trailing mean. Unbilled months are not zeros."""
-    return vendor_months(invoices, settings).selectExpr(
+    return vendor_months(invoices, settings).select(
         VENDOR,
         "invoice_month",
-        "month_spend AS spend",
-        f"{frame_months(settings)} AS frame_months",
-        f"double({frame_spend(settings)}) / {frame_months(settings)} AS trailing_mean",
-        f"{increase_rate(settings)} AS increase_rate",
+        F.col("month_spend").alias("spend"),
+        "frame_months",
+        (F.col("frame_spend").cast("double") / F.col("frame_months")).alias("trailing_mean"),
+        increase_rate().alias("increase_rate"),
     )
 
 
@@ -48,19 +44,19 @@ def spike_onset(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataF
 
     ``still_fires`` is false where credits later in the month took the increase back.
     """
-    within_month = f"PARTITION BY {VENDOR}, month_offset ORDER BY invoice_date"
-    total_so_far = f"({frame_spend(settings)} - month_spend + spend_so_far)"
-    fires = is_large_increase("spend_so_far", total_so_far, frame_months(settings), settings)
+    within_month = Window.partitionBy(VENDOR, "month_offset").orderBy("invoice_date")
+    so_far = F.col("spend_so_far")
+    frame_so_far = F.col("frame_spend") - F.col("month_spend") + so_far
     return (
         vendor_timeline(invoices, settings)
-        .selectExpr("*", f"{as_total(f'sum(day_spend) OVER ({within_month})')} AS spend_so_far")
-        .where(fires)
+        .withColumn("spend_so_far", F.sum("day_spend").over(within_month).cast(TOTAL_TYPE))
+        .where(is_large_increase(so_far, frame_so_far, F.col("frame_months"), settings))
         .groupBy(VENDOR, "invoice_month")
         .agg(
-            F.expr("min(invoice_date) AS onset_date"),
-            F.expr("min_by(spend_so_far, invoice_date) AS onset_spend"),
-            F.expr("min(month_spend) AS month_spend"),
-            F.expr("bool_or(closes_month) AS still_fires"),
+            F.min("invoice_date").alias("onset_date"),
+            F.min_by(so_far, "invoice_date").alias("onset_spend"),
+            F.min("month_spend").alias("month_spend"),
+            F.bool_or("closes_month").alias("still_fires"),
         )
     )
 
@@ -73,77 +69,77 @@ def spike_drivers(
     Lines are summed per invoice and product first, so an id that has many lines and also stands
     on many invoices does not multiply the one by the other.
     """
+    month, amount, product = F.col("invoice_month"), F.col("amount"), "canonical_line_item_id"
+    itself_and_previous = F.explode(F.array(month, F.add_months(month, -1)))
     compared_months = (
         vendor_months(invoices, settings)
         .where(in_spike_month(settings))
-        .selectExpr(
-            VENDOR,
-            "invoice_month",
-            "explode(array(invoice_month, add_months(invoice_month, -1))) AS billed_month",
-        )
-    )
-    dated = invoices.selectExpr(
-        "invoice_id", VENDOR, f"{month_start('invoice_date')} AS billed_month"
+        .select(VENDOR, month, itself_and_previous.alias("billed_month"))
     )
+    dated = invoices.select("invoice_id", VENDOR, month_start("invoice_date").alias("billed_month"))
     involved = salted_join(dated, compared_months, [VENDOR, "billed_month"]).distinct()
-    products = (
-        lines.where("total_amount IS NOT NULL")
-        .groupBy("invoice_id", "canonical_line_item_id")
-        .agg(F.expr("sum(total_amount) AS amount"))
-    )
-    costliest_first = (
-        f"PARTITION BY {VENDOR}, invoice_month ORDER BY item_amount DESC, canonical_line_item_id"
+    costs = (
+        lines.where(F.col("total_amount").isNotNull())
+        .groupBy("invoice_id", product)
+        .agg(F.sum("total_amount").alias("amount"))
     )
+    in_spike = F.col("billed_month") == month
+    costliest_first = Window.partitionBy(VENDOR, month).orderBy(F.desc("item_amount"), product)
     return (
-        salted_join(involved, products, ["invoice_id"], skewed_like=invoices)
-        .groupBy(VENDOR, "invoice_month", "canonical_line_item_id")
+        salted_join(involved, costs, ["invoice_id"], hot=hot_keys(dated, ["invoice_id"]))
+        .groupBy(VENDOR, month, product)
         .agg(
-            F.expr("sum(IF(billed_month = invoice_month, amount, NULL)) AS item_amount"),
-            F.expr("sum(IF(billed_month = invoice_month, 0, amount)) AS previous_amount"),
-        )
-        .where("item_amount IS NOT NULL")
-        .selectExpr(
-            VENDOR,
-            "invoice_month",
-            f"row_number() OVER ({costliest_first}) AS item_rank",
-            "canonical_line_item_id",
-            f"{as_total('item_amount')} AS item_amount",
-            f"{as_total('previous_amount')} AS previous_amount",
+            total_of(F.when(in_spike, amount)).alias("item_amount"),
+            total_of(F.when(in_spike, 0).otherwise(amount)).alias("previous_amount"),
         )
-        .where(f"item_rank <= {top}")
+        .where(F.col("item_amount").isNotNull())
+        .withColumn("item_rank", F.row_number().over(costliest_first))
+        .where(F.col("item_rank") <= top)
+        .select(VENDOR, month, "item_rank", product, "item_amount", "previous_amount")
     )
 
 
 def spike_free_baseline(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
-    """Judge each vendor-month against a trailing mean that leaves earlier spikes out.
+    """Rate each vendor-month against a trailing mean that leaves earlier spikes out.
 
     Every verdict depends on the earlier ones, which no window can express. So each vendor's month
     totals, no more than the calendar has, are folded in order, inside the JVM.
     """
-    judged_month = (
-        "STRUCT<invoice_month: DATE, spend: DECIMAL(28,2), frame_months: INT, baseline: DOUBLE,"
-        " is_spike: BOOLEAN>"
+    history = F.sort_array(F.collect_list(F.struct("invoice_month", "spend")))
+    rated_months = F.aggregate(
+        "history",
+        F.array().cast(_RATED_MONTHS),
+        lambda earlier, month: F.concat(earlier, F.array(_rate_month(month, earlier, settings))),
     )
-    counts = f"""NOT earlier.is_spike
-        AND datediff(own.invoice_month, earlier.invoice_month) <= {settings.trailing_days}"""
-    verdict = f"""aggregate(
-        filter(judged, earlier -> {counts}),
-        named_struct('total', CAST(own.spend AS DECIMAL(38,2)), 'months', 1),
-        (frame, earlier) ->
-            named_struct('total', frame.total + earlier.spend, 'months', frame.months + 1),
-        frame -> named_struct(
-            'invoice_month', own.invoice_month,
-            'spend', own.spend,
-            'frame_months', frame.months,
-            'baseline', double(frame.total) / frame.months,
-            'is_spike', {is_large_increase("own.spend", "frame.total", "frame.months", settings)}))"""
-    fold = f"""aggregate(
-        history,
-        CAST(array() AS ARRAY<{judged_month}>),
-        (judged, own) -> concat(judged, array({verdict})))"""
     return (
-        spread_by(month_totals(invoices), VENDOR)
+        month_totals(invoices)
+        .repartition(VENDOR)
         .groupBy(VENDOR)
-        .agg(F.expr("sort_array(collect_list(struct(invoice_month, spend))) AS history"))
-        .selectExpr(VENDOR, f"inline({fold})")
+        .agg(history.alias("history"))
+        .select(VENDOR, F.inline(rated_months))
     )
+
+
+def _rate_month(month: Column, rated_earlier: Column, settings: RuleSettings) -> Column:
+    """One element of ``_RATED_MONTHS``, given those before it."""
+
+    def counts(earlier: Column) -> Column:
+        in_reach = F.datediff(month.invoice_month, earlier.invoice_month) <= settings.trailing_days
+        return in_reach & ~earlier.is_spike
+
+    def add(frame: Column, earlier: Column) -> Column:
+        return F.struct(*named(total=frame.total + earlier.spend, months=frame.months + 1))
+
+    def rate(frame: Column) -> Column:
+        return F.struct(
+            *named(
+                invoice_month=month.invoice_month,
+                spend=month.spend,
+                frame_months=frame.months,
+                baseline=frame.total.cast("double") / frame.months,
+                is_spike=is_large_increase(month.spend, frame.total, frame.months, settings),
+            )
+        )
+
+    month_alone = F.struct(*named(total=month.spend.cast(WIDEST_TYPE), months=1))
+    return F.aggregate(F.filter(rated_earlier, counts), month_alone, add, rate)

@@ -1,13 +1,11 @@
-"""Thresholds of the alert rules: one set for everybody, or named sets chosen row by row."""
+"""Thresholds of the alert rules."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 class SpikeTier(NamedTuple):
@@ -53,58 +51,21 @@ class RuleSettings:
         if min(self.months_required, self.quarters_required) < 1:
             raise ValueError(f"at least one billed period must be required: {self}")
 
-    @property
-    def choices(self) -> tuple[RuleSettings, ...]:
-        """Every set of thresholds that can apply to a row."""
-        return (self,)
 
-    def pick(self, value: Callable[[RuleSettings], object]) -> str:
-        """SQL for ``value`` (a number, a truth value or SQL) under the thresholds of a row."""
-        return f"({value(self)})"
+@dataclass(frozen=True, eq=False)
+class RowSettings:
+    """The thresholds of ``RuleSettings`` as columns, for rules that differ from row to row."""
 
+    lapse_days: Column
+    accrual_days: Column
+    trailing_days: Column
+    spike_tiers: tuple[tuple[Column, Column], ...]
+    months_required: Column
+    quarters_required: Column
+    whole_calendar: Column
 
-STANDARD = RuleSettings()
-WHOLE_CALENDAR = RuleSettings(months_required=3, whole_calendar=True)
-
-PROFILE = "profile_number"
-
-
-@dataclass(frozen=True)
-class Profiles:
-    """Named sets of thresholds. A row chooses its set by its ``profile_number`` column.
-
-    Profiles are numbered from 1 in the order of ``named``; a null number chooses ``fallback``.
-    """
 
-    named: Mapping[str, RuleSettings]
-    fallback: RuleSettings = STANDARD
+Thresholds = RuleSettings | RowSettings
 
-    @property
-    def choices(self) -> tuple[RuleSettings, ...]:
-        """Every set of thresholds that can apply to a row."""
-        return (*self.named.values(), self.fallback)
-
-    def pick(self, value: Callable[[RuleSettings], object]) -> str:
-        """SQL for ``value`` (a number, a truth value or SQL) under the thresholds of a row."""
-        otherwise = value(self.fallback)
-        branches = " ".join(
-            f"WHEN {number} THEN {value(settings)}"
-            for number, settings in enumerate(self.named.values(), start=1)
-            if value(settings) != otherwise
-        )
-        return f"CASE {PROFILE} {branches} ELSE {otherwise} END" if branches else f"({otherwise})"
-
-    def names(self) -> Column:
-        """The profile names as an array, in the order of their numbers."""
-        return F.lit(list(self.named)).cast("array<string>")
-
-    def number_of(self, name_column: str) -> Column:
-        """The number of the profile named in a column; null for a null or unknown name."""
-        return F.nullif(F.array_position(self.names(), F.col(name_column)), F.lit(0)).cast("int")
-
-    def name_of(self, number_column: str = PROFILE) -> Column:
-        """The name of the profile numbered in a column."""
-        return F.element_at(self.names(), F.col(number_column))
-
-
-Thresholds = RuleSettings | Profiles
+STANDARD = RuleSettings()
+WHOLE_CALENDAR = RuleSettings(months_required=3, whole_calendar=True)

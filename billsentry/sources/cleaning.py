@@ -7,11 +7,13 @@ complete row is *malformed* if a date or amount that the rules read is not valid
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from billsentry.functions.text import identifier, is_filled, literal
+from billsentry.functions.columns import all_of, as_column
+from billsentry.functions.text import is_filled
 from billsentry.sources.schemas import RecordKind
 
 CLEAN = "clean"
@@ -24,67 +26,93 @@ def clean_rows(raw: DataFrame, kind: RecordKind) -> DataFrame:
     """The clean rows with all their columns, dates and amounts typed.
 
     The tests for missing values are plain conjuncts, so that they reach a Parquet scan as filters.
-    To judge rows by fewer columns, select those columns first.
+    To test rows on fewer columns, select those columns first.
     """
     tests = [*_filled_tests(raw, kind).values(), *_valid_tests(kind).values()]
-    return with_types(raw.where(_all(tests)), kind)
+    return raw.where(all_of(tests)).select([_typed(name, kind).alias(name) for name in raw.columns])
 
 
 def rejected_rows(raw: DataFrame, kind: RecordKind) -> DataFrame:
-    """The other rows with their raw values, a ``reason`` and the ``bad_columns`` behind it."""
-    filled, valid = _filled_tests(raw, kind), _valid_tests(kind)
-    complete = _all(filled.values())
-    return raw.where(f"NOT ({complete} AND {_all(valid.values())})").selectExpr(
-        "*",
-        f"IF({complete}, '{MALFORMED}', '{MISSING}') AS reason",
-        f"IF({complete}, {_failing(valid)}, {_failing(filled)}) AS bad_columns",
+    """The other rows with their raw values, their ``bad_columns`` and the ``reason``."""
+    return set_aside(screened_rows(raw, kind, columns=[]))
+
+
+def verdict_of(raw: DataFrame, kind: RecordKind) -> Column:
+    """One of ``VERDICTS`` for each raw row."""
+    return _verdict(all_of(_filled_tests(raw, kind).values()), kind)
+
+
+def screened_rows(raw: DataFrame, kind: RecordKind, columns: Sequence[str]) -> DataFrame:
+    """Clean and rejected rows side by side, so that one pass over the input can store both.
+
+    ``accepted`` and ``set_aside`` take them apart again. Of a clean row, ``columns`` are kept.
+    """
+    filled = _filled_tests(raw, kind)
+    complete = all_of(filled.values())
+    bad_columns = F.when(complete, _failing(_valid_tests(kind))).otherwise(_failing(filled))
+    evidence = [*map(as_column, raw.columns), bad_columns.alias("bad_columns")]
+    return screen(raw, kind, complete, columns, evidence)
+
+
+def screen(
+    rows: DataFrame,
+    kind: RecordKind,
+    complete: Column,
+    columns: Sequence[str],
+    evidence: Sequence[Column | str],
+) -> DataFrame:
+    """Like ``screened_rows``, with the caller's own test of whether a row misses nothing.
+
+    A clean row has its typed ``columns``; any other row has its ``evidence`` in the struct
+    ``rejected``. Both have a ``verdict``.
+    """
+    is_clean = F.col("_verdict") == CLEAN
+    return rows.withColumn("_verdict", _verdict(complete, kind)).select(
+        *(F.when(is_clean, _typed(name, kind)).alias(name) for name in columns),
+        F.when(~is_clean, F.struct(*evidence)).alias("rejected"),
+        F.col("_verdict").alias("verdict"),
     )
 
 
-def verdict(raw: DataFrame, kind: RecordKind) -> str:
-    """SQL that names one of ``VERDICTS`` for each raw row."""
-    return verdict_given(_all(_filled_tests(raw, kind).values()), kind)
+def accepted(screened: DataFrame) -> DataFrame:
+    """The clean ones among screened rows."""
+    return screened.where(F.col("verdict") == CLEAN).drop("rejected", "verdict")
 
 
-def verdict_given(complete: str, kind: RecordKind) -> str:
-    """Like ``verdict``, with the caller's own test of whether a row misses nothing."""
-    valid = _all(_valid_tests(kind).values())
-    return f"IF({complete}, IF({valid}, '{CLEAN}', '{MALFORMED}'), '{MISSING}')"
+def set_aside(screened: DataFrame) -> DataFrame:
+    """The other screened rows, with their verdict as the ``reason``."""
+    verdict = F.col("verdict")
+    return screened.where(verdict != CLEAN).select("rejected.*", verdict.alias("reason"))
 
 
-def with_types(rows: DataFrame, kind: RecordKind) -> DataFrame:
-    """Type the dates and amounts of rows that are known to be clean."""
+def _verdict(complete: Column, kind: RecordKind) -> Column:
+    valid = all_of(_valid_tests(kind).values())
+    return F.when(~complete, MISSING).when(valid, CLEAN).otherwise(MALFORMED)
 
-    def typed(name: str) -> str:
-        column = identifier(name)
-        if name in kind.checked:
-            return f"{kind.checked[name].cast(column)} AS {column}"
-        if name in kind.lenient:
-            return f"{kind.lenient[name].parse(column)} AS {column}"
-        return column
 
-    return rows.selectExpr(*map(typed, rows.columns))
+def _typed(name: str, kind: RecordKind) -> Column:
+    """The value of a column in a row that is known to be clean."""
+    if name in kind.checked:
+        return kind.checked[name].cast(name)
+    if name in kind.lenient:
+        return kind.lenient[name].parse(name)
+    return as_column(name)
 
 
-def _filled_tests(raw: DataFrame, kind: RecordKind) -> dict[str, str]:
+def _filled_tests(raw: DataFrame, kind: RecordKind) -> dict[str, Column]:
     absent = [name for name in kind.needed if name not in raw.columns]
     if absent:
         raise ValueError(f"{kind.table} lacks the columns {absent}; it has {raw.columns}")
     return {
-        name: is_filled(identifier(name)) if dtype == "string" else f"{identifier(name)} IS NOT NULL"
+        name: is_filled(name) if dtype == "string" else as_column(name).isNotNull()
         for name, dtype in raw.dtypes
     }
 
 
-def _valid_tests(kind: RecordKind) -> dict[str, str]:
+def _valid_tests(kind: RecordKind) -> dict[str, Column]:
     return {name: text_format.accepts(name) for name, text_format in kind.checked.items()}
 
 
-def _all(tests: Iterable[str]) -> str:
-    return f"({' AND '.join(tests)})"
-
-
-def _failing(tests: Mapping[str, str]) -> str:
+def _failing(tests: Mapping[str, Column]) -> Column:
     """The names of the columns that fail their test, sorted and joined by commas."""
-    names = ", ".join(f"IF({tests[name]}, NULL, {literal(name)})" for name in sorted(tests))
-    return f"concat_ws(',', {names})"
+    return F.concat_ws(",", *(F.when(~tests[name], name) for name in sorted(tests)))

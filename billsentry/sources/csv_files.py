@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billsentry.functions.text import identifier
 from billsentry.storage.folders import Folder, unique_name
 
 SUPERSEDED = "_superseded"
@@ -40,7 +40,7 @@ def read_csv(
     )
     if rows.columns:
         return rows
-    return spark.range(0).selectExpr(*(f"string(NULL) AS {identifier(n)}" for n in if_empty))
+    return spark.range(0).select([F.lit(None).cast("string").alias(name) for name in if_empty])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

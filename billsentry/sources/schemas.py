@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from billsentry.functions.parsing import AMOUNT, DATE, TextFormat
 
 VENDOR = "canonical_vendor_id"
+VENDOR_MONTH = (VENDOR, "invoice_month")
 
 TABLE_SCHEMAS = {
     "invoices": """
@@ -37,7 +38,7 @@ TABLE_SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RecordKind:
     """The columns of one kind of record that have a meaning of their own.
 

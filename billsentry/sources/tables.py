@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from billsentry.settings import Profiles, RuleSettings, SpikeTier
+from billsentry.settings import RuleSettings, SpikeTier
 from billsentry.sources.cleaning import clean_rows
 from billsentry.sources.schemas import INVOICE, LINE, TABLE_SCHEMAS
 
 MAX_PROFILES = 1000
 
+# A stream works off a backlog in batches of this much input per core, and can stop after any.
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as delivered. Its schema is declared, so no file is opened to plan a query."""
@@ -23,6 +26,9 @@ def stream_table(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
     # The file source takes a folder or a pattern; a pattern serves single-file tables as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -37,8 +43,8 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(read_table(spark, data_dir, LINE.table), LINE)
 
 
-def read_profiles(spark: SparkSession, data_dir: str) -> Profiles:
-    """The named thresholds of ``rule_settings``.
+def read_profiles(spark: SparkSession, data_dir: str) -> dict[str, RuleSettings]:
+    """The thresholds of ``rule_settings``, by profile name.
 
     The table is configuration: its values become constants of the query plan, as the bounds of a
     window frame have to be. It is therefore refused if it has more than ``MAX_PROFILES`` rows.
@@ -46,7 +52,7 @@ def read_profiles(spark: SparkSession, data_dir: str) -> Profiles:
     rows = read_table(spark, data_dir, "rule_settings").take(MAX_PROFILES + 1)
     if len(rows) > MAX_PROFILES:
         raise ValueError(f"rule_settings has more than {MAX_PROFILES} profiles")
-    return Profiles({row.profile_name: _settings_of(row) for row in rows})
+    return {row.profile_name: _settings_of(row) for row in rows}
 
 
 def _settings_of(row: Row) -> RuleSettings:

@@ -9,104 +9,101 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.sources.cleaning import CLEAN, VERDICTS, verdict_given, with_types
+from billsentry.functions.columns import all_of
+from billsentry.sources.cleaning import VERDICTS, screen
 from billsentry.sources.schemas import RecordKind
 
+# A larger file is cut into blocks of so many lines, which are spread over the cluster.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
 LINES_PER_BLOCK = 2000
 
 # One field and the comma after it. Possessive repeats keep long texts from overflowing the stack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def judged_records(files: DataFrame, kind: RecordKind, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per record: ``file_id``, ``header``, ``record``, its values and its ``verdict``.
+def screened_records(files: DataFrame, kind: RecordKind, columns: Sequence[str]) -> DataFrame:
+    """The records of all files, screened like the rows of ``cleaning.screened_rows``.
 
-    A record is a non-empty line after the first. Its values are the columns that ``kind`` needs
-    and the ``extra`` ones, as text, null where the header lacks the name. Surplus fields are
-    discarded. A record misses something if any of its header's columns is absent or empty, or if
-    the header lacks a needed name.
+    A record is a non-empty line after the first; its surplus fields are discarded. It misses
+    something if any of its header's columns is absent or empty, or if the header lacks a needed
+    name. A clean record has its ``file_id`` and ``columns``, null where the header lacks the name.
+    A rejected one keeps its ``file_id``, its file's ``header`` and the ``record`` as it stood.
     """
-    names = (*kind.needed, *extra)
+    places = {name: f"place_of_{name}" for name in (*kind.needed, *columns)}
+    width = F.size("names")
     records = (
         _blocks(files)
-        .selectExpr("*", f"{_fields('header')} AS names")
-        .selectExpr("*", "size(names) AS width", *(f"{_place(n)} AS {n}_place" for n in names))
-        .selectExpr("*", "explode(block) AS record")
-        .where("record != ''")
-        .selectExpr("*", f"slice({_fields('record')}, 1, width) AS fields")
-        .selectExpr("*", *(f"{_unquoted(f'get(fields, {n}_place)')} AS {n}" for n in names))
+        .withColumn("names", _fields(F.col("header")))
+        .withColumns({place: _place(name) for name, place in places.items()})
+        .withColumn("record", F.explode("block"))
+        .where(F.col("record") != "")
+        .withColumn("fields", F.slice(_fields(F.col("record")), 1, width))
+        .withColumns({name: _unquoted(F.get("fields", place)) for name, place in places.items()})
     )
-    complete = " AND ".join(
+    complete = all_of(
         [
-            "size(fields) = width",
-            "NOT array_contains(fields, '')",
-            "NOT array_contains(fields, '\"\"')",
-            *(f"{name}_place >= 0" for name in kind.needed),
+            F.size("fields") == width,
+            ~F.array_contains("fields", ""),
+            ~F.array_contains("fields", '""'),
+            *(F.col(places[name]) >= 0 for name in kind.needed),
         ]
     )
-    return records.selectExpr(
-        "file_id", "header", "record", *names, f"{verdict_given(complete, kind)} AS verdict"
-    )
-
-
-def clean_records(records: DataFrame, kind: RecordKind) -> DataFrame:
-    """The clean ones among ``judged_records``, typed, with their ``file_id``."""
-    clean = records.where(f"verdict = '{CLEAN}'").drop("header", "record", "verdict")
-    return with_types(clean, kind)
-
-
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The other records as they stood in their file, with its header and the ``reason``."""
-    return records.where(f"verdict != '{CLEAN}'").selectExpr(
-        "file_id", "header", "record", "verdict AS reason"
-    )
+    return screen(records, kind, complete, ["file_id", *columns], ["file_id", "header", "record"])
 
 
-def file_audit(files: DataFrame, records: DataFrame) -> DataFrame:
+def file_audit(files: DataFrame, screened: DataFrame) -> DataFrame:
     """One row per file, empty ones included, with its number of records by verdict."""
-    no_verdict = files.selectExpr("file_id", "string(NULL) AS verdict")
+    file_id = F.coalesce("file_id", "rejected.file_id").alias("file_id")
     return (
-        records.select("file_id", "verdict")
-        .unionByName(no_verdict)
+        screened.select(file_id, "verdict")
+        .unionByName(files.select("file_id"), allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
             F.count("verdict").alias("record_count"),
-            *(F.expr(f"count_if(verdict = '{name}') AS {name}_count") for name in VERDICTS),
+            *(F.count_if(F.col("verdict") == name).alias(f"{name}_count") for name in VERDICTS),
         )
     )
 
 
 def _blocks(files: DataFrame) -> DataFrame:
-    """Cut files into blocks of lines and spread these, so that no task parses a huge file alone."""
-    return (
-        files.selectExpr("file_id", r"split(csv_text, r'\r?\n') AS lines")
-        .selectExpr(
-            "*", f"explode(sequence(2, greatest(size(lines), 2), {LINES_PER_BLOCK})) AS first_line"
-        )
-        .selectExpr(
-            "file_id",
-            "first_line",
-            "lines[0] AS header",
-            f"slice(lines, first_line, {LINES_PER_BLOCK}) AS block",
-        )
-        .repartition("file_id", "first_line")
+    """Each file's ``header`` beside a ``block`` of its other lines.
+
+    An ordinary file is one block and stays where it was read. Only the blocks of large files are
+    shuffled, so that no task parses a huge file alone.
+    """
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    split = files.withColumn("lines", F.split("csv_text", r"\r?\n"))
+    header, line_count = F.col("lines")[0].alias("header"), F.size("lines")
+    whole = split.where(~is_large).select(
+        "file_id", header, F.slice("lines", 2, line_count).alias("block")
+    )
+    starts = F.sequence(F.lit(2), F.greatest(line_count, F.lit(2)), F.lit(LINES_PER_BLOCK))
+    block = F.slice("lines", F.col("start"), LINES_PER_BLOCK).alias("block")
+    spread = (
+        split.where(is_large)
+        .withColumn("start", F.explode(starts))
+        .select("file_id", header, block, "start")
+        .repartition("file_id", "start")
+        .drop("start")
     )
+    return whole.union(spread)
 
 
-def _fields(line: str) -> str:
+def _fields(line: Column) -> Column:
     """The fields of a line, quotes still on. Most lines have no quote and need no pattern."""
-    quoted_fields = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
-    return f"IF(contains({line}, '\"'), {quoted_fields}, split({line}, ','))"
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
-def _place(name: str) -> str:
-    """Where the header has a name, counted from 0; -1 if it lacks it."""
-    return f"int(greatest(array_position(names, '{name}'), array_position(names, '\"{name}\"'))) - 1"
+def _place(name: str) -> Column:
+    """Where the header has a name, in quotes or not, counted from 0; -1 if it lacks it."""
+    found = F.greatest(F.array_position("names", name), F.array_position("names", f'"{name}"'))
+    return found.cast("int") - 1
 
 
-def _unquoted(field: str) -> str:
-    inner = f"replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"')"
-    return f"IF(startswith({field}, '\"') AND endswith({field}, '\"'), {inner}, {field})"
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -31,16 +31,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{unique_name()}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one, which goes away when the application ends."""
+    return Folder(spark, scratch_root(spark)).temporary_child()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to the shared folder.
 
     Unlike a cache, the result survives lost executors; unlike a checkpoint, it can be read column
     by column and tells the planner its true size. It lasts until the application ends.
     """
-    spark = rows.sparkSession
-    path = Folder(spark, scratch_root(spark)).temporary_child()
+    path = temporary_folder(rows.sparkSession)
     rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -1,9 +1,10 @@
 """Parquet tables that readers see whole or not at all, and to which a change applies only once.
 
-Spark writes each change to a new folder under ``data/``. The change counts once a small file in
-``commits/`` lists it. A job that stops before that leaves a folder that nobody reads, and a job that
-is repeated after that finds its step recorded. No file is ever changed or deleted. A table has one
-writer at a time.
+Plain Parquet has no MERGE, and an overwrite that stops halfway loses the table. So Spark writes
+each change to a new folder under ``data/``, and the change counts once a small file in ``commits/``
+lists it. A job that stops before that leaves a folder that nobody reads, and a job that is repeated
+after that finds its step recorded. No file is ever changed or deleted. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from billsentry.functions.columns import as_column
 from billsentry.storage.folders import Folder, unique_name
 
 
@@ -45,7 +47,7 @@ class Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, object] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def includes(self, step: Step | None) -> bool:
         """Whether the step is part of the table."""
@@ -53,12 +55,23 @@ class Commit:
 
 
 class StoredTable:
-    """A table that is replaced as a whole. Subclasses add ways to change a part of it."""
+    """A table that is replaced as a whole. Subclasses add ways to change a part of it.
 
-    split_by: tuple[str, ...] = ()
+    Args:
+        schema: The columns to show, without rows, while nothing has been stored.
+        split_by: Columns whose values each get a folder, which readers of other values skip.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        split_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
+        self.schema = schema
+        self.split_by = split_by
         self._home = Folder(spark, path)
         self._commits = Folder(spark, f"{self._home.path}/commits")
 
@@ -69,18 +82,14 @@ class StoredTable:
             return Commit()
         return Commit(**json.loads(self._commits.read_text(_commit_name(version))))
 
-    def exists(self) -> bool:
-        """Whether anything, if only an empty set of rows, has been stored."""
-        return self._commits.count() > 0
-
-    def includes(self, step: Step | None) -> bool:
+    def includes(self, step: Step) -> bool:
         """Whether the step has been committed."""
         return self.latest().includes(step)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned DataFrame."""
-        commit = self._stored()
-        return self._scan(commit, *commit.folders)
+        commit = self.latest()
+        return self._rows(commit) if commit.version else self._no_rows()
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make these rows the whole table, unless the step has been committed before."""
@@ -94,20 +103,22 @@ class StoredTable:
         data = Folder(self.spark, f"{self._home.path}/data")
         return [f"{data.path}/{name}" for name in sorted(data.names()) if name not in used]
 
-    def _stored(self) -> Commit:
-        commit = self.latest()
-        if not commit.version:
+    def _no_rows(self) -> DataFrame:
+        if self.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self._home.path}")
-        return commit
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _rows(self, commit: Commit) -> DataFrame:
+        return self._scan(commit, *commit.folders)
 
     def _scan(self, commit: Commit, *folders: str) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        paths = [f"{self._home.path}/data/{folder}" for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.select(schema.names) if self.split_by else rows
+        schema, data = StructType.fromJson(commit.schema), f"{self._home.path}/data"
+        reader = self.spark.read.schema(schema).option("basePath", data)
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
+        return rows.select(*map(as_column, schema.names))
 
     def _write(self, rows: DataFrame) -> str:
-        folder = unique_name()
+        folder = f"change_id={unique_name()}"
         rows.write.partitionBy(*self.split_by).parquet(f"{self._home.path}/data/{folder}")
         return folder
 
@@ -117,7 +128,7 @@ class StoredTable:
         rows: DataFrame,
         folders: list[str],
         step: Step | None,
-        notes: Mapping[str, object] | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Publish the version after ``base``. Fails if another writer has done so meanwhile."""
         commit = Commit(
@@ -146,9 +157,8 @@ class MonthlyTable(StoredTable):
     """A table with one folder per month, in which a range of months can be replaced."""
 
     def __init__(self, spark: SparkSession, path: str, month_column: str) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, split_by=[month_column])
         self.month_column = month_column
-        self.split_by = (month_column,)
 
     def replace_months(self, rows: DataFrame, first: date, last: date) -> None:
         """Make the months from ``first`` through ``last`` hold exactly their share of ``rows``.
@@ -156,41 +166,47 @@ class MonthlyTable(StoredTable):
         A month without rows ends up empty. The files of other months are not touched.
         """
         base = self.latest()
-        months = f"{self.month_column} BETWEEN DATE '{first.replace(day=1)}' AND DATE '{last}'"
-        folder = self._write(rows.where(months))
+        months = [first.replace(day=1).isoformat(), last.isoformat()]
+        folder = self._write(rows.where(self._between(*months)))
         self._commit(base, rows, [*base.folders, folder], None, {folder: months})
 
-    def read(self) -> DataFrame:
-        commit = self._stored()
+    def _rows(self, commit: Commit) -> DataFrame:
         rows = self._scan(commit, commit.folders[0])
         for folder in commit.folders[1:]:
-            rows = rows.where(f"NOT ({commit.notes[folder]})").union(self._scan(commit, folder))
+            replaced = self._between(*commit.notes[folder])
+            rows = rows.where(~replaced).union(self._scan(commit, folder))
         return rows
 
     def _write(self, rows: DataFrame) -> str:
         # Rebalancing gives a small month one file, and spreads a large one over many tasks.
         return super()._write(rows.hint("rebalance", self.month_column))
 
+    def _between(self, first: str, last: str) -> Column:
+        return F.col(self.month_column).between(date.fromisoformat(first), date.fromisoformat(last))
+
 
 class KeyedTable(StoredTable):
-    """A table in which the rows of chosen keys are replaced, at the cost of the change alone.
+    """A table in which the rows of chosen keys are replaced, without writing the others again.
 
     Each change is a folder of its own, and a key's rows are those of the newest folder that
     mentions it. After ``max_changes`` changes the folders are folded into one. Keys are never null;
     a key may have several rows, but only as many as one task can hold.
     """
 
-    _CLEARED = "_cleared"
-
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        max_changes: int = 16,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.max_changes = max_changes
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        super().replace(self._marked(rows, cleared=False), step)
+        super().replace(rows.withColumn("_cleared", F.lit(False)), step)
 
     def upsert(
         self,
@@ -198,7 +214,7 @@ class KeyedTable(StoredTable):
         step: Step | None = None,
         *,
         clear: DataFrame | None = None,
-        notes: Mapping[str, object] | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Drop the stored rows of all keys in ``rows`` or ``clear``, and add ``rows``.
 
@@ -207,38 +223,34 @@ class KeyedTable(StoredTable):
         base = self.latest()
         if base.includes(step):
             return
-        change = self._marked(rows, cleared=False)
+        change = rows.withColumn("_cleared", F.lit(False))
         if clear is not None and base.version:
-            cleared_keys = self._marked(clear.select(self.keys), cleared=True)
+            cleared_keys = clear.select(*self.keys, F.lit(True).alias("_cleared"))
             change = change.unionByName(cleared_keys, allowMissingColumns=True)
         self._commit(base, change, [*base.folders, self._write(change)], step, notes)
         if len(base.folders) >= self.max_changes:
             self.replace(self.read())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of now; with ``matching``, only those that agree with one of its rows.
-
-        The columns of ``matching`` have to be some or all of the keys.
-        """
-        commit = self._stored()
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``wanted``, which should name each key only once."""
+        commit = self.latest()
+        return self._rows(commit, wanted.select(self.keys)) if commit.version else self._no_rows()
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+    def _rows(self, commit: Commit, wanted: DataFrame | None = None) -> DataFrame:
+        def of_wanted(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else rows.join(wanted, self.keys, "left_semi")
 
         oldest, *later = (self._scan(commit, folder) for folder in commit.folders)
-        columns = [name for name in oldest.columns if name != self._CLEARED]
+        columns = [name for name in oldest.columns if name != "_cleared"]
         if not later:
-            return wanted(oldest).select(columns)
-        aged = (rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(reversed(later)))
-        changes = wanted(reduce(DataFrame.union, aged))
-        newest = F.rank().over(Window.partitionBy(*self.keys).orderBy("_age"))
-        changed = changes.withColumn("_rank", newest).where(f"_rank = 1 AND NOT {self._CLEARED}")
-        unchanged = wanted(oldest).join(changes, self.keys, "left_anti")
+            return of_wanted(oldest).select(columns)
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(later)))
+        changes = of_wanted(reduce(DataFrame.union, aged))
+        recency = F.rank().over(Window.partitionBy(*self.keys).orderBy("_age"))
+        changed = changes.withColumn("_recency", recency).where("_recency = 1 AND NOT _cleared")
+        unchanged = of_wanted(oldest).join(changes, self.keys, "left_anti")
         return unchanged.select(columns).union(changed.select(columns))
 
-    def _marked(self, rows: DataFrame, cleared: bool) -> DataFrame:
-        return rows.selectExpr("*", f"{cleared} AS {self._CLEARED}")
-
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

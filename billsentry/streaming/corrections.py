@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.money import as_total
+from billsentry.functions.money import total_of
 from billsentry.functions.periods import month_start
 from billsentry.jobs.invoice_table import InvoiceTable
-from billsentry.jobs.spend_table import VENDOR_MONTH, vendor_month_table
 from billsentry.operators.corrections import standing_invoices
-from billsentry.sources.schemas import VENDOR
+from billsentry.sources.schemas import VENDOR, VENDOR_MONTH
 from billsentry.storage.scratch import cached
-from billsentry.storage.tables import Step
+from billsentry.storage.tables import KeyedTable, Step
 from billsentry.streaming.running import StreamJob, for_each_batch
 
 
@@ -26,17 +25,17 @@ def follow_corrections(
     a stop between the two still finds the versions that it replaces.
     """
     invoice_table = InvoiceTable(invoices.sparkSession, folder)
-    spend = vendor_month_table(invoices.sparkSession, f"{folder}/monthly_spend")
+    spend = KeyedTable(invoices.sparkSession, f"{folder}/monthly_spend", VENDOR_MONTH)
     invoice_table.start_from(invoices)
-    spend.replace(_summed(_postings(invoice_table.read(), 1)), Step("start"))
+    spend.replace(_summed(_postings(invoice_table.read(), sign=1)), Step("start"))
 
     def store(batch: DataFrame, step: Step) -> None:
         with cached(invoice_table.changes_from(batch)) as changes:
-            taken_out = _postings(standing_invoices(changes.select("replaced.*")), -1)
-            postings = taken_out.union(_postings(standing_invoices(changes), 1))
-            touched = postings.select(VENDOR_MONTH).distinct()
-            totals = _summed(postings.unionByName(spend.read(matching=touched)))
-            spend.upsert(totals.where("invoice_count > 0"), step, clear=touched)
+            taken_out = _postings(standing_invoices(changes.select("replaced.*")), sign=-1)
+            postings = taken_out.union(_postings(standing_invoices(changes), sign=1))
+            touched = postings.select(*VENDOR_MONTH).distinct()
+            totals = _summed(postings.unionByName(spend.lookup(touched)))
+            spend.upsert(totals.where(F.col("invoice_count") > 0), step, clear=touched)
             invoice_table.apply(batch, changes, step)
 
     query = for_each_batch(corrections, store, folder, "corrections", interval)
@@ -44,15 +43,15 @@ def follow_corrections(
 
 
 def _postings(invoices: DataFrame, sign: int) -> DataFrame:
-    return invoices.selectExpr(
+    return invoices.select(
         VENDOR,
-        f"{month_start('invoice_date')} AS invoice_month",
-        f"{sign}L AS invoice_count",
-        f"{sign} * total_amount AS spend",
+        month_start("invoice_date").alias("invoice_month"),
+        F.lit(sign).alias("invoice_count"),
+        (sign * F.col("total_amount")).alias("spend"),
     )
 
 
 def _summed(postings: DataFrame) -> DataFrame:
-    return postings.groupBy(VENDOR_MONTH).agg(
-        F.expr("sum(invoice_count) AS invoice_count"), F.expr(f"{as_total('sum(spend)')} AS spend")
+    return postings.groupBy(*VENDOR_MONTH).agg(
+        F.sum("invoice_count").alias("invoice_count"), total_of("spend").alias("spend")
     )

@@ -6,36 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from billsentry.functions.columns import count_up_to
+from billsentry.jobs.loading import IntakeTable
 from billsentry.session import run_together
-from billsentry.sources.cleaning import VERDICTS, clean_rows, rejected_rows, verdict
+from billsentry.sources.cleaning import VERDICTS, clean_rows, rejected_rows, verdict_of
 from billsentry.sources.schemas import INVOICE, INVOICE_COLUMNS, LINE, RecordKind
-from billsentry.sources.uploads import clean_records, file_audit, judged_records, rejected_records
+from billsentry.sources.uploads import file_audit, screened_records
 from billsentry.storage.scratch import cached
 from billsentry.storage.tables import AppendTable, Step, StoredTable
-from billsentry.streaming.running import StreamJob, for_each_batch, stream_writer
+from billsentry.streaming.running import StreamJob, for_each_batch
+
+_VERDICT_COUNTS = ", ".join(f"{verdict}_count BIGINT" for verdict in VERDICTS)
+_AUDIT_SCHEMA = f"source_table STRING, file_id BIGINT, record_count BIGINT, {_VERDICT_COUNTS}"
+_WINDOW_SCHEMA = f"source_table STRING, window_start DATE, row_count BIGINT, {_VERDICT_COUNTS}"
 
 
 def take_in_uploads(
     invoice_files: DataFrame, line_files: DataFrame, folder: str, interval: str | None = None
 ) -> StreamJob:
-    """Append the clean records of arriving files to typed tables, and quarantine the others.
+    """Append the records of arriving files to an ``IntakeTable`` each, typed or quarantined.
 
     The job's own table is the audit: one row per file with its records counted by verdict.
     """
     spark = invoice_files.sparkSession
 
-    def table(kind: RecordKind, suffix: str = "") -> AppendTable:
-        return AppendTable(spark, f"{folder}/{kind.table}{suffix}")
+    def audit(kind: RecordKind) -> AppendTable:
+        return AppendTable(spark, f"{folder}/{kind.table}_audit", _AUDIT_SCHEMA)
 
     def start(files: DataFrame, source: str, kind: RecordKind, *extra: str) -> StreamingQuery:
         def store(batch: DataFrame, step: Step) -> None:
-            with cached(judged_records(batch, kind, extra)) as records:
-                audit = file_audit(batch, records).selectExpr(f"'{source}' AS source_table", "*")
+            with cached(screened_records(batch, kind, [*kind.needed, *extra])) as records:
+                counts = file_audit(batch, records).select(F.lit(source).alias("source_table"), "*")
                 run_together(
                     spark,
-                    lambda: table(kind).append(clean_records(records, kind), step),
-                    lambda: table(kind, "_rejected").append(rejected_records(records), step),
-                    lambda: table(kind, "_audit").append(audit, step),
+                    lambda: IntakeTable(spark, folder, kind).append(records, step),
+                    lambda: audit(kind).append(counts, step),
                 )
 
         return for_each_batch(files, store, folder, source, interval)
@@ -44,25 +49,34 @@ def take_in_uploads(
         start(invoice_files, "invoice_files", INVOICE),
         start(line_files, "line_files", LINE, "description"),
     ]
-    return StreamJob(
-        queries, lambda: table(INVOICE, "_audit").read().union(table(LINE, "_audit").read())
-    )
+    return StreamJob(queries, lambda: audit(INVOICE).read().union(audit(LINE).read()))
 
 
 def deduplicate_invoices(raw: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Append each clean invoice once, however often and however late it is delivered again.
 
     Rows are the same if their five typed values are; a revised invoice is a row of its own. Rows
-    that are not clean go to ``invoices_rejected``.
-    """
-    spark = raw.sparkSession
-    distinct = clean_rows(raw, INVOICE).select(*INVOICE_COLUMNS).dropDuplicates()
-
-    def append(rows: DataFrame, name: str) -> StreamingQuery:
-        return stream_writer(rows, folder, name, interval).start(f"{folder}/{name}", "parquet")
+    that are not clean go to ``<folder>/invoices_rejected``.
 
-    queries = [append(distinct, "invoices"), append(rejected_rows(raw, INVOICE), "invoices_rejected")]
-    return StreamJob(queries, lambda: spark.read.schema(distinct.schema).parquet(f"{folder}/invoices"))
+    ``dropDuplicates`` would send a flood of copies to one task, while an aggregate reduces them
+    before the shuffle. An invoice is new as long as all its copies bear one batch's timestamp.
+    """
+    invoices = clean_rows(raw, INVOICE).select(*INVOICE_COLUMNS)
+    table = AppendTable(raw.sparkSession, f"{folder}/invoices", invoices.schema.toDDL())
+    quarantine = AppendTable(raw.sparkSession, f"{folder}/invoices_rejected")
+    new_invoices = (
+        invoices.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*INVOICE_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    rejected = rejected_rows(raw, INVOICE)
+    queries = [
+        for_each_batch(new_invoices, table.append, folder, "invoices", interval),
+        for_each_batch(rejected, quarantine.append, folder, "invoices_rejected", interval),
+    ]
+    return StreamJob(queries, table.read)
 
 
 def monitor_intake(
@@ -74,30 +88,35 @@ def monitor_intake(
 ) -> StreamJob:
     """Count the rows of both streams by verdict, in windows of arrival that start every midnight.
 
-    The state is one row per table and day. Windows are summed from these few rows, instead of
-    putting every input row into each of its windows.
+    The state is one row per table, day and verdict. Windows are summed from these few rows, instead
+    of putting every input row into each of its windows.
     """
-    table = StoredTable(raw_invoices.sparkSession, f"{folder}/intake_windows")
+    table = StoredTable(raw_invoices.sparkSession, f"{folder}/intake_windows", _WINDOW_SCHEMA)
 
-    def judged(raw: DataFrame, kind: RecordKind) -> DataFrame:
-        return raw.selectExpr(
-            f"'{kind.table}' AS source_table",
-            "date(received_at) AS arrival_day",
-            f"{verdict(raw, kind)} AS verdict",
+    def arrivals(raw: DataFrame, kind: RecordKind) -> DataFrame:
+        return raw.select(
+            F.lit(kind.table).alias("source_table"),
+            F.to_date("received_at").alias("arrival_day"),
+            verdict_of(raw, kind).alias("verdict"),
         )
 
     def store(days: DataFrame, step: Step) -> None:
-        windows = (
-            days.selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS back")
-            .groupBy("source_table", F.expr("date_sub(arrival_day, back) AS window_start"))
-            .agg(
-                F.expr("sum(count) AS row_count"),
-                *(F.expr(f"sum(IF(verdict = '{v}', count, 0)) AS {v}_count") for v in VERDICTS),
-            )
-        )
-        table.replace(windows, step)
+        table.replace(_windows(days, window_days), step)
 
-    rows = judged(raw_invoices, INVOICE).union(judged(raw_lines, LINE))
-    counts = rows.groupBy("source_table", "arrival_day", "verdict").count()
+    both = arrivals(raw_invoices, INVOICE).union(arrivals(raw_lines, LINE))
+    counts = both.groupBy("source_table", "arrival_day", "verdict").count()
     query = for_each_batch(counts, store, folder, "intake_windows", interval, "complete")
     return StreamJob([query], table.read)
+
+
+def _windows(days: DataFrame, window_days: int) -> DataFrame:
+    by_verdict = (
+        F.sum(F.when(F.col("verdict") == name, F.col("count")).otherwise(0)).alias(f"{name}_count")
+        for name in VERDICTS
+    )
+    return (
+        days.withColumn("days_into_window", count_up_to(window_days - 1))
+        .withColumn("window_start", F.date_sub("arrival_day", "days_into_window"))
+        .groupBy("source_table", "window_start")
+        .agg(F.sum("count").alias("row_count"), *by_verdict)
+    )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billsentry.functions.columns import all_of, count_up_to
 from billsentry.functions.periods import month_number, month_start
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.cleaning import clean_rows
@@ -12,7 +13,8 @@ from billsentry.sources.schemas import INVOICE, VENDOR
 from billsentry.storage.tables import KeyedTable, Step
 from billsentry.streaming.running import StreamJob, for_each_batch
 
-_NOTICE_KEY = [VENDOR, "missed_month"]
+_NOTICE_KEY = (VENDOR, "missed_month")
+_NOTICE_SCHEMA = f"{VENDOR} STRING, missed_month DATE, arrived_on DATE"
 
 
 def issue_month_end_notices(
@@ -26,8 +28,8 @@ def issue_month_end_notices(
     standing and fills in ``arrived_on``. Only a row that had arrived before the close, and was
     merely read out of order, corrects a notice.
     """
-    expected = KeyedTable(raw.sparkSession, f"{folder}/expected", _NOTICE_KEY)
-    notices = KeyedTable(raw.sparkSession, f"{folder}/notices", _NOTICE_KEY)
+    expected = KeyedTable(raw.sparkSession, f"{folder}/expected", _NOTICE_KEY, _NOTICE_SCHEMA)
+    notices = KeyedTable(raw.sparkSession, f"{folder}/notices", _NOTICE_KEY, _NOTICE_SCHEMA)
     month = month_number("missed_month")
 
     def store(changed: DataFrame, step: Step) -> None:
@@ -36,10 +38,10 @@ def issue_month_end_notices(
 
         was_open = notices.latest().notes.get("open_month", 0)
         now_open = max(was_open, changed.agg(F.max("last_arrival_month")).first()[0] or 0)
-        due = overdue.where(f"{month} < {was_open}")
+        due = overdue.where(month < was_open)
         if now_open > was_open:
-            due = due.union(expected.read().where(f"{month} >= {was_open} AND {month} < {now_open}"))
-        revised = changed.where(f"{month} < {was_open}")
+            due = due.union(expected.read().where(month.between(was_open, now_open - 1)))
+        revised = changed.where(month < was_open)
         notices.upsert(due, step, clear=revised, notes={"open_month": now_open})
 
     months = _arrivals_by_month(clean_rows(raw, INVOICE), settings.months_required)
@@ -47,23 +49,27 @@ def issue_month_end_notices(
 
 
 def _arrivals_by_month(invoices: DataFrame, months_required: int) -> DataFrame:
-    """Per vendor and month: when its first invoice, and that of each month before, arrived."""
-    steps = range(months_required + 1)
-    in_time = [f"coalesce(arrival_{step} <= last_day(missed_month), false)" for step in steps]
+    """Per vendor and month: whether it closed without an invoice, after months that had one.
+
+    An invoice counts for its own month and for each later one whose run of billed months needs it.
+    """
+
+    def first_arrival(months_before: int) -> Column:
+        return F.min(F.when(F.col("months_before") == months_before, F.col("arrival")))
+
+    def known_at_close(months_before: int) -> Column:
+        return F.coalesce(first_arrival(months_before) <= F.last_day("missed_month"), F.lit(False))
+
+    is_regular = all_of(map(known_at_close, range(1, months_required + 1)))
     return (
-        invoices.selectExpr(
-            VENDOR, f"{month_start('invoice_date')} AS billed_month", "date(received_at) AS arrival"
-        )
-        .selectExpr("*", f"explode(sequence(0, {months_required})) AS step")
-        .groupBy(VENDOR, F.expr("add_months(billed_month, step) AS missed_month"))
+        invoices.withColumn("billed_month", month_start("invoice_date"))
+        .withColumn("arrival", F.to_date("received_at"))
+        .withColumn("months_before", count_up_to(months_required))
+        .withColumn("missed_month", F.add_months("billed_month", F.col("months_before")))
+        .groupBy(*_NOTICE_KEY)
         .agg(
-            F.expr("max(arrival) AS last_arrival"),
-            *(F.expr(f"min(IF(step = {step}, arrival, NULL)) AS arrival_{step}") for step in steps),
-        )
-        .selectExpr(
-            *_NOTICE_KEY,
-            "arrival_0 AS arrived_on",
-            f"NOT {in_time[0]} AND {' AND '.join(in_time[1:])} AS overdue_at_close",
-            f"{month_number('last_arrival')} AS last_arrival_month",
+            first_arrival(0).alias("arrived_on"),
+            (is_regular & ~known_at_close(0)).alias("overdue_at_close"),
+            month_number(F.max("arrival")).alias("last_arrival_month"),
         )
     )

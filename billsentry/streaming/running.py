@@ -6,11 +6,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from billsentry.session import default_settings
 from billsentry.storage.scratch import cached
 from billsentry.storage.tables import Step
 
+# No row is ever too late for these jobs, so their state outgrows an executor's heap.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,12 +44,6 @@ class StreamJob:
             query.stop()
 
 
-def stream_writer(rows: DataFrame, folder: str, name: str, interval: str | None) -> DataStreamWriter:
-    """A checkpointed writer that runs every ``interval``, or else until it has caught up."""
-    writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-
 def for_each_batch(
     rows: DataFrame,
     store: Callable[[DataFrame, Step], None],
@@ -48,11 +52,12 @@ def for_each_batch(
     interval: str | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``store``, with the step under which to commit its writes.
+    """Hand each micro-batch to ``store``, every ``interval`` or else until none is left.
 
-    After a stop Spark repeats the last batch under the same number, and tables skip the steps that
-    they have committed. The batch is computed in full first, exactly once: a stateful query only
-    saves its state when it is read to the end, and ``store`` may read it often or not at all.
+    ``store`` also gets the step under which to commit its writes. After a stop Spark repeats the
+    last batch under the same number, and tables skip the steps that they have committed. The batch
+    is computed in full first, exactly once: a stateful query only saves its state when it is read
+    to the end, and ``store`` may read it often or not at all.
     """
 
     def run(batch: DataFrame, number: int) -> None:
@@ -60,4 +65,12 @@ def for_each_batch(
             batch.count()
             store(batch, Step(name, number))
 
-    return stream_writer(rows, folder, name, interval).outputMode(output_mode).foreachBatch(run).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with default_settings(rows.sparkSession, DISK_BACKED_STATE):
+        return (
+            rows.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}")
+            .outputMode(output_mode)
+            .trigger(**trigger)
+            .foreachBatch(run)
+            .start()
+        )
