@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--invoice_csv", required=True, help="headered CSV file, or folder of them, with invoices")
     add("--line_item_csv", required=True, help="the same with line items")
     add("--output_csv", required=True, help="folder for the alerts; replaces an earlier output")
-    add("--as_of", type=date.fromisoformat, metavar="YYYY-MM-DD", help="know nothing after this day")
+    add("--as_of", type=date.fromisoformat, metavar="YYYY-MM-DD", help="ignore all after this day")
     add(
         "--whole_calendar",
         action="store_true",

@@ -58,7 +58,7 @@ def findings_for_every_profile(
 
 
 def _timeline(invoices: DataFrame, profiles: Profiles) -> DataFrame:
-    """The timeline with a trailing frame for each reach in use, as ``frame_spend_180`` and so on."""
+    """The timeline with a trailing frame for each reach in use, such as ``frame_spend_180``."""
     frames = {
         f"{name}_{days}": column
         for days in _reaches(profiles)

@@ -1,6 +1,6 @@
 """Ready-to-run queries: functions of ``(spark, data_dir)`` over a folder of Parquet tables.
 
 A query that stores something also takes an ``output_dir``; without one it works in a new folder
-under ``spark.checkpoint.dir``. Beside each module, ``*_sql`` states the same results in plain DuckDB
-SQL, written independently of the Spark plans; the tests compare the two.
+under ``spark.checkpoint.dir``. Beside each module, ``*_sql`` states the same results in plain
+DuckDB SQL, written independently of the Spark plans; the tests compare the two.
 """

@@ -105,7 +105,7 @@ def surviving_vendor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_after_vendor_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts over merged histories, where a change of id does not look like a missed invoice."""
+    """The alerts over merged histories, in which a change of id is not a missed invoice."""
     findings = findings_after_merges(
         read_invoices(spark, data_dir),
         read_lines(spark, data_dir),

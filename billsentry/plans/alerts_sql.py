@@ -9,6 +9,7 @@ from billsentry.plans.common_sql import (
     RULE_NAMES,
     STANDARD_ALERTS,
     STANDARD_LIMITS,
+    alerts_under_surviving_ids,
     daily_missing_alerts,
     histories,
     numbered,
@@ -18,6 +19,13 @@ from billsentry.plans.common_sql import (
 
 ALL_ALERTS = f"SELECT alert_id, {ALERT_VALUES} FROM ({numbered(STANDARD_ALERTS)})"
 
+ALERT_FINDINGS = f"""
+    SELECT rule_name, canonical_vendor_id, alert_day,
+           IF(grain IS NULL, 1, last_day(alert_day) - alert_day + 1)::INT AS day_count, invoice_id,
+           silent_months, covered_through, excess_spend::DECIMAL(38,2) AS excess_spend,
+           excess_percent::DECIMAL(38,2) AS excess_percent, usual_day
+    FROM ({STANDARD_ALERTS}) WHERE grain IS NULL OR day(alert_day) = usual_day"""
+
 _OF_RULE = f"SELECT {ALERT_VALUES} FROM ({STANDARD_ALERTS}) WHERE rule_name ="
 VENDOR_NOT_SEEN_ALERTS = f"{_OF_RULE} 'vendor_not_seen_alerts'"
 ACCRUAL_ALERTS = f"{_OF_RULE} 'accrual_alerts'"
@@ -36,7 +44,9 @@ _KNOWN_ALERTS = rule_alerts(
     f"FROM ({CLEAN_INVOICES}) WHERE received_at::DATE <= {_AS_OF} AND invoice_date <= {_AS_OF}",
     f"FROM ({CLEAN_LINES}) WHERE received_at::DATE <= {_AS_OF}",
 )
-ALERTS_AS_OF = f"SELECT rule_name, {ALERT_VALUES} FROM ({_KNOWN_ALERTS}) WHERE alert_day <= {_AS_OF}"
+ALERTS_AS_OF = (
+    f"SELECT rule_name, {ALERT_VALUES} FROM ({_KNOWN_ALERTS}) WHERE alert_day <= {_AS_OF}"
+)
 
 _OWN_LIMITS = f"""
     WITH listed AS (
@@ -76,11 +86,8 @@ SURVIVING_VENDOR_IDS = """
     FROM paths LEFT JOIN holding ON old_vendor_id = path[-1]
     WHERE new_vendor_id IS NULL OR list_contains(path, new_vendor_id)"""
 
-_MERGED_INVOICES = f"""
-    SELECT b.* REPLACE (coalesce(surviving_vendor_id, b.canonical_vendor_id) AS canonical_vendor_id)
-    FROM ({CLEAN_INVOICES}) b LEFT JOIN ({SURVIVING_VENDOR_IDS}) s USING (canonical_vendor_id)"""
 ALERTS_AFTER_VENDOR_MERGES = (
-    f"SELECT rule_name, {ALERT_VALUES} FROM ({rule_alerts(_MERGED_INVOICES)})"
+    f"SELECT rule_name, {ALERT_VALUES} FROM ({alerts_under_surviving_ids(SURVIVING_VENDOR_IDS)})"
 )
 
 ALERT_CHANGES_AFTER_CORRECTIONS = f"""
@@ -116,5 +123,6 @@ VENDOR_ALERT_RANKING = f"""
         LEFT JOIN incidents USING (canonical_vendor_id)
         LEFT JOIN vendor_directory USING (canonical_vendor_id)
         GROUP BY ALL)
-    SELECT *, (rank() OVER (PARTITION BY category ORDER BY incident_count DESC))::INT AS category_rank
+    SELECT *,
+           (rank() OVER (PARTITION BY category ORDER BY incident_count DESC))::INT AS category_rank
     FROM counted"""

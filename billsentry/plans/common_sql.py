@@ -85,14 +85,14 @@ DELIVERED_INVOICES = f"""
 
 CORRECTED_INVOICES = f"""
     WITH usable AS (
-        SELECT * FROM ({typed_invoices("invoice_corrections", "invoice_id", "canonical_vendor_id")})
+        FROM ({typed_invoices("invoice_corrections", "invoice_id", "canonical_vendor_id")})
         WHERE change_type = 'upsert'
         UNION ALL BY NAME
         SELECT invoice_id, change_type, changed_at, correction_id FROM invoice_corrections
         WHERE change_type = 'void' AND invoice_id <> ''),
     deciding AS (
-        SELECT * FROM usable QUALIFY
-        row_number() OVER (PARTITION BY invoice_id ORDER BY changed_at DESC, correction_id DESC) = 1)
+        SELECT * FROM usable QUALIFY row_number() OVER (
+            PARTITION BY invoice_id ORDER BY changed_at DESC, correction_id DESC) = 1)
     SELECT {INVOICE_VALUES}, correction_id FROM deciding WHERE change_type = 'upsert'
     UNION ALL
     SELECT *, NULL FROM ({DELIVERED_INVOICES})
@@ -106,8 +106,8 @@ def histories(invoices: str = CLEAN_INVOICES) -> str:
         SELECT *, canonical_vendor_id AS vendor, date_trunc('month', invoice_date)::DATE AS month
         FROM ({invoices})),
     days AS (
-        SELECT vendor, month, invoice_date, count(*) AS invoice_count, min(invoice_id) AS invoice_id,
-               sum(total_amount) AS spend,
+        SELECT vendor, month, invoice_date, count(*) AS invoice_count,
+               min(invoice_id) AS invoice_id, sum(total_amount) AS spend,
                lag(invoice_date) OVER (PARTITION BY vendor ORDER BY invoice_date) AS previous_date
         FROM bills GROUP BY vendor, month, invoice_date),
     months AS (
@@ -122,7 +122,8 @@ def histories(invoices: str = CLEAN_INVOICES) -> str:
         FROM bills GROUP BY ALL),
     usual AS (
         SELECT vendor, usual_day FROM (
-            SELECT vendor, day(invoice_date)::INT AS usual_day, count(*) AS n FROM bills GROUP BY ALL)
+            SELECT vendor, day(invoice_date)::INT AS usual_day, count(*) AS n
+            FROM bills GROUP BY ALL)
         QUALIFY row_number() OVER (PARTITION BY vendor ORDER BY n DESC, usual_day) = 1)"""
 
 
@@ -145,14 +146,15 @@ def unbilled_after_run(limits: str) -> str:
               FROM months GROUP BY vendor) USING (vendor)) p
     WHERE NOT EXISTS (FROM periods q WHERE q.vendor = p.vendor AND q.grain = p.grain
                                        AND q.start = p.missed)
-      AND required = (SELECT count(*) FROM periods q WHERE q.vendor = p.vendor AND q.grain = p.grain
-                      AND date_diff('month', q.start, p.missed) // p.span BETWEEN 1 AND p.required)"""
+      AND required = (
+          SELECT count(*) FROM periods q WHERE q.vendor = p.vendor AND q.grain = p.grain
+          AND date_diff('month', q.start, p.missed) // p.span BETWEEN 1 AND p.required)"""
 
 
 def daily_missing_alerts(missed_periods: str) -> str:
     """The daily alerts of rows from ``unbilled_after_run``."""
     return f"""
-    SELECT 'missing_' || grain || '_alerts' AS rule_name, grain, profile_name,
+    SELECT 'missing_' || grain || '_alerts' AS rule_name, grain, profile_name, usual_day,
            missed + (n - 1)::INT AS alert_day,
            year(missed) || '-' || month(missed) || '-' || n AS alert_date,
            vendor || ' generally charges between on ' || usual_day || ' day of each ' || grain
@@ -164,7 +166,7 @@ def daily_missing_alerts(missed_periods: str) -> str:
           FROM ({missed_periods}))"""
 
 
-def _two_places(hundredths: str, divisor: str) -> str:
+def two_places(hundredths: str, divisor: str) -> str:
     """A positive quotient of whole numbers, in hundredths, rounded half to even and printed."""
     whole, twice_rest = f"({hundredths} // {divisor})", f"2 * ({hundredths} % {divisor})"
     rounded = f"({whole} + ({twice_rest} + {whole} % 2 > {divisor})::INT)"
@@ -174,7 +176,7 @@ def _two_places(hundredths: str, divisor: str) -> str:
 def rule_alerts(
     invoices: str = CLEAN_INVOICES, lines: str = CLEAN_LINES, limits: str = STANDARD_LIMITS
 ) -> str:
-    """All alerts with ``rule_name``, ``alert_day`` and ``profile_name``.
+    """All alerts with ``rule_name``, ``alert_day``, ``profile_name`` and their evidence.
 
     ``limits`` gives each ``vendor`` one or more rows of thresholds, and may read ``usual``.
     """
@@ -196,27 +198,32 @@ def rule_alerts(
         GROUP BY ALL)
     SELECT 'vendor_not_seen_alerts' AS rule_name, profile_name, invoice_date AS alert_day,
            invoice_date::VARCHAR AS alert_date,
-           'First new bill in ' || date_diff('month', previous_date, invoice_date)
-               || ' months from vendor ' || vendor AS alert_text,
+           date_diff('month', previous_date, invoice_date)::INT AS silent_months,
+           'First new bill in ' || silent_months || ' months from vendor ' || vendor AS alert_text,
            'vendor_not_seen_in_a_while' AS alert_type, 'invoice' AS alert_location, invoice_id,
            vendor AS canonical_vendor_id
     FROM days JOIN limits USING (vendor)
     WHERE invoice_date - previous_date > greatest(lapse_days, 0)
-    UNION ALL
-    SELECT 'accrual_alerts', profile_name, invoice_date, invoice_date::VARCHAR,
+    UNION ALL BY NAME
+    SELECT 'accrual_alerts' AS rule_name, profile_name, invoice_date AS alert_day,
+           invoice_date::VARCHAR AS alert_date, latest_end AS covered_through,
            'Line items from vendor ' || vendor || ' in this invoice cover future periods (through '
-               || latest_end || ')',
-           'accrual_alert', 'invoice', invoice_id, vendor
+               || latest_end || ')' AS alert_text,
+           'accrual_alert' AS alert_type, 'invoice' AS alert_location, invoice_id,
+           vendor AS canonical_vendor_id
     FROM bills JOIN ends USING (invoice_id) JOIN limits USING (vendor)
     WHERE latest_end - invoice_date > greatest(accrual_days, 0)
-    UNION ALL
-    SELECT 'large_month_increase_alerts', profile_name, month, label,
-           'Monthly spend with ' || vendor || ' is $' || {_two_places("excess", "n")} || ' ('
-               || {_two_places("(10000 * excess)", "total")} || '%) higher than average',
-           'large_month_increase_mtd', 'vendor', '', vendor
+    UNION ALL BY NAME
+    SELECT 'large_month_increase_alerts' AS rule_name, profile_name, month AS alert_day,
+           label AS alert_date, {two_places("excess", "n")} AS excess_spend,
+           {two_places("(10000 * excess)", "total")} AS excess_percent,
+           'Monthly spend with ' || vendor || ' is $' || excess_spend || ' (' || excess_percent
+               || '%) higher than average' AS alert_text,
+           'large_month_increase_mtd' AS alert_type, 'vendor' AS alert_location, '' AS invoice_id,
+           vendor AS canonical_vendor_id
     FROM frames
     WHERE total > 0 AND list_bool_or(
-        [spend > tier.min_spend AND 100 * excess > tier.min_percent * total FOR tier IN spike_tiers])
+        [spend > t.min_spend AND 100 * excess > t.min_percent * total FOR t IN spike_tiers])
     UNION ALL BY NAME
     {daily_missing_alerts(f"FROM ({unbilled_after_run('FROM limits')}) WHERE watched")}"""
 
@@ -236,4 +243,26 @@ def alerts_received_before(day: str) -> str:
     return rule_alerts(f"FROM ({CLEAN_INVOICES}) {known}", f"FROM ({CLEAN_LINES}) {known}")
 
 
+def alerts_under_surviving_ids(survivors: str) -> str:
+    """``rule_alerts`` with each vendor id replaced by its ``surviving_vendor_id``, if any."""
+    return rule_alerts(f"""
+        SELECT * REPLACE (coalesce(surviving_vendor_id, canonical_vendor_id) AS canonical_vendor_id)
+        FROM (FROM ({CLEAN_INVOICES}) LEFT JOIN ({survivors}) USING (canonical_vendor_id))""")
+
+
+def run_differences(first: str, second: str, first_name: str, second_name: str) -> str:
+    """Per rule, the distinct rows of two ``rule_alerts``, and those that the other lacks."""
+    return f"""
+    WITH compared AS (
+        SELECT rule_name, in_first, in_second
+        FROM (SELECT DISTINCT rule_name, {ALERT_VALUES}, true AS in_first FROM ({first}))
+        FULL JOIN (SELECT DISTINCT rule_name, {ALERT_VALUES}, true AS in_second FROM ({second}))
+        USING (rule_name, {ALERT_VALUES}))
+    SELECT rule_name, count(in_first) AS {first_name}_alerts,
+           count(in_second) AS {second_name}_alerts,
+           count(in_first) FILTER (in_second IS NULL) AS only_{first_name},
+           count(in_second) FILTER (in_first IS NULL) AS only_{second_name}
+    FROM ({RULE_NAMES}) LEFT JOIN compared USING (rule_name) GROUP BY rule_name"""
+
+
 STANDARD_ALERTS = rule_alerts()

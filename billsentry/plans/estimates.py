@@ -20,7 +20,7 @@ def approx_rule_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vendor_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's median and 95th-percentile amount, to judge whether a bill is unusual."""
+    """Each vendor's median and 95th-percentile amount, to tell whether a bill is unusual."""
     return estimates.vendor_amount_quantiles(read_invoices(spark, data_dir))
 
 

@@ -8,16 +8,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from billsentry.plans.common_sql import (
-    ALERT_VALUES,
     CLEAN_INVOICES,
     CLEAN_LINES,
     INVOICE_TEXTS,
     INVOICE_VALUES,
     LINE_TEXTS,
-    RULE_NAMES,
     STANDARD_ALERTS,
+    alerts_under_surviving_ids,
     filled,
     rule_alerts,
+    run_differences,
     typed_invoices,
     typed_lines,
     valid_amount,
@@ -31,14 +31,15 @@ def _invalid(name: str) -> str:
     return f"{valid_amount(name)} IS NULL" if name == "total_amount" else "false"
 
 
-def _judged(table: str, texts: Sequence[str], checked: Sequence[str]) -> str:
+def _screened(table: str, texts: Sequence[str], checked: Sequence[str]) -> str:
     gaps = ", ".join(f"IF({filled(name)}, NULL, '{name}')" for name in sorted(texts))
     faults = ", ".join(f"IF({_invalid(name)}, '{name}', NULL)" for name in sorted(checked))
     return f"""
     SELECT '{table}' AS source_table, invoice_id, received_at,
            CASE WHEN gaps <> '' THEN 'missing' WHEN faults <> '' THEN 'malformed' END AS reason,
            IF(gaps <> '', gaps, faults) AS bad_columns
-    FROM (SELECT *, concat_ws(',', {gaps}) AS gaps, concat_ws(',', {faults}) AS faults FROM {table})"""
+    FROM (SELECT *, concat_ws(',', {gaps}) AS gaps, concat_ws(',', {faults}) AS faults
+          FROM {table})"""
 
 
 def _profile(table: str, texts: Sequence[str], name: str) -> str:
@@ -52,6 +53,13 @@ def _profile(table: str, texts: Sequence[str], name: str) -> str:
     FROM {table}"""
 
 
+def _totals(table: str) -> str:
+    amount = valid_amount("total_amount")
+    return f"""
+    SELECT invoice_id, count(*) AS n, sum({amount})::DECIMAL(28,2) AS total
+    FROM {table} WHERE invoice_id <> '' AND {amount} IS NOT NULL GROUP BY invoice_id"""
+
+
 INVOICES_CLEAN = f"SELECT {INVOICE_VALUES}, received_at FROM ({CLEAN_INVOICES})"
 
 INVOICE_LINES_CLEAN = f"""
@@ -59,11 +67,11 @@ INVOICE_LINES_CLEAN = f"""
            canonical_line_item_id, received_at
     FROM ({CLEAN_LINES})"""
 
-JUDGED_ROWS = f"""
-    {_judged("invoices", INVOICE_TEXTS, ["invoice_date", "period_end_date", "total_amount"])}
-    UNION ALL {_judged("invoice_lines", LINE_TEXTS, ["period_end_date"])}"""
+SCREENED_ROWS = f"""
+    {_screened("invoices", INVOICE_TEXTS, ["invoice_date", "period_end_date", "total_amount"])}
+    UNION ALL {_screened("invoice_lines", LINE_TEXTS, ["period_end_date"])}"""
 
-REJECTED_ROWS = f"SELECT * FROM ({JUDGED_ROWS}) WHERE reason IS NOT NULL"
+REJECTED_ROWS = f"SELECT * FROM ({SCREENED_ROWS}) WHERE reason IS NOT NULL"
 
 COLUMN_QUALITY_PROFILE = " UNION ALL ".join(
     _profile(table, texts, name)
@@ -78,32 +86,18 @@ REPEATED_INVOICE_IDS = f"""
            min(received_at) AS first_received, max(received_at) AS last_received
     FROM ({CLEAN_INVOICES}) GROUP BY invoice_id HAVING count(*) > 1"""
 
-_TOTALS = f"""
-    SELECT invoice_id, count(*) AS n, sum({valid_amount("total_amount")})::DECIMAL(28,2) AS total"""
-_PRICED = f"WHERE invoice_id <> '' AND {valid_amount('total_amount')} IS NOT NULL GROUP BY invoice_id"
 INVOICE_LINE_RECONCILIATION = f"""
     SELECT invoice_id, coalesce(h.n, 0) AS invoice_rows, coalesce(l.n, 0) AS line_rows,
            h.total AS invoice_total, l.total AS line_total,
            CASE WHEN h.n IS NULL THEN 'orphan_lines' WHEN l.n IS NULL THEN 'no_lines'
                 WHEN h.total = l.total THEN 'balanced' ELSE 'unbalanced' END AS status
-    FROM ({_TOTALS} FROM invoices {_PRICED}) h
-    FULL JOIN ({_TOTALS} FROM invoice_lines {_PRICED}) l USING (invoice_id)"""
+    FROM ({_totals("invoices")}) h FULL JOIN ({_totals("invoice_lines")}) l USING (invoice_id)"""
 
 _LENIENT_ALERTS = rule_alerts(
     typed_invoices("invoices", "invoice_id", "canonical_vendor_id"),
     typed_lines("invoice_lines", "invoice_id"),
 )
-NULL_DROP_ALERT_IMPACT = f"""
-    WITH compared AS (
-        SELECT rule_name, in_strict, in_lenient
-        FROM (SELECT DISTINCT rule_name, {ALERT_VALUES}, true AS in_strict FROM ({STANDARD_ALERTS}))
-        FULL JOIN
-             (SELECT DISTINCT rule_name, {ALERT_VALUES}, true AS in_lenient FROM ({_LENIENT_ALERTS}))
-        USING (rule_name, {ALERT_VALUES}))
-    SELECT rule_name, count(in_strict) AS strict_alerts, count(in_lenient) AS lenient_alerts,
-           count(in_strict) FILTER (in_lenient IS NULL) AS only_strict,
-           count(in_lenient) FILTER (in_strict IS NULL) AS only_lenient
-    FROM ({RULE_NAMES}) LEFT JOIN compared USING (rule_name) GROUP BY rule_name"""
+NULL_DROP_ALERT_IMPACT = run_differences(STANDARD_ALERTS, _LENIENT_ALERTS, "strict", "lenient")
 
 LATE_ARRIVAL_REPORT = f"""
     SELECT date_trunc('month', invoice_date)::DATE AS invoice_month, count(*) AS invoice_count,
@@ -114,3 +108,16 @@ LATE_ARRIVAL_REPORT = f"""
     FROM (SELECT *, (received_at::DATE - invoice_date)::INT AS delay,
                  received_at::DATE > last_day(invoice_date) AS late FROM ({CLEAN_INVOICES}))
     GROUP BY 1"""
+
+VENDOR_ID_VARIANTS = rf"""
+    SELECT canonical_vendor_id,
+           first(canonical_vendor_id) OVER (
+               PARTITION BY lower(regexp_replace(canonical_vendor_id, '[\s\pZ]', '', 'g'))
+               ORDER BY count(*) DESC, canonical_vendor_id) AS surviving_vendor_id,
+           count(*) AS invoice_count, sum(total_amount)::DECIMAL(28,2) AS spend
+    FROM ({CLEAN_INVOICES}) GROUP BY canonical_vendor_id
+    QUALIFY canonical_vendor_id <> surviving_vendor_id"""
+
+ID_VARIANT_ALERT_IMPACT = run_differences(
+    STANDARD_ALERTS, alerts_under_surviving_ids(VENDOR_ID_VARIANTS), "exact", "pooled"
+)

@@ -16,8 +16,9 @@ ALERTS_TABLE_PUBLISH = (
 )
 
 _IDENTITY = "rule_name, canonical_vendor_id, alert_date, invoice_id"
+_FIRST_RUN = f"SELECT DISTINCT * FROM ({alerts_received_before('2024-07-01')})"
 ALERTS_INCREMENTAL_MERGE = f"""
-    WITH earlier AS ({numbered(f"SELECT DISTINCT * FROM ({alerts_received_before('2024-07-01')})")}),
+    WITH earlier AS ({numbered(_FIRST_RUN)}),
     later AS (SELECT DISTINCT * FROM ({STANDARD_ALERTS}))
     SELECT alert_id, rule_name, alert_date,
            coalesce(later.alert_text, earlier.alert_text) AS alert_text,

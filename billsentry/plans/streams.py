@@ -71,7 +71,7 @@ def stream_missing_invoices(
 def stream_month_end_notices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A lasting notice for each regular vendor whose invoice had not arrived when a month closed."""
+    """A lasting notice for each regular vendor whose invoice had not arrived by month end."""
     return _catch_up(spark, data_dir, output_dir, month_end.issue_month_end_notices, "invoices")
 
 

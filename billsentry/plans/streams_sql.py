@@ -8,7 +8,7 @@ from billsentry.plans.common_sql import (
     INVOICE_VALUES,
     STANDARD_ALERTS,
 )
-from billsentry.plans.intake_sql import JUDGED_ROWS
+from billsentry.plans.intake_sql import SCREENED_ROWS
 
 STREAM_INVOICE_DEDUP = f"SELECT DISTINCT {INVOICE_VALUES} FROM ({CLEAN_INVOICES})"
 
@@ -17,7 +17,7 @@ STREAM_INTAKE_MONITOR = f"""
            count(*) FILTER (reason = 'missing') AS missing_count,
            count(*) FILTER (reason = 'malformed') AS malformed_count,
            count(*) FILTER (reason IS NULL) AS clean_count
-    FROM (SELECT *, unnest(range(7)) AS back FROM ({JUDGED_ROWS})) GROUP BY ALL"""
+    FROM (SELECT *, unnest(range(7)) AS back FROM ({SCREENED_ROWS})) GROUP BY ALL"""
 
 STREAM_VENDOR_NOT_SEEN = alerts_sql.VENDOR_NOT_SEEN_ALERTS
 
@@ -41,7 +41,8 @@ STREAM_MONTH_END_NOTICES = f"""
         WHERE arrived < closing GROUP BY ALL HAVING count(*) = 4)
     SELECT canonical_vendor_id, month AS missed_month, arrived::DATE AS arrived_on
     FROM expected LEFT JOIN arrivals USING (canonical_vendor_id, month)
-    WHERE (arrived IS NULL OR arrived >= closing) AND closing <= (SELECT max(received_at) FROM bills)"""
+    WHERE (arrived IS NULL OR arrived >= closing)
+      AND closing <= (SELECT max(received_at) FROM bills)"""
 
 STREAM_CORRECTED_SPEND = f"""
     SELECT canonical_vendor_id, date_trunc('month', invoice_date)::DATE AS invoice_month,

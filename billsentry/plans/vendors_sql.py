@@ -21,7 +21,8 @@ BILLING_DAY_FREQUENCY = f"""{_WITH}
                  count(*) AS invoice_count FROM bills GROUP BY ALL)"""
 
 VENDOR_BILLING_PROFILE = f"""{_WITH}
-    SELECT canonical_vendor_id, count(*) AS invoice_count, sum(total_amount)::DECIMAL(28,2) AS spend,
+    SELECT canonical_vendor_id, count(*) AS invoice_count,
+           sum(total_amount)::DECIMAL(28,2) AS spend,
            min(invoice_date) AS first_date, max(invoice_date) AS last_date,
            count(DISTINCT month)::INT AS billed_months,
            count(DISTINCT date_trunc('quarter', month))::INT AS billed_quarters,
@@ -33,11 +34,11 @@ VENDOR_BILLING_PROFILE = f"""{_WITH}
 
 VENDOR_PERIOD_CALENDAR = f"""{_WITH},
     calendar AS (
-        SELECT vendor, grain, span, unnest(
-            generate_series(min(start), max(start) + to_months(span), to_months(span)))::DATE AS start
+        SELECT vendor, grain, span, unnest(generate_series(
+            min(start), max(start) + to_months(span), to_months(span)))::DATE AS start
         FROM periods GROUP BY vendor, grain, span),
     preceded AS (
-        SELECT vendor, grain, (start + to_months((span * n)::INT))::DATE AS start, count(*) AS billed
+        SELECT vendor, grain, (start + to_months(span * n))::DATE AS start, count(*) AS billed
         FROM (SELECT *, unnest(IF(grain = 'month', [1, 2, 3], [1, 2])) AS n FROM periods)
         GROUP BY ALL)
     SELECT vendor AS canonical_vendor_id, grain, start AS period_start,
@@ -89,6 +90,17 @@ MISSED_PERIODS = f"""{_WITH}
     FROM ({unbilled_after_run(THREE_MONTH_LIMITS)}) p
     LEFT JOIN ({unbilled_after_run(STANDARD_LIMITS)}) standard USING (vendor, grain, missed)"""
 
+VENDOR_WATCHED_MONTHS = f"""{_WITH},
+    spans AS (
+        SELECT vendor, min(month) AS first_month, max(month) AS last_month,
+               first(month ORDER BY label) AS watched_from,
+               last(month ORDER BY label) AS watched_through
+        FROM months GROUP BY vendor)
+    SELECT vendor AS canonical_vendor_id, first_month, last_month, watched_from, watched_through,
+           count(*) AS billed_months,
+           count(*) FILTER (month < watched_from OR month > watched_through) AS unwatched_months
+    FROM months JOIN spans USING (vendor) GROUP BY ALL"""
+
 _EXPECTED = """
     expected AS (
         SELECT vendor, (month + to_months(n))::DATE AS month, sum(spend) AS recent_spend
@@ -110,8 +122,9 @@ MISSING_INVOICE_ACCRUALS = f"""{_WITH}, {_EXPECTED}
     LEFT JOIN months later ON later.vendor = e.vendor AND later.month = last_day(e.month) + 1"""
 
 VENDOR_MONTHLY_SPEND = f"""{_WITH}
-    SELECT m.vendor AS canonical_vendor_id, m.month AS invoice_month, m.spend::DECIMAL(28,2) AS spend,
-           count(*)::INT AS frame_months, sum(f.spend)::DOUBLE / count(*) AS trailing_mean,
+    SELECT m.vendor AS canonical_vendor_id, m.month AS invoice_month,
+           m.spend::DECIMAL(28,2) AS spend, count(*)::INT AS frame_months,
+           sum(f.spend)::DOUBLE / count(*) AS trailing_mean,
            sum(m.spend - f.spend)::DOUBLE / nullif(sum(f.spend), 0)::DOUBLE AS increase_rate
     FROM months m JOIN months f ON f.vendor = m.vendor AND m.month - f.month BETWEEN 0 AND 365
     GROUP BY m.vendor, m.month, m.spend"""
@@ -120,7 +133,8 @@ MONTH_TO_DATE_SPIKE_ONSET = f"""{_WITH},
     earlier AS (
         SELECT m.vendor, m.month, m.spend AS month_spend, count(f.month) + 1 AS n,
                coalesce(sum(f.spend), 0) AS earlier_spend
-        FROM months m LEFT JOIN months f ON f.vendor = m.vendor AND m.month - f.month BETWEEN 1 AND 365
+        FROM months m
+        LEFT JOIN months f ON f.vendor = m.vendor AND m.month - f.month BETWEEN 1 AND 365
         GROUP BY ALL),
     running AS (
         SELECT *, sum(spend) OVER (PARTITION BY vendor, month ORDER BY invoice_date) AS s,

@@ -20,7 +20,8 @@ class CsvDialect:
     Attributes:
         escape: What stands before a quote inside a quoted value: a quote, or a backslash.
         multiline: Whether quoted values may hold line breaks. Such a file cannot be split, so one
-            task reads it; deliver large inputs as many files.
+            task reads it; deliver large inputs as many files. Where its records end in CRLF, Spark
+            reads a CRLF inside a value as LF.
     """
 
     escape: str = '"'

@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
+import inspect
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.sources.schemas import TABLE_SCHEMAS
+from billsentry.storage.folders import Folder
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that modules of ``billsentry.plans`` define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
@@ -25,9 +45,15 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    """The rows as sorted tuples."""
-    return in_order(result.collect())
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """What the SQL gives over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples."""
+    return in_order((result.select(*columns) if columns else result).collect())
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -40,25 +66,74 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Equal as multisets; floats agree to twelve digits."""
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-12
+) -> None:
+    """Equal as multisets; floats may differ by the relative ``tolerance``."""
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
-        assert got == wanted or _close(got, wanted), f"got {got}, expected {wanted}"
+        assert got == wanted or _close(got, wanted, tolerance), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The same column names, types and rows as the SQL gives over the folder's tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """The same column names, types and rows as the SQL gives. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(sql_type).lower() for sql_type in expected.types]
-        assert result.dtypes == list(zip(expected.columns, (_SPARK_TYPES.get(t, t) for t in types)))
-        assert_same_rows(result.collect(), expected.fetchall())
-
-
-def _close(got: tuple, wanted: tuple) -> bool:
+        columns = list(zip(expected.columns, (_SPARK_TYPES.get(name, name) for name in types)))
+        assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Other settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Kills a job when it has written rows for the named table but has not committed them.
+
+    The first ``after`` commits of that table go through.
+    """
+    move, seen = Folder.move, []
+
+    def move_or_stop(folder: Folder, name: str, new_name: str) -> None:
+        if Path(folder.path).name == table:
+            seen.append(name)
+            if len(seen) > after:
+                raise Stopped(table)
+        move(folder, name, new_name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception) as raised:
+        patch.setattr(Folder, "move", move_or_stop)
+        yield
+    assert "Stopped" in raised.exconly()
+
+
+def _close(got: tuple, wanted: tuple, tolerance: float) -> bool:
     return len(got) == len(wanted) and all(
-        math.isclose(a, b, rel_tol=1e-12) if type(a) is type(b) is float else a == b
+        math.isclose(a, b, rel_tol=tolerance) if type(a) is type(b) is float else a == b
         for a, b in zip(got, wanted)
     )
