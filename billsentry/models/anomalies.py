@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.periods import month_number
 from billsentry.models.fitting import clipped
-from billsentry.operators.skew import salted_join
+from billsentry.operators.skew import join_back
 from billsentry.operators.timeline import month_totals
 from billsentry.reports.alert_counts import with_category
 from billsentry.sources.schemas import VENDOR, VENDOR_MONTH
@@ -38,7 +38,6 @@ def anomaly_scores(invoices: DataFrame, directory: DataFrame) -> DataFrame:
     its own as its history grows. A month that nets a credit is scored as one without spend.
     """
     months = materialize(_centred_months(invoices, directory))
-    peers = materialize(_category_effects(months))
 
     years, residual = F.col("years"), F.col("residual")
     unexplained = F.col("deviation") - F.col("season_effect") - F.col("peer_trend") * years
@@ -50,7 +49,7 @@ def anomaly_scores(invoices: DataFrame, directory: DataFrame) -> DataFrame:
     own_spread = _MEDIAN_TO_SPREAD * _of_vendor(F.median(F.abs(residual)))
     spread = own_share * own_spread + (1 - own_share) * F.col("peer_spread")
     return (
-        salted_join(months, peers, ["category", "season"])
+        join_back(months, _category_effects(months), ["category", "season"])
         .withColumn("residual", unexplained - own_trend * years)
         .select(
             *VENDOR_MONTH,
@@ -88,7 +87,7 @@ def _category_effects(months: DataFrame) -> DataFrame:
     return (
         months.groupBy("category", "season")
         .agg(
-            F.count("*").alias("months"),
+            F.count("*").alias("row_count"),
             F.sum(deviation).alias("total"),
             F.sum(F.abs(deviation)).alias("distance"),
             F.sum(years * deviation).alias("rise"),
@@ -97,9 +96,10 @@ def _category_effects(months: DataFrame) -> DataFrame:
         .select(
             "category",
             "season",
-            (F.col("total") / (F.col("months") + SEASON_PRIOR)).alias("season_effect"),
+            "row_count",
+            (F.col("total") / (F.col("row_count") + SEASON_PRIOR)).alias("season_effect"),
             (all_year("rise") / (all_year("run") + TREND_PRIOR)).alias("peer_trend"),
-            (_MEAN_TO_SPREAD * all_year("distance") / all_year("months")).alias("peer_spread"),
+            (_MEAN_TO_SPREAD * all_year("distance") / all_year("row_count")).alias("peer_spread"),
         )
     )
 

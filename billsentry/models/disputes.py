@@ -12,7 +12,7 @@ from billsentry.functions.parsing import AMOUNT, DATE
 from billsentry.functions.periods import midnight
 from billsentry.functions.text import is_filled
 from billsentry.models.fitting import as_features, clipped, log_size, with_probability
-from billsentry.operators.skew import hot_keys, salted_join
+from billsentry.operators.skew import join_back, salted_join
 from billsentry.settings import STANDARD
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
@@ -29,9 +29,10 @@ def dispute_risk(
     far ahead the invoice bills. Raw lines are used: one without a period still has a price.
     """
     features = _features()
-    usual = invoices.groupBy(VENDOR).agg(F.avg(log_size("total_amount")).alias("usual_size"))
-    reviewed = _reviewed_invoices(invoices, raw_lines, reviews)
-    compared = salted_join(reviewed, usual, [VENDOR], hot=hot_keys(invoices, [VENDOR]))
+    usual = invoices.groupBy(VENDOR).agg(
+        F.avg(log_size("total_amount")).alias("usual_size"), F.count("*").alias("row_count")
+    )
+    compared = join_back(_reviewed_invoices(invoices, raw_lines, reviews), usual, [VENDOR])
     described = compared.select("invoice_id", *as_features(features))
     cases = materialize(salted_join(reviews, described, ["invoice_id"]))
 
@@ -62,8 +63,7 @@ def _features() -> dict[str, Column]:
 
 def _reviewed_invoices(invoices: DataFrame, raw_lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per reviewed id with a clean invoice: its first delivered row, and its lines in sum."""
-    header = F.struct("received_at", "invoice_date", "total_amount", VENDOR).alias("header")
-    headers = invoices.select("invoice_id", "period_end_date", header)
+    header = F.struct("received_at", "invoice_date", "total_amount", VENDOR)
     line_sums = (
         raw_lines.where(is_filled("invoice_id"))
         .withColumn("amount", AMOUNT.parse("total_amount"))
@@ -75,9 +75,9 @@ def _reviewed_invoices(invoices: DataFrame, raw_lines: DataFrame, reviews: DataF
         )
     )
     return (
-        salted_join(headers, reviews.select("invoice_id").distinct(), ["invoice_id"], "left_semi")
-        .groupBy("invoice_id")
-        .agg(F.min("header").alias("header"), F.max("period_end_date").alias("header_end"))
+        invoices.groupBy("invoice_id")
+        .agg(F.min(header).alias("header"), F.max("period_end_date").alias("header_end"))
         .select("invoice_id", "header.*", "header_end")
+        .join(reviews.select("invoice_id").distinct(), "invoice_id")
         .join(line_sums, "invoice_id", "left")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.operators.findings import ACCRUAL, Trigger, raise_findings
-from billsentry.operators.skew import salted_join
+from billsentry.operators.skew import join_back
 from billsentry.settings import STANDARD, RuleSettings, Thresholds
 from billsentry.sources.schemas import VENDOR
 
@@ -18,7 +18,7 @@ def invoice_coverage(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``invoice_date`` is the earliest of the id's invoice rows; it and ``days_ahead`` are null for
     lines without an invoice. Stacking the inputs takes the place of a join, so an invoice with any
-    number of lines is reduced before the shuffle.
+    number of lines is reduced before the shuffle. ``row_count`` counts the invoice rows.
     """
     period_end = F.col("period_end_date")
     headers = invoices.select("invoice_id", "invoice_date", period_end.alias("header_end"))
@@ -31,6 +31,7 @@ def invoice_coverage(invoices: DataFrame, lines: DataFrame) -> DataFrame:
             F.max("header_end").alias("header_end"),
             F.max("line_end").alias("line_end"),
             F.count("line_end").alias("line_count"),
+            F.count("header_end").alias("row_count"),
         )
         .withColumn("latest_end", F.greatest("header_end", "line_end"))
         .withColumn("days_ahead", F.datediff("latest_end", "invoice_date"))
@@ -41,16 +42,16 @@ def far_reaching_ids(invoices: DataFrame, lines: DataFrame, accrual_days: int) -
     """The invoice ids that reach over ``accrual_days`` ahead, with their ``latest_end``.
 
     If an id's earliest row is not far enough ahead, none of its rows is. Most ids drop out that
-    way, before any join.
+    way, before the rest is joined back to the rows.
     """
-    coverage = invoice_coverage(invoices, lines)
-    return coverage.where(F.col("days_ahead") > accrual_days).select("invoice_id", "latest_end")
+    far_reaching = invoice_coverage(invoices, lines).where(F.col("days_ahead") > accrual_days)
+    return far_reaching.select("invoice_id", "latest_end", "row_count")
 
 
 def accrual_candidates(invoices: DataFrame, lines: DataFrame, accrual_days: int) -> DataFrame:
     """The invoice rows of the ``far_reaching_ids``, with their id's ``latest_end``."""
     rows = invoices.select("invoice_id", VENDOR, "invoice_date")
-    return salted_join(rows, far_reaching_ids(invoices, lines, accrual_days), ["invoice_id"])
+    return join_back(rows, far_reaching_ids(invoices, lines, accrual_days), ["invoice_id"])
 
 
 def covers_future(settings: Thresholds = STANDARD) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +101,7 @@ class Trigger:
     fires: Column
     values: Mapping[str, Column]
 
+    @cached_property
     def finding(self) -> list[Column]:
         """All ``FINDING_COLUMNS`` of a row that fires."""
         columns = {"rule_name": self.rule.name, **_finding_defaults(), **self.values}
@@ -112,9 +113,11 @@ def raise_findings(
 ) -> DataFrame:
     """One finding per row and trigger that it fires, in one pass; ``keep`` names more columns."""
     if len(triggers) == 1:
-        return rows.where(triggers[0].fires).select(*triggers[0].finding(), *keep)
-    fired = F.array(*(F.when(trigger.fires, F.struct(*trigger.finding())) for trigger in triggers))
-    return rows.select(F.inline(fired), *keep).where(F.col("rule_name").isNotNull())
+        return rows.where(triggers[0].fires).select(*triggers[0].finding, *keep)
+    # Tests and values in one step would make a generated method too long for the JVM to compile.
+    tested = rows.withColumns({trigger.rule.name: trigger.fires for trigger in triggers})
+    fired = (F.when(F.col(trigger.rule.name), F.struct(*trigger.finding)) for trigger in triggers)
+    return tested.select(F.inline(F.array(*fired)), *keep).where(F.col("rule_name").isNotNull())
 
 
 def as_alerts(findings: DataFrame, columns: Sequence[ColumnOrName] = ALERT_COLUMNS) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.functions.columns import constant, count_up_to
+from billsentry.storage.scratch import materialize
 
 # Session settings: the rows of one key that a task is expected to take, and the input size below
 # which no key can be large enough to look for.
@@ -27,20 +27,11 @@ HotKeys = Mapping[int, int]
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the hot values of the key columns in a sample. A small input is not even read."""
-    if _estimated_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
+    if _is_small(rows):
         return {}
-    rows_per_task = _setting(rows, ROWS_PER_TASK)
-    hits_per_task = min(rows_per_task, _SAMPLED_ROWS_PER_TASK)
-    largest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(hits_per_task / rows_per_task, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > hits_per_task)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {key_hash: math.ceil(hits / hits_per_task) for key_hash, hits in largest}
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / _setting(rows, ROWS_PER_TASK))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return _largest(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("row_count")), keys)
 
 
 def salted_join(
@@ -73,10 +64,34 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``salted_join`` of rows with a summary of them, which has each key's ``row_count``.
+
+    The hot keys are read off the summary, so the rows need not be scanned for a sample.
+    """
+    if _is_small(rows):
+        return salted_join(rows, summary.drop("row_count"), keys, how, hot={})
+    summary = materialize(summary)
+    return salted_join(rows, summary.drop("row_count"), keys, how, _largest(summary, keys))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _largest(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    rows_per_task = _setting(counts, ROWS_PER_TASK)
+    largest = (
+        counts.where(F.col("row_count") > rows_per_task)
+        .orderBy(F.desc("row_count"))
+        .select(F.xxhash64(*keys), F.ceil(F.col("row_count") / rows_per_task))
+    )
+    return dict(largest.take(MAX_HOT_KEYS))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Goes by the size that ``explain("cost")`` shows, for which PySpark has no other accessor."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) < _setting(rows, MIN_INPUT_BYTES)
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

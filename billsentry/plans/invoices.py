@@ -11,7 +11,8 @@ from billsentry.sources.tables import read_invoices, read_lines, read_table
 
 def invoice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice's latest covered day across header and lines, and how far ahead it lies."""
-    return accrual.invoice_coverage(read_invoices(spark, data_dir), read_lines(spark, data_dir))
+    coverage = accrual.invoice_coverage(read_invoices(spark, data_dir), read_lines(spark, data_dir))
+    return coverage.drop("row_count")
 
 
 def spike_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

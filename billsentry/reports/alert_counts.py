@@ -21,7 +21,7 @@ from billsentry.operators.findings import (
     daily,
     with_texts,
 )
-from billsentry.operators.skew import salted_join
+from billsentry.operators.skew import join_back
 from billsentry.operators.timeline import vendor_timeline
 from billsentry.operators.vendor_rules import VENDOR_RULES, vendor_trigger
 from billsentry.settings import STANDARD, RuleSettings
@@ -116,13 +116,13 @@ def vendor_ranking(
         )
     )
     most_first = Window.partitionBy("category").orderBy(F.desc("incident_count"))
-    vendors_above = F.sum("count").over(most_first) - F.col("count")
+    vendors_above = F.sum("row_count").over(most_first) - F.col("row_count")
     ranks = (
         vendors.groupBy("category", "incident_count")
-        .count()
+        .agg(F.count("*").alias("row_count"))
         .withColumn("category_rank", (vendors_above + 1).cast("int"))
     )
-    ranked = salted_join(vendors, ranks, ["category", "incident_count"])
+    ranked = join_back(vendors, ranks, ["category", "incident_count"])
     return ranked.select(*vendors.columns, "category_rank")
 
 

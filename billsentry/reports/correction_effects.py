@@ -40,7 +40,7 @@ def alert_changes(
     history, changed_lines = run_together(
         invoices.sparkSession,
         lambda: materialize(salted_join(delivered, vendors, [VENDOR], "left_semi")),
-        lambda: materialize(last_lines.join(changes, "invoice_id", "left_semi")),
+        lambda: materialize(last_lines.join(changes.select("invoice_id"), "invoice_id")),
     )
 
     def findings(versions: DataFrame, changed: DataFrame) -> DataFrame:

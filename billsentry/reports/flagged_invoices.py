@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.operators.accrual import covers_future, far_reaching_ids
-from billsentry.operators.skew import hot_keys, salted_join
+from billsentry.operators.skew import join_back
 from billsentry.operators.timeline import vendor_timeline
 from billsentry.operators.vendor_rules import ends_silence, in_spike_month
 from billsentry.settings import STANDARD, RuleSettings
@@ -26,13 +26,13 @@ def review_queue(
     """
     rows = invoices.select("invoice_id", *_VENDOR_DAY, "total_amount")
     flagged = (
-        salted_join(rows, _flagged_days(invoices, settings), _VENDOR_DAY)
+        join_back(rows, _flagged_days(invoices, settings), _VENDOR_DAY)
         .groupBy("invoice_id", *_VENDOR_DAY, "after_silence", "in_spike_month")
         .agg(F.max("total_amount").alias("total_amount"))
     )
     ends = far_reaching_ids(invoices, lines, settings.accrual_days)
     return (
-        salted_join(flagged, ends, ["invoice_id"], "left", hot_keys(rows, ["invoice_id"]))
+        join_back(flagged, ends, ["invoice_id"], "left")
         .withColumn("covers_future", F.coalesce(covers_future(settings), F.lit(False)))
         .withColumn("flag_count", sum(F.col(flag).cast("int") for flag in FLAGS))
         .where(F.col("flag_count") >= 2)
@@ -50,7 +50,7 @@ def dispute_rates(
     """
     rows = invoices.select("invoice_id", *_VENDOR_DAY, "period_end_date")
     per_id = (
-        salted_join(rows, _flagged_days(invoices, settings), _VENDOR_DAY, "left")
+        join_back(rows, _flagged_days(invoices, settings), _VENDOR_DAY, "left")
         .unionByName(lines.select("invoice_id", "period_end_date"), allowMissingColumns=True)
         .groupBy("invoice_id")
         .agg(
@@ -84,6 +84,7 @@ def _flagged_days(invoices: DataFrame, settings: RuleSettings) -> DataFrame:
         vendor_timeline(invoices, settings)
         .select(
             *_VENDOR_DAY,
+            F.col("invoice_count").alias("row_count"),
             ends_silence(settings).alias("after_silence"),
             in_spike_month(settings).alias("in_spike_month"),
         )

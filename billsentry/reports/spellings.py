@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.money import total_of
 from billsentry.operators.alerts import all_findings, findings_after_merges
-from billsentry.operators.skew import salted_join
+from billsentry.operators.skew import join_back
 from billsentry.reports.alert_counts import run_differences
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
@@ -30,11 +30,11 @@ def id_variants(invoices: DataFrame) -> DataFrame:
     commonest = F.min_by(VENDOR, F.struct(-F.col("invoice_count"), VENDOR))
     usual = (
         spellings.groupBy("plain_id")
-        .agg(commonest.alias("surviving_vendor_id"), F.count("*").alias("spellings"))
-        .where(F.col("spellings") > 1)
+        .agg(commonest.alias("surviving_vendor_id"), F.count("*").alias("row_count"))
+        .where(F.col("row_count") > 1)
     )
     return (
-        salted_join(spellings, usual, ["plain_id"])
+        join_back(spellings, usual, ["plain_id"])
         .where(F.col(VENDOR) != F.col("surviving_vendor_id"))
         .select(VENDOR, "surviving_vendor_id", "invoice_count", "spend")
     )

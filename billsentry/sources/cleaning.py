@@ -8,6 +8,7 @@ complete row is *malformed* if a date or amount that the rules read is not valid
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +91,7 @@ def _verdict(complete: Column, kind: RecordKind) -> Column:
     return F.when(~complete, MISSING).when(valid, CLEAN).otherwise(MALFORMED)
 
 
+@lru_cache
 def _typed(name: str, kind: RecordKind) -> Column:
     """The value of a column in a row that is known to be clean."""
     if name in kind.checked:
@@ -103,12 +105,15 @@ def _filled_tests(raw: DataFrame, kind: RecordKind) -> dict[str, Column]:
     absent = [name for name in kind.needed if name not in raw.columns]
     if absent:
         raise ValueError(f"{kind.table} lacks the columns {absent}; it has {raw.columns}")
-    return {
-        name: is_filled(name) if dtype == "string" else as_column(name).isNotNull()
-        for name, dtype in raw.dtypes
-    }
+    return {name: _filled_test(name, dtype) for name, dtype in raw.dtypes}
 
 
+@lru_cache
+def _filled_test(name: str, dtype: str) -> Column:
+    return is_filled(name) if dtype == "string" else as_column(name).isNotNull()
+
+
+@lru_cache
 def _valid_tests(kind: RecordKind) -> dict[str, Column]:
     return {name: text_format.accepts(name) for name, text_format in kind.checked.items()}
 

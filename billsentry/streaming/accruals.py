@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from billsentry.operators.accrual import candidate_findings
 from billsentry.operators.findings import ALERT_SCHEMA, as_alerts
 from billsentry.operators.skew import salted_join
-from billsentry.session import run_together
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.cleaning import clean_rows
 from billsentry.sources.schemas import INVOICE, LINE, VENDOR
@@ -17,7 +16,6 @@ from billsentry.storage.tables import AppendTable, KeyedTable, Step
 from billsentry.streaming.running import StreamJob, for_each_batch
 
 _HEADER_COLUMNS = ("invoice_id", VENDOR, "invoice_date")
-_HEADER_SCHEMA = f"invoice_id STRING, {VENDOR} STRING, invoice_date DATE"
 _END_SCHEMA = "invoice_id STRING, latest_end DATE"
 _ALERT_KEY = ("invoice_id", VENDOR, "alert_date")
 
@@ -38,21 +36,17 @@ def watch_accruals(
     spark = raw_invoices.sparkSession
     alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_KEY, ALERT_SCHEMA)
     latest_ends = KeyedTable(spark, f"{folder}/latest_ends", ["invoice_id"], _END_SCHEMA)
-    headers = AppendTable(spark, f"{folder}/headers", _HEADER_SCHEMA)
+    headers = AppendTable(spark, f"{folder}/headers")
 
     def store(rows: DataFrame, step: Step) -> None:
         arrived = rows.where(F.col("invoice_date").isNotNull()).select(*_HEADER_COLUMNS).distinct()
-        earlier = headers.read().withColumn("is_new", F.lit(False))
-        all_headers = arrived.withColumn("is_new", F.lit(True)).union(earlier)
+        headers.append(arrived.withColumn("batch", F.lit(step.number).cast("bigint")), step)
         with cached(_touched_ends(rows, latest_ends)) as ends:
-            candidates = salted_join(all_headers, ends, ["invoice_id"]).where("is_new OR has_grown")
+            untested = (F.col("batch") == step.number) | F.col("has_grown")
+            candidates = salted_join(headers.read(), ends, ["invoice_id"]).where(untested)
             alerts.upsert(as_alerts(candidate_findings(candidates, settings).distinct()), step)
             # Stored after the alerts, so that a batch repeated in between still sees the growth.
-            run_together(
-                spark,
-                lambda: latest_ends.upsert(ends.where("has_grown").drop("has_grown"), step),
-                lambda: headers.append(arrived, step),
-            )
+            latest_ends.upsert(ends.where("has_grown").drop("has_grown"), step)
 
     invoices = clean_rows(raw_invoices, INVOICE).select(*_HEADER_COLUMNS, "period_end_date")
     lines = clean_rows(raw_lines, LINE).select(*LINE.needed)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsentry.operators.ordering import numbered, with_predecessor
-from billsentry.operators.skew import ROWS_PER_TASK, hot_keys, salted_join
+from billsentry.operators.skew import ROWS_PER_TASK, hot_keys, join_back, salted_join
 from billsentry.plans import alerts, estimates, intake, invoices, vendors
 from tests.support import plan_of, queries_of, rows_of, session_settings
 
@@ -51,6 +51,14 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     assert largest_share(salted_join(skewed, lookup, ["key"])) < 2 / TASKS
 
 
+def test_joining_a_summary_back_spreads_the_hot_key_without_a_sample(skewed, monkeypatch):
+    monkeypatch.setattr(type(skewed), "sample", None)
+    summary = skewed.groupBy("key").agg(F.count("*").alias("row_count"), F.max("id"))
+    joined = join_back(skewed, summary, ["key"])
+    assert rows_of(joined) == rows_of(skewed.join(summary, "key").drop("row_count"))
+    assert largest_share(joined) < 2 / TASKS
+
+
 def test_a_join_that_would_return_repeated_rows_is_refused(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, ["key"], "full")

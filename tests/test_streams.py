@@ -50,7 +50,7 @@ class Feed:
         (streams.stream_vendor_not_seen, INVOICES, "alerts"),
         (streams.stream_vendor_not_seen, INVOICES, "spells"),
         (streams.stream_accrual_alerts, BOTH, "alerts"),
-        (streams.stream_accrual_alerts, BOTH, "headers"),
+        (streams.stream_accrual_alerts, BOTH, "latest_ends"),
         (streams.stream_large_month_increase, INVOICES, "alerts"),
         (streams.stream_missing_invoices, INVOICES, "alerts"),
         (streams.stream_month_end_notices, INVOICES, "notices"),
