@@ -44,6 +44,8 @@ def run_csv_job(
         raw = read_csv(spark, path, kind.needed, dialect)
         return materialize(screened_rows(raw, kind, kind.needed))
 
+    if output_csv.rstrip("/") in (invoice_csv.rstrip("/"), line_item_csv.rstrip("/")):
+        raise ValueError(f"{output_csv} is an input and cannot take the output")
     check_output_folder(spark, output_csv)
     invoices, lines = run_together(
         spark, lambda: take_in(invoice_csv, INVOICE), lambda: take_in(line_item_csv, LINE)

@@ -25,13 +25,16 @@ _SAMPLED_ROWS_PER_TASK = 50
 HotKeys = Mapping[int, int]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the hot values of the key columns in a sample. A small input is not even read."""
-    if _is_small(rows):
+def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
+    """Find the hot values of the key columns in a sample. A small input is not even read.
+
+    ``fan_out`` is the number of rows that a join may make of each row.
+    """
+    if _is_small(rows, fan_out):
         return {}
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / _setting(rows, ROWS_PER_TASK))
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    return _largest(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("row_count")), keys)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK * fan_out / _setting(rows, ROWS_PER_TASK))
+    row_count = (F.count("*") * fan_out / fraction).alias("row_count")
+    return _largest(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(row_count), keys)
 
 
 def salted_join(
@@ -87,10 +90,10 @@ def _largest(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
     return dict(largest.take(MAX_HOT_KEYS))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def _is_small(rows: DataFrame, fan_out: int = 1) -> bool:
     """Goes by the size that ``explain("cost")`` shows, for which PySpark has no other accessor."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) < _setting(rows, MIN_INPUT_BYTES)
+    return int(str(size)) * fan_out < _setting(rows, MIN_INPUT_BYTES)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from billsentry.functions.columns import named, stacked
 from billsentry.functions.money import TOTAL_TYPE, WIDEST_TYPE, total_of
 from billsentry.functions.periods import month_start
-from billsentry.operators.skew import join_back, salted_join
+from billsentry.operators.skew import hot_keys, join_back, salted_join
 from billsentry.operators.timeline import by_month, month_totals, vendor_months, vendor_timeline
 from billsentry.operators.vendor_rules import in_spike_month, is_large_increase
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 
+_PRODUCTS_ON_A_LARGE_INVOICE = 1000
+
 _RATED_MONTHS = f"""array<struct<
     invoice_month: date, spend: {TOTAL_TYPE}, frame_months: int, baseline: double,
     is_spike: boolean>>"""
@@ -79,8 +81,9 @@ def spike_drivers(
     )
     in_spike = F.col("billed_month") == month
     costliest_first = Window.partitionBy(VENDOR, month).orderBy(F.desc("item_amount"), product)
+    shared_ids = hot_keys(involved, ["invoice_id"], fan_out=_PRODUCTS_ON_A_LARGE_INVOICE)
     return (
-        salted_join(involved, costs, ["invoice_id"])
+        salted_join(involved, costs, ["invoice_id"], hot=shared_ids)
         .groupBy(VENDOR, month, product)
         .agg(
             total_of(F.when(in_spike, amount)).alias("item_amount"),

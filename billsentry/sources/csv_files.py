@@ -66,7 +66,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def check_output_folder(spark: SparkSession, path: str) -> None:
     """Refuse a path that is a plain file, or a folder with anything but an earlier output."""
     for name in Folder(spark, path).names():
-        if not name.startswith(("part-", "_", ".")):
+        if not (_is_output_file(name) or name.startswith(("_", "."))):
             raise FileExistsError(f"{path} is not a folder of earlier output: found {name}")
 
 
@@ -74,5 +74,9 @@ def _set_earlier_output_aside(folder: Folder) -> None:
     """``_temporary`` goes too: Spark would publish the finished tasks of a killed run from it."""
     archive = f"{SUPERSEDED}/{unique_name()}"
     for name in sorted(folder.names()):
-        if name in ("_SUCCESS", "_temporary") or name.startswith("part-"):
+        if name in ("_SUCCESS", "_temporary") or _is_output_file(name):
             folder.move(name, f"{archive}/{name}")
+
+
+def _is_output_file(name: str) -> bool:
+    return name.startswith("part-") and name.endswith(".csv")

@@ -102,8 +102,9 @@ def write_tables(folder: Path, tables: Mapping[str, Rows], files: int = 1) -> st
         home.mkdir(parents=True, exist_ok=True)
         existing = len(list(home.iterdir()))
         for number in range(files):
-            part = _arrow_table(table, rows[number::files])
-            pq.write_table(part, home / f"part-{existing + number}.parquet")
+            # A running stream must not see a file before it is complete.
+            pq.write_table(_arrow_table(table, rows[number::files]), folder / "draft")
+            (folder / "draft").rename(home / f"part-{existing + number}.parquet")
     return str(folder)
 
 

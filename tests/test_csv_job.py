@@ -79,6 +79,7 @@ def test_awkward_input_gives_the_alerts_worked_out_by_hand(spark, run, output):
 
 
 def test_any_character_in_an_id_survives(spark, run, output):
+    # Made-up ids, as hostile to CSV as they can be.
     vendors = [" a ", "\tb", "c\nd", "e\r\nf", "g\r", "#", '"', "\\", '\\"', ",", "\ufeff", '""']
     invoices = [row for vendor in vendors for row in invoices_on(vendor, "2020-01-01 2021-01-01")]
     alerts = run(as_csv(invoices, line_end="\n"), SOME_LINES, "--multiline")
@@ -129,10 +130,16 @@ def test_a_rerun_replaces_the_output_but_a_failed_one_does_not(spark, run, outpu
 
 def test_a_folder_with_other_files_is_not_taken_as_output(spark, tmp_path):
     invoices = write_input(tmp_path / "invoices.csv", HEADER)
-    for output_csv in (str(tmp_path), invoices):
+    plain_file = write_input(tmp_path / "notes.txt", "keep me")
+    (tmp_path / "table").mkdir()
+    write_input(tmp_path / "table" / "part-0.parquet", "keep me too")
+    before = sorted(tmp_path.rglob("*"))
+    for output_csv in (str(tmp_path), str(tmp_path / "table"), plain_file):
         with pytest.raises(FileExistsError):
             run_csv_job(spark, invoices, invoices, output_csv)
-    assert [path.name for path in tmp_path.iterdir()] == ["invoices.csv"]
+    with pytest.raises(ValueError, match="is an input"):
+        run_csv_job(spark, invoices, invoices, invoices)
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_files_with_different_headers_are_not_misread(spark, tmp_path, output):

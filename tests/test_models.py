@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from billsentry.models import anomalies, descriptions, disputes, forecasts, returns, segments
 from billsentry.plans import models
 from billsentry.plans.common_sql import CLEAN_INVOICES, CLEAN_LINES, INVOICE_VALUES, valid_date
+from billsentry.query import queries_of
 from billsentry.sources.schemas import VENDOR
 from billsentry.sources.tables import read_invoices, read_table
 from tests import by_hand
 from tests.made_up import invoice, monthly_invoices, raw_frame, typed_invoices
-from tests.support import assert_same_rows, queries_of, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 NEW_YEAR, MIDYEAR = date(2024, 1, 1), date(2024, 7, 1)
 

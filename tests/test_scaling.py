@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from billsentry.operators.ordering import numbered, with_predecessor
 from billsentry.operators.skew import ROWS_PER_TASK, hot_keys, join_back, salted_join
 from billsentry.plans import alerts, estimates, intake, invoices, vendors
-from tests.support import plan_of, queries_of, rows_of, session_settings
+from billsentry.query import queries_of
+from tests.support import plan_of, rows_of, session_settings
 
 ROWS, TASKS = 24_000, 12
 
@@ -32,6 +33,12 @@ def test_only_keys_too_large_for_a_task_are_hot(skewed):
     assert tasks == pytest.approx(ROWS / 3 / 300, rel=0.2)
 
 
+def test_a_key_is_hot_sooner_if_each_of_its_rows_will_become_many(skewed):
+    few_rows = skewed.where(F.col("id") < 300)
+    assert hot_keys(few_rows, ["key"]) == {}
+    assert list(hot_keys(few_rows, ["key"], fan_out=30).values()) == [10]
+
+
 def test_a_small_input_is_not_sampled(spark):
     unreadable = spark.range(10).select(F.raise_error("must not be read").alias("key"))
     assert hot_keys(unreadable, ["key"]) == {}

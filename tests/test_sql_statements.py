@@ -16,7 +16,8 @@ from billsentry.plans import (
     vendors,
     vendors_sql,
 )
-from tests.support import assert_matches_sql, queries_of, session_settings
+from billsentry.query import queries_of
+from tests.support import assert_matches_sql, session_settings
 
 STATEMENTS = {
     alerts: alerts_sql,
