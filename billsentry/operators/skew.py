@@ -52,6 +52,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise ValueError(f"{keys} need the same types on both sides, or they would hash apart")
     if hot is None:
         hot = hot_keys(rows, keys)
     if not hot:

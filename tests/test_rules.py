@@ -111,6 +111,15 @@ def test_an_increase_has_to_exceed_both_limits_of_a_tier(spark):
     ]
 
 
+def test_a_tier_with_a_negative_percentage_also_reports_months_below_the_mean(spark):
+    settings = RuleSettings(spike_tiers=(SpikeTier(min_spend=0, min_percent=-50),))
+    alerts = vendor_alerts(spark, monthly_invoices("V", [100, 50, 1]), [LARGE_INCREASE], settings)
+    assert rows_of(alerts, "alert_date", "alert_text") == [
+        ("2020-1", "Monthly spend with V is $0.00 (0.00%) higher than average"),
+        ("2020-2", "Monthly spend with V is $-25.00 (-33.33%) higher than average"),
+    ]
+
+
 SKIPPING_VENDORS = {
     "regular": "2020-01-10 2020-02-10 2020-03-10 2020-04-10 2020-07-10",
     "month too short": "2020-12-31 2021-01-31 2021-02-28 2021-03-31",

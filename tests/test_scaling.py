@@ -66,9 +66,11 @@ def test_joining_a_summary_back_spreads_the_hot_key_without_a_sample(skewed, mon
     assert largest_share(joined) < 2 / TASKS
 
 
-def test_a_join_that_would_return_repeated_rows_is_refused(skewed):
-    with pytest.raises(ValueError):
+def test_a_join_that_salting_would_get_wrong_is_refused(skewed):
+    with pytest.raises(ValueError, match="repeated"):
         salted_join(skewed, skewed, ["key"], "full")
+    with pytest.raises(ValueError, match="same types"):
+        salted_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
 
 
 def test_numbering_is_dense_and_spreads_even_a_group_of_copies(skewed):
