@@ -37,7 +37,7 @@ def run_csv_job(
 
     Args:
         as_of: Ignore invoices dated after this day, and raise no alert after it.
-        max_files: Write at most this many files. Each is written by one task.
+        max_files: Write at most this many files, each by one task and in the order of the ids.
     """
 
     def take_in(path: str, kind: RecordKind) -> DataFrame:
@@ -51,7 +51,9 @@ def run_csv_job(
         spark, lambda: take_in(invoice_csv, INVOICE), lambda: take_in(line_item_csv, LINE)
     )
     alerts = _alerts_and_rejects(invoices, lines, output_csv, settings, as_of)
-    write_csv(alerts.coalesce(max_files) if max_files else alerts, output_csv)
+    if max_files:
+        alerts = alerts.coalesce(max_files).sortWithinPartitions("alert_id")
+    write_csv(alerts, output_csv)
 
 
 def run_uploads_job(

@@ -1,28 +1,14 @@
-"""Stored alerts: publish a run by month, backfill some months, or merge run after run."""
+"""Alerts stored by month: publish a whole run, or backfill some months."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billsentry.functions.periods import month_start
-from billsentry.operators.findings import (
-    ALERT_COLUMNS,
-    ALERT_SCHEMA,
-    as_alerts,
-    daily,
-    numbered_alerts,
-    with_alert_ids,
-    with_texts,
-)
-from billsentry.sources.schemas import VENDOR
-from billsentry.storage.scratch import materialize
-from billsentry.storage.tables import MonthlyTable, Step, StoredTable
-
-# What makes an alert the same one from run to run, whatever its text says.
-ALERT_IDENTITY = ["rule_name", VENDOR, "alert_date", "invoice_id"]
+from billsentry.operators.findings import ALERT_COLUMNS, as_alerts, numbered_alerts
+from billsentry.storage.tables import MonthlyTable, Step
 
 
 def monthly_alerts_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -56,45 +42,5 @@ def backfill_alerts(table: MonthlyTable, findings: DataFrame, first: date, last:
     table.replace_months(as_alerts(findings, [_alert_month(), *ALERT_COLUMNS]), first, last)
 
 
-def alert_history_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table at ``path``, with one row for every alert that any merged run has raised."""
-    schema = f"alert_id BIGINT, rule_name STRING, {ALERT_SCHEMA}, status STRING"
-    return StoredTable(spark, path, schema)
-
-
-def merge_run(table: StoredTable, findings: DataFrame, run: str) -> None:
-    """Merge the distinct alerts of a run into an ``alert_history_table``.
-
-    Stored alerts keep their ``alert_id``, and alerts not seen before get greater ones. ``status``
-    says what this run did to each: ``new``, ``unchanged``, ``updated`` (its text), ``withdrawn``,
-    or ``reopened`` after having been withdrawn. A run that has been merged is not merged again.
-    """
-    if table.includes(Step(run)):
-        return
-    stored, raised = table.read(), daily(materialize(findings.distinct()))
-    current = with_texts(raised)
-    unseen = current.join(stored, ALERT_IDENTITY, "left_anti").select(raised.columns)
-    next_id = stored.agg(F.coalesce(F.max("alert_id") + 1, F.lit(0))).first()[0]
-    added = with_texts(with_alert_ids(unseen, next_id)).withColumn("status", F.lit("new"))
-    table.replace(_revised(stored, current).union(added.select(stored.columns)), Step(run))
-
-
 def _alert_month() -> Column:
     return month_start("alert_day").alias("alert_month")
-
-
-def _revised(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """The stored alerts with the text and status that the current ones give them."""
-    current_text = F.col("current_text")
-    status = (
-        F.when(current_text.isNull(), "withdrawn")
-        .when(F.col("status") == "withdrawn", "reopened")
-        .when(current_text == F.col("alert_text"), "unchanged")
-        .otherwise("updated")
-    )
-    texts = current.select(*ALERT_IDENTITY, F.col("alert_text").alias("current_text"))
-    return (
-        stored.join(texts, ALERT_IDENTITY, "left")
-        .withColumns({"status": status, "alert_text": F.coalesce(current_text, "alert_text")})
-        .select(stored.columns)
-    )

@@ -3,7 +3,8 @@
 Both learn by backtesting. The vendors are described as they looked on a few earlier days, the
 *origins*; what followed is measured, and vendors of like rhythm are pooled into cohorts. A cohort
 is a handful of small codes, so there are a few hundred at most and the learned table can be
-broadcast. Nothing dated on or after the cutoff is read.
+broadcast. A vendor's gaps are collected from its timeline, which is no longer than the calendar.
+Nothing dated on or after the cutoff is read.
 """
 
 from __future__ import annotations

@@ -147,10 +147,12 @@ def with_alert_ids(days: DataFrame, start: int = 0) -> DataFrame:
     The order is by type, vendor, day, monthly before quarterly, and invoice id. Alerts that tie in
     it are identical, so every run over the same input gives the same ids.
     """
-    type_rank = _by_rule(lambda rule: ALERT_TYPES.index(rule.alert_type))
-    is_quarterly = F.col("rule_name") == MISSING_QUARTER.name
-    order = [type_rank, VENDOR, "alert_day", is_quarterly, "invoice_id"]
-    return numbered(days, order, "alert_id", start)
+    ranks = {
+        "type_rank": _by_rule(lambda rule: ALERT_TYPES.index(rule.alert_type)),
+        "rule_rank": _by_rule(RULES.index),
+    }
+    order = ["type_rank", VENDOR, "alert_day", "rule_rank", "invoice_id"]
+    return numbered(days.withColumns(ranks), order, "alert_id", start).drop(*ranks)
 
 
 def with_texts(days: DataFrame) -> DataFrame:

@@ -25,6 +25,19 @@ _SAMPLED_ROWS_PER_TASK = 50
 HotKeys = Mapping[int, int]
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by the key, for a stage that does much work on few bytes.
+
+    Adaptive execution merges partitions by their bytes, which would leave such a stage short of
+    tasks. So the session's full number of partitions is kept, or for a small input one per core.
+    """
+    spark = rows.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores if cores < partitions and _is_small(rows) else partitions, key)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
     """Find the hot values of the key columns in a sample. A small input is not even read.
 

@@ -9,10 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billsentry.jobs.alert_history import AlertHistory
 from billsentry.jobs.alert_tables import (
-    alert_history_table,
     backfill_alerts,
-    merge_run,
     monthly_alerts_table,
     publish_alerts,
     store_alerts,
@@ -42,9 +41,9 @@ def alerts_incremental_merge(
     first_run_on: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Store the alerts for what had arrived before a day, then merge in those for all rows."""
-    table = alert_history_table(spark, output_dir or new_folder(spark, "merged-alerts"))
-    merge_run(table, _findings_known_on(spark, data_dir, first_run_on), f"before-{first_run_on}")
-    merge_run(table, alert_findings(spark, data_dir), "all-rows")
+    table = AlertHistory(spark, output_dir or new_folder(spark, "merged-alerts"))
+    table.merge(_findings_known_on(spark, data_dir, first_run_on), f"before-{first_run_on}")
+    table.merge(alert_findings(spark, data_dir), "all-rows")
     return table.read()
 
 

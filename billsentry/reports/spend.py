@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billsentry.functions.columns import named, stacked
 from billsentry.functions.money import TOTAL_TYPE, WIDEST_TYPE, total_of
 from billsentry.functions.periods import month_start
-from billsentry.operators.skew import hot_keys, join_back, salted_join
+from billsentry.operators.skew import hot_keys, join_back, salted_join, spread_by
 from billsentry.operators.timeline import by_month, month_totals, vendor_months, vendor_timeline
 from billsentry.operators.vendor_rules import in_spike_month, is_large_increase
 from billsentry.settings import STANDARD, RuleSettings
@@ -109,8 +109,7 @@ def spike_free_baseline(invoices: DataFrame, settings: RuleSettings = STANDARD)
         lambda earlier, month: F.concat(earlier, F.array(_rate_month(month, earlier, settings))),
     )
     return (
-        month_totals(invoices)
-        .repartition(VENDOR)
+        spread_by(month_totals(invoices), VENDOR)
         .groupBy(VENDOR)
         .agg(history.alias("history"))
         .select(VENDOR, F.inline(rated_months))

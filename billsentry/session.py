@@ -24,7 +24,7 @@ STARTUP_SETTINGS = {
 # These give way to whatever the cluster or spark-submit has set.
 QUERY_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Timelines take much work per byte, so even a small shuffle is worth several tasks.
+    # Alerts compress so well that even a shuffle of few bytes is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 

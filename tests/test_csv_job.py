@@ -63,11 +63,11 @@ def run(spark, tmp_path, output):
     return run_command
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_awkward_input_gives_the_alerts_worked_out_by_hand(spark, run, output):
     invoices, lines = awkward_tables()["invoices"], awkward_tables()["invoice_lines"]
-    alerts = run(invoices, lines)
+    alerts = run(invoices, lines, "--max_files", "1")
     assert_same_rows((alert[1:] for alert in alerts), by_hand.alerts(invoices, lines))
-    alerts.sort(key=lambda alert: int(alert[0]))
     assert [int(alert[0]) for alert in alerts] == list(range(len(alerts)))
     assert alerts == sorted(alerts, key=lambda alert: ALERT_TYPES.index(alert[3]))
 

@@ -14,6 +14,7 @@ from billsentry.models import anomalies, descriptions, disputes, forecasts, retu
 from billsentry.plans import models
 from billsentry.plans.common_sql import CLEAN_INVOICES, CLEAN_LINES, INVOICE_VALUES, valid_date
 from billsentry.query import queries_of
+from billsentry.reports.spend import monthly_spend
 from billsentry.sources.schemas import VENDOR
 from billsentry.sources.tables import read_invoices, read_table
 from tests import by_hand
@@ -177,6 +178,21 @@ def test_a_spike_is_anomalous_but_a_season_and_a_trend_are_not(spark):
     assert rows_of(unusual, VENDOR, "invoice_month") == [("spiking", date(2021, 12, 1))]
 
 
+def test_anomaly_scores_find_planted_increases_better_than_the_trailing_mean(spark, data_dir):
+    def is_planted(day):
+        return F.pmod(F.xxhash64(VENDOR, F.trunc(day, "month")), 50) == 0
+
+    factor = F.when(is_planted("invoice_date"), 2).otherwise(1)
+    doubled = (F.col("total_amount") * factor).cast("decimal(18,2)")
+    invoices = read_invoices(spark, data_dir).withColumn("total_amount", doubled)
+    scores = anomalies.anomaly_scores(invoices, read_table(spark, data_dir, "vendor_directory"))
+    rates = monthly_spend(invoices).fillna(0)
+    planted = is_planted("invoice_month")
+    learned = area_under_roc(scores.select("anomaly_score", planted).collect())
+    assert learned >= 0.85
+    assert learned > area_under_roc(rates.select("increase_rate", planted).collect())
+
+
 class TestTheFutureChangesNothing:
     @pytest.mark.parametrize("model", [forecasts.forecast_spend, forecasts.forecast_next_invoice])
     def test_later_invoices_in_forecasts(self, spark, awkward_dir, model):

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsentry.operators.ordering import numbered, with_predecessor
-from billsentry.operators.skew import ROWS_PER_TASK, hot_keys, join_back, salted_join
+from billsentry.operators.skew import (
+    MIN_INPUT_BYTES,
+    ROWS_PER_TASK,
+    hot_keys,
+    join_back,
+    salted_join,
+    spread_by,
+)
 from billsentry.plans import alerts, estimates, intake, invoices, vendors
 from billsentry.query import queries_of
 from tests.support import plan_of, rows_of, session_settings
@@ -80,6 +87,19 @@ def test_numbering_is_dense_and_spreads_even_a_group_of_copies(skewed):
     assert per_file.agg(F.max("count")).first()[0] < 2 * ROWS / TASKS
 
 
+def test_numbers_rest_on_shared_files_and_on_nothing_that_an_executor_holds(spark, skewed):
+    result = numbered(skewed, ["key", "id"], "number")
+    assert not re.search("Exchange|InMemoryTableScan|ExistingRDD", plan_of(result))
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in result.inputFiles())
+
+
+def test_a_small_input_is_spread_over_the_cores_and_a_large_one_over_all_partitions(spark, skewed):
+    assert spread_by(skewed, "key").rdd.getNumPartitions() == TASKS
+    with session_settings(spark, {MIN_INPUT_BYTES: 10**9}):
+        cores = spark.sparkContext.defaultParallelism
+        assert spread_by(skewed, "key").rdd.getNumPartitions() == cores
+
+
 def test_predecessors_in_blocks_equal_those_of_a_window(skewed):
     windowed = with_predecessor(skewed, ["key"], ["id"], hot={})
     in_blocks = with_predecessor(skewed, ["key"], ["id"], hot_keys(skewed, ["key"]), 100)

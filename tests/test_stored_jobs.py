@@ -5,13 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from billsentry.jobs.alert_tables import (
-    alert_history_table,
-    backfill_alerts,
-    merge_run,
-    monthly_alerts_table,
-    store_alerts,
-)
+from billsentry.jobs.alert_history import AlertHistory
+from billsentry.jobs.alert_tables import backfill_alerts, monthly_alerts_table, store_alerts
 from billsentry.jobs.invoice_table import InvoiceTable
 from billsentry.jobs.spend_table import apply_delivery, vendor_month_table
 from billsentry.operators.accrual import accrual_findings
@@ -62,12 +57,12 @@ def test_a_backfill_changes_its_months_only(spark, tmp_path):
 
 
 def test_alerts_keep_their_ids_from_run_to_run(spark, tmp_path):
-    table = alert_history_table(spark, str(tmp_path))
+    history = AlertHistory(spark, str(tmp_path))
 
     def merge(run, **end_years):
         bills = [(vendor, "2020-01-01", f"{year}-01-01") for vendor, year in end_years.items()]
-        merge_run(table, accruals(spark, *bills, *bills), run)
-        rows = rows_of(table.read(), "alert_id", VENDOR, "status", "alert_text")
+        history.merge(accruals(spark, *bills, *bills), run)
+        rows = rows_of(history.read(), "alert_id", VENDOR, "status", "alert_text")
         return [(*row[:3], int(row[3][-11:-7])) for row in rows]
 
     merge("one", b=2021, c=2021, d=2021)
@@ -79,7 +74,13 @@ def test_alerts_keep_their_ids_from_run_to_run(spark, tmp_path):
         (3, "a", "new", 2021),
     ]
     assert merge("two", a=2021, b=2021, c=2022) == after_two
-    assert merge("three", d=2023)[2] == (2, "d", "reopened", 2023)
+    assert merge("three", b=2021, c=2022)[1:] == [
+        (1, "c", "unchanged", 2022),
+        (2, "d", "withdrawn", 2021),
+        (3, "a", "withdrawn", 2021),
+    ]
+    assert merge("four", b=2021, d=2023)[2] == (2, "d", "reopened", 2023)
+    assert ("b", "one") in rows_of(history.table.read(), VENDOR, "changed_by")
 
 
 def test_corrections_may_come_in_any_batches_and_be_interrupted(spark, awkward_dir, tmp_path):
