@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.functions.columns import constant, count_up_to
@@ -50,6 +50,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
     return _largest(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(row_count), keys)
 
 
+def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+    """Whether a row's key is one of the hot ones."""
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -65,17 +70,16 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+    if any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
         raise ValueError(f"{keys} need the same types on both sides, or they would hash apart")
     if hot is None:
         hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    key_hash = F.xxhash64(*keys)
     tasks_by_hash = F.map_from_arrays(
         constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
     )
-    tasks = F.when(key_hash.isin(list(hot)), tasks_by_hash[key_hash]).otherwise(1)
+    tasks = F.when(is_hot(keys, hot), tasks_by_hash[F.xxhash64(*keys)]).otherwise(1)
     # Unlike a random salt, the input partition is the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
     repeated = lookup.withColumn("_salt", count_up_to(tasks - 1))

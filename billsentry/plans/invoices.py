@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.operators import accrual
-from billsentry.reports import flagged_invoices, invoice_checks, prepayments, spend
+from billsentry.reports import flagged_invoices, invoice_checks, prepayments, spike_products
 from billsentry.sources.tables import read_invoices, read_lines, read_table
 
 
@@ -17,7 +17,8 @@ def invoice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that cost most in each month with a large increase."""
-    return spend.spike_drivers(read_invoices(spark, data_dir), read_lines(spark, data_dir))
+    invoices, lines = read_invoices(spark, data_dir), read_lines(spark, data_dir)
+    return spike_products.costliest_products(invoices, lines)
 
 
 def prepaid_amortization(spark: SparkSession, data_dir: str) -> DataFrame:

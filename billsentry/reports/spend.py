@@ -1,21 +1,17 @@
-"""Monthly spend against its trailing mean: the figures, their onset, and what drove them."""
+"""Monthly spend against its trailing mean: the figures, their onset, and a sturdier mean."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.columns import named, stacked
-from billsentry.functions.money import TOTAL_TYPE, WIDEST_TYPE, total_of
-from billsentry.functions.periods import month_start
-from billsentry.operators.skew import hot_keys, join_back, salted_join, spread_by
-from billsentry.operators.timeline import by_month, month_totals, vendor_months, vendor_timeline
-from billsentry.operators.vendor_rules import in_spike_month, is_large_increase
+from billsentry.functions.columns import named
+from billsentry.functions.money import TOTAL_TYPE, WIDEST_TYPE
+from billsentry.operators.skew import spread_by
+from billsentry.operators.timeline import month_totals, vendor_months, vendor_timeline
+from billsentry.operators.vendor_rules import is_large_increase
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
-from billsentry.storage.scratch import materialize
-
-_PRODUCTS_ON_A_LARGE_INVOICE = 1000
 
 _RATED_MONTHS = f"""array<struct<
     invoice_month: date, spend: {TOTAL_TYPE}, frame_months: int, baseline: double,
@@ -64,38 +60,6 @@ def spike_onset(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataF
     )
 
 
-def spike_drivers(
-    invoices: DataFrame, lines: DataFrame, top: int = 3, settings: RuleSettings = STANDARD
-) -> DataFrame:
-    """The costliest products of each large increase, beside their cost in the month before.
-
-    Lines are summed per invoice id and product first. An id that stands on the invoices of many
-    vendor-months therefore brings each of them one row per product, however many lines it has.
-    """
-    month, amount, product = F.col("invoice_month"), F.col("amount"), "canonical_line_item_id"
-    involved = materialize(_ids_around_spikes(invoices, settings))
-    costs = (
-        lines.where(F.col("total_amount").isNotNull())
-        .groupBy("invoice_id", product)
-        .agg(F.sum("total_amount").alias("amount"))
-    )
-    in_spike = F.col("billed_month") == month
-    costliest_first = Window.partitionBy(VENDOR, month).orderBy(F.desc("item_amount"), product)
-    shared_ids = hot_keys(involved, ["invoice_id"], fan_out=_PRODUCTS_ON_A_LARGE_INVOICE)
-    return (
-        salted_join(involved, costs, ["invoice_id"], hot=shared_ids)
-        .groupBy(VENDOR, month, product)
-        .agg(
-            total_of(F.when(in_spike, amount)).alias("item_amount"),
-            total_of(F.when(in_spike, 0).otherwise(amount)).alias("previous_amount"),
-        )
-        .where(F.col("item_amount").isNotNull())
-        .withColumn("item_rank", F.row_number().over(costliest_first))
-        .where(F.col("item_rank") <= top)
-        .select(VENDOR, month, "item_rank", product, "item_amount", "previous_amount")
-    )
-
-
 def spike_free_baseline(invoices: DataFrame, settings: RuleSettings = STANDARD) -> DataFrame:
     """Rate each vendor-month against a trailing mean that leaves earlier spikes out.
 
@@ -116,23 +80,6 @@ def spike_free_baseline(invoices: DataFrame, settings: RuleSettings = STANDARD)
     )
 
 
-def _ids_around_spikes(invoices: DataFrame, settings: RuleSettings) -> DataFrame:
-    """Per large increase, the distinct ids whose ``billed_month`` is its own or the one before."""
-    month, count = F.col("invoice_month"), F.col("invoice_count")
-    itself_and_previous = stacked(
-        {"billed_month": month, "row_count": count},
-        {"billed_month": F.add_months(month, -1), "row_count": F.col("previous_count")},
-    )
-    compared_months = (
-        vendor_months(invoices, settings)
-        .withColumn("previous_count", F.lag(count).over(by_month()))
-        .where(in_spike_month(settings))
-        .select(VENDOR, month, itself_and_previous)
-    )
-    dated = invoices.select("invoice_id", VENDOR, month_start("invoice_date").alias("billed_month"))
-    return join_back(dated, compared_months, [VENDOR, "billed_month"]).distinct()
-
-
 def _rate_month(month: Column, rated_earlier: Column, settings: RuleSettings) -> Column:
     """One element of ``_RATED_MONTHS``, given those before it."""
 

@@ -3,19 +3,31 @@
 from bisect import bisect_right
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 from statistics import mean
+from unittest.mock import Mock
 
 import pytest
 
 from billsentry.operators.findings import ALERT_COLUMNS, RULES, as_alerts
+from billsentry.operators.skew import MIN_INPUT_BYTES, ROWS_PER_TASK
 from billsentry.plans import alerts, vendors
-from billsentry.reports import alert_counts, invoice_checks, prepayments, spellings, spend
+from billsentry.plans.invoices import spike_drivers
+from billsentry.plans.invoices_sql import SPIKE_DRIVERS
+from billsentry.reports import (
+    alert_counts,
+    invoice_checks,
+    prepayments,
+    spellings,
+    spend,
+    spike_products,
+)
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 from tests import by_hand
 from tests.awkward import awkward_tables
-from tests.made_up import invoice, line, monthly_invoices, typed_invoices, typed_lines
-from tests.support import assert_same_rows, rows_of
+from tests.made_up import invoice, line, monthly_invoices, typed_invoices, typed_lines, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_settings
 
 
 def test_the_frame_reaches_the_same_month_last_year_unless_a_leap_day_lies_between(spark):
@@ -63,6 +75,31 @@ def test_spike_free_baseline_equals_rating_month_after_month(spark, awkward_dir)
     assert_same_rows(vendors.spike_free_baseline(spark, awkward_dir).collect(), expected)
 
 
+def test_products_of_widely_shared_ids_are_ranked_exactly(spark, tmp_path, monkeypatch):
+    random, bills, items = Random(0), [], []
+
+    def add_lines(invoice_id, product_count):
+        for product in random.sample(range(30), product_count):
+            amount = str(random.randint(-20, 20))
+            product_line = line(invoice_id, "2020-01-01", canonical_line_item_id=str(product))
+            items.append(product_line | {"total_amount": amount})
+
+    add_lines("wide", 30)
+    add_lines("narrow", 8)
+    for vendor in range(200):
+        for bill in monthly_invoices(f"vendor{vendor}", [10, 20000]):
+            shared = random.sample(["wide", "narrow", "without lines"], random.randint(0, 3))
+            bills += [bill, *(bill | {"invoice_id": invoice_id} for invoice_id in shared)]
+            add_lines(bill["invoice_id"], random.choice([0, 1, 5, 25]))
+    data_dir = write_tables(tmp_path, {"invoices": bills, "invoice_lines": items}, files=3)
+
+    short_cut = Mock(wraps=spike_products._from_shared_ids)
+    monkeypatch.setattr(spike_products, "_from_shared_ids", short_cut)
+    with session_settings(spark, {ROWS_PER_TASK: 20_000, MIN_INPUT_BYTES: 0}):
+        assert_matches_sql(spike_drivers(spark, data_dir), SPIKE_DRIVERS, data_dir)
+    assert short_cut.called
+
+
 def test_a_prepayment_is_used_up_to_the_cent(spark):
     invoices = typed_invoices(spark, [invoice("V", "2019-10-01", invoice_id="x")])
     prepaid = line("x", "2020-03-01", period_start_date="2020-01-31", total_amount="-1.00")
