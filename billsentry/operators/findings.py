@@ -34,37 +34,45 @@ class Rule:
     grain: str | None = None
 
 
-# The names and the wording of the alerts. Readers of alert files match on these texts.
+# The wording and the names of the alerts. Readers of alert files match on these texts.
+_SILENCE = "First new bill in {silent_months} months from vendor {vendor}"
+_ACCRUAL = (
+    "Line items from vendor {vendor} in this invoice cover future periods"
+    " (through {covered_through})"
+)
+_INCREASE = "Monthly spend with {vendor} is ${excess_spend} ({excess_percent}%) higher than average"
+_MISSING = (
+    "{vendor} generally charges between on {usual_day} day of each {grain} invoices are sent."
+    " On {alert_date}, an invoice from {vendor} has not been received"
+)
+
 VENDOR_NOT_SEEN = Rule(
     name="vendor_not_seen_alerts",
     alert_type="vendor_not_seen_in_a_while",
     location="invoice",
     date_style=iso_day,
-    message="First new bill in {silent_months} months from vendor {vendor}",
+    message=_SILENCE,
 )
 ACCRUAL = Rule(
     name="accrual_alerts",
     alert_type="accrual_alert",
     location="invoice",
     date_style=iso_day,
-    message="Line items from vendor {vendor} in this invoice cover future periods"
-    " (through {covered_through})",
+    message=_ACCRUAL,
 )
 LARGE_INCREASE = Rule(
     name="large_month_increase_alerts",
     alert_type="large_month_increase_mtd",
     location="vendor",
     date_style=unpadded_month,
-    message="Monthly spend with {vendor} is ${excess_spend} ({excess_percent}%)"
-    " higher than average",
+    message=_INCREASE,
 )
 MISSING_MONTH = Rule(
     name="missing_month_alerts",
     alert_type="no_invoice_received",
     location="vendor",
     date_style=unpadded_day,
-    message="{vendor} generally charges between on {usual_day} day of each {grain} invoices are"
-    " sent. On {alert_date}, an invoice from {vendor} has not been received",
+    message=_MISSING,
     grain="month",
 )
 MISSING_QUARTER = Rule(
@@ -72,7 +80,7 @@ MISSING_QUARTER = Rule(
     alert_type="no_invoice_received",
     location="vendor",
     date_style=unpadded_day,
-    message=MISSING_MONTH.message,
+    message=_MISSING,
     grain="quarter",
 )
 

@@ -72,6 +72,16 @@ RULE_NAMES = """
     SELECT unnest(['vendor_not_seen_alerts', 'accrual_alerts', 'large_month_increase_alerts',
                    'missing_month_alerts', 'missing_quarter_alerts']) AS rule_name"""
 
+# The wording of the four types of alert, as templates for DuckDB's format().
+_SILENCE = "First new bill in {} months from vendor {}"
+_ACCRUAL = "Line items from vendor {} in this invoice cover future periods (through {})"
+_INCREASE = "Monthly spend with {} is ${} ({}%) higher than average"
+_MISSING = (
+    "{} generally charges between on {} day of each {} invoices are sent."
+    " On {}, an invoice from {} has not been received"
+)
+
+# The standard thresholds, shaped like a row of rule_settings.
 STANDARD_SETTINGS = """
     NULL::VARCHAR AS profile_name, 90 AS lapse_days, 90 AS accrual_days, 365 AS trailing_days,
     [{min_spend: 10000, min_percent: 50}, {min_spend: 1000, min_percent: 200},
@@ -157,9 +167,7 @@ def daily_missing_alerts(missed_periods: str) -> str:
     SELECT 'missing_' || grain || '_alerts' AS rule_name, grain, profile_name, usual_day,
            missed + (n - 1)::INT AS alert_day,
            year(missed) || '-' || month(missed) || '-' || n AS alert_date,
-           vendor || ' generally charges between on ' || usual_day || ' day of each ' || grain
-               || ' invoices are sent. On ' || alert_date || ', an invoice from ' || vendor
-               || ' has not been received' AS alert_text,
+           format('{_MISSING}', vendor, usual_day, grain, alert_date, vendor) AS alert_text,
            'no_invoice_received' AS alert_type, 'vendor' AS alert_location, '' AS invoice_id,
            vendor AS canonical_vendor_id
     FROM (SELECT *, unnest(range(usual_day, day(last_day(missed)) + 1)) AS n
@@ -199,7 +207,7 @@ def rule_alerts(
     SELECT 'vendor_not_seen_alerts' AS rule_name, profile_name, invoice_date AS alert_day,
            invoice_date::VARCHAR AS alert_date,
            date_diff('month', previous_date, invoice_date)::INT AS silent_months,
-           'First new bill in ' || silent_months || ' months from vendor ' || vendor AS alert_text,
+           format('{_SILENCE}', silent_months, vendor) AS alert_text,
            'vendor_not_seen_in_a_while' AS alert_type, 'invoice' AS alert_location, invoice_id,
            vendor AS canonical_vendor_id
     FROM days JOIN limits USING (vendor)
@@ -207,8 +215,7 @@ def rule_alerts(
     UNION ALL BY NAME
     SELECT 'accrual_alerts' AS rule_name, profile_name, invoice_date AS alert_day,
            invoice_date::VARCHAR AS alert_date, latest_end AS covered_through,
-           'Line items from vendor ' || vendor || ' in this invoice cover future periods (through '
-               || latest_end || ')' AS alert_text,
+           format('{_ACCRUAL}', vendor, latest_end::VARCHAR) AS alert_text,
            'accrual_alert' AS alert_type, 'invoice' AS alert_location, invoice_id,
            vendor AS canonical_vendor_id
     FROM bills JOIN ends USING (invoice_id) JOIN limits USING (vendor)
@@ -217,8 +224,7 @@ def rule_alerts(
     SELECT 'large_month_increase_alerts' AS rule_name, profile_name, month AS alert_day,
            label AS alert_date, {two_places("excess", "n")} AS excess_spend,
            {two_places("(10000 * excess)", "total")} AS excess_percent,
-           'Monthly spend with ' || vendor || ' is $' || excess_spend || ' (' || excess_percent
-               || '%) higher than average' AS alert_text,
+           format('{_INCREASE}', vendor, excess_spend, excess_percent) AS alert_text,
            'large_month_increase_mtd' AS alert_type, 'vendor' AS alert_location, '' AS invoice_id,
            vendor AS canonical_vendor_id
     FROM frames

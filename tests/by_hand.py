@@ -12,12 +12,22 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 from statistics import mean, multimode
 from typing import NamedTuple
 
+# The standard tiers: the spend and the rate of increase that a month has to exceed.
 _TIERS = [(10000, Fraction(1, 2)), (1000, 2), (100, 5)]
 
+# The wording of the four types of alert.
+_SILENCE = "First new bill in {months} months from vendor {vendor}"
+_ACCRUAL = "Line items from vendor {vendor} in this invoice cover future periods (through {end})"
+_INCREASE = "Monthly spend with {vendor} is ${excess} ({percent}%) higher than average"
+_MISSING = (
+    "{vendor} generally charges between on {usual_day} day of each {grain} invoices are sent."
+    " On {day}, an invoice from {vendor} has not been received"
+)
+
 
 class Bill(NamedTuple):
     """A clean invoice."""
@@ -100,8 +110,7 @@ def alerts(raw_invoices: Iterable[Mapping], raw_lines: Iterable[Mapping]) -> lis
 def _silences(vendor: str, bills: list[Bill]) -> Iterator[tuple]:
     for earlier, later in pairwise(sorted({bill.day for bill in bills})):
         if later - earlier > timedelta(90):
-            months = _month(later) - _month(earlier)
-            text = f"First new bill in {months} months from vendor {vendor}"
+            text = _SILENCE.format(months=_month(later) - _month(earlier), vendor=vendor)
             lowest_id = min(bill.invoice_id for bill in bills if bill.day == later)
             yield str(later), text, "vendor_not_seen_in_a_while", "invoice", lowest_id, vendor
 
@@ -111,10 +120,7 @@ def _accruals(bills: list[Bill], line_ends: list[tuple[str, date]]) -> Iterator[
     latest = dict(sorted(all_ends))
     for invoice_id, day, _, _, vendor in bills:
         if latest[invoice_id] - day > timedelta(90):
-            text = (
-                f"Line items from vendor {vendor} in this invoice cover future periods"
-                f" (through {latest[invoice_id]})"
-            )
+            text = _ACCRUAL.format(vendor=vendor, end=latest[invoice_id])
             yield str(day), text, "accrual_alert", "invoice", invoice_id, vendor
 
 
@@ -123,7 +129,7 @@ def _increases(vendor: str, spend: Mapping[date, Fraction]) -> Iterator[tuple]:
         baseline = mean(spend[other] for other in spend if 0 <= (month - other).days <= 365)
         if is_spike(own, baseline):
             excess, percent = _two_places(own - baseline), _two_places(100 * own / baseline - 100)
-            text = f"Monthly spend with {vendor} is ${excess} ({percent}%) higher than average"
+            text = _INCREASE.format(vendor=vendor, excess=excess, percent=percent)
             yield _label(_month(month)), text, "large_month_increase_mtd", "vendor", "", vendor
 
 
@@ -136,16 +142,11 @@ def _missing(vendor: str, bills: list[Bill]) -> Iterator[tuple]:
         "quarter": [3 * q for q in _after_run({month // 3 for month in months}, 2) if q % 4 >= 2],
     }
     for grain, first_months in missed.items():
-        for month in first_months:
-            for day in range(usual_day, 32):
-                if to_date(f"{month // 12:04d}-{month % 12 + 1}-{day}"):
-                    label = f"{_label(month)}-{day}"
-                    text = (
-                        f"{vendor} generally charges between on {usual_day} day of each {grain}"
-                        f" invoices are sent. On {label}, an invoice from {vendor} has not been"
-                        " received"
-                    )
-                    yield label, text, "no_invoice_received", "vendor", "", vendor
+        for month, day in product(first_months, range(usual_day, 32)):
+            if to_date(f"{month // 12:04d}-{month % 12 + 1}-{day}"):
+                label = f"{_label(month)}-{day}"
+                text = _MISSING.format(vendor=vendor, usual_day=usual_day, grain=grain, day=label)
+                yield label, text, "no_invoice_received", "vendor", "", vendor
 
 
 def _after_run(billed: set[int], length: int) -> set[int]:
