@@ -13,16 +13,18 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from billsentry.functions.columns import as_column
+from billsentry.functions.columns import as_column, constant
 from billsentry.storage.folders import Folder, unique_name
 
+# Data folders are named like values of this partition column, so one scan can tell them apart.
+_CHANGE = "table_change_id"
+
 
 class Step(NamedTuple):
     """Names a change: a one-off by its ``source`` alone, or the ``number``-th of a series."""
@@ -109,16 +111,18 @@ class StoredTable:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _rows(self, commit: Commit) -> DataFrame:
-        return self._scan(commit, *commit.folders)
+        return self._scan(commit, *commit.folders).drop(_CHANGE)
 
     def _scan(self, commit: Commit, *folders: str) -> DataFrame:
-        schema, data = StructType.fromJson(commit.schema), f"{self._home.path}/data"
+        """The rows of some data folders, each with the id of the change that wrote it."""
+        schema = StructType.fromJson(commit.schema).add(_CHANGE, "string")
+        data = f"{self._home.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", data)
         rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
         return rows.select(*map(as_column, schema.names))
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"change_id={unique_name()}"
+        folder = f"{_CHANGE}={unique_name()}"
         rows.write.partitionBy(*self.split_by).parquet(f"{self._home.path}/data/{folder}")
         return folder
 
@@ -175,7 +179,7 @@ class MonthlyTable(StoredTable):
         for folder in commit.folders[1:]:
             replaced = self._between(*commit.notes[folder])
             rows = rows.where(~replaced).union(self._scan(commit, folder))
-        return rows
+        return rows.drop(_CHANGE)
 
     def _write(self, rows: DataFrame) -> str:
         # Rebalancing gives a small month one file, and spreads a large one over many tasks.
@@ -240,15 +244,17 @@ class KeyedTable(StoredTable):
         def of_wanted(rows: DataFrame) -> DataFrame:
             return rows if wanted is None else rows.join(wanted, self.keys, "left_semi")
 
-        oldest, *later = (self._scan(commit, folder) for folder in commit.folders)
-        columns = [name for name in oldest.columns if name != "_cleared"]
+        first, *later = commit.folders
+        oldest = of_wanted(self._scan(commit, first))
+        columns = [name for name in StructType.fromJson(commit.schema).names if name != "_cleared"]
         if not later:
-            return of_wanted(oldest).select(columns)
-        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(later)))
-        changes = of_wanted(reduce(DataFrame.union, aged))
-        recency = F.rank().over(Window.partitionBy(*self.keys).orderBy("_age"))
+            return oldest.select(columns)
+        changes = of_wanted(self._scan(commit, *later))
+        newest_first = [folder.removeprefix(f"{_CHANGE}=") for folder in reversed(later)]
+        age = F.array_position(constant(newest_first, "array<string>"), F.col(_CHANGE))
+        recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(age))
         changed = changes.withColumn("_recency", recency).where("_recency = 1 AND NOT _cleared")
-        unchanged = of_wanted(oldest).join(changes, self.keys, "left_anti")
+        unchanged = oldest.join(changes, self.keys, "left_anti")
         return unchanged.select(columns).union(changed.select(columns))
 
 
