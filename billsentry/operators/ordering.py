@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions.columns import constant
-from billsentry.operators.skew import HotKeys
 from billsentry.storage.scratch import cached, materialize
 
 ROWS_PER_BLOCK = 10_000
@@ -45,19 +44,14 @@ def with_predecessor(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    hot: HotKeys,
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add ``predecessor``: the row before in its group, as a struct; null for a group's first.
 
-    Without ``hot`` groups this is a window per group. With them, all rows are numbered and cut into
-    blocks of equal size. Each block borrows the last row of the one before it, so that no window
-    ever holds more than one block.
+    All rows are numbered and cut into blocks of equal size. Each block borrows the last row of the
+    one before it, so that no window ever holds more than one block, however large a group is.
     """
     before = F.lag(F.struct(*rows.columns))
-    if not hot:
-        in_group = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumn("predecessor", before.over(in_group))
     own_block = F.floor(F.col("_number") / rows_per_block)
     successors_block = F.floor((F.col("_number") + 1) / rows_per_block)
     in_block = Window.partitionBy("_block", *group).orderBy("_number")

@@ -1,58 +1,42 @@
-"""Keeping tasks even, also when one vendor or invoice id holds a large share of the rows."""
+"""Keeping tasks even, also when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.columns import constant, count_up_to
+from billsentry.functions.columns import count_up_to
+from billsentry.session import shuffle_partitions
 from billsentry.storage.scratch import materialize
 
-# Session settings: the rows of one key that a task is expected to take, and the input size below
-# which no key can be large enough to look for.
+# A session setting: the rows of one key that a task is expected to take.
 ROWS_PER_TASK = "spark.billsentry.skew.rowsPerTask"
-MIN_INPUT_BYTES = "spark.billsentry.skew.minInputBytes"
-_DEFAULTS = {ROWS_PER_TASK: 500_000, MIN_INPUT_BYTES: 16 * 1024 * 1024}
 
-# Only so many of the largest keys are salted. Any other holds under a thousandth of the rows and is
-# joined in the ordinary way, where adaptive execution may still split it.
-MAX_HOT_KEYS = 1000
+_DEFAULT_ROWS_PER_TASK = 500_000
 _SAMPLED_ROWS_PER_TASK = 50
 
-# The hashes of the keys that have too many rows for one task, and how many tasks each needs.
-HotKeys = Mapping[int, int]
+# More tasks than any stage has. Where the hot rows would fill them all, each task takes more rows.
+_TASKS_IN_A_STAGE = 1 << 20
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by the key, for a stage that does much work on few bytes.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys, for a stage that does much work on few bytes.
 
     Adaptive execution merges partitions by their bytes, which would leave such a stage short of
-    tasks. So the session's full number of partitions is kept, or for a small input one per core.
+    tasks. So the session's full number of partitions is kept.
     """
-    spark = rows.sparkSession
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores if cores < partitions and _is_small(rows) else partitions, key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotKeys:
-    """Find the hot values of the key columns in a sample. A small input is not even read.
-
-    ``fan_out`` is the number of rows that a join may make of each row.
-    """
-    if _is_small(rows, fan_out):
-        return {}
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK * fan_out / _setting(rows, ROWS_PER_TASK))
-    row_count = (F.count("*") * fan_out / fraction).alias("row_count")
-    return _largest(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(row_count), keys)
-
-
-def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
-    """Whether a row's key is one of the hot ones."""
-    return F.xxhash64(*keys).isin(list(hot))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that a sample shows to be too large for one task, and the ``_tasks`` each needs."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / _rows_per_task(rows))
+    row_count = (F.count("*") / fraction).alias("row_count")
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(row_count)
+    # Written down, because both sides of a join must see the same sample.
+    return _too_large(materialize(counts.where(F.col("row_count") > _rows_per_task(rows))), keys)
 
 
 def salted_join(
@@ -60,7 +44,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, with the rows of each hot key spread over many tasks.
 
@@ -70,20 +54,12 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    if any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
-        raise ValueError(f"{keys} need the same types on both sides, or they would hash apart")
-    if hot is None:
-        hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    tasks_by_hash = F.map_from_arrays(
-        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
-    )
-    tasks = F.when(is_hot(keys, hot), tasks_by_hash[F.xxhash64(*keys)]).otherwise(1)
+    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
+    tasks = F.coalesce("_tasks", F.lit(1))
     # Unlike a random salt, the input partition is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-    repeated = lookup.withColumn("_salt", count_up_to(tasks - 1))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.spark_partition_id() % tasks)
+    repeated = lookup.join(hot, list(keys), "left").withColumn("_salt", count_up_to(tasks - 1))
+    return salted.drop("_tasks").join(repeated.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_back(
@@ -93,27 +69,26 @@ def join_back(
 
     The hot keys are read off the summary, so the rows need not be scanned for a sample.
     """
-    if _is_small(rows):
-        return salted_join(rows, summary.drop("row_count"), keys, how, hot={})
     summary = materialize(summary)
-    return salted_join(rows, summary.drop("row_count"), keys, how, _largest(summary, keys))
+    return salted_join(rows, summary.drop("row_count"), keys, how, _too_large(summary, keys))
 
 
-def _largest(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
-    rows_per_task = _setting(counts, ROWS_PER_TASK)
-    largest = (
-        counts.where(F.col("row_count") > rows_per_task)
-        .orderBy(F.desc("row_count"))
-        .select(F.xxhash64(*keys), F.ceil(F.col("row_count") / rows_per_task))
-    )
-    return dict(largest.take(MAX_HOT_KEYS))
-
+def _too_large(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key with more rows than a task takes.
 
-def _is_small(rows: DataFrame, fan_out: int = 1) -> bool:
-    """Goes by the size that ``explain("cost")`` shows, for which PySpark has no other accessor."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) * fan_out < _setting(rows, MIN_INPUT_BYTES)
+    Each fills a task, so there are fewer than ``_TASKS_IN_A_STAGE``: few enough to broadcast.
+    """
+    rows_per_task, row_count = _rows_per_task(counts), F.col("row_count")
+    large = counts.where(row_count > rows_per_task)
+    even_share = large.agg(F.sum(row_count) / _TASKS_IN_A_STAGE).scalar()
+    tasks = F.ceil(row_count / F.greatest(even_share, F.lit(rows_per_task))).cast("int")
+    return (
+        large.withColumn("_tasks", tasks)
+        .where(F.col("_tasks") > 1)
+        .groupBy(*keys)
+        .agg(F.max("_tasks").alias("_tasks"))
+    )
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.columns import stacked
 from billsentry.functions.text import is_filled
-from billsentry.operators.skew import HotKeys, salted_join
+from billsentry.operators.skew import salted_join
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ def surviving_ids(merges: DataFrame) -> DataFrame:
 
 
 def with_surviving_ids(
-    rows: DataFrame, survivors: DataFrame, hot: HotKeys | None = None
+    rows: DataFrame, survivors: DataFrame, hot: DataFrame | None = None
 ) -> DataFrame:
     """The rows with each vendor id replaced by its ``surviving_vendor_id``; other ids stay."""
     survivor = F.col("surviving_vendor_id")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from billsentry.functions.columns import all_of
 from billsentry.functions.money import ratio_half_even, total_of
 from billsentry.operators.ordering import with_predecessor
-from billsentry.operators.skew import hot_keys
 from billsentry.sources.schemas import VENDOR
 
 
@@ -25,9 +24,8 @@ def double_billing_suspects(invoices: DataFrame, within_days: int = 6) -> DataFr
     bills = charges.groupBy(*same_price, "invoice_id").agg(
         F.min("invoice_date").alias("invoice_date")
     )
-    hot_prices = hot_keys(charges, same_price)
     return (
-        with_predecessor(bills, same_price, ["invoice_date", "invoice_id"], hot_prices)
+        with_predecessor(bills, same_price, ["invoice_date", "invoice_id"])
         .select(
             *bills.columns,
             F.col("predecessor.invoice_id").alias("earlier_invoice_id"),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions.columns import stacked
 from billsentry.functions.money import total_of
 from billsentry.functions.periods import month_start
-from billsentry.operators.skew import hot_keys, is_hot, join_back, salted_join
+from billsentry.operators.skew import hot_keys, join_back, salted_join
 from billsentry.operators.timeline import by_month, vendor_months
 from billsentry.operators.vendor_rules import in_spike_month
 from billsentry.settings import STANDARD, RuleSettings
@@ -18,7 +21,9 @@ from billsentry.storage.scratch import materialize
 PRODUCT = "canonical_line_item_id"
 
 _AMOUNTS = ("item_amount", "previous_amount")
-_PRODUCTS_ON_A_LARGE_INVOICE = 1000
+
+# An id that is billed once serves its own month's increase and the next month's, and no more.
+_USES_OF_AN_OWN_ID = 2
 
 
 def costliest_products(
@@ -26,26 +31,28 @@ def costliest_products(
 ) -> DataFrame:
     """The ``top`` products of each large increase, beside their cost in the month before.
 
-    A month's lines are those of all ids on its invoices. Where one id stands on the invoices of
-    very many vendor-months, pairing each of them with each of its products is avoided; see
-    ``_from_shared_ids``.
+    A month's lines are those of all ids on its invoices. The lines are read once, and only those
+    of such ids are summed. Where one id stands on the invoices of several vendor-months, pairing
+    each of them with each of its products is avoided; see ``_from_shared_ids``.
     """
     involved = materialize(_ids_around_spikes(invoices, settings))
-    costs = (
-        lines.where(F.col("total_amount").isNotNull())
+    uses = involved.groupBy("invoice_id").agg(F.count("*").alias("row_count"))
+    priced = lines.where(F.col("total_amount").isNotNull())
+    # Adaptive execution splits a hot id here, so the lines need no second scan for a sample.
+    costs = materialize(
+        priced.join(materialize(uses.select("invoice_id")), "invoice_id", "left_semi")
         .groupBy("invoice_id", PRODUCT)
         .agg(F.sum("total_amount").alias("amount"))
     )
-    shared_ids = hot_keys(involved, ["invoice_id"], fan_out=_PRODUCTS_ON_A_LARGE_INVOICE)
-    is_shared = is_hot(["invoice_id"], shared_ids)
-    sums = _product_sums(involved.where(~is_shared), costs, *VENDOR_MONTH)
-    if shared_ids:
-        own = materialize(sums)
-        sums = (
-            own.unionByName(_from_shared_ids(involved.where(is_shared), costs, own, top))
-            .groupBy(*VENDOR_MONTH, PRODUCT)
-            .agg(*(total_of(name).alias(name) for name in _AMOUNTS))
-        )
+    sharing = uses.withColumn("is_shared", F.col("row_count") > _USES_OF_AN_OWN_ID)
+    marked = join_back(involved, sharing, ["invoice_id"])
+    summed = partial(_product_sums, costs, hot_keys(costs, ["invoice_id"]))
+    own = materialize(summed(marked.where(~F.col("is_shared")), *VENDOR_MONTH))
+    sums = (
+        own.unionByName(_from_shared_ids(marked.where("is_shared"), summed, own, top))
+        .groupBy(*VENDOR_MONTH, PRODUCT)
+        .agg(*(total_of(name).alias(name) for name in _AMOUNTS))
+    )
     return (
         sums.where(F.col("item_amount").isNotNull())
         .withColumn("item_rank", _rank_within(*VENDOR_MONTH))
@@ -72,11 +79,11 @@ def _ids_around_spikes(invoices: DataFrame, settings: RuleSettings) -> DataFrame
     return billed.select(*VENDOR_MONTH, "invoice_id", "in_spike").distinct()
 
 
-def _product_sums(ids: DataFrame, costs: DataFrame, *keys: str) -> DataFrame:
+def _product_sums(costs: DataFrame, large_ids: DataFrame, ids: DataFrame, *keys: str) -> DataFrame:
     """Both ``_AMOUNTS`` per key and product. The first is null if only the month before has it."""
     in_spike, amount = F.col("in_spike"), F.col("amount")
     return (
-        ids.join(costs, "invoice_id")
+        salted_join(costs, ids, ["invoice_id"], hot=large_ids)
         .groupBy(*keys, PRODUCT)
         .agg(
             total_of(F.when(in_spike, amount)).alias("item_amount"),
@@ -85,19 +92,21 @@ def _product_sums(ids: DataFrame, costs: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _from_shared_ids(shared: DataFrame, costs: DataFrame, own: DataFrame, top: int) -> DataFrame:
+def _from_shared_ids(
+    shared: DataFrame, summed: Callable[..., DataFrame], own: DataFrame, top: int
+) -> DataFrame:
     """What shared ids add to a vendor-month, for every product that could be among its ``top``.
 
     The shared ids of a vendor-month are its *basket*, and each distinct basket is summed once. If
     the month has k products of its ``own``, only these can change places. So its leaders are among
     those k and the first k + ``top`` of the basket, and leaving out the rest changes nothing.
     """
-    basket = F.sort_array(F.collect_list(F.struct("invoice_id", "in_spike"))).alias("basket")
-    baskets = shared.groupBy(*VENDOR_MONTH).agg(basket)
-    contents = baskets.select("basket").distinct().select("basket", F.inline("basket"))
-    ranked = materialize(
-        _product_sums(contents, costs, "basket").withColumn("rank", _rank_within("basket"))
-    )
+    shared = materialize(shared)
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "invoice_id", "in_spike")) for half in range(2))
+    baskets = materialize(shared.groupBy(*VENDOR_MONTH).agg(F.array(*halves).alias("basket")))
+    holders = baskets.groupBy("basket").agg(F.min(F.struct(*VENDOR_MONTH)).alias("holder"))
+    contents = shared.join(materialize(holders.select("basket", "holder.*")), list(VENDOR_MONTH))
+    ranked = materialize(summed(contents, "basket").withColumn("rank", _rank_within("basket")))
     own_products = own.select(*VENDOR_MONTH, PRODUCT).join(baskets, list(VENDOR_MONTH))
     last_rank = (F.zeroifnull("count") + top).cast("int")
     leading_ranks = baskets.join(

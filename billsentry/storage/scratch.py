@@ -14,6 +14,9 @@ from billsentry.storage.folders import Folder, unique_name
 # Without this, adaptive execution neither merges nor splits the partitions of a cached result.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Shuffle files otherwise stay on the executors' disks until some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -40,14 +43,16 @@ def temporary_folder(spark: SparkSession) -> str:
     return Folder(spark, scratch_root(spark)).temporary_child()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to the shared folder.
 
     Unlike a cache, the result survives lost executors; unlike a checkpoint, it can be read column
     by column and tells the planner its true size. It lasts until the application ends.
+    ``options`` are those of Spark's Parquet writer.
     """
     path = temporary_folder(rows.sparkSession)
-    rows.write.parquet(path, mode="append")
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.options(**options).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

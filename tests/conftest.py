@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,10 +58,9 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Makes small inputs take the paths of huge ones: salted joins, and nothing broadcast."""
+    """Makes small inputs look huge: their keys count as hot, and no table as small."""
     settings = {
         skew.ROWS_PER_TASK: "10",
-        skew.MIN_INPUT_BYTES: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -10,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 
 from billsentry.operators.findings import ALERT_COLUMNS, RULES, as_alerts
-from billsentry.operators.skew import MIN_INPUT_BYTES, ROWS_PER_TASK
+from billsentry.operators.skew import ROWS_PER_TASK
 from billsentry.plans import alerts, vendors
 from billsentry.plans.invoices import spike_drivers
 from billsentry.plans.invoices_sql import SPIKE_DRIVERS
@@ -95,7 +95,7 @@ def test_products_of_widely_shared_ids_are_ranked_exactly(spark, tmp_path, monke
 
     short_cut = Mock(wraps=spike_products._from_shared_ids)
     monkeypatch.setattr(spike_products, "_from_shared_ids", short_cut)
-    with session_settings(spark, {ROWS_PER_TASK: 20_000, MIN_INPUT_BYTES: 0}):
+    with session_settings(spark, {ROWS_PER_TASK: 20}):
         assert_matches_sql(spike_drivers(spark, data_dir), SPIKE_DRIVERS, data_dir)
     assert short_cut.called
 

@@ -3,17 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from billsentry.operators.ordering import numbered, with_predecessor
-from billsentry.operators.skew import (
-    MIN_INPUT_BYTES,
-    ROWS_PER_TASK,
-    hot_keys,
-    join_back,
-    salted_join,
-    spread_by,
-)
+from billsentry.operators.skew import ROWS_PER_TASK, hot_keys, join_back, salted_join, spread_by
 from billsentry.plans import alerts, estimates, intake, invoices, vendors
 from billsentry.query import queries_of
 from tests.support import plan_of, rows_of, session_settings
@@ -35,20 +29,40 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_only_keys_too_large_for_a_task_are_hot(skewed):
-    (tasks,) = hot_keys(skewed, ["key"]).values()
-    assert tasks == pytest.approx(ROWS / 3 / 300, rel=0.2)
+def whole_plan(query, spark, data_dir):
+    """The plans of a query and of all it writes down on the way, without the lists of hot keys."""
+    plans, write = [], DataFrameWriter.parquet
 
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
 
-def test_a_key_is_hot_sooner_if_each_of_its_rows_will_become_many(skewed):
-    few_rows = skewed.where(F.col("id") < 300)
-    assert hot_keys(few_rows, ["key"]) == {}
-    assert list(hot_keys(few_rows, ["key"], fan_out=30).values()) == [10]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        plans.append(plan_of(query(spark, data_dir)))
+    lines, kept, skipped_from = "\n".join(plans).splitlines(), [], None
+    for line, following in zip(lines, [*lines[1:], ""]):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_from is None or depth <= skipped_from:
+            skipped_from = depth if "BroadcastExchange" in line and "_tasks" in following else None
+        if skipped_from is None:
+            kept.append(line)
+    return "\n".join(kept)
 
 
-def test_a_small_input_is_not_sampled(spark):
-    unreadable = spark.range(10).select(F.raise_error("must not be read").alias("key"))
-    assert hot_keys(unreadable, ["key"]) == {}
+def test_only_keys_too_large_for_a_task_are_hot(skewed):
+    ((key, tasks),) = hot_keys(skewed, ["key"]).collect()
+    assert (key, tasks) == (0, pytest.approx(ROWS / 3 / 300, rel=0.2))
+
+
+def test_every_one_of_thousands_of_hot_keys_is_split(spark, as_on_a_cluster):
+    rows = spark.range(2500 * 30, numPartitions=6).withColumn("key", F.col("id") % 2500)
+    assert rows_of(hot_keys(rows, ["key"])) == [(key, 3) for key in range(2500)]
+    assert salted_join(rows, spark.range(2500).toDF("key"), ["key"]).count() == 2500 * 30
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -76,8 +90,11 @@ def test_joining_a_summary_back_spreads_the_hot_key_without_a_sample(skewed, mon
 def test_a_join_that_salting_would_get_wrong_is_refused(skewed):
     with pytest.raises(ValueError, match="repeated"):
         salted_join(skewed, skewed, ["key"], "full")
-    with pytest.raises(ValueError, match="same types"):
-        salted_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
+
+
+def test_a_salted_join_takes_keys_of_different_types(spark, skewed):
+    lookup = spark.range(5000).select(F.col("id").cast("int").alias("key"))
+    assert salted_join(skewed, lookup, ["key"]).count() == ROWS
 
 
 def test_numbering_is_dense_and_spreads_even_a_group_of_copies(skewed):
@@ -93,25 +110,22 @@ def test_numbers_rest_on_shared_files_and_on_nothing_that_an_executor_holds(spar
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in result.inputFiles())
 
 
-def test_a_small_input_is_spread_over_the_cores_and_a_large_one_over_all_partitions(spark, skewed):
-    assert spread_by(skewed, "key").rdd.getNumPartitions() == TASKS
-    with session_settings(spark, {MIN_INPUT_BYTES: 10**9}):
-        cores = spark.sparkContext.defaultParallelism
-        assert spread_by(skewed, "key").rdd.getNumPartitions() == cores
+def test_a_spread_input_keeps_all_partitions_however_small_it_is(spark, skewed):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert spread_by(skewed, "key").rdd.getNumPartitions() == TASKS
 
 
 def test_predecessors_in_blocks_equal_those_of_a_window(skewed):
-    windowed = with_predecessor(skewed, ["key"], ["id"], hot={})
-    in_blocks = with_predecessor(skewed, ["key"], ["id"], hot_keys(skewed, ["key"]), 100)
-    assert rows_of(in_blocks) == rows_of(windowed)
+    before = F.lag(F.struct("id", "key")).over(Window.partitionBy("key").orderBy("id"))
+    in_blocks = with_predecessor(skewed, ["key"], ["id"], 100)
+    assert rows_of(in_blocks) == rows_of(skewed.withColumn("predecessor", before))
     assert largest_share(in_blocks.where(F.col("predecessor").isNotNull())) < 2 / TASKS
 
 
 @pytest.mark.parametrize("query", queries_of(alerts, estimates, invoices, vendors).values())
 def test_no_plan_pairs_all_rows_uses_one_task_or_runs_python(spark, empty_dir, query):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(query(spark, empty_dir))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Broadcast|Python|Pandas", plan)
+    plan = whole_plan(query, spark, empty_dir)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|BroadcastEx|Python|Pandas", plan)
 
 
 @pytest.mark.parametrize(
@@ -120,9 +134,9 @@ def test_no_plan_pairs_all_rows_uses_one_task_or_runs_python(spark, empty_dir, q
         (alerts.vendor_not_seen_alerts, 1, 2),
         (alerts.large_month_increase_alerts, 1, 2),
         (alerts.missing_month_alerts, 1, 2),
-        (alerts.accrual_alerts, 3, 2),
-        (alerts.alert_findings, 4, 4),
-        (alerts.threshold_sweep, 4, 6),
+        (alerts.accrual_alerts, 3, 3),
+        (alerts.alert_findings, 4, 5),
+        (alerts.threshold_sweep, 4, 7),
         (invoices.invoice_coverage, 2, 1),
         (intake.invoice_line_reconciliation, 2, 1),
         (vendors.vendor_billing_profile, 1, 2),
@@ -130,9 +144,9 @@ def test_no_plan_pairs_all_rows_uses_one_task_or_runs_python(spark, empty_dir, q
     ],
 )
 def test_scans_and_shuffles_of_the_main_plans(spark, awkward_dir, query, scans, shuffles):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(query(spark, awkward_dir))
-    assert (plan.count("FileScan"), plan.count("Exchange ")) == (scans, shuffles)
+    plan = whole_plan(query, spark, awkward_dir)
+    input_scans = [line for line in plan.splitlines() if "FileScan" in line and awkward_dir in line]
+    assert (len(input_scans), plan.count("Exchange ")) == (scans, shuffles)
 
 
 def test_a_rule_computes_only_its_own_part_of_the_timeline(spark, awkward_dir):
