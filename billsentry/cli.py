@@ -9,7 +9,6 @@ from datetime import date
 from billsentry.jobs.alert_files import run_csv_job
 from billsentry.session import build_session
 from billsentry.settings import STANDARD, WHOLE_CALENDAR
-from billsentry.sources.csv_files import CsvDialect
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.output_csv,
         settings=WHOLE_CALENDAR if options.whole_calendar else STANDARD,
         as_of=options.as_of,
-        dialect=CsvDialect(options.escape, options.multiline),
+        escape=options.escape,
         max_files=options.max_files,
     )
 
@@ -40,6 +39,5 @@ def _parser() -> argparse.ArgumentParser:
         help="expect an invoice after three billed months or two billed quarters, in any season",
     )
     add("--escape", default='"', help="what stands before a quote inside quotes (default: a quote)")
-    add("--multiline", action="store_true", help="allow line breaks inside quoted input values")
     add("--max_files", type=int, metavar="N", help="write at most N files, for small outputs")
     return parser

@@ -12,7 +12,7 @@ from billsentry.operators.findings import ALERT_SCHEMA, numbered_alerts
 from billsentry.session import run_together
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.cleaning import accepted, screened_rows, set_aside
-from billsentry.sources.csv_files import CsvDialect, check_output_folder, read_csv, write_csv
+from billsentry.sources.csv_files import check_output_folder, read_csv, write_csv
 from billsentry.sources.schemas import INVOICE, LINE, RecordKind
 from billsentry.sources.uploads import screened_records
 from billsentry.storage.scratch import materialize
@@ -27,21 +27,22 @@ def run_csv_job(
     *,
     settings: RuleSettings = STANDARD,
     as_of: date | None = None,
-    dialect: CsvDialect = CsvDialect(),
+    escape: str = '"',
     max_files: int | None = None,
 ) -> None:
     """Read both CSV inputs, apply every rule, number the alerts and write them as CSV.
 
     Each input is parsed once, into a narrow typed copy that the rules read. Rows that are not clean
-    go to ``rejects_table``. An earlier output stays in place until the new alerts are numbered.
+    go to ``rejects_table``. An earlier output stays in place until the new one is written.
 
     Args:
         as_of: Ignore invoices dated after this day, and raise no alert after it.
+        escape: What stands before a quote inside a quoted input value.
         max_files: Write at most this many files, each by one task and in the order of the ids.
     """
 
     def take_in(path: str, kind: RecordKind) -> DataFrame:
-        raw = read_csv(spark, path, kind.needed, dialect)
+        raw = read_csv(spark, path, kind.needed, escape)
         return materialize(screened_rows(raw, kind, kind.needed))
 
     if output_csv.rstrip("/") in (invoice_csv.rstrip("/"), line_item_csv.rstrip("/")):

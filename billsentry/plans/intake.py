@@ -34,7 +34,7 @@ def invoice_lines_clean(
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every invoice and line that the rules never see, and list them with the reason."""
     folder = output_dir or new_folder(spark, "rejected")
-    listed = ("invoice_id", "received_at", "reason", "bad_columns")
+    listed = ("raw.invoice_id", "raw.received_at", "reason", "bad_columns")
 
     def set_aside(kind: RecordKind) -> DataFrame:
         quarantine = quarantine_table(spark, folder, kind)

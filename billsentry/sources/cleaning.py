@@ -13,7 +13,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.columns import all_of, as_column
+from billsentry.functions.columns import all_of, as_column, named
 from billsentry.functions.text import is_filled
 from billsentry.sources.schemas import RecordKind
 
@@ -34,7 +34,7 @@ def clean_rows(raw: DataFrame, kind: RecordKind) -> DataFrame:
 
 
 def rejected_rows(raw: DataFrame, kind: RecordKind) -> DataFrame:
-    """The other rows with their raw values, their ``bad_columns`` and the ``reason``."""
+    """The other rows with their ``raw`` values, their ``bad_columns`` and the ``reason``."""
     return set_aside(screened_rows(raw, kind, columns=[]))
 
 
@@ -51,7 +51,8 @@ def screened_rows(raw: DataFrame, kind: RecordKind, columns: Sequence[str]) -> D
     filled = _filled_tests(raw, kind)
     complete = all_of(filled.values())
     bad_columns = F.when(complete, _failing(_valid_tests(kind))).otherwise(_failing(filled))
-    evidence = [*map(as_column, raw.columns), bad_columns.alias("bad_columns")]
+    # In a struct of their own, the raw columns may have any names.
+    evidence = named(raw=F.struct(*map(as_column, raw.columns)), bad_columns=bad_columns)
     return screen(raw, kind, complete, columns, evidence)
 
 

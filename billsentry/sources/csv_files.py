@@ -2,58 +2,59 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billsentry.functions.columns import all_of, named
 from billsentry.storage.folders import Folder, unique_name
 
 SUPERSEDED = "_superseded"
+STAGING = "_staging"
 
-
-@dataclass(frozen=True)
-class CsvDialect:
-    """How input files quote their values.
-
-    Attributes:
-        escape: What stands before a quote inside a quoted value: a quote, or a backslash.
-        multiline: Whether quoted values may hold line breaks. Such a file cannot be split, so one
-            task reads it; deliver large inputs as many files. Where its records end in CRLF, Spark
-            reads a CRLF inside a value as LF.
-    """
-
-    escape: str = '"'
-    multiline: bool = False
+_FILE = "_metadata.file_path"
 
 
 def read_csv(
-    spark: SparkSession, path: str, if_empty: Sequence[str], dialect: CsvDialect = CsvDialect()
+    spark: SparkSession, path: str, if_empty: Sequence[str], escape: str = '"'
 ) -> DataFrame:
     """A CSV file, or a folder of files with the same header. Empty fields read as null.
 
+    ``escape`` stands before a quote inside a quoted value: a quote, or a backslash. Quoted values
+    may hold line breaks, which stay as they are. A file that has such a value is put together by
+    one task; all other files are split among many.
+
     Files whose headers differ fail the read instead of being misread by position. Input without
     even a header gives no rows and the columns ``if_empty``.
     """
-    rows = spark.read.csv(
-        path, header=True, enforceSchema=False, escape=dialect.escape, multiLine=dialect.multiline
-    )
-    if rows.columns:
+    rows = spark.read.csv(path, header=True, enforceSchema=False, escape=escape)
+    if not rows.columns:
+        return spark.range(0).select([F.lit(None).cast("string").alias(name) for name in if_empty])
+    lines = spark.read.text(path, lineSep="\n")
+    unfinished = lines.where(F.col("value").contains('"') & _ends_in_quotes(F.col("value"), escape))
+    (files,) = unfinished.agg(F.collect_set(_FILE)).first()
+    if not files:
         return rows
-    return spark.range(0).select([F.lit(None).cast("string").alias(name) for name in if_empty])
+    records = _joined_records(lines.where(F.col(_FILE).isin(files)), escape)
+    in_other_file = ~rows.metadataColumn("_metadata").file_path.isin(files)
+    return rows.where(in_other_file).union(_parsed(records, rows.columns, escape))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of CSV files with headers, in place of an earlier output.
 
-    Nothing is deleted: the files of the earlier output move to ``_superseded`` in the same folder,
-    which Spark's readers skip. ``_SUCCESS`` is absent while the output is incomplete.
+    The new files are written to ``_staging`` in the same folder, so a failed write leaves the
+    earlier output as it is. That then moves to ``_superseded``; nothing is deleted. Spark's readers
+    skip both folders. ``_SUCCESS`` is absent while the files change places.
     """
-    check_output_folder(rows.sparkSession, path)
-    _set_earlier_output_aside(Folder(rows.sparkSession, path))
+    spark = rows.sparkSession
+    check_output_folder(spark, path)
+    output = Folder(spark, path)
+    staged = Folder(spark, Folder(spark, f"{output.path}/{STAGING}").temporary_child())
     rows.write.csv(
-        path,
+        staged.path,
         mode="append",
         header=True,
         escape='"',
@@ -61,6 +62,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    _set_earlier_output_aside(output)
+    for name in sorted(staged.names(), key=lambda name: name == "_SUCCESS"):
+        output.move(f"{staged.path.removeprefix(output.path)[1:]}/{name}", name)
 
 
 def check_output_folder(spark: SparkSession, path: str) -> None:
@@ -70,11 +74,58 @@ def check_output_folder(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not a folder of earlier output: found {name}")
 
 
+def _ends_in_quotes(text: Column, escape: str) -> Column:
+    """Whether the last field of a text is a quoted value that has not been closed."""
+    escaped = '""' if escape == '"' else f"{re.escape(escape)}.?"
+    inside = f'(?:[^"{re.escape(escape)}]++|{escaped})*+'
+    return text.rlike(f'(?s)^(?:(?:"{inside}"|(?!"))[^,]*+,)*+"{inside}\\z')
+
+
+def _joined_records(lines: DataFrame, escape: str) -> DataFrame:
+    """Each file's non-empty ``record``s, with the lines of one joined, and their ``number``.
+
+    A line either settles whether it ends inside quotes, whatever came before, or it keeps or flips
+    that state. So the state is that of the last settling line, flipped as often as has been since.
+    """
+    line = F.col("value")
+    if_outside = _ends_in_quotes(line, escape)
+    if_inside = _ends_in_quotes(F.concat(F.lit('"'), line), escape)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    in_file = Window.partitionBy("file").orderBy("place")
+    settled = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("flips"))
+    state = F.zeroifnull(F.last(settled, ignorenulls=True).over(in_file)) + F.col("flips")
+    ends_before = F.count_if("ends_record").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value"))).value, "\n")
+    return (
+        lines.select("value", *named(file=F.col(_FILE), place=place))
+        .withColumn("flips", F.count_if(if_outside & ~if_inside).over(in_file))
+        .withColumn("ends_record", state % 2 == 0)
+        .withColumn("number", ends_before)
+        .groupBy("file", "number")
+        .agg(*named(place=F.min("place"), record=F.regexp_replace(text, r"\r\z", "")))
+        .where(F.col("record") != "")
+        .withColumn("number", F.row_number().over(in_file))
+    )
+
+
+def _parsed(records: DataFrame, names: Sequence[str], escape: str) -> DataFrame:
+    """The fields of all records but the first of each file, which must hold the given names."""
+    slots = [f"field{place}" for place in range(len(names))]
+    fields = F.from_csv("record", ", ".join(f"{slot} STRING" for slot in slots), {"escape": escape})
+    # Spark gives an unnamed or repeated column a name that ends in its place.
+    fits = (
+        F.nvl(fields[slot], F.lit("_c")).isin(name, name.removesuffix(str(place)))
+        for place, (name, slot) in enumerate(zip(names, slots))
+    )
+    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the others: "), "file"))
+    is_data = F.when(F.col("number") > 1, True).when(all_of(fits), False).otherwise(refusal)
+    return records.where(is_data).select(fields.alias("fields")).select("fields.*")
+
+
 def _set_earlier_output_aside(folder: Folder) -> None:
-    """``_temporary`` goes too: Spark would publish the finished tasks of a killed run from it."""
     archive = f"{SUPERSEDED}/{unique_name()}"
     for name in sorted(folder.names()):
-        if name in ("_SUCCESS", "_temporary") or _is_output_file(name):
+        if name == "_SUCCESS" or _is_output_file(name):
             folder.move(name, f"{archive}/{name}")
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsentry.functions.columns import all_of
+from billsentry.operators.skew import spread_by
 from billsentry.sources.cleaning import VERDICTS, screen
 from billsentry.sources.schemas import RecordKind
 
-# A larger file is cut into blocks of so many lines, which are spread over the cluster.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+# Files are cut into blocks of so many lines, which are spread over the cluster.
 LINES_PER_BLOCK = 2000
 
 # One field and the comma after it. Possessive repeats keep long texts from overflowing the stack.
@@ -71,25 +71,16 @@ def file_audit(files: DataFrame, screened: DataFrame) -> DataFrame:
 def _blocks(files: DataFrame) -> DataFrame:
     """Each file's ``header`` beside a ``block`` of its other lines.
 
-    An ordinary file is one block and stays where it was read. Only the blocks of large files are
-    shuffled, so that no task parses a huge file alone.
+    The files are read once. Their blocks are shuffled, so that no task parses a huge file alone.
     """
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    split = files.withColumn("lines", F.split("csv_text", r"\r?\n"))
-    header, line_count = F.col("lines")[0].alias("header"), F.size("lines")
-    whole = split.where(~is_large).select(
-        "file_id", header, F.slice("lines", 2, line_count).alias("block")
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+    cut = (
+        files.withColumn("lines", F.split("csv_text", r"\r?\n"))
+        .select("file_id", F.col("lines")[0].alias("header"), blocks.alias("blocks"))
+        .select("file_id", "header", F.posexplode_outer("blocks").alias("number", "block"))
     )
-    starts = F.sequence(F.lit(2), F.greatest(line_count, F.lit(2)), F.lit(LINES_PER_BLOCK))
-    block = F.slice("lines", F.col("start"), LINES_PER_BLOCK).alias("block")
-    spread = (
-        split.where(is_large)
-        .withColumn("start", F.explode(starts))
-        .select("file_id", header, block, "start")
-        .repartition("file_id", "start")
-        .drop("start")
-    )
-    return whole.union(spread)
+    return spread_by(cut, "file_id", "number").drop("number")
 
 
 def _fields(line: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from billsentry import cli
 from billsentry.jobs.alert_files import read_alerts_csv, rejects_table, run_csv_job
 from billsentry.operators.findings import ALERT_COLUMNS, ALERT_TYPES
+from billsentry.sources.csv_files import read_csv, write_csv
 from billsentry.sources.schemas import INVOICE, LINE, VENDOR
 from tests import by_hand
 from tests.awkward import awkward_tables
@@ -78,19 +79,44 @@ def test_awkward_input_gives_the_alerts_worked_out_by_hand(spark, run, output):
     ]
 
 
-def test_any_character_in_an_id_survives(spark, run, output):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_character_in_an_id_survives(spark, run, output, line_end):
     # Made-up ids, as hostile to CSV as they can be.
     vendors = [" a ", "\tb", "c\nd", "e\r\nf", "g\r", "#", '"', "\\", '\\"', ",", "\ufeff", '""']
     invoices = [row for vendor in vendors for row in invoices_on(vendor, "2020-01-01 2021-01-01")]
-    alerts = run(as_csv(invoices, line_end="\n"), SOME_LINES, "--multiline")
+    alerts = run(as_csv(invoices, line_end))
     expected = sorted((f"{vendor}/2021-01-01", vendor) for vendor in vendors)
     assert sorted(tuple(alert[-2:]) for alert in alerts) == expected
     assert rows_of(read_alerts_csv(spark, str(output)), "invoice_id", VENDOR) == expected
 
 
-def test_in_a_file_with_crlf_endings_a_crlf_inside_a_value_becomes_lf(run):
-    alerts = run(invoices_on("a\r\nb", "2020-01-01 2021-01-01"), SOME_LINES, "--multiline")
-    assert [alert[6] for alert in alerts] == ["a\nb"]
+def test_files_with_and_without_quoted_line_breaks_are_read_together(spark, tmp_path):
+    write_input(tmp_path / "plain.csv", 'a,b\n1,"x, ""y"""\n')
+    write_input(tmp_path / "broken.csv", 'a,b\r\n2,5" disk\r\n\r\n3,"\r\n\n""\n,\r"\r\n"4\n"')
+    assert rows_of(read_csv(spark, str(tmp_path), [])) == [
+        ("1", 'x, "y"'),
+        ("2", '5" disk'),
+        ("3", '\r\n\n"\n,\r'),
+        ("4\n", None),
+    ]
+    write_input(tmp_path / "swapped.csv", 'b,a\n"\n",1')
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), []).collect()
+
+
+def test_extra_columns_may_have_any_names(spark, run, output):
+    extras = dict.fromkeys(["reason", "bad_columns", "verdict", "rejected", "raw"], "x")
+    rows = [row | extras for row in invoices_on("V", "2020-01-01 2021-01-01 never")]
+    assert [alert[1] for alert in run(rows)] == ["2021-01-01"]
+    rejects = rejects_table(spark, str(output), INVOICE).read()
+    assert rows_of(rejects, "reason", "raw.reason") == [("malformed", "x")]
+
+
+def test_a_write_that_fails_leaves_the_earlier_output(spark, run, output):
+    first = run(invoices_on("V", "2020-01-01 2021-01-01"))
+    with pytest.raises(Exception, match="lost"):
+        write_csv(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost'))"), str(output))
+    assert written_alerts(output) == first and (output / "_SUCCESS").exists()
 
 
 def test_a_gap_in_any_column_drops_the_row(run):
