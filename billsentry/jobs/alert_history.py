@@ -13,7 +13,8 @@ from billsentry.storage.tables import KeyedTable, Step
 # What makes an alert the same one from run to run, whatever its text says.
 ALERT_IDENTITY = ["rule_name", VENDOR, "alert_date", "invoice_id"]
 
-_SCHEMA = f"alert_id BIGINT, rule_name STRING, {ALERT_SCHEMA}, status STRING, changed_by STRING"
+_SCHEMA = f"""alert_id BIGINT, rule_name STRING, {ALERT_SCHEMA}, status STRING, changed_by STRING,
+    merge_number INT"""
 
 
 class AlertHistory:
@@ -26,21 +27,26 @@ class AlertHistory:
         self.table = KeyedTable(spark, path, ["alert_id"], _SCHEMA)
 
     def merge(self, findings: DataFrame, run: str) -> None:
-        """Merge all findings of a run in, unless a run of that name has been merged before.
+        """Merge all findings of a run in, unless that run has been merged with the same ones.
 
         Alerts not seen before get greater ids than all stored ones.
         """
-        if self.table.includes(Step(run)):
+        findings = materialize(findings.distinct())
+        step, number = Step.of(run, findings), self._merges_so_far() + 1
+        if self.table.includes(step):
             return
-        stored = self.table.read().drop("changed_by")
-        raised = daily(materialize(findings.distinct()))
+        stored, raised = self.table.read().drop("changed_by", "merge_number"), daily(findings)
         current = with_texts(raised)
         unseen = current.join(stored, ALERT_IDENTITY, "left_anti").select(raised.columns)
         next_id = stored.agg(F.coalesce(F.max("alert_id") + 1, F.lit(0))).first()[0]
         added = with_texts(with_alert_ids(unseen, next_id)).withColumn("status", F.lit("new"))
         changes = _revised(stored, current).union(added.select(stored.columns))
-        changes = changes.withColumn("changed_by", F.lit(run))
-        self.table.upsert(changes, Step(run), notes={"last_run": run})
+        changes = changes.withColumns({"changed_by": F.lit(run), "merge_number": F.lit(number)})
+        self.table.upsert(changes, step, notes={"merges": number})
+
+    def is_empty(self) -> bool:
+        """Whether no run has been merged yet."""
+        return not self._merges_so_far()
 
     def read(self) -> DataFrame:
         """All alerts, with the ``status`` that the last run has left them in.
@@ -48,10 +54,14 @@ class AlertHistory:
         That is ``new``, ``unchanged``, ``updated`` (its text), ``withdrawn``, or ``reopened`` after
         having been withdrawn.
         """
-        status, last_run = F.col("status"), self.table.latest().notes.get("last_run")
-        still_holds = (F.col("changed_by") == last_run) | (status == "withdrawn")
+        status = F.col("status")
+        still_holds = (F.col("merge_number") == self._merges_so_far()) | (status == "withdrawn")
         current_status = F.when(still_holds, status).otherwise("unchanged")
-        return self.table.read().withColumn("status", current_status).drop("changed_by")
+        current = self.table.read().withColumn("status", current_status)
+        return current.drop("changed_by", "merge_number")
+
+    def _merges_so_far(self) -> int:
+        return self.table.latest().notes.get("merges", 0)
 
 
 def _revised(stored: DataFrame, current: DataFrame) -> DataFrame:

@@ -8,26 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from billsentry.functions.periods import month_start
 from billsentry.operators.findings import ALERT_COLUMNS, as_alerts, numbered_alerts
+from billsentry.storage.scratch import cached
 from billsentry.storage.tables import MonthlyTable, Step
 
+_PUBLISHED = "published"
+
 
 def monthly_alerts_table(spark: SparkSession, path: str) -> MonthlyTable:
     """The table at ``path``, split by ``alert_month``."""
     return MonthlyTable(spark, path, "alert_month")
 
 
-def publish_alerts(table: MonthlyTable, findings: DataFrame, run: str) -> None:
+def publish_alerts(table: MonthlyTable, findings: DataFrame) -> None:
     """Make the numbered alerts of a run the whole table.
 
     Readers see the earlier table until the new one is complete. Restarting a stopped run gives the
-    ids that it would have given; restarting a finished one does nothing.
+    ids that it would have given; repeating a finished one with the same findings does nothing.
     """
-    if not table.includes(Step(run)):
-        table.replace(numbered_alerts(findings, [*ALERT_COLUMNS, _alert_month()]), Step(run))
+    with cached(findings):
+        step = Step.of(_PUBLISHED, findings)
+        if not table.includes(step):
+            table.replace(numbered_alerts(findings, [*ALERT_COLUMNS, _alert_month()]), step)
 
 
 def store_alerts(table: MonthlyTable, findings: DataFrame, run: str) -> None:
-    """Like ``publish_alerts`` without ids, so that single months can be backfilled later."""
+    """Store a named run once and without ids, so that single months can be backfilled later."""
     table.replace(as_alerts(findings, [_alert_month(), *ALERT_COLUMNS]), Step(run))
 
 

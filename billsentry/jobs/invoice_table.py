@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billsentry.operators.corrections import (
     VERSION_COLUMNS,
@@ -32,9 +33,30 @@ class InvoiceTable:
         """Store the last delivered row of each id, unless the table has been started before."""
         self.versions.replace(delivered_versions(invoices), Step("start"))
 
+    def take_in(self, invoices: DataFrame) -> None:
+        """Like ``start_from``, and on a later call store the ids delivered anew or revised since.
+
+        An id that has been corrected keeps its correction.
+        """
+        step = Step.of("start", invoices)
+        if self.versions.includes(step):
+            return
+        delivered = delivered_versions(invoices)
+        if self.versions.includes(Step("start")):
+            stored = self.versions.read()
+            corrected = stored.where(F.col("correction_id").isNotNull())
+            delivered = delivered.subtract(stored).join(corrected, "invoice_id", "left_anti")
+        self.versions.upsert(delivered, step)
+
     def merge(self, corrections: DataFrame, step: Step) -> None:
-        """Apply the inserts, updates and voids of a feed, and quarantine its unusable rows."""
-        self.apply(corrections, self.changes_from(corrections), step)
+        """Apply the inserts, updates and voids of a feed, and quarantine its new unusable rows."""
+        if self.versions.includes(step) and self.rejected.includes(step):
+            return
+        changes = self.changes_from(corrections)
+        if self.rejected.latest().version:
+            known = self.rejected.read().select("correction_id")
+            corrections = corrections.join(known, "correction_id", "left_anti")
+        self.apply(corrections, changes, step)
 
     def changes_from(self, corrections: DataFrame) -> DataFrame:
         """The versions that a feed would store, each with the one that it has ``replaced``."""

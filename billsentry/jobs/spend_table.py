@@ -11,17 +11,21 @@ from billsentry.sources.schemas import VENDOR, VENDOR_MONTH
 from billsentry.storage.scratch import cached, materialize
 from billsentry.storage.tables import KeyedTable, Step
 
-_SCHEMA = f"""{VENDOR} STRING, invoice_month DATE, spend {TOTAL_TYPE}, invoice_count BIGINT,
-    first_invoice_date DATE, delivery_count BIGINT"""
+_SHARE = f"spend {TOTAL_TYPE}, invoice_count BIGINT, first_invoice_date DATE"
+_SCHEMA = f"""{VENDOR} STRING, invoice_month DATE, {_SHARE}, delivery_count BIGINT,
+    shares ARRAY<STRUCT<delivery STRING, {_SHARE}>>"""
 
 
 def vendor_month_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table at ``path``, with one row per vendor and month."""
+    """The table at ``path``: per vendor and month its totals, and each delivery's ``shares``."""
     return KeyedTable(spark, path, VENDOR_MONTH, _SCHEMA)
 
 
 def apply_delivery(table: KeyedTable, invoices: DataFrame, delivery: str) -> None:
-    """Add a named delivery to the months that it touches. A name is only ever applied once."""
+    """Add a named delivery to the months that it touches.
+
+    A delivery that comes again changes nothing; with other rows, it replaces its earlier share.
+    """
     with cached(month_totals(invoices)) as totals:
         _add_totals(table, totals, delivery)
 
@@ -38,15 +42,24 @@ def apply_yearly_deliveries(table: KeyedTable, invoices: DataFrame) -> None:
 
 
 def _add_totals(table: KeyedTable, totals: DataFrame, delivery: str) -> None:
+    step, touched = Step.of(delivery, totals), totals.select(*VENDOR_MONTH)
+    if table.includes(step):
+        return
+    if table.includes(Step(delivery)):
+        earlier = table.read().where(F.array_contains("shares.delivery", delivery))
+        touched = materialize(touched.union(earlier.select(*VENDOR_MONTH)).distinct())
+    stored_shares = table.lookup(touched).select(*VENDOR_MONTH, F.inline("shares"))
+    share = F.struct("delivery", "spend", "invoice_count", "first_invoice_date")
     merged = (
-        totals.withColumn("delivery_count", F.lit(1))
-        .unionByName(table.lookup(totals))
+        totals.withColumn("delivery", F.lit(delivery))
+        .unionByName(stored_shares.where(F.col("delivery") != delivery))
         .groupBy(*VENDOR_MONTH)
         .agg(
             total_of("spend").alias("spend"),
             F.sum("invoice_count").alias("invoice_count"),
             F.min("first_invoice_date").alias("first_invoice_date"),
-            F.sum("delivery_count").alias("delivery_count"),
+            F.count("*").alias("delivery_count"),
+            F.collect_list(share).alias("shares"),
         )
     )
-    table.upsert(merged, Step(delivery))
+    table.upsert(merged, step, clear=touched)

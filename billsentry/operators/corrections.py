@@ -31,17 +31,21 @@ def delivered_versions(invoices: DataFrame) -> DataFrame:
     )
 
 
-def corrected_versions(corrections: DataFrame) -> DataFrame:
-    """Per invoice id, the version that its last usable correction asks for."""
-    usable = corrections.where(_fault().isNull()).select(
+def usable_corrections(corrections: DataFrame) -> DataFrame:
+    """The version that each usable correction asks for."""
+    return corrections.where(_fault().isNull()).select(
         *INVOICE.ids,
         *(text_format.parse(name).alias(name) for name, text_format in INVOICE.checked.items()),
         "changed_at",
         "correction_id",
         (F.col("change_type") == "void").alias("voided"),
     )
-    last = _greatest_per_invoice(usable, ["changed_at", "correction_id", "voided", *_VALUES])
-    return last.select(*VERSION_COLUMNS)
+
+
+def corrected_versions(corrections: DataFrame) -> DataFrame:
+    """Per invoice id, the version that its last usable correction asks for."""
+    order = ["changed_at", "correction_id", "voided", *_VALUES]
+    return _greatest_per_invoice(usable_corrections(corrections), order).select(*VERSION_COLUMNS)
 
 
 def unusable_corrections(corrections: DataFrame) -> DataFrame:

@@ -97,6 +97,8 @@ EVIDENCE = {
     "usual_day": "int",
 }
 FINDING_COLUMNS = ("rule_name", VENDOR, "alert_day", "day_count", "invoice_id", *EVIDENCE)
+FINDING_SCHEMA = f"""rule_name STRING, {VENDOR} STRING, alert_day DATE, day_count INT,
+    invoice_id STRING, {", ".join(map(" ".join, EVIDENCE.items()))}"""
 ALERT_COLUMNS = ("alert_date", "alert_text", "alert_type", "alert_location", "invoice_id", VENDOR)
 ALERT_SCHEMA = ", ".join(f"{name} STRING" for name in ALERT_COLUMNS)
 

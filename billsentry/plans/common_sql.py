@@ -93,13 +93,15 @@ DELIVERED_INVOICES = f"""
     QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY received_at DESC, invoice_date DESC,
         period_end_date DESC, total_amount DESC, canonical_vendor_id DESC) = 1"""
 
+USABLE_CORRECTIONS = f"""
+    FROM ({typed_invoices("invoice_corrections", "invoice_id", "canonical_vendor_id")})
+    WHERE change_type = 'upsert'
+    UNION ALL BY NAME
+    SELECT invoice_id, change_type, changed_at, correction_id FROM invoice_corrections
+    WHERE change_type = 'void' AND invoice_id <> ''"""
+
 CORRECTED_INVOICES = f"""
-    WITH usable AS (
-        FROM ({typed_invoices("invoice_corrections", "invoice_id", "canonical_vendor_id")})
-        WHERE change_type = 'upsert'
-        UNION ALL BY NAME
-        SELECT invoice_id, change_type, changed_at, correction_id FROM invoice_corrections
-        WHERE change_type = 'void' AND invoice_id <> ''),
+    WITH usable AS ({USABLE_CORRECTIONS}),
     deciding AS (
         SELECT * FROM usable QUALIFY row_number() OVER (
             PARTITION BY invoice_id ORDER BY changed_at DESC, correction_id DESC) = 1)

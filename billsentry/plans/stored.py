@@ -1,6 +1,7 @@
 """Tables that are stored and then changed. Each query returns its table as it ends up.
 
-Calling one again with the same ``output_dir`` goes on where an earlier call stopped.
+Calling one again with the same ``output_dir`` goes on where an earlier call stopped, and takes in
+the rows that are new since. With unchanged input it writes nothing.
 """
 
 from __future__ import annotations
@@ -16,21 +17,22 @@ from billsentry.jobs.alert_tables import (
     publish_alerts,
     store_alerts,
 )
+from billsentry.jobs.invoice_history import update_history
 from billsentry.jobs.invoice_table import InvoiceTable
 from billsentry.jobs.spend_table import apply_yearly_deliveries, vendor_month_table
 from billsentry.operators.alerts import all_findings, received_before
 from billsentry.plans.alerts import alert_findings
 from billsentry.sources.tables import read_invoices, read_lines, read_table
 from billsentry.storage.scratch import new_folder
-from billsentry.storage.tables import Step
+from billsentry.storage.tables import Step, StoredTable
 
 
 def alerts_table_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str = "all-rows"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish all alerts, numbered, as a table split by month. Each new run needs a new name."""
+    """Publish all alerts, numbered, as a table split by month."""
     table = monthly_alerts_table(spark, output_dir or new_folder(spark, "published-alerts"))
-    publish_alerts(table, alert_findings(spark, data_dir), run)
+    publish_alerts(table, alert_findings(spark, data_dir))
     return table.read()
 
 
@@ -42,7 +44,8 @@ def alerts_incremental_merge(
 ) -> DataFrame:
     """Store the alerts for what had arrived before a day, then merge in those for all rows."""
     table = AlertHistory(spark, output_dir or new_folder(spark, "merged-alerts"))
-    table.merge(_findings_known_on(spark, data_dir, first_run_on), f"before-{first_run_on}")
+    if table.is_empty():
+        table.merge(_findings_known_on(spark, data_dir, first_run_on), f"before-{first_run_on}")
     table.merge(alert_findings(spark, data_dir), "all-rows")
     return table.read()
 
@@ -63,12 +66,23 @@ def alerts_backfill(
 
 
 def invoice_corrections_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: str = "corrections"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per invoice id and merge the corrections in. Each new feed needs a new name."""
+    """Store one row per invoice id and merge the corrections in."""
     table = InvoiceTable(spark, output_dir or new_folder(spark, "current-invoices"))
-    table.start_from(read_invoices(spark, data_dir))
-    table.merge(read_table(spark, data_dir, "invoice_corrections"), Step(feed))
+    corrections = read_table(spark, data_dir, "invoice_corrections")
+    table.take_in(read_invoices(spark, data_dir))
+    table.merge(corrections, Step.of("corrections", corrections))
+    return table.read()
+
+
+def invoice_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of every invoice, with the time during which it held."""
+    table = StoredTable(spark, output_dir or new_folder(spark, "invoice-history"))
+    corrections = read_table(spark, data_dir, "invoice_corrections")
+    update_history(table, read_invoices(spark, data_dir), corrections)
     return table.read()
 
 
@@ -78,7 +92,7 @@ def monthly_spend_incremental(
     """Build the vendor-month table from one delivery per year of arrival."""
     table = vendor_month_table(spark, output_dir or new_folder(spark, "monthly-spend"))
     apply_yearly_deliveries(table, read_invoices(spark, data_dir))
-    return table.read()
+    return table.read().drop("shares")
 
 
 def _findings_known_on(spark: SparkSession, data_dir: str, day: date) -> DataFrame:

@@ -4,7 +4,9 @@ from billsentry.plans.common_sql import (
     ALERT_VALUES,
     CLEAN_INVOICES,
     CORRECTED_INVOICES,
+    INVOICE_VALUES,
     STANDARD_ALERTS,
+    USABLE_CORRECTIONS,
     alerts_received_before,
     numbered,
 )
@@ -40,6 +42,28 @@ ALERTS_BACKFILL = f"""
 
 INVOICE_CORRECTIONS_MERGE = CORRECTED_INVOICES
 
+_VALUES = "invoice_date, period_end_date, total_amount, canonical_vendor_id"
+INVOICE_VERSION_HISTORY = f"""
+    WITH usable AS ({USABLE_CORRECTIONS}),
+    events AS (
+        SELECT {INVOICE_VALUES}, changed_at AS valid_from, correction_id FROM usable
+        UNION ALL
+        SELECT {INVOICE_VALUES}, received_at, NULL FROM ({CLEAN_INVOICES}) i WHERE NOT EXISTS (
+            FROM usable u WHERE u.invoice_id = i.invoice_id AND u.changed_at <= i.received_at)),
+    deciding AS (
+        SELECT *, concat_ws('|', {_VALUES}) AS state FROM events QUALIFY row_number() OVER (
+            PARTITION BY invoice_id, valid_from ORDER BY correction_id DESC, ({_VALUES}) DESC) = 1),
+    turns AS (
+        SELECT * FROM deciding
+        QUALIFY state <> lag(state, 1, '') OVER (PARTITION BY invoice_id ORDER BY valid_from)),
+    stretches AS (
+        SELECT *, lead(valid_from) OVER (PARTITION BY invoice_id ORDER BY valid_from) AS valid_to
+        FROM turns)
+    SELECT invoice_id,
+           row_number() OVER (PARTITION BY invoice_id ORDER BY valid_from)::INT AS version_number,
+           valid_from, valid_to, {_VALUES}, correction_id
+    FROM stretches WHERE state <> ''"""
+
 MONTHLY_SPEND_INCREMENTAL = f"""
     SELECT canonical_vendor_id, date_trunc('month', invoice_date)::DATE AS invoice_month,
            sum(total_amount)::DECIMAL(28,2) AS spend, count(*) AS invoice_count,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -26,9 +27,14 @@ class Folder:
         """The names of its files and folders."""
         return [status.getPath().getName() for status in self._listing()]
 
-    def count(self) -> int:
-        """The number of its files and folders."""
-        return len(self._listing())
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of the names that match a glob pattern."""
+        matches = self._files.globStatus(self._hadoop_path(f"{_as_glob(self.path)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -71,3 +77,7 @@ class Folder:
 
     def _listing(self):
         return self._files.listStatus(self._root) if self._files.exists(self._root) else []
+
+
+def _as_glob(path: str) -> str:
+    return re.sub(r"([*?\[\]{}])", r"\\\1", path)

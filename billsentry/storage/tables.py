@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import filterfalse
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,16 +22,38 @@ from pyspark.sql.types import StructType
 
 from billsentry.functions.columns import as_column, constant
 from billsentry.storage.folders import Folder, unique_name
+from billsentry.storage.scratch import cached
 
 # Data folders are named like values of this partition column, so one scan can tell them apart.
 _CHANGE = "table_change_id"
+_COMMIT_NAMES = "[0-9]" * 10 + ".json"
+
+# A keyed table's files are sorted by so many hash buckets, in row groups small enough to skip.
+_BUCKETS = 4096
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(1024 * 1024)}
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """The number of rows and a hash of them, whatever their order."""
+    columns = [as_column(name) for name in rows.columns]
+    row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
 
 
 class Step(NamedTuple):
-    """Names a change: a one-off by its ``source`` alone, or the ``number``-th of a series."""
+    """Names a change: a one-off by its ``source`` alone, or the ``number``-th of a series.
+
+    With the ``fingerprint`` of its input, it counts as done only while that input is the same.
+    """
 
     source: str
     number: int = 0
+    fingerprint: str | None = None
+
+    @classmethod
+    def of(cls, source: str, rows: DataFrame) -> Step:
+        """The step that takes in just these rows."""
+        return cls(source, fingerprint=fingerprint(rows))
 
 
 @dataclass(frozen=True)
@@ -42,6 +65,7 @@ class Commit:
         schema: The columns of the data files, as Spark's JSON.
         folders: The data folders that make up the table, oldest first.
         applied: The last step number that each source has committed.
+        inputs: The fingerprint of that step's input, where it had one.
         notes: Small facts that have to change together with the rows.
     """
 
@@ -49,11 +73,14 @@ class Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
+    inputs: dict[str, str | None] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def includes(self, step: Step | None) -> bool:
         """Whether the step is part of the table."""
-        return step is not None and self.applied.get(step.source, -1) >= step.number
+        if step is None or self.applied.get(step.source, -1) < step.number:
+            return False
+        return step.fingerprint in (None, self.inputs.get(step.source))
 
 
 class StoredTable:
@@ -79,10 +106,8 @@ class StoredTable:
 
     def latest(self) -> Commit:
         """The newest commit; version 0 if nothing has been stored yet."""
-        version = self._commits.count()
-        if not version:
-            return Commit()
-        return Commit(**json.loads(self._commits.read_text(_commit_name(version))))
+        name = self._commits.last_name(_COMMIT_NAMES)
+        return Commit(**json.loads(self._commits.read_text(name))) if name else Commit()
 
     def includes(self, step: Step) -> bool:
         """Whether the step has been committed."""
@@ -121,9 +146,10 @@ class StoredTable:
         rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
         return rows.select(*map(as_column, schema.names))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, **options: str) -> str:
         folder = f"{_CHANGE}={unique_name()}"
-        rows.write.partitionBy(*self.split_by).parquet(f"{self._home.path}/data/{folder}")
+        writer = rows.write.options(**options).partitionBy(*self.split_by)
+        writer.parquet(f"{self._home.path}/data/{folder}")
         return folder
 
     def _commit(
@@ -140,6 +166,7 @@ class StoredTable:
             schema=rows.schema.jsonValue(),
             folders=folders,
             applied={**base.applied, **({step.source: step.number} if step else {})},
+            inputs={**base.inputs, **({step.source: step.fingerprint} if step else {})},
             notes={**base.notes, **(notes or {})},
         )
         draft = f"_draft-{unique_name()}"
@@ -167,19 +194,27 @@ class MonthlyTable(StoredTable):
     def replace_months(self, rows: DataFrame, first: date, last: date) -> None:
         """Make the months from ``first`` through ``last`` hold exactly their share of ``rows``.
 
-        A month without rows ends up empty. The files of other months are not touched.
+        A month without rows ends up empty. The files of other months are not touched, and nothing
+        is written if the months hold those rows already.
         """
-        base = self.latest()
-        months = [first.replace(day=1).isoformat(), last.isoformat()]
-        folder = self._write(rows.where(self._between(*months)))
-        self._commit(base, rows, [*base.folders, folder], None, {folder: months})
+        base, months = self.latest(), [first.replace(day=1).isoformat(), last.isoformat()]
+        in_range = self._between(*months)
+
+        def is_outdated(folder: str) -> bool:
+            return months[0] <= base.notes[folder][0] and base.notes[folder][1] <= months[1]
+
+        with cached(rows.where(in_range)) as new:
+            if fingerprint(new) != fingerprint(self.read().where(in_range).select(new.columns)):
+                kept = [base.folders[0], *filterfalse(is_outdated, base.folders[1:])]
+                folder = self._write(new)
+                self._commit(base, rows, [*kept, folder], None, {folder: months})
 
     def _rows(self, commit: Commit) -> DataFrame:
-        rows = self._scan(commit, commit.folders[0])
-        for folder in commit.folders[1:]:
-            replaced = self._between(*commit.notes[folder])
-            rows = rows.where(~replaced).union(self._scan(commit, folder))
-        return rows.drop(_CHANGE)
+        """One scan, in which each month comes from the newest folder that covers it."""
+        first, *later = commit.folders
+        covering = (F.when(self._between(*commit.notes[name]), _id_of(name)) for name in later[::-1])
+        is_current = F.col(_CHANGE) == F.coalesce(*covering, F.lit(_id_of(first)))
+        return self._scan(commit, *commit.folders).where(is_current).drop(_CHANGE)
 
     def _write(self, rows: DataFrame) -> str:
         # Rebalancing gives a small month one file, and spreads a large one over many tasks.
@@ -193,8 +228,11 @@ class KeyedTable(StoredTable):
     """A table in which the rows of chosen keys are replaced, without writing the others again.
 
     Each change is a folder of its own, and a key's rows are those of the newest folder that
-    mentions it. After ``max_changes`` changes the folders are folded into one. Keys are never null;
-    a key may have several rows, but only as many as one task can hold.
+    mentions it. Beyond ``max_changes`` folders the newest are folded into one, but never a folder
+    much larger than all after it, so a row is rewritten a logarithmic number of times. Files are
+    sorted by a hash bucket of the first key, and a lookup reads only the buckets of its keys.
+
+    Keys are never null; a key may have several rows, but only as many as one task can hold.
     """
 
     def __init__(
@@ -233,29 +271,61 @@ class KeyedTable(StoredTable):
             change = change.unionByName(cleared_keys, allowMissingColumns=True)
         self._commit(base, change, [*base.folders, self._write(change)], step, notes)
         if len(base.folders) >= self.max_changes:
-            self.replace(self.read())
+            self._fold(self.latest())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of the keys in ``wanted``, which should name each key only once."""
-        commit = self.latest()
-        return self._rows(commit, wanted.select(self.keys)) if commit.version else self._no_rows()
+        return self.buckets_of(wanted).join(wanted.select(self.keys), self.keys, "left_semi")
 
-    def _rows(self, commit: Commit, wanted: DataFrame | None = None) -> DataFrame:
-        def of_wanted(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else rows.join(wanted, self.keys, "left_semi")
+    def buckets_of(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose first key is in ``wanted``, and the others of their buckets."""
+        commit = self.latest()
+        if not commit.version:
+            return self._no_rows()
+        (buckets,) = wanted.agg(F.collect_set(self._bucket())).first()
+        return self._rows(commit, F.expr(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})"))
 
+    def _rows(self, commit: Commit, chosen: Column | str = "true") -> DataFrame:
         first, *later = commit.folders
-        oldest = of_wanted(self._scan(commit, first))
-        columns = [name for name in StructType.fromJson(commit.schema).names if name != "_cleared"]
-        if not later:
-            return oldest.select(columns)
-        changes = of_wanted(self._scan(commit, *later))
-        newest_first = [folder.removeprefix(f"{_CHANGE}=") for folder in reversed(later)]
-        age = F.array_position(constant(newest_first, "array<string>"), F.col(_CHANGE))
+        rows = self._scan(commit, first).where(chosen)
+        if later:
+            changes = self._scan(commit, *later).where(chosen)
+            changed = self._newest(changes, later).where("NOT _cleared")
+            rows = changed.unionByName(rows.join(changes, self.keys, "left_anti"))
+        return rows.drop("_cleared", "_bucket", _CHANGE)
+
+    def _newest(self, changes: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Of each key, the rows in the newest of the folders that has any."""
+        newest_first = constant([_id_of(folder) for folder in reversed(folders)], "array<string>")
+        age = F.array_position(newest_first, F.col(_CHANGE))
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(age))
-        changed = changes.withColumn("_recency", recency).where("_recency = 1 AND NOT _cleared")
-        unchanged = oldest.join(changes, self.keys, "left_anti")
-        return unchanged.select(columns).union(changed.select(columns))
+        return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
+    def _fold(self, base: Commit) -> None:
+        sizes = [self._home.size(f"data/{folder}") for folder in base.folders]
+        kept = len(sizes) - 2
+        while kept > 0 and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        folded = base.folders[kept:]
+        rows = self._newest(self._scan(base, *folded), folded).drop("_bucket", _CHANGE)
+        # Only with no older folder left is there no need to remember what has been cleared.
+        rows = rows if kept else rows.where("NOT _cleared")
+        self._commit(base, rows, [*base.folders[:kept], self._write(rows)], None)
+
+    def _scan(self, commit: Commit, *folders: str) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add("_bucket", "integer")
+        return super()._scan(replace(commit, schema=schema.jsonValue()), *folders)
+
+    def _write(self, rows: DataFrame) -> str:
+        by_bucket = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        return super()._write(by_bucket.sortWithinPartitions("_bucket"), **_SMALL_ROW_GROUPS)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(_BUCKETS))
+
+
+def _id_of(folder: str) -> str:
+    return folder.removeprefix(f"{_CHANGE}=")
 
 
 def _commit_name(version: int) -> str:

@@ -12,7 +12,7 @@ from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.cleaning import clean_rows
 from billsentry.sources.schemas import INVOICE, LINE, VENDOR
 from billsentry.storage.scratch import cached
-from billsentry.storage.tables import AppendTable, KeyedTable, Step
+from billsentry.storage.tables import KeyedTable, Step
 from billsentry.streaming.running import StreamJob, for_each_batch
 
 _HEADER_COLUMNS = ("invoice_id", VENDOR, "invoice_date")
@@ -36,14 +36,14 @@ def watch_accruals(
     spark = raw_invoices.sparkSession
     alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_KEY, ALERT_SCHEMA)
     latest_ends = KeyedTable(spark, f"{folder}/latest_ends", ["invoice_id"], _END_SCHEMA)
-    headers = AppendTable(spark, f"{folder}/headers")
+    headers = KeyedTable(spark, f"{folder}/headers", _HEADER_COLUMNS)
 
     def store(rows: DataFrame, step: Step) -> None:
         arrived = rows.where(F.col("invoice_date").isNotNull()).select(*_HEADER_COLUMNS).distinct()
-        headers.append(arrived.withColumn("batch", F.lit(step.number).cast("bigint")), step)
+        headers.upsert(arrived.withColumn("batch", F.lit(step.number).cast("bigint")), step)
         with cached(_touched_ends(rows, latest_ends)) as ends:
             untested = (F.col("batch") == step.number) | F.col("has_grown")
-            candidates = salted_join(headers.read(), ends, ["invoice_id"]).where(untested)
+            candidates = salted_join(headers.buckets_of(ends), ends, ["invoice_id"]).where(untested)
             alerts.upsert(as_alerts(candidate_findings(candidates, settings).distinct()), step)
             # Stored after the alerts, so that a batch repeated in between still sees the growth.
             latest_ends.upsert(ends.where("has_grown").drop("has_grown"), step)

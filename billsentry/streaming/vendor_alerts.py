@@ -14,6 +14,7 @@ from billsentry.functions.periods import month_start, months_in_reach
 from billsentry.operators.findings import (
     ALERT_COLUMNS,
     ALERT_SCHEMA,
+    FINDING_SCHEMA,
     LARGE_INCREASE,
     MISSING_INVOICE_RULES,
     VENDOR_NOT_SEEN,
@@ -29,9 +30,6 @@ from billsentry.storage.scratch import cached
 from billsentry.storage.tables import KeyedTable, Step
 from billsentry.streaming.running import StreamJob, for_each_batch
 
-# The billed months of a trailing frame are the bits of one 64-bit number.
-MAX_TRAILING_DAYS = 5 * 365
-
 _SPELL_COLUMNS = (VENDOR, "invoice_date", "first_invoice_id", "last_date")
 _SPELL_SCHEMA = f"{VENDOR} STRING, invoice_date DATE, first_invoice_id STRING, last_date DATE"
 
@@ -71,11 +69,14 @@ def watch_large_increases(
     An invoice is added to the state of every month whose trailing frame holds it. Spark then
     emits just the vendor-months whose verdict may have changed, and no history is read back.
     """
-    if settings.trailing_days > MAX_TRAILING_DAYS:
-        raise ValueError(f"a streaming mean reaches back {MAX_TRAILING_DAYS} days at most")
     alerts = KeyedTable(raw.sparkSession, f"{folder}/alerts", [VENDOR, "alert_date"], ALERT_SCHEMA)
     age = F.col("age_in_months")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), age)
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), age % 64)
+    # A frame's billed months are bits, in as many 64-bit numbers as its reach takes.
+    billed_months = (
+        F.zeroifnull(F.bit_count(F.bit_or(F.when(F.floor(age / 64) == number, own_bit))))
+        for number in range(settings.trailing_days // (64 * 28) + 1)
+    )
     months = (
         clean_rows(raw, INVOICE)
         .withColumn("billed", month_start("invoice_date"))
@@ -84,7 +85,7 @@ def watch_large_increases(
         .agg(
             F.sum(F.when(age == 0, F.col("total_amount"))).alias("month_spend"),
             F.sum("total_amount").alias("frame_spend"),
-            F.bit_count(F.bit_or(own_bit)).alias("frame_months"),
+            sum(billed_months).alias("frame_months"),
         )
         .where(F.col("month_spend").isNotNull())
     )
@@ -104,10 +105,10 @@ def watch_missing_invoices(
     """Keep the missing-invoice alerts current, with their ``grain``.
 
     A vendor's state is its set of billed months and its number of invoices on each day of the
-    month. A late invoice can move the usual day, so all alerts of a touched vendor are made anew.
+    month. A late invoice can move the usual day, so a touched vendor's findings are made anew.
+    Only those are stored, one per missed period; their daily texts are made on reading.
     """
-    schema = f"grain STRING, {ALERT_SCHEMA}"
-    alerts = KeyedTable(raw.sparkSession, f"{folder}/alerts", [VENDOR], schema)
+    stored = KeyedTable(raw.sparkSession, f"{folder}/alerts", [VENDOR], FINDING_SCHEMA)
     vendors = (
         clean_rows(raw, INVOICE)
         .groupBy(VENDOR)
@@ -124,9 +125,12 @@ def watch_missing_invoices(
         ).withColumns({"invoice_count": F.lit(1), "day_spend": F.lit(0)})
         timeline = timeline_of(months).withColumn("usual_day", F.col("commonest_day"))
         findings = vendor_findings(timeline, settings, MISSING_INVOICE_RULES)
-        alerts.upsert(as_alerts(findings, ["grain", *ALERT_COLUMNS]), step, clear=changed)
+        stored.upsert(findings, step, clear=changed)
+
+    def read() -> DataFrame:
+        return as_alerts(stored.read(), ["grain", *ALERT_COLUMNS])
 
-    return StreamJob([for_each_batch(vendors, store, folder, "alerts", interval)], alerts.read)
+    return StreamJob([for_each_batch(vendors, store, folder, "alerts", interval)], read)
 
 
 def _join_spells(pieces: DataFrame, settings: RuleSettings) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -99,6 +100,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the ``with`` block, the rows that its jobs have ``read`` from files and ``written``."""
+    context, group, moved = spark.sparkContext, uuid4().hex, {}
+    context.setJobGroup(group, "measured")
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+    moved["read"] = sum(stage.inputRecords() for stage in stages)
+    moved["written"] = sum(stage.outputRecords() for stage in stages)
+
+
 @contextmanager
 def stopped_before_commit(table: str, after: int = 0) -> Iterator[None]:
     """Kills a job when it has written rows for the named table but has not committed them.

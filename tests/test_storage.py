@@ -12,7 +12,7 @@ from billsentry.functions.columns import constant
 from billsentry.session import default_settings
 from billsentry.storage.scratch import materialize, scratch_root
 from billsentry.storage.tables import AppendTable, KeyedTable, MonthlyTable, Step, StoredTable
-from tests.support import rows_of, stopped_before_commit
+from tests.support import plan_of, rows_moved, rows_of, stopped_before_commit
 
 
 @pytest.fixture
@@ -92,6 +92,37 @@ def test_replacing_months_leaves_the_files_of_other_months_alone(spark, tmp_path
     assert stored == {1: 1, 2: 2, 4: 3, 5: 1}
     assert len(list(tmp_path.rglob("key=2020-01-01"))) == 1
 
+    before = table.latest()
+    table.replace_months(months(3, 4), date(2020, 4, 1), date(2020, 4, 30))
+    assert table.latest() == before
+    table.replace_months(months(4, 4), date(2020, 4, 1), date(2020, 4, 30))
+    assert len(table.latest().folders) == len(before.folders)
+    assert plan_of(table.read()).count("FileScan") == 1
+
+
+def test_stray_files_and_pruned_commits_do_no_harm(spark, tmp_path, pairs):
+    table = StoredTable(spark, str(tmp_path))
+    for value in range(3):
+        table.replace(pairs((1, value)))
+    (tmp_path / "commits" / "0000000001.json").unlink()
+    for stray in ("_SUCCESS", "0000000009.json.bak", "notes.json"):
+        (tmp_path / "commits" / stray).touch()
+    assert rows_of(table.read()) == [(1, 2)]
+
+
+def test_small_batches_on_a_large_keyed_table_stay_cheap(spark, tmp_path):
+    def rows(first, end):
+        return spark.range(first, end, numPartitions=1).withColumn("value", F.expr("uuid()"))
+
+    size, table = 600_000, KeyedTable(spark, str(tmp_path), ["id"], max_changes=4)
+    table.replace(rows(0, size))
+    for number in range(10):
+        with rows_moved(spark) as moved:
+            assert table.lookup(rows(number, number + 1)).count() == 1
+            table.upsert(rows(number, number + 1))
+        assert 0 < moved["read"] < size / 10 and 0 < moved["written"] < 20
+    assert len(table.latest().folders) <= 4 and table.read().count() == size
+
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()

@@ -15,7 +15,7 @@ from billsentry.sources.schemas import VENDOR
 from billsentry.sources.tables import read_invoices
 from billsentry.storage.tables import Step
 from tests.awkward import awkward_tables
-from tests.made_up import correction, invoice, raw_frame, typed_invoices, typed_lines
+from tests.made_up import correction, invoice, raw_frame, typed_invoices, typed_lines, write_tables
 from tests.support import assert_matches_sql, rows_of, stopped_before_commit
 
 
@@ -137,4 +137,34 @@ def test_a_late_delivery_changes_an_old_month_and_a_replay_nothing(spark, tmp_pa
     late = typed_invoices(spark, [invoice("V", "2020-01-05", -30)])
     for name, delivery in [("on time", on_time), ("late", late), ("on time", on_time)]:
         apply_delivery(table, delivery, name)
-    assert rows_of(table.read()) == [("V", date(2020, 1, 1), Decimal(170), 3, date(2020, 1, 5), 2)]
+    totals = rows_of(table.read().drop("shares"))
+    assert totals == [("V", date(2020, 1, 1), Decimal(170), 3, date(2020, 1, 5), 2)]
+
+    for name in ("on time", "late"):
+        apply_delivery(table, typed_invoices(spark, [invoice("W", "2020-02-02", 1)]), name)
+    totals = rows_of(table.read().drop("shares"))
+    assert totals == [("W", date(2020, 2, 1), Decimal(2), 2, date(2020, 2, 2), 2)]
+
+
+@pytest.mark.parametrize(
+    ("query", "vendors"),
+    [
+        (stored.alerts_table_publish, ["kept", "new", "voided"]),
+        (stored.alerts_incremental_merge, ["kept", "new", "voided"]),
+        (stored.monthly_spend_incremental, ["kept", "new", "voided"]),
+        (stored.invoice_version_history, ["kept", "new", "voided"]),
+        (stored.invoice_corrections_merge, ["kept", "new"]),
+    ],
+)
+def test_a_rerun_takes_in_new_rows_and_otherwise_commits_nothing(spark, tmp_path, query, vendors):
+    def run_after(names, corrections):
+        bills = [invoice(name, "2020-01-01", period_end_date="2021-01-01") for name in names]
+        rows = {"invoices": bills, "invoice_lines": [], "invoice_corrections": corrections}
+        result = query(spark, write_tables(tmp_path / "data", rows), str(tmp_path / "table"))
+        return [name for (name,) in rows_of(result, VENDOR)], sorted(tmp_path.rglob("*.json"))
+
+    run_after(["kept", "voided"], [])
+    void = correction(1, "voided/2020-01-01", datetime(2020, 2, 1))
+    stored_vendors, commits = run_after(["new"], [void])
+    assert stored_vendors == vendors
+    assert run_after([], []) == (vendors, commits)

@@ -131,10 +131,11 @@ def test_a_running_job_withdraws_an_increase_when_an_earlier_month_grows(spark,
         job.stop()
 
 
-def test_a_streaming_mean_of_too_many_months_is_refused(spark, empty_dir, tmp_path):
-    raw = stream_table(spark, empty_dir, "invoices")
-    with pytest.raises(ValueError):
-        watch_large_increases(raw, str(tmp_path), RuleSettings(trailing_days=3650))
+def test_a_streaming_mean_may_reach_back_ten_years(spark, tmp_path):
+    data = write_tables(tmp_path, {"invoices": monthly_invoices("V", [*[100] * 99, 10100])})
+    raw, settings = stream_table(spark, data, "invoices"), RuleSettings(trailing_days=3650)
+    (alert,) = watch_large_increases(raw, str(tmp_path / "output"), settings).finish().collect()
+    assert "$9900.00 (4950.00%)" in alert.alert_text
 
 
 def test_a_notice_is_issued_by_the_passing_of_time_and_then_stays(spark, tmp_path):
