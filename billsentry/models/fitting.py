@@ -29,12 +29,12 @@ def as_features(features: Mapping[str, Column]) -> list[Column]:
     return [F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items()]
 
 
-def cohort_medians(examples: DataFrame, cohort: Sequence[str], min_examples: int = 5) -> DataFrame:
+def cohort_medians(examples: DataFrame, cohort: Sequence[str]) -> DataFrame:
     """Per cohort, the ``median`` of ``outcome`` and the ``mean_error`` of predicting it.
 
     The median is the constant of least absolute error. It is read off a histogram, so outcomes have
     to be whole numbers from a limited range. In return it is exact, the same for any partitioning,
-    and no cohort's examples meet in one task. Cohorts with too few examples are left out.
+    and no cohort's examples meet in one task.
     """
     same_cohort, count, outcome = Window.partitionBy(*cohort), F.col("count"), F.col("outcome")
     so_far = F.sum(count).over(same_cohort.orderBy(outcome))
@@ -42,7 +42,6 @@ def cohort_medians(examples: DataFrame, cohort: Sequence[str], min_examples: int
         examples.groupBy(*cohort, outcome)
         .count()
         .withColumn("examples", F.sum(count).over(same_cohort))
-        .where(F.col("examples") >= min_examples)
         .withColumn("past_half", 2 * so_far >= F.col("examples"))
         .withColumn("median", F.min(F.when(F.col("past_half"), outcome)).over(same_cohort))
         .groupBy(*cohort, "median")

@@ -1,7 +1,7 @@
 """Forecasts of each vendor's spend and next invoice date.
 
-Both learn by backtesting. The vendors are described as they looked on a few earlier days, the
-*origins*; what followed is measured, and vendors of like rhythm are pooled into cohorts. A cohort
+Both learn by backtesting. The vendors are described as they looked at the *origins*, days at even
+steps through all history; what followed is measured, and like vendors form cohorts. A cohort
 is a handful of small codes, so there are a few hundred at most and the learned table can be
 broadcast. A vendor's gaps are collected from its timeline, which is no longer than the calendar.
 Nothing dated on or after the cutoff is read.
@@ -22,7 +22,6 @@ from billsentry.operators.timeline import vendor_months, vendor_timeline
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 
-BACKTESTS = 3
 DAYS_PER_MONTH = 30.44
 
 # Vendors beyond these limits behave alike, and share a cohort or an outcome.
@@ -92,7 +91,7 @@ def forecast_next_invoice(invoices: DataFrame, cutoff: date, months: int = 6) ->
 
 
 def _spend_snapshots(invoices: DataFrame, cutoff: date, months: int) -> DataFrame:
-    """Per vendor and origin: the rhythm of its last two years, and the spend that ``followed``."""
+    """Per vendor and origin: its rhythm so far, and the spend that ``followed``."""
     ahead, spend = F.col("months_ahead"), F.col("day_spend").cast("double")
     last_year = ahead.between(-12, -1)
     followed = (F.sum(F.when(ahead == step, spend).otherwise(0.0)) for step in range(months))
@@ -100,7 +99,6 @@ def _spend_snapshots(invoices: DataFrame, cutoff: date, months: int) -> DataFram
         vendor_months(invoices.where(F.col("invoice_date") < cutoff))
         .withColumn("origin", _each_origin(cutoff, months))
         .withColumn("months_ahead", months_apart("origin", "invoice_month"))
-        .where(ahead.between(-24, months - 1))
         .groupBy(VENDOR, "origin")
         .agg(
             total_of(F.when(last_year, F.col("day_spend"))).alias("prior_year_spend"),
@@ -164,9 +162,10 @@ def _beats_missed(silence: Column, beat: Column) -> Column:
 
 
 def _each_origin(cutoff: date, months: int) -> Column:
-    """Repeats a row for the cutoff and for each earlier day that is backtested."""
-    origins = (F.add_months(F.lit(cutoff), -months * back) for back in range(BACKTESTS + 1))
-    return F.explode(F.array(*origins))
+    """Repeats a row for each origin from the cutoff back to the last one before the row's date."""
+    steps = F.ceil(months_apart("invoice_date", F.lit(cutoff)) / months).cast("int")
+    back = F.sequence(F.lit(0), steps)
+    return F.explode(F.transform(back, lambda step: F.add_months(F.lit(cutoff), -months * step)))
 
 
 def _gap_quartile(number: int) -> Column:

@@ -1,112 +1,96 @@
 """All rules under named sets of thresholds: each vendor's own, or every set for every vendor.
 
-Either way the inputs are read and shuffled no more often than for a single set. The profiles are a
-constant of the plan, from which each row takes its thresholds by its ``profile_name``.
+``profiles`` is a table of any size, with a ``profile_name`` and the fields of ``RuleSettings``. It
+is joined to the timelines, so the invoices are read no more often than for a single set.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.columns import choose, constant
+from billsentry.functions.columns import ColumnOrName, constant, count_up_to
+from billsentry.functions.money import TOTAL_TYPE
 from billsentry.operators.accrual import accrual_candidates, candidate_findings
 from billsentry.operators.skew import hot_keys, salted_join
-from billsentry.operators.timeline import trailing_frame, vendor_timeline
+from billsentry.operators.timeline import by_day, vendor_timeline
 from billsentry.operators.vendor_rules import vendor_findings
-from billsentry.settings import STANDARD, RowSettings, RuleSettings
+from billsentry.session import shuffle_partitions
+from billsentry.settings import STANDARD, RowSettings
 from billsentry.sources.schemas import VENDOR
 
-Profiles = Mapping[str, RuleSettings]
-
-_SETTINGS_TYPE = """struct<
-    lapse_days: int, accrual_days: int, trailing_days: int, spike_tiers: array<array<int>>,
-    months_required: int, quarters_required: int, whole_calendar: boolean>"""
+_THRESHOLDS = [field.name for field in fields(RowSettings)]
 
 
 def findings_by_profile(
-    invoices: DataFrame, lines: DataFrame, directory: DataFrame, profiles: Profiles
+    invoices: DataFrame, lines: DataFrame, directory: DataFrame, profiles: DataFrame
 ) -> DataFrame:
     """The findings under each vendor's own thresholds, with the ``profile_name`` applied.
 
     ``directory`` names a vendor's profile. Unlisted vendors, and null or unknown names, get the
     standard thresholds and a null ``profile_name``.
     """
-    is_known = F.col("profile_name").isin(list(profiles))
-    assigned = directory.where(is_known).select(VENDOR, "profile_name")
-    candidates, hot_vendors = _candidates(invoices, lines, profiles), hot_keys(invoices, [VENDOR])
+    listed, packed = directory.select(VENDOR, "profile_name"), _packed(profiles)
+    assigned = salted_join(listed, packed, ["profile_name"])
+    standard = asdict(STANDARD) | {"spike_tiers": [tier._asdict() for tier in STANDARD.spike_tiers]}
+    own = F.coalesce("settings", constant(standard, dict(packed.dtypes)["settings"]))
+    candidates, hot = _candidates(invoices, lines, profiles), hot_keys(invoices, [VENDOR])
     return _findings(
-        _timeline(invoices, profiles).join(assigned, VENDOR, "left"),
-        salted_join(candidates, assigned, [VENDOR], "left", hot_vendors),
-        profiles,
+        _timeline(invoices).join(assigned, VENDOR, "left").withColumn("settings", own),
+        salted_join(candidates, assigned, [VENDOR], "left", hot).withColumn("settings", own),
     )
 
 
 def findings_for_every_profile(
-    invoices: DataFrame, lines: DataFrame, profiles: Profiles
+    invoices: DataFrame, lines: DataFrame, profiles: DataFrame
 ) -> DataFrame:
-    """The findings that each profile would give for all vendors, with its ``profile_name``."""
-    each_name = F.explode(constant(list(profiles), "array<string>"))
-    return _findings(
-        _timeline(invoices, profiles).withColumn("profile_name", each_name),
-        _candidates(invoices, lines, profiles).withColumn("profile_name", each_name),
-        profiles,
-    )
+    """The findings that each profile would give for all vendors, with its ``profile_name``.
 
+    The rows are dealt into lanes, and each lane is joined with its own copy of the profiles.
+    """
+    lanes = shuffle_partitions(invoices.sparkSession)
+    copies = _packed(profiles).withColumn("lane", count_up_to(lanes - 1))
 
-def _timeline(invoices: DataFrame, profiles: Profiles) -> DataFrame:
-    """The timeline with a trailing frame for each reach in use, such as ``frame_spend_180``."""
-    frames = {
-        f"{name}_{days}": column
-        for days in _reaches(profiles)
-        for name, column in trailing_frame(days).items()
-    }
-    return vendor_timeline(invoices).withColumns(frames)
+    def under_each(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+        return rows.withColumn("lane", F.pmod(F.hash(*keys), F.lit(lanes))).join(copies, "lane")
 
+    return _findings(
+        under_each(_timeline(invoices), VENDOR),
+        under_each(_candidates(invoices, lines, profiles), VENDOR, F.spark_partition_id()),
+    )
 
-def _candidates(invoices: DataFrame, lines: DataFrame, profiles: Profiles) -> DataFrame:
-    fewest_days = min(settings.accrual_days for settings in _all_settings(profiles))
-    return accrual_candidates(invoices, lines, fewest_days)
 
-
-def _findings(timeline: DataFrame, candidates: DataFrame, profiles: Profiles) -> DataFrame:
-    """Apply the rules to inputs whose rows have a ``profile_name``."""
-    by_name = {name: asdict(settings) for name, settings in profiles.items()}
-    own_settings = F.coalesce(
-        constant(by_name, f"map<string, {_SETTINGS_TYPE}>")[F.col("profile_name")],
-        constant(asdict(STANDARD), _SETTINGS_TYPE),
-    )
-    settings = _row_settings(max(len(each.spike_tiers) for each in _all_settings(profiles)))
-    own_frame = {
-        name: choose(settings.trailing_days, {d: F.col(f"{name}_{d}") for d in _reaches(profiles)})
-        for name in ("frame_spend", "frame_months")
-    }
-    timeline = timeline.withColumn("settings", own_settings).withColumns(own_frame)
-    candidates = candidates.withColumn("settings", own_settings)
-    by_vendor = vendor_findings(timeline, settings, keep=["profile_name"])
-    return by_vendor.union(candidate_findings(candidates, settings, keep=["profile_name"]))
+def _packed(profiles: DataFrame) -> DataFrame:
+    return profiles.select("profile_name", F.struct(*_THRESHOLDS).alias("settings"))
 
 
-def _row_settings(tier_count: int) -> RowSettings:
-    """The fields of the column ``settings``. Tiers that a row lacks are null, and never met."""
-    tiers = (F.get("settings.spike_tiers", place) for place in range(tier_count))
-    return RowSettings(
-        lapse_days=F.col("settings.lapse_days"),
-        accrual_days=F.col("settings.accrual_days"),
-        trailing_days=F.col("settings.trailing_days"),
-        spike_tiers=tuple((tier[0], tier[1]) for tier in tiers),
-        months_required=F.col("settings.months_required"),
-        quarters_required=F.col("settings.quarters_required"),
-        whole_calendar=F.col("settings.whole_calendar"),
+def _timeline(invoices: DataFrame) -> DataFrame:
+    """The timeline, in which the last row of each month has all the vendor's billed ``months``."""
+    closes_month = F.col("closes_month")
+    whole_history = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    months = F.collect_list(F.when(closes_month, F.struct("month_offset", "month_spend")))
+    return vendor_timeline(invoices).withColumn(
+        "months", F.when(closes_month, months.over(whole_history))
     )
 
 
-def _all_settings(profiles: Profiles) -> list[RuleSettings]:
-    return [STANDARD, *profiles.values()]
+def _candidates(invoices: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    fewest_days = F.least(F.min("accrual_days"), F.lit(STANDARD.accrual_days))
+    return accrual_candidates(invoices, lines, profiles.agg(fewest_days).first()[0])
 
 
-def _reaches(profiles: Profiles) -> list[int]:
-    return sorted({settings.trailing_days for settings in _all_settings(profiles)})
+def _findings(timeline: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Apply the rules to inputs whose rows have a ``profile_name`` and its ``settings``."""
+    settings = RowSettings(*(F.col(f"settings.{name}") for name in _THRESHOLDS))
+    own_start, reach = F.col("month_offset"), settings.trailing_days
+    frame = F.filter("months", lambda month: (own_start - month.month_offset).between(0, reach))
+    spend = F.aggregate(
+        frame.month_spend,
+        F.lit(0).cast(TOTAL_TYPE),
+        lambda total, more: (total + more).cast(TOTAL_TYPE),
+    )
+    timeline = timeline.withColumns({"frame_spend": spend, "frame_months": F.array_size(frame)})
+    by_vendor = vendor_findings(timeline, settings, keep=["profile_name"])
+    return by_vendor.union(candidate_findings(candidates, settings, keep=["profile_name"]))

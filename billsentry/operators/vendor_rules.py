@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from billsentry.operators.findings import (
     Trigger,
     raise_findings,
 )
-from billsentry.settings import STANDARD, Thresholds
+from billsentry.settings import STANDARD, RowSettings, SpikeTier, Thresholds
 
 VENDOR_RULES = (VENDOR_NOT_SEEN, LARGE_INCREASE, MISSING_MONTH, MISSING_QUARTER)
 
@@ -62,11 +62,7 @@ def is_large_increase(spend: Column, total: Column, months: Column, settings: Th
     Of the tiers whose minimum spend is exceeded, the lowest percentage decides. Multiplying out
     the divisions keeps the comparison exact. A mean of zero or less never fires.
     """
-    if not settings.spike_tiers:
-        return F.lit(False)
-    percents = [F.when(spend > min_spend, percent) for min_spend, percent in settings.spike_tiers]
-    to_beat = F.least(*percents) if len(percents) > 1 else percents[0]
-    beats = 100 * (spend * months - total) > to_beat * total
+    beats = 100 * (spend * months - total) > _percent_to_beat(spend, settings) * total
     return F.coalesce((total > 0) & beats, F.lit(False))
 
 
@@ -96,6 +92,17 @@ def misses_next_quarter(settings: Thresholds = STANDARD) -> Column:
     return _skips_a_period(quarters_apart("invoice_date", "next_date")) & regular & watched
 
 
+def _percent_to_beat(spend: Column, settings: Thresholds) -> Column:
+    """The lowest percentage of the tiers that the spend reaches; null if it reaches none."""
+
+    def percent(tier: SpikeTier | Column) -> Column:
+        return F.when(spend > tier.min_spend, tier.min_percent)
+
+    if isinstance(settings, RowSettings):
+        return F.array_min(F.transform(settings.spike_tiers, percent))
+    return reduce(F.least, map(percent, settings.spike_tiers), F.lit(None).cast("int"))
+
+
 def _skips_a_period(periods_to_next: Column) -> Column:
     """The period after a vendor's last invoice counts as skipped too."""
     return F.coalesce(periods_to_next > 1, F.lit(True))

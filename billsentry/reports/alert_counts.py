@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.columns import constant
 from billsentry.operators.accrual import accrual_findings
 from billsentry.operators.alerts import compare_findings
 from billsentry.operators.findings import (
@@ -24,6 +21,7 @@ from billsentry.operators.findings import (
 from billsentry.operators.skew import join_back
 from billsentry.operators.timeline import vendor_timeline
 from billsentry.operators.vendor_rules import VENDOR_RULES, vendor_trigger
+from billsentry.session import default_settings
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
@@ -49,10 +47,9 @@ def with_category(per_vendor: DataFrame, directory: DataFrame) -> DataFrame:
     return per_vendor.join(categories, VENDOR, "left").fillna(NO_CATEGORY, ["category"])
 
 
-def counts_per_profile(findings: DataFrame, profile_names: Iterable[str]) -> DataFrame:
+def counts_per_profile(findings: DataFrame, profiles: DataFrame) -> DataFrame:
     """Alerts and alerted vendors per ``profile_name`` and rule, zeros included."""
-    each_name = F.explode(constant(list(profile_names), "array<string>"))
-    every_pair = _every_rule(findings.sparkSession).withColumn("profile_name", each_name)
+    every_pair = profiles.select("profile_name", *_no_alerts_of_each_rule())
     return (
         findings.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("profile_name", "rule_name")
@@ -71,9 +68,10 @@ def run_differences(
         return F.sum(F.when(test, F.col("day_count")).otherwise(0))
 
     in_first, in_second = F.col("in_before"), F.col("in_after")
+    every_rule = first.sparkSession.range(1, numPartitions=1).select(_no_alerts_of_each_rule())
     return (
         compare_findings(first, second)
-        .unionByName(_every_rule(first.sparkSession), allowMissingColumns=True)
+        .unionByName(every_rule, allowMissingColumns=True)
         .groupBy("rule_name")
         .agg(
             alerts_where(in_first).alias(f"{first_name}_alerts"),
@@ -132,18 +130,14 @@ def audit_sample(findings: DataFrame, size: int = 100, seed: int = 0) -> DataFra
     The draw takes the alerts whose identity hashes lowest, so it depends on the input and the seed
     alone. Each task keeps only its own lowest few before the shuffle.
     """
-    if size >= int(findings.sparkSession.conf.get(_GROUP_LIMIT)):
-        raise ValueError(f"a sample of {size} needs a greater {_GROUP_LIMIT}")
-    population = findings.distinct()
+    population = materialize(findings.distinct())
     totals = population.groupBy("rule_name").agg(F.sum("day_count").alias("population_size"))
     identity = [VENDOR, "alert_day", "invoice_id"]
     lot = F.xxhash64(F.lit(seed), "rule_name", *identity)
     at_random = Window.partitionBy("rule_name").orderBy(lot, *identity)
-    drawn = (
-        daily(population)
-        .withColumn("sample_number", F.row_number().over(at_random))
-        .where(F.col("sample_number") <= size)
-    )
+    ranked = daily(population).withColumn("sample_number", F.row_number().over(at_random))
+    with default_settings(findings.sparkSession, {_GROUP_LIMIT: str(size + 1)}):
+        drawn = materialize(ranked.where(F.col("sample_number") <= size))
     return (
         with_texts(drawn)
         .join(totals, "rule_name")
@@ -151,10 +145,10 @@ def audit_sample(findings: DataFrame, size: int = 100, seed: int = 0) -> DataFra
     )
 
 
-def _every_rule(spark: SparkSession) -> DataFrame:
+def _no_alerts_of_each_rule() -> list[Column]:
     """One finding without alerts per rule, so that a rule that never fires is counted as zero."""
     names = F.explode(F.lit([rule.name for rule in RULES])).alias("rule_name")
-    return spark.range(1, numPartitions=1).select(names, F.lit(0).alias("day_count"))
+    return [names, F.lit(0).alias("day_count")]
 
 
 def _incidents_per_vendor(

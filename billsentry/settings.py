@@ -59,7 +59,7 @@ class RowSettings:
     lapse_days: Column
     accrual_days: Column
     trailing_days: Column
-    spike_tiers: tuple[tuple[Column, Column], ...]
+    spike_tiers: Column
     months_required: Column
     quarters_required: Column
     whole_calendar: Column

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billsentry.settings import RuleSettings, SpikeTier
 from billsentry.sources.cleaning import clean_rows
 from billsentry.sources.schemas import INVOICE, LINE, TABLE_SCHEMAS
 
-MAX_PROFILES = 1000
-
 # A stream works off a backlog in batches of this much input per core, and can stop after any.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -43,29 +41,15 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(read_table(spark, data_dir, LINE.table), LINE)
 
 
-def read_profiles(spark: SparkSession, data_dir: str) -> dict[str, RuleSettings]:
-    """The thresholds of ``rule_settings``, by profile name.
+def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``profile_name`` of ``rule_settings``, with the fields of ``RuleSettings`` as columns.
 
-    The table is configuration: its values become constants of the query plan, as the bounds of a
-    window frame have to be. It is therefore refused if it has more than ``MAX_PROFILES`` rows.
+    Values out of range act as the nearest allowed one; a tier with a null is never met.
     """
-    rows = read_table(spark, data_dir, "rule_settings").take(MAX_PROFILES + 1)
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"rule_settings has more than {MAX_PROFILES} profiles")
-    return {row.profile_name: _settings_of(row) for row in rows}
-
-
-def _settings_of(row: Row) -> RuleSettings:
-    """Values out of range act as the nearest allowed one; a tier with a null is never met."""
-    return RuleSettings(
-        lapse_days=max(row.lapse_days, 0),
-        accrual_days=max(row.accrual_days, 0),
-        trailing_days=max(row.trailing_days, 0),
-        spike_tiers=tuple(
-            SpikeTier(tier.min_spend, tier.min_percent)
-            for tier in row.spike_tiers
-            if tier is not None and None not in tuple(tier)
-        ),
-        months_required=max(row.months_required, 1),
-        quarters_required=max(row.quarters_required, 1),
+    least = dict.fromkeys(("lapse_days", "accrual_days", "trailing_days"), 0)
+    least |= dict.fromkeys(("months_required", "quarters_required"), 1)
+    return (
+        read_table(spark, data_dir, "rule_settings")
+        .withColumns({name: F.greatest(name, F.lit(value)) for name, value in least.items()})
+        .withColumn("whole_calendar", F.lit(False))
     )

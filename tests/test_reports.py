@@ -181,9 +181,11 @@ class TestAuditSample:
         assert rows_of(alert_counts.audit_sample(findings.repartition(7))) == sample
         assert rows_of(alert_counts.audit_sample(findings, seed=1)) != sample
 
-    def test_a_size_that_one_task_would_have_to_sort_for_is_refused(self, findings):
-        with pytest.raises(ValueError):
-            alert_counts.audit_sample(findings, size=5000)
+    def test_it_can_have_any_size(self, findings):
+        sample = alert_counts.audit_sample(findings, size=2000)
+        sizes = rows_of(sample.groupBy("rule_name", "population_size").count())
+        assert all(drawn == min(everyone, 2000) for _, everyone, drawn in sizes)
+        assert max(drawn for *_, drawn in sizes) == 2000
 
 
 def largest_gap_in_shares(sample, population, column):

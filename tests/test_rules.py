@@ -1,6 +1,7 @@
 """The five rules: both sides of every threshold, and whole histories against plain Python."""
 
 from collections import Counter
+from dataclasses import astuple
 from datetime import date, datetime
 
 import pytest
@@ -19,7 +20,7 @@ from billsentry.operators.timeline import vendor_timeline
 from billsentry.operators.vendor_rules import vendor_findings
 from billsentry.settings import STANDARD, WHOLE_CALENDAR, RuleSettings, SpikeTier
 from billsentry.sources.schemas import VENDOR
-from billsentry.sources.tables import read_invoices, read_lines
+from billsentry.sources.tables import read_invoices, read_lines, read_profiles
 from tests import by_hand
 from tests.awkward import awkward_tables
 from tests.made_up import (
@@ -191,7 +192,9 @@ def test_as_of_a_day_nothing_later_is_known_or_reported(spark):
 def test_a_profile_gives_what_its_settings_give_alone(spark, awkward_dir):
     settings = RuleSettings(40, 20, 100, (SpikeTier(50, 30),), 2, 1, whole_calendar=True)
     invoices, lines = read_invoices(spark, awkward_dir), read_lines(spark, awkward_dir)
-    as_profile = findings_for_every_profile(invoices, lines, {"only": settings})
+    schema = read_profiles(spark, awkward_dir).schema
+    profiles = spark.createDataFrame([("only", *astuple(settings))], schema)
+    as_profile = findings_for_every_profile(invoices, lines, profiles)
     alone = all_findings(invoices, lines, settings)
     assert rows_of(as_profile, *alone.columns) == rows_of(alone)
 

@@ -136,7 +136,7 @@ def test_no_plan_pairs_all_rows_uses_one_task_or_runs_python(spark, empty_dir, q
         (alerts.missing_month_alerts, 1, 2),
         (alerts.accrual_alerts, 3, 3),
         (alerts.alert_findings, 4, 5),
-        (alerts.threshold_sweep, 4, 7),
+        (alerts.threshold_sweep, 7, 11),
         (invoices.invoice_coverage, 2, 1),
         (intake.invoice_line_reconciliation, 2, 1),
         (vendors.vendor_billing_profile, 1, 2),
@@ -164,4 +164,4 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
 
 @pytest.mark.parametrize("query", [alerts.alert_audit_sample, invoices.spike_drivers])
 def test_top_rows_are_chosen_before_the_shuffle_too(spark, awkward_dir, query):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, awkward_dir)))
+    assert re.search("WindowGroupLimit .* Partial", whole_plan(query, spark, awkward_dir))
