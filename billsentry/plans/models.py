@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.models import anomalies, descriptions, disputes, forecasts, returns, segments
+from billsentry.models.vendor_matches import suggest_matches
 from billsentry.sources.tables import read_invoices, read_table
 
 
@@ -63,3 +64,15 @@ def spend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each vendor-month's spend is, given season, trend and similar vendors."""
     directory = read_table(spark, data_dir, "vendor_directory")
     return anomalies.anomaly_scores(read_invoices(spark, data_dir), directory)
+
+
+def vendor_match_suggestions(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 1, 1)
+) -> DataFrame:
+    """For each id not merged before the cutoff, another id that seems to be the same vendor."""
+    return suggest_matches(
+        read_table(spark, data_dir, "vendor_directory"),
+        read_invoices(spark, data_dir),
+        read_table(spark, data_dir, "vendor_merges"),
+        cutoff,
+    )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsentry.reports import billing, missing, spend
+from billsentry.reports import billing, missing, spend, tier_tuning
 from billsentry.sources.tables import read_invoices, read_table
 
 
@@ -81,3 +81,11 @@ def month_to_date_spike_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large increases against a mean without earlier spikes, so that one cannot hide the next."""
     return spend.spike_free_baseline(read_invoices(spark, data_dir))
+
+
+def increase_tier_tuning(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
+) -> DataFrame:
+    """The increase rule's percentages fitted to audited months, and tried on later ones."""
+    audits = read_table(spark, data_dir, "spend_audits")
+    return tier_tuning.tuned_tiers(read_invoices(spark, data_dir), audits, cutoff)

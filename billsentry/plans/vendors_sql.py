@@ -4,7 +4,7 @@ The spike-free baseline has none; its test works through each vendor's months in
 """
 
 from billsentry.plans.alerts_sql import THREE_MONTH_LIMITS
-from billsentry.plans.common_sql import STANDARD_LIMITS, histories, unbilled_after_run
+from billsentry.plans.common_sql import STANDARD_LIMITS, histories, unbilled_after_run, valid_date
 
 _WITH = f"WITH {histories()}"
 
@@ -147,3 +147,32 @@ MONTH_TO_DATE_SPIKE_ONSET = f"""{_WITH},
     WHERE total > 0 AND (s > 10000 AND 2 * s * n > 3 * total OR s > 1000 AND s * n > 3 * total
                          OR s > 100 AND s * n > 6 * total)
     GROUP BY vendor, month, month_spend, last_date"""
+
+INCREASE_TIER_TUNING = f"""{_WITH},
+    tiers(min_spend, written_percent) AS (VALUES (100, 500), (1000, 200), (10000, 50)),
+    verdicts AS (
+        SELECT canonical_vendor_id AS vendor,
+               date_trunc('month', {valid_date("invoice_month")})::DATE AS month,
+               arg_max(overcharged, (audited_at, audit_id)) = 1 AS bad
+        FROM spend_audits WHERE overcharged IN (0, 1) GROUP BY ALL),
+    audited AS (
+        SELECT m.vendor, m.month, bad, m.month < DATE '2024-01-01' AS trains,
+               if(m.spend > 10000, 10000, if(m.spend > 1000, 1000, 100)) AS min_spend,
+               sum(m.spend - f.spend) AS excess, sum(f.spend) AS total
+        FROM months m JOIN verdicts USING (vendor, month)
+        JOIN months f ON f.vendor = m.vendor AND m.month - f.month BETWEEN 0 AND 365
+        WHERE m.spend > 100 GROUP BY ALL HAVING sum(f.spend) > 0),
+    tried AS (
+        SELECT min_spend, written_percent, p::INT AS p, count(*) FILTER (trains) AS train_months,
+               count(*) FILTER (NOT trains) AS test_months,
+               count(*) FILTER (NOT trains AND bad) AS test_overcharged,
+               count(*) FILTER (trains AND (100 * excess > p * total) <> bad) AS errors,
+               count(*) FILTER (NOT trains AND 100 * excess > p * total AND bad) AS caught,
+               count(*) FILTER (NOT trains AND 100 * excess > p * total AND NOT bad) AS mistaken
+        FROM tiers CROSS JOIN range(1201) r(p) LEFT JOIN audited USING (min_spend) GROUP BY ALL)
+    SELECT min_spend, w.written_percent, t.p AS tuned_percent, w.train_months, w.test_months,
+           w.test_overcharged, w.caught AS written_caught, w.mistaken AS written_false,
+           t.caught AS tuned_caught, t.mistaken AS tuned_false
+    FROM tried w JOIN tried t USING (min_spend)
+    WHERE w.p = w.written_percent AND (t.train_months > 0 OR t.p = w.p)
+    QUALIFY row_number() OVER (PARTITION BY min_spend ORDER BY t.errors, t.p) = 1"""

@@ -31,6 +31,9 @@ TABLE_SCHEMAS = {
         merge_id BIGINT, old_vendor_id STRING, new_vendor_id STRING, merged_at TIMESTAMP_NTZ""",
     "invoice_reviews": """
         review_id BIGINT, invoice_id STRING, reviewed_at TIMESTAMP_NTZ, disputed INT""",
+    "spend_audits": """
+        audit_id BIGINT, canonical_vendor_id STRING, invoice_month STRING, audited_at TIMESTAMP_NTZ,
+        overcharged INT""",
     "rule_settings": """
         profile_name STRING, lapse_days INT, accrual_days INT, trailing_days INT,
         spike_tiers ARRAY<STRUCT<min_spend: INT, min_percent: INT>>,

@@ -48,6 +48,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "vendor_directory": _directory(random),
         "vendor_merges": _merges(random),
         "invoice_reviews": _reviews(random, bills),
+        "spend_audits": _audits(random, bills),
         "rule_settings": _profiles(),
     }
 
@@ -197,6 +198,19 @@ def _reviews(random: Random, bills: list[dict]) -> list[dict]:
     ]
 
 
+def _audits(random: Random, bills: list[dict]) -> list[dict]:
+    return [
+        {
+            "audit_id": number,
+            VENDOR: bill[VENDOR] if number % 50 else None,
+            "invoice_month": bill["invoice_date"] if number % 20 else random.choice(BAD_DATES),
+            "audited_at": datetime(random.choice([2023, 2024]), 1, 1),
+            "overcharged": random.choice([0, 0, 1, None, 2]),
+        }
+        for number, bill in enumerate(random.choices(bills, k=900))
+    ]
+
+
 def _profiles() -> list[dict]:
     def profile(name: str, days: int, reach: int, required: int, tiers: list) -> dict:
         return {

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from billsentry.models import anomalies, descriptions, disputes, forecasts, returns, segments
 from billsentry.plans import models
+from billsentry.plans.alerts_sql import SURVIVING_VENDOR_IDS
 from billsentry.plans.common_sql import CLEAN_INVOICES, CLEAN_LINES, INVOICE_VALUES, valid_date
 from billsentry.query import queries_of
 from billsentry.reports.spend import monthly_spend
@@ -55,6 +56,19 @@ def months_later(month, count):
     return date(month.year + years, index + 1, 1)
 
 
+def test_suggested_matches_foresee_the_later_merges(spark, data_dir):
+    survivor = {vendor: last for vendor, last, _ in sql_rows(SURVIVING_VENDOR_IDS, data_dir)}
+    rows = models.vendor_match_suggestions(spark, data_dir).collect()
+    unmerged = """SELECT canonical_vendor_id FROM vendor_directory WHERE NOT EXISTS (
+        FROM vendor_merges
+        WHERE merged_at < '2023-01-01' AND canonical_vendor_id IN (old_vendor_id, new_vendor_id))"""
+    assert_same_rows((row[:1] for row in rows), sql_rows(unmerged, data_dir))
+    suggested = [(one, other) for one, other, _ in rows if other is not None]
+    right = sum(survivor.get(one, one) == survivor.get(other, other) for one, other in suggested)
+    assert right >= 0.8 * len(suggested)
+    assert right >= 0.7 * sum(row[VENDOR] in survivor for row in rows)
+
+
 def test_spend_forecast_beats_the_monthly_mean_and_zero(spark, data_dir, bills):
     spend = by_hand.spend_by_month(bills)
     prior_year = [months_later(MIDYEAR, -back) for back in range(1, 13)]
