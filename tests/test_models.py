@@ -242,7 +242,11 @@ class TestTheFutureChangesNothing:
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_awkward_tables_give_finite_values_also_after_an_observation(spark, awkward_dir, model):
     spark.range(1).observe(Observation(), F.count("*")).collect()
-    values = [value for row in model(spark, awkward_dir).collect() for value in row]
+    rows = model(spark, awkward_dir).collect()
+    if model is models.vendor_match_suggestions:
+        # An id without a suggestion has neither a match nor a score.
+        rows = [row[:1] if row[1:] == (None, None) else row for row in rows]
+    values = [value for row in rows for value in row]
     assert values and None not in values
     assert all(math.isfinite(value) for value in values if isinstance(value, float))
 
