@@ -20,7 +20,10 @@ PROFILE_BUCKETS = 64
 
 _CLUSTERING_STEPS = 12
 _UNSEEN_COUNT = 0.01
-_MAX_LOGIT = 40.0
+
+# Within these, exponentials and their sums stay finite and above zero in single precision.
+_MAX_SCORE = 40.0
+_MAX_BITS = 100.0
 
 
 @dataclass(frozen=True)
@@ -108,6 +111,8 @@ class AttentionModel:
             "hidden": square,
             "output": (shape.classes, shape.width),
         }
+        embedding = self._layout["embedding"]
+        self._embedding_cells = np.arange(math.prod(embedding)).reshape(embedding)
         # A factor on the attention: none to later positions, and at first less the farther back.
         back = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         self._causal = np.float32(np.tril(1 / (1 + np.abs(back))))
@@ -127,13 +132,13 @@ class AttentionModel:
         """The natural log probability of each window's counting targets."""
         odds = self._forward(self._parts(weights), windows.inputs)[-1]
         targets = windows.targets.ravel().astype(np.intp)
-        of_class = odds.ravel()[self._cells(targets)] / (np.ones(len(odds), odds.dtype) @ odds)
-        each = np.log(of_class) + self.vocabulary.log_share[targets]
+        own, total = odds.take(self._cells(targets)), np.ones(len(odds), odds.dtype) @ odds
+        each = np.log(own) - np.log(total) + self.vocabulary.log_share.take(targets)
         return np.einsum("wp,wp->w", each.reshape(windows.counts.shape), windows.counts)
 
     def gradient(self, weights: np.ndarray, windows: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the counting targets."""
-        gradient, part = np.empty_like(weights), self._parts(weights)
+        gradient, part = np.zeros_like(weights), self._parts(weights)
         of = self._parts(gradient)
         rows, state, query, key, value, attention, mixed, hidden, odds = self._forward(
             part, windows.inputs
@@ -143,9 +148,9 @@ class AttentionModel:
         odds.ravel()[self._cells(windows.targets.ravel())] -= share
         of["output"][:] = odds @ hidden
         to_hidden = odds.T @ part["output"]
-        to_hidden *= 1 - hidden * hidden
+        to_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         of["hidden"][:] = mixed.T @ to_hidden
-        to_state = to_hidden @ part["hidden"].T
+        to_state = to_hidden @ part["hidden"].T.copy()
 
         to_mixed = to_state.reshape(value.shape)
         to_scores = to_mixed @ value.mT
@@ -154,10 +159,10 @@ class AttentionModel:
         flows = to_scores @ key, to_scores.mT @ query, attention.mT @ to_mixed
         for (name, scale), flow in zip(self._scale.items(), flows):
             of[name][:] = scale * (state.T @ flow.reshape(state.shape))
-            to_state += flow.reshape(state.shape) @ (scale * part[name].T)
+            to_state += flow.reshape(state.shape) @ (scale * part[name]).T.copy()
         of["position"][:] = to_state.reshape(value.shape).sum(axis=0)
-        for feature, flow in enumerate(to_state.T):
-            of["embedding"][:, feature] = np.bincount(rows, flow, len(of["embedding"]))
+        cells = self._embedding_cells.take(rows, axis=0)
+        np.add.at(of["embedding"].ravel(), cells.ravel(), to_state.ravel())
         return gradient
 
     def _forward(self, part: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -170,15 +175,17 @@ class AttentionModel:
             (state @ (scale * part[name])).reshape(by_window.shape)
             for name, scale in self._scale.items()
         )
-        attention = _exp(query @ key.mT)
+        scores = query @ key.mT
+        attention = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
         attention *= self._causal
         attention /= self._row_sums(attention)
         mixed = (attention @ value).reshape(state.shape)
         mixed += state
-        hidden = np.tanh(mixed @ part["hidden"])
+        hidden = mixed @ part["hidden"]
+        np.tanh(hidden, out=hidden)
         # The first unit is constant, which makes the first column of the output a bias.
         hidden[:, 0] = 1
-        odds = _exp(part["output"] @ hidden.T)
+        odds = _class_odds(part["output"], hidden)
         return rows.ravel(), state, query, key, value, attention, mixed, hidden, odds
 
     def _row_sums(self, scores: np.ndarray) -> np.ndarray:
@@ -201,19 +208,30 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, rate: float, steps: float) -> None:
         self.weights, self.steps, self._rate, self._own_steps = weights.copy(), steps, rate, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._sum, self._squares = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against a gradient."""
+        """Move the weights against a gradient, whose array is used up as working space."""
         self.steps, self._own_steps = self.steps + 1, self._own_steps + 1
-        # The tiny offset keeps the moments of unused weights from turning into slow subnormals.
-        gradient = gradient + 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
+        # The tiny offset keeps the sums of unused weights from turning into slow subnormals.
+        gradient += 1e-12
+        self._sum *= 0.9
+        self._sum += gradient
+        self._squares *= 0.99
+        self._squares += np.square(gradient, out=gradient)
+        move = np.sqrt(self._squares, out=gradient)
+        move += 1e-5
+        np.divide(self._sum, move, out=move)
         unbiasing = math.sqrt(1 - 0.99**self._own_steps) / (1 - 0.9**self._own_steps)
-        rate = unbiasing * self._rate / math.sqrt(1 + self.steps / 100)
-        self.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
-
-
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        move *= unbiasing * self._rate / math.sqrt(1 + self.steps / 100)
+        self.weights -= move
+
+
+def _class_odds(output: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """The exponentials of the logits, taken to base 2, which is twice as fast."""
+    output = output * math.log2(math.e)
+    bits = output @ hidden.T
+    # Hidden units lie between -1 and 1, so only huge weights can give a logit out of range.
+    if np.abs(output).sum(axis=1).max() > _MAX_BITS:
+        bits.clip(-_MAX_BITS, _MAX_BITS, out=bits)
+    return np.exp2(bits, out=bits)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from billsentry.llm import attention
 from billsentry.llm.attention import Adam, AttentionModel, ModelShape, Windows
 from billsentry.llm.corpus import text_bytes
-from billsentry.llm.subwords import Subwords
+from billsentry.llm.subwords import SplitTexts, Subwords
 from billsentry.llm.word_model import TALLY, WordModel, tally
 from billsentry.llm.workers import Batches, Columns, columns_of, map_batches, unpack
 from billsentry.storage.scratch import materialize
@@ -124,8 +124,8 @@ def _summed(texts: DataFrame, vector_of: partial, size: int) -> np.ndarray:
 
 def _encode(subwords: Subwords, frequent_words: Broadcast, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        texts = batch["text"]
-        encoded = {"ids": subwords.encode(texts), **tally(frequent_words.value, texts)}
+        texts, split = batch["text"], SplitTexts.of(batch["text"])
+        encoded = {"ids": subwords.encode(texts, split), **tally(frequent_words.value, split)}
         yield columns_of(batch, without="text") | encoded
 
 

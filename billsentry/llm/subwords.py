@@ -6,6 +6,7 @@ import os
 from functools import lru_cache
 from itertools import accumulate, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,22 @@ _WORDS_PER_CALL = 50
 _SPACING_PROBE = " It's 12  o'clock,\tÉmile!\n\nsee\x0bthe\x0cend\r\n"
 
 
+class SplitTexts(NamedTuple):
+    """Texts cut at ASCII white space. Each has at least one word, which may be empty."""
+
+    distinct: pa.BinaryArray
+    # Each word's place among the distinct ones, and the edges of each text among the words.
+    words: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.BinaryArray) -> SplitTexts:
+        """Cut UTF-8 texts."""
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        return cls(words.dictionary, words.indices.to_numpy(), split.offsets.to_numpy())
+
+
 class Subwords:
     """A file of the ``tokenizers`` library, read once and broadcast; workers need not have it.
 
@@ -37,9 +54,12 @@ class Subwords:
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._definition = spark.sparkContext.broadcast(definition)
 
-    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
-        """For each UTF-8 text its ids and then ``end_id``, as numbers of type ``dtype``."""
-        ids, edges = _encoder(self._definition.value, self.dtype).encode(texts)
+    def encode(self, texts: pa.BinaryArray, split: SplitTexts | None = None) -> pa.BinaryArray:
+        """For each UTF-8 text its ids and then ``end_id``, as numbers of type ``dtype``.
+
+        A caller that has ``split`` the texts already can spare that work here.
+        """
+        ids, edges = _encoder(self._definition.value, self.dtype).encode(texts, split)
         return pack(np.insert(ids, edges[1:], self.end_id), edges + np.arange(len(edges)))
 
 
@@ -49,7 +69,7 @@ class _TextEncoder:
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
         self.tokenizer, self.dtype = tokenizer, dtype
 
-    def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.BinaryArray, split: SplitTexts | None) -> tuple[np.ndarray, ...]:
         """The ids of all texts, and the edges of each text among them."""
         decoded = (text.decode(errors="replace") for text in texts.to_pylist())
         ids = [np.array(_ids(self.tokenizer, text), self.dtype).tobytes() for text in decoded]
@@ -63,12 +83,11 @@ class _WordEncoder(_TextEncoder):
         super().__init__(tokenizer, dtype)
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.view(pa.string()))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_edges = unpack(pa.array(encoded, pa.binary()).take(words.indices), self.dtype)
-        return ids, word_edges[split.offsets.to_numpy()]
+    def encode(self, texts: pa.BinaryArray, split: SplitTexts | None) -> tuple[np.ndarray, ...]:
+        split = split or SplitTexts.of(texts)
+        encoded = self._look_up(split.distinct.to_numpy(zero_copy_only=False).tolist())
+        ids, word_edges = unpack(pa.array(encoded, pa.binary()).take(split.words), self.dtype)
+        return ids, word_edges[split.edges]
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, words))

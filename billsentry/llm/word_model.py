@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.columns import named
 from billsentry.llm.corpus import text_bytes
+from billsentry.llm.subwords import SplitTexts
 from billsentry.llm.workers import Batches, Columns, map_batches
 from billsentry.operators.skew import salted_join
 from billsentry.storage.scratch import materialize
@@ -72,30 +73,30 @@ class WordModel:
         )
 
 
-def tally(frequent: pa.Table, texts: pa.BinaryArray) -> Columns:
+def tally(frequent: pa.Table, split: SplitTexts) -> Columns:
     """The ``TALLY`` of each text: what the frequent words add to its score, and its other words."""
-    words, text = _words(texts)
-    place = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()
-    log_counts = np.append(np.log10(frequent["count"].to_numpy() + ADDED_COUNT), 0)
-    n_words = np.bincount(text, minlength=len(texts))
-    n_other = np.bincount(text[place < 0], minlength=len(texts))
+    distinct = pc.ascii_lower(split.distinct.view(pa.string())).view(pa.binary())
+    is_word = pc.binary_length(distinct).to_numpy() > 0
+    place = pc.index_in(distinct, frequent["word"]).fill_null(-1).to_numpy()
+    counts = np.append(frequent["count"].to_numpy() + ADDED_COUNT, 1)
+
+    def per_text(of_distinct: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(of_distinct.take(split.words), split.edges[:-1])
+
+    is_other = is_word & (place < 0)
+    n_words, n_other = per_text(is_word), per_text(is_other)
+    others = distinct.take(split.words[is_other.take(split.words)])
     return {
         "n_words": n_words,
         "n_frequent": n_words - n_other,
-        "frequent_log": np.bincount(text, log_counts[place], len(texts)),
-        "other_words": pa.ListArray.from_arrays([0, *n_other.cumsum()], words.filter(place < 0)),
+        "frequent_log": per_text(np.log10(counts[place])),
+        "other_words": pa.ListArray.from_arrays(np.append(0, n_other.cumsum()), others),
     }
 
 
 def _count(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        words, _ = _words(batch["text"])
-        yield dict(zip(("word", "count"), words.value_counts().flatten()))
-
-
-def _words(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The words of all texts, and the text of each."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
-    words = split.flatten().view(pa.binary())
-    is_word = pc.greater(pc.binary_length(words), 0)
-    return words.filter(is_word), split.value_parent_indices().filter(is_word).to_numpy()
+        split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"].view(pa.string())))
+        counted = split.flatten().view(pa.binary()).value_counts()
+        words, counts = counted.filter(pc.not_equal(counted.field("values"), b"")).flatten()
+        yield {"word": words, "count": counts}
