@@ -93,7 +93,8 @@ def pack_documents(
 
     ``targets`` gives sources their share of a window. Sources that it does not name divide what is
     left by their sizes, so without targets every window mirrors the corpus. Every sequence but the
-    last is full, and the result does not depend on the order or partitioning of the input.
+    last is full, and the result does not depend on the order or partitioning of the input. A turn
+    ends inside a document if need be, so the more sources there are, the shorter the pieces.
 
     A piece has ``length`` of its document's ``doc_tokens`` ids, from ``start`` on, and lies at
     ``offset`` in sequence ``sequence_id``. ``ids`` holds them as little-endian 32-bit numbers.
