@@ -212,7 +212,9 @@ class MonthlyTable(StoredTable):
     def _rows(self, commit: Commit) -> DataFrame:
         """One scan, in which each month comes from the newest folder that covers it."""
         first, *later = commit.folders
-        covering = (F.when(self._between(*commit.notes[name]), _id_of(name)) for name in later[::-1])
+        covering = (
+            F.when(self._between(*commit.notes[name]), _id_of(name)) for name in reversed(later)
+        )
         is_current = F.col(_CHANGE) == F.coalesce(*covering, F.lit(_id_of(first)))
         return self._scan(commit, *commit.folders).where(is_current).drop(_CHANGE)
 

@@ -9,7 +9,7 @@ import pytest
 
 from billsentry.plans import alerts, intake, invoices, stored, vendors
 from billsentry.sources.schemas import TABLE_SCHEMAS, VENDOR
-from tests.made_up import correction, invoice, invoices_on, line, monthly_invoices, write_tables
+from tests.made_up import correction, invoice, invoices_on, line, write_tables
 from tests.support import rows_of
 
 # Gaps of 90 and 91 days, and a month in which one day is billed twice.
