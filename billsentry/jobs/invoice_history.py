@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.columns import named
 from billsentry.operators.corrections import usable_corrections
-from billsentry.operators.ordering import numbered, with_predecessor
-from billsentry.operators.skew import join_back, salted_join
+from billsentry.operators.ordering import numbered_within, with_predecessor
+from billsentry.operators.skew import salted_join
 from billsentry.sources.schemas import INVOICE_COLUMNS
 from billsentry.storage.scratch import materialize
 from billsentry.storage.tables import Step, StoredTable
@@ -64,9 +64,7 @@ def versions_from(events: DataFrame) -> DataFrame:
         .where(F.col("values").isNotNull())
         .select(*events.columns, F.col("predecessor.valid_from").alias("valid_to"))
     )
-    placed = numbered(stretches, [*_ID, "valid_from"], "place")
-    firsts = placed.groupBy(_ID).agg(*named(row_count=F.count("*"), first_place=F.min("place")))
-    number = (F.col("place") - F.col("first_place") + 1).cast("int").alias("version_number")
-    return join_back(placed, firsts, _ID).select(
+    number = F.col("version_number").cast("int")
+    return numbered_within(stretches, _ID, ["valid_from"], "version_number", start=1).select(
         *_ID, number, "valid_from", "valid_to", "values.*", "correction_id"
     )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.columns import ColumnOrName, choose, count_up_to, named
 from billsentry.functions.money import WIDEST_TYPE
-from billsentry.functions.periods import iso_day, unpadded_day, unpadded_month
+from billsentry.functions.periods import iso_day, month_start, unpadded_day, unpadded_month
 from billsentry.functions.text import fill
-from billsentry.operators.ordering import numbered
+from billsentry.operators.ordering import ORIGIN, in_ranges, numbered, numbered_in_place
 from billsentry.sources.schemas import VENDOR
 
 
@@ -102,6 +102,8 @@ FINDING_SCHEMA = f"""rule_name STRING, {VENDOR} STRING, alert_day DATE, day_coun
 ALERT_COLUMNS = ("alert_date", "alert_text", "alert_type", "alert_location", "invoice_id", VENDOR)
 ALERT_SCHEMA = ", ".join(f"{name} STRING" for name in ALERT_COLUMNS)
 
+_ALERT_ORDER = ("type_rank", VENDOR, "alert_day", "rule_rank", "invoice_id")
+
 
 @dataclass(frozen=True, eq=False)
 class Trigger:
@@ -139,7 +141,7 @@ def numbered_alerts(
     findings: DataFrame, columns: Sequence[ColumnOrName] = ALERT_COLUMNS
 ) -> DataFrame:
     """Like ``as_alerts``, after a first column ``alert_id`` from ``with_alert_ids``."""
-    return with_texts(with_alert_ids(daily(findings))).select("alert_id", *columns)
+    return with_texts(numbered_daily(findings)).select("alert_id", *columns)
 
 
 def daily(findings: DataFrame) -> DataFrame:
@@ -157,12 +159,20 @@ def with_alert_ids(days: DataFrame, start: int = 0) -> DataFrame:
     The order is by type, vendor, day, monthly before quarterly, and invoice id. Alerts that tie in
     it are identical, so every run over the same input gives the same ids.
     """
-    ranks = {
-        "type_rank": _by_rule(lambda rule: ALERT_TYPES.index(rule.alert_type)),
-        "rule_rank": _by_rule(RULES.index),
-    }
-    order = ["type_rank", VENDOR, "alert_day", "rule_rank", "invoice_id"]
-    return numbered(days.withColumns(ranks), order, "alert_id", start).drop(*ranks)
+    return numbered(days.withColumns(_ranks()), _ALERT_ORDER, "alert_id", start).drop(*_ranks())
+
+
+def numbered_daily(findings: DataFrame) -> DataFrame:
+    """``with_alert_ids(daily(findings))``, but only the findings are cached and shuffled.
+
+    Daily alerts never leave their month. So it is enough that those of one vendor and month, whose
+    days interleave, reach the same task.
+    """
+    is_daily = F.col("rule_name").isin([rule.name for rule in MISSING_INVOICE_RULES])
+    period = F.when(is_daily, month_start("alert_day")).otherwise(F.col("alert_day"))
+    keys = ["type_rank", VENDOR, period, "invoice_id", F.when(~is_daily, F.col(ORIGIN))]
+    with in_ranges(findings.withColumns(_ranks()), keys) as ranged:
+        return numbered_in_place(daily(ranged), _ALERT_ORDER, "alert_id").drop(*_ranks())
 
 
 def with_texts(days: DataFrame) -> DataFrame:
@@ -176,6 +186,14 @@ def _finding_defaults() -> dict[str, Column]:
     return {VENDOR: F.col(VENDOR), "day_count": F.lit(1), "invoice_id": F.lit(""), **no_evidence}
 
 
+@cache
+def _ranks() -> dict[str, Column]:
+    return {
+        "type_rank": _by_rule(lambda rule: ALERT_TYPES.index(rule.alert_type)),
+        "rule_rank": _by_rule(RULES.index),
+    }
+
+
 @cache
 def _labels() -> dict[str, Column]:
     return {

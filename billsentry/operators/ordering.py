@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsentry.functions.columns import constant
+from billsentry.functions.columns import ColumnOrName, constant, named
+from billsentry.operators.skew import join_back
 from billsentry.storage.scratch import cached, materialize
 
 ROWS_PER_BLOCK = 10_000
 
+# A key for ``in_ranges``: the partition that a row comes from.
+ORIGIN = "_origin"
+
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 _ROW_BITS = 33
 
@@ -20,19 +25,47 @@ _ROW_BITS = 33
 def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Put a first column ``name`` on the rows that counts up from ``start`` in the given order.
 
-    The rows are sorted by range and written once, so that their places cannot shift afterwards.
-    Each partition's numbers then begin where the previous partition's end; only one count per
-    partition is collected. Rows that tie get consecutive numbers, and the partition that they come
-    from breaks the tie, so that even a huge group of copies is spread over many tasks.
+    Rows that tie get consecutive numbers, and the partition that they come from breaks the tie, so
+    that even a huge group of copies is spread over many tasks.
     """
+    with in_ranges(rows, [*order, ORIGIN]) as ranged:
+        return numbered_in_place(ranged, order, name, start)
+
+
+def numbered_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, start: int = 0
+) -> DataFrame:
+    """Like ``numbered``, but each group counts from ``start``. Null keys form a group too.
+
+    Unlike a window's ``row_number``, this lets many tasks share a large group.
+    """
+    # Inside a struct, a null equals itself in a join.
+    placed = numbered(rows, [*group, *order], "_overall").withColumn("_group", F.struct(*group))
+    firsts = placed.groupBy("_group").agg(*named(row_count=F.count("*"), _first=F.min("_overall")))
+    number = F.zeroifnull(F.col("_overall") - F.col("_first")) + start
+    with_firsts = join_back(placed, firsts.where(F.col("row_count") > 1), ["_group"], "left")
+    return with_firsts.select(number.alias(name), *rows.columns)
+
+
+@contextmanager
+def in_ranges(rows: DataFrame, keys: Sequence[ColumnOrName]) -> Iterator[DataFrame]:
+    """For the actions in a ``with`` block: the rows, dealt into rising ranges of the keys."""
     # A range shuffle reads its input twice, first to choose the bounds.
-    with cached(rows.withColumn("_origin", F.spark_partition_id())) as unsorted:
-        placed = materialize(
-            unsorted.repartitionByRange(*order, "_origin")
-            .drop("_origin")
-            .sortWithinPartitions(*order)
-            .withColumn("_place", F.monotonically_increasing_id())
-        )
+    with cached(rows.withColumn(ORIGIN, F.spark_partition_id())) as unsorted:
+        yield unsorted.repartitionByRange(*keys).drop(ORIGIN)
+
+
+def numbered_in_place(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 0
+) -> DataFrame:
+    """Like ``numbered``, without a shuffle, for rows whose partitions already follow the order.
+
+    The rows are sorted and written once, so that their places cannot shift afterwards. Each
+    partition's numbers then begin where the previous partition's end; only one count per partition
+    is collected.
+    """
+    in_order = rows.sortWithinPartitions(*order)
+    placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)

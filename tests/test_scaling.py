@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from billsentry.operators.ordering import numbered, with_predecessor
+from billsentry.operators.findings import daily, numbered_daily, with_alert_ids
+from billsentry.operators.ordering import numbered, numbered_within, with_predecessor
 from billsentry.operators.skew import ROWS_PER_TASK, hot_keys, join_back, salted_join, spread_by
 from billsentry.plans import alerts, estimates, intake, invoices, vendors
 from billsentry.query import queries_of
+from billsentry.storage.scratch import materialize
 from tests.support import plan_of, rows_of, session_settings
 
 ROWS, TASKS = 24_000, 12
@@ -104,6 +106,25 @@ def test_numbering_is_dense_and_spreads_even_a_group_of_copies(skewed):
     assert per_file.agg(F.max("count")).first()[0] < 2 * ROWS / TASKS
 
 
+def test_numbers_within_groups_equal_a_windows_and_spread_a_group_of_nulls(spark, skewed):
+    rows = skewed.withColumn("key", F.nullifzero("key"))
+    by_window = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    result = numbered_within(rows, ["key"], ["id"], "number", start=1)
+    assert rows_of(result) == rows_of(rows.select(by_window, "*"))
+    # Like large files, each of the written ones gets a task of its own.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert largest_share(result.where("number > 0")) < 3 / TASKS
+
+
+def test_findings_that_are_dealt_out_whole_get_the_ids_of_their_days(
+    spark, sample_data, as_on_a_cluster
+):
+    findings = materialize(alerts.alert_findings(spark, str(sample_data / "sf0.001")))
+    expected = rows_of(with_alert_ids(daily(findings)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 60}):
+        assert rows_of(numbered_daily(findings)) == expected
+
+
 def test_numbers_rest_on_shared_files_and_on_nothing_that_an_executor_holds(spark, skewed):
     result = numbered(skewed, ["key", "id"], "number")
     assert not re.search("Exchange|InMemoryTableScan|ExistingRDD", plan_of(result))
