@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.functions.periods import month_start
-from billsentry.operators.findings import ALERT_COLUMNS, as_alerts, numbered_alerts
+from billsentry.operators.findings import ALERT_COLUMNS, daily, numbered_daily, with_texts
 from billsentry.storage.scratch import cached
 from billsentry.storage.tables import MonthlyTable, Step
 
 _PUBLISHED = "published"
+_MONTH = "alert_month"
 
 
 def monthly_alerts_table(spark: SparkSession, path: str) -> MonthlyTable:
     """The table at ``path``, split by ``alert_month``."""
-    return MonthlyTable(spark, path, "alert_month")
+    return MonthlyTable(spark, path, _MONTH)
 
 
 def publish_alerts(table: MonthlyTable, findings: DataFrame) -> None:
@@ -28,12 +29,13 @@ def publish_alerts(table: MonthlyTable, findings: DataFrame) -> None:
     with cached(findings):
         step = Step.of(_PUBLISHED, findings)
         if not table.includes(step):
-            table.replace(numbered_alerts(findings, [*ALERT_COLUMNS, _alert_month()]), step)
+            alerts = with_texts(_by_month(numbered_daily(findings)))
+            table.replace(alerts.select("alert_id", *ALERT_COLUMNS, _MONTH), step)
 
 
 def store_alerts(table: MonthlyTable, findings: DataFrame, run: str) -> None:
     """Store a named run once and without ids, so that single months can be backfilled later."""
-    table.replace(as_alerts(findings, [_alert_month(), *ALERT_COLUMNS]), Step(run))
+    table.replace(_monthly_alerts(findings), Step(run))
 
 
 def backfill_alerts(table: MonthlyTable, findings: DataFrame, first: date, last: date) -> None:
@@ -44,8 +46,16 @@ def backfill_alerts(table: MonthlyTable, findings: DataFrame, first: date, last:
     """
     if first > last:
         raise ValueError(f"the range {first} to {last} is empty")
-    table.replace_months(as_alerts(findings, [_alert_month(), *ALERT_COLUMNS]), first, last)
+    table.replace_months(_monthly_alerts(findings), first, last)
 
 
-def _alert_month() -> Column:
-    return month_start("alert_day").alias("alert_month")
+def _monthly_alerts(findings: DataFrame) -> DataFrame:
+    return with_texts(daily(_by_month(findings))).select(_MONTH, *ALERT_COLUMNS)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Deal rows out by month while they are still narrow, before they get their texts.
+
+    Rebalancing gives a small month one file, and spreads a large one over many tasks.
+    """
+    return rows.withColumn(_MONTH, month_start("alert_day")).hint("rebalance", _MONTH)

@@ -28,6 +28,9 @@ from billsentry.storage.scratch import cached
 _CHANGE = "table_change_id"
 _COMMIT_NAMES = "[0-9]" * 10 + ".json"
 
+# Beyond so many data folders, the newest are folded into one.
+MAX_FOLDERS = 16
+
 # A keyed table's files are sorted by so many hash buckets, in row groups small enough to skip.
 _BUCKETS = 4096
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(1024 * 1024)}
@@ -152,6 +155,14 @@ class StoredTable:
         writer.parquet(f"{self._home.path}/data/{folder}")
         return folder
 
+    def _split_for_folding(self, commit: Commit) -> tuple[list[str], list[str]]:
+        """The folders to keep, up to one much larger than all after it, and those to fold."""
+        sizes = [self._home.size(f"data/{folder}") for folder in commit.folders]
+        kept = len(sizes) - 2
+        while kept > 0 and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        return commit.folders[:kept], commit.folders[kept:]
+
     def _commit(
         self,
         base: Commit,
@@ -175,17 +186,28 @@ class StoredTable:
 
 
 class AppendTable(StoredTable):
-    """A table that grows by batches of rows."""
+    """A table that grows by batches of rows, in at most ``MAX_FOLDERS`` folders."""
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows, unless the step has been committed before."""
         base = self.latest()
-        if not base.includes(step):
-            self._commit(base, rows, [*base.folders, self._write(rows)], step)
+        if base.includes(step):
+            return
+        self._commit(base, rows, [*base.folders, self._write(rows)], step)
+        if len(base.folders) >= MAX_FOLDERS:
+            self._fold(self.latest())
+
+    def _fold(self, base: Commit) -> None:
+        kept, folded = self._split_for_folding(base)
+        rows = self._scan(base, *folded).drop(_CHANGE)
+        self._commit(base, rows, [*kept, self._write(rows)], None)
 
 
 class MonthlyTable(StoredTable):
-    """A table with one folder per month, in which a range of months can be replaced."""
+    """A table with one folder per month, in which a range of months can be replaced.
+
+    Rows are written by the tasks that hold them, so deal them out by month to get few files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, month_column: str) -> None:
         super().__init__(spark, path, split_by=[month_column])
@@ -218,10 +240,6 @@ class MonthlyTable(StoredTable):
         is_current = F.col(_CHANGE) == F.coalesce(*covering, F.lit(_id_of(first)))
         return self._scan(commit, *commit.folders).where(is_current).drop(_CHANGE)
 
-    def _write(self, rows: DataFrame) -> str:
-        # Rebalancing gives a small month one file, and spreads a large one over many tasks.
-        return super()._write(rows.hint("rebalance", self.month_column))
-
     def _between(self, first: str, last: str) -> Column:
         return F.col(self.month_column).between(date.fromisoformat(first), date.fromisoformat(last))
 
@@ -243,7 +261,7 @@ class KeyedTable(StoredTable):
         path: str,
         keys: Sequence[str],
         schema: str | None = None,
-        max_changes: int = 16,
+        max_changes: int = MAX_FOLDERS,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
@@ -304,15 +322,11 @@ class KeyedTable(StoredTable):
         return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
     def _fold(self, base: Commit) -> None:
-        sizes = [self._home.size(f"data/{folder}") for folder in base.folders]
-        kept = len(sizes) - 2
-        while kept > 0 and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
-            kept -= 1
-        folded = base.folders[kept:]
+        kept, folded = self._split_for_folding(base)
         rows = self._newest(self._scan(base, *folded), folded).drop("_bucket", _CHANGE)
         # Only with no older folder left is there no need to remember what has been cleared.
         rows = rows if kept else rows.where("NOT _cleared")
-        self._commit(base, rows, [*base.folders[:kept], self._write(rows)], None)
+        self._commit(base, rows, [*kept, self._write(rows)], None)
 
     def _scan(self, commit: Commit, *folders: str) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add("_bucket", "integer")

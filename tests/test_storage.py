@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.columns import constant
 from billsentry.session import default_settings
+from billsentry.storage import tables
 from billsentry.storage.scratch import materialize, scratch_root
 from billsentry.storage.tables import AppendTable, KeyedTable, MonthlyTable, Step, StoredTable
 from tests.support import plan_of, rows_moved, rows_of, stopped_before_commit
@@ -56,6 +57,17 @@ def test_a_step_is_appended_once(spark, tmp_path, pairs):
     assert rows_of(table.read()) == [(0, 0), (1, 1), (1, 3)]
 
 
+def test_appended_folders_are_folded_and_their_steps_still_count(
+    spark, tmp_path, pairs, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table = AppendTable(spark, str(tmp_path), split_by=["key"])
+    for number in [*range(8), 2]:
+        table.append(pairs((number % 2, number), (None, 0)), Step("feed", number))
+        assert len(table.latest().folders) <= 3
+    assert rows_of(table.read()) == [(None, 0)] * 8 + sorted((n % 2, n) for n in range(8))
+
+
 def test_of_two_writers_at_once_the_later_fails(spark, tmp_path, pairs, monkeypatch):
     quick, slow = AppendTable(spark, str(tmp_path)), AppendTable(spark, str(tmp_path))
     seen_at_start = slow.latest()
