@@ -23,7 +23,7 @@ _UNSEEN_COUNT = 0.01
 
 # Within these, exponentials and their sums stay finite and above zero in single precision.
 _MAX_SCORE = 40.0
-_MAX_BITS = 100.0
+_MAX_LOGIT = 70.0
 
 
 @dataclass(frozen=True)
@@ -96,8 +96,25 @@ def cut_windows(ids: np.ndarray, edges: np.ndarray, context: int, overlap: int =
     return Windows(spans[:, :-1], spans[:, 1:], is_new & is_inside, text)
 
 
+class _Activations(NamedTuple):
+    """What a pass over some windows has computed. ``odds`` has one row for each class."""
+
+    rows: np.ndarray
+    state: np.ndarray
+    query: np.ndarray
+    attention: np.ndarray
+    attended: np.ndarray
+    damping: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
+
+
 class AttentionModel:
-    """The model's functions. Its ``weights`` are one flat vector, so that they can be averaged."""
+    """The model's functions. Its ``weights`` are one flat vector, so that they can be averaged.
+
+    With one head, the query and key projections only ever act as their product, and so do the value
+    projection and the hidden layer. Each product is learned as one matrix.
+    """
 
     def __init__(self, shape: ModelShape, vocabulary: Vocabulary) -> None:
         self.shape, self.vocabulary = shape, vocabulary
@@ -106,7 +123,6 @@ class AttentionModel:
             "embedding": (shape.classes + shape.embedded, shape.width),
             "position": (shape.context, shape.width),
             "query": square,
-            "key": square,
             "value": square,
             "hidden": square,
             "output": (shape.classes, shape.width),
@@ -116,7 +132,6 @@ class AttentionModel:
         # A factor on the attention: none to later positions, and at first less the farther back.
         back = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         self._causal = np.float32(np.tril(1 / (1 + np.abs(back))))
-        self._scale = {"query": 1 / shape.width, "key": 1.0, "value": 1.0}
 
     def initial_weights(self, id_counts: np.ndarray, seed: int = 0) -> np.ndarray:
         """Random weights that predict each class by its frequency."""
@@ -130,7 +145,7 @@ class AttentionModel:
 
     def log_probabilities(self, weights: np.ndarray, windows: Windows) -> np.ndarray:
         """The natural log probability of each window's counting targets."""
-        odds = self._forward(self._parts(weights), windows.inputs)[-1]
+        odds = self._forward(self._parts(weights), windows.inputs).odds
         targets = windows.targets.ravel().astype(np.intp)
         own, total = odds.take(self._cells(targets)), np.ones(len(odds), odds.dtype) @ odds
         each = np.log(own) - np.log(total) + self.vocabulary.log_share.take(targets)
@@ -140,58 +155,58 @@ class AttentionModel:
         """The gradient of the mean negative log probability of the counting targets."""
         gradient, part = np.zeros_like(weights), self._parts(weights)
         of = self._parts(gradient)
-        rows, state, query, key, value, attention, mixed, hidden, odds = self._forward(
+        rows, state, query, attention, attended, damping, hidden, odds = self._forward(
             part, windows.inputs
         )
         share = windows.counts.ravel() / weights.dtype.type(np.count_nonzero(windows.counts))
         odds *= share / (np.ones(len(odds), odds.dtype) @ odds)
         odds.ravel()[self._cells(windows.targets.ravel())] -= share
-        of["output"][:] = odds @ hidden
-        to_hidden = odds.T @ part["output"]
-        to_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        of["hidden"][:] = mixed.T @ to_hidden
-        to_state = to_hidden @ part["hidden"].T.copy()
-
-        to_mixed = to_state.reshape(value.shape)
-        to_scores = to_mixed @ value.mT
+        of["output"][:] = odds @ _by_position(hidden)
+        to_hidden = (odds.T @ part["output"]).reshape(state.shape)
+        to_hidden /= np.square(damping, out=damping)
+        of["hidden"][:] = _by_position(state).T @ _by_position(to_hidden)
+        of["value"][:] = _by_position(attended).T @ _by_position(to_hidden)
+
+        to_attended = _project(to_hidden, part["value"].T)
+        to_scores = to_attended @ state.mT
         to_scores -= self._row_sums(to_scores * attention)
         to_scores *= attention
-        flows = to_scores @ key, to_scores.mT @ query, attention.mT @ to_mixed
-        for (name, scale), flow in zip(self._scale.items(), flows):
-            of[name][:] = scale * (state.T @ flow.reshape(state.shape))
-            to_state += flow.reshape(state.shape) @ (scale * part[name]).T.copy()
-        of["position"][:] = to_state.reshape(value.shape).sum(axis=0)
-        cells = self._embedding_cells.take(rows, axis=0)
+        to_query = to_scores @ state
+        of["query"][:] = _by_position(state).T @ _by_position(to_query) / self.shape.width
+
+        to_state = _project(to_hidden, part["hidden"].T)
+        to_state += _project(to_query, part["query"].T / self.shape.width)
+        to_state += to_scores.mT @ query
+        to_state += attention.mT @ to_attended
+        of["position"][:] = to_state.sum(axis=0)
+        cells = self._embedding_cells.take(rows.ravel(), axis=0)
         np.add.at(of["embedding"].ravel(), cells.ravel(), to_state.ravel())
         return gradient
 
-    def _forward(self, part: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All that the gradient needs, and last the odds of each class (row) at each position."""
+    def _forward(self, part: dict[str, np.ndarray], inputs: np.ndarray) -> _Activations:
         rows = self.vocabulary.row.take(inputs)
-        by_window = part["embedding"].take(rows, axis=0)
-        by_window += part["position"]
-        state = by_window.reshape(-1, self.shape.width)
-        query, key, value = (
-            (state @ (scale * part[name])).reshape(by_window.shape)
-            for name, scale in self._scale.items()
-        )
-        scores = query @ key.mT
+        state = part["embedding"].take(rows, axis=0)
+        state += part["position"]
+        query = _project(state, part["query"] / self.shape.width)
+        scores = query @ state.mT
         attention = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
         attention *= self._causal
         attention /= self._row_sums(attention)
-        mixed = (attention @ value).reshape(state.shape)
-        mixed += state
-        hidden = mixed @ part["hidden"]
-        np.tanh(hidden, out=hidden)
+        attended = attention @ state
+        hidden = _project(attended, part["value"])
+        hidden += _project(state, part["hidden"])
+        # The softsign x / (1 + |x|) is bounded like tanh, but needs no exponential.
+        damping = np.abs(hidden)
+        damping += 1
+        hidden /= damping
         # The first unit is constant, which makes the first column of the output a bias.
-        hidden[:, 0] = 1
-        odds = _class_odds(part["output"], hidden)
-        return rows.ravel(), state, query, key, value, attention, mixed, hidden, odds
+        hidden[..., 0], damping[..., 0] = 1, np.inf
+        odds = _class_odds(part["output"], _by_position(hidden))
+        return _Activations(rows, state, query, attention, attended, damping, hidden, odds)
 
     def _row_sums(self, scores: np.ndarray) -> np.ndarray:
         """Each row's sum in all its places. For rows this short, a product is much the fastest."""
-        ones = np.ones((self.shape.context, self.shape.context), scores.dtype)
-        return (scores.reshape(-1, self.shape.context) @ ones).reshape(scores.shape)
+        return _project(scores, np.ones_like(self._causal, scores.dtype))
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
         return self.vocabulary.word_class.take(targets) * len(targets) + np.arange(len(targets))
@@ -227,11 +242,20 @@ class Adam:
         self.weights -= move
 
 
+def _by_position(vectors: np.ndarray) -> np.ndarray:
+    """The vectors of all windows' positions as the rows of one matrix."""
+    return vectors.reshape(-1, vectors.shape[-1])
+
+
+def _project(vectors: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """Each vector times a square matrix, in one product for all windows."""
+    return (_by_position(vectors) @ np.ascontiguousarray(square)).reshape(vectors.shape)
+
+
 def _class_odds(output: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """The exponentials of the logits, taken to base 2, which is twice as fast."""
-    output = output * math.log2(math.e)
-    bits = output @ hidden.T
+    """The exponentials of the logits."""
+    logits = output @ hidden.T
     # Hidden units lie between -1 and 1, so only huge weights can give a logit out of range.
-    if np.abs(output).sum(axis=1).max() > _MAX_BITS:
-        bits.clip(-_MAX_BITS, _MAX_BITS, out=bits)
-    return np.exp2(bits, out=bits)
+    if np.abs(output).sum(axis=1).max() > _MAX_LOGIT:
+        logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)

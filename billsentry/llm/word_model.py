@@ -7,7 +7,8 @@ number of bytes, are also broadcast. They cover most of any text, and only the r
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ class WordModel:
         self.tokens = int(counts @ words) + self._texts
         self.distinct_tokens = int(words.sum()) + bool(self._texts)
         too_rare = int(counts[np.cumsum(sizes) > broadcast_bytes].max(initial=0))
-        frequent = self._counts.where(F.col("count") > too_rare).toArrow().combine_chunks()
+        listed = self._counts.where(F.col("count") > too_rare).toArrow().to_pydict()
+        frequent = dict(zip(listed["word"], listed["count"]))
         self.frequent: Broadcast = training.sparkSession.sparkContext.broadcast(frequent)
 
     def score(self, tallied: DataFrame, key: str) -> DataFrame:
@@ -73,23 +75,23 @@ class WordModel:
         )
 
 
-def tally(frequent: pa.Table, split: SplitTexts) -> Columns:
+def tally(frequent: Mapping[bytes, int], split: SplitTexts) -> Columns:
     """The ``TALLY`` of each text: what the frequent words add to its score, and its other words."""
     distinct = pc.ascii_lower(split.distinct.view(pa.string())).view(pa.binary())
     is_word = pc.binary_length(distinct).to_numpy() > 0
-    place = pc.index_in(distinct, frequent["word"]).fill_null(-1).to_numpy()
-    counts = np.append(frequent["count"].to_numpy() + ADDED_COUNT, 1)
+    spelled = distinct.to_numpy(zero_copy_only=False).tolist()
+    counts = np.fromiter(map(frequent.get, spelled, repeat(0)), np.int64, len(spelled))
 
     def per_text(of_distinct: np.ndarray) -> np.ndarray:
         return np.add.reduceat(of_distinct.take(split.words), split.edges[:-1])
 
-    is_other = is_word & (place < 0)
+    is_other = is_word & (counts == 0)
     n_words, n_other = per_text(is_word), per_text(is_other)
     others = distinct.take(split.words[is_other.take(split.words)])
     return {
         "n_words": n_words,
         "n_frequent": n_words - n_other,
-        "frequent_log": per_text(np.log10(counts[place])),
+        "frequent_log": per_text(np.where(counts, np.log10(counts + ADDED_COUNT), 0)),
         "other_words": pa.ListArray.from_arrays(np.append(0, n_other.cumsum()), others),
     }
 
