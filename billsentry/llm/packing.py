@@ -24,6 +24,7 @@ from billsentry.functions.columns import constant, named
 from billsentry.llm.corpus import text_bytes
 from billsentry.llm.subwords import Subwords
 from billsentry.llm.workers import Batches, Columns, columns_of, expand, map_batches, pack, unpack
+from billsentry.operators.ordering import numbered_within
 from billsentry.storage.scratch import materialize
 
 WINDOW = 4096
@@ -166,12 +167,12 @@ def _queued(docs: DataFrame, seed: int) -> DataFrame:
     """Shuffle each queue, and count the tokens ``ahead`` of every document in it.
 
     The sum runs over the blocks of a queue and then within a block. Both are about as long as the
-    square root of the corpus, also for a source that holds most of it.
+    square root of the corpus, also for a source or an id that holds most of it.
     """
     blocks, tokens = math.isqrt(docs.count()) + 1, F.col("doc_tokens")
-    copies = Window.partitionBy("doc_id").orderBy("digest", "source")
     drawn = materialize(
-        docs.withColumn("copy", F.row_number().over(copies) - 1)
+        numbered_within(docs, ["doc_id"], ["digest", "source"], "copy")
+        .withColumn("copy", F.col("copy").cast("int"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "copy"))
         .withColumn("block", F.pmod("draw", F.lit(blocks)))
     )

@@ -87,12 +87,13 @@ def drop_near_duplicates(
         .agg(F.min("text_key").alias("text_key"))
         .select(*IDENTITY)
     )
+    # Ranked before the join, a row's repeats are dropped where they lie and never meet in one task.
     among_repeats = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*IDENTITY))
     return (
         docs.select(whole_row(docs), *identity())
-        .join(materialize(keepers), IDENTITY, "left_semi")
         .withColumn("repeat", among_repeats)
         .where(F.col("repeat") == 1)
+        .join(materialize(keepers.distinct()), IDENTITY)
         .select("doc.*")
     )
 

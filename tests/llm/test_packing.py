@@ -98,6 +98,12 @@ def test_windows_hold_the_targets_until_a_source_runs_dry(spark, subwords, as_on
     assert rows_of(pack_documents(reordered, subwords, targets, 64)) == in_order(packed)
 
 
+def test_very_many_rows_of_one_id_or_of_none_are_told_apart(spark, subwords, as_on_a_cluster):
+    docs = documents(spark, [(doc_id, "a b c", "a") for doc_id in (None, 7)] * 200, partitions=6)
+    expected = [(doc_id, copy) for doc_id in (None, 7) for copy in range(200)]
+    assert rows_of(pack_documents(docs, subwords), "doc_id", "copy") == expected
+
+
 def test_many_small_sources_share_a_queue(spark, subwords):
     docs = documents(spark, [(n, "a b c", f"host{n}") for n in range(1000)])
     sequences = assemble_sequences(pack_documents(docs, subwords, window=100), 100)

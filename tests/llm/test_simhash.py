@@ -1,5 +1,6 @@
 """Fingerprints and their groups equal a comparison of all pairs."""
 
+import re
 from itertools import combinations
 
 import numpy as np
@@ -19,7 +20,7 @@ from tests.llm.corpora import (
     prose,
     words_of,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 
 def bit_by_bit(text):
@@ -77,3 +78,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert [i for (i,) in rows_of(kept, "doc_id")] == [None, -(2**63), 1, 4, 5, 7, 8, 8, 9, 20]
+
+
+def test_the_repeats_of_a_row_are_dropped_before_they_are_shuffled(spark, as_on_a_cluster):
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1, 30))] * 100 + [(2, prose(2, 30))]))
+    assert re.search("Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(kept))
+    assert rows_of(kept, "doc_id") == [(1,), (2,)]
