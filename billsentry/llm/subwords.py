@@ -23,6 +23,9 @@ _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 50
 _SPACING_PROBE = " It's 12  o'clock,\tÉmile!\n\nsee\x0bthe\x0cend\r\n"
 
+_CLOSING_MARKS = b".,;:!?"
+_PLAIN_PROBE = b"a The quick, BROWN fox. jumPs?! over... lazy; dogs: Zyxwvutsrqponmlkjihgfedcba"
+
 
 class SplitTexts(NamedTuple):
     """Texts cut at ASCII white space. Each has at least one word, which may be empty."""
@@ -110,6 +113,33 @@ class _WordEncoder(_TextEncoder):
         return [content[start:end] for start, end in pairwise(edges.tolist())]
 
 
+class _PlainWordEncoder(_WordEncoder):
+    """For a tokenizer that also folds case and sets punctuation apart.
+
+    Normalising and splitting a word take most of its time. A word of ASCII letters and closing
+    marks needs neither, so its letters go straight to the tokenizer's model.
+    """
+
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        plain = list(map(self._if_plain, words))
+        others = iter(super()._tokenize([word for word, ids in zip(words, plain) if ids is None]))
+        return [next(others) if ids is None else ids for ids in plain]
+
+    def _if_plain(self, word: bytes) -> bytes | None:
+        letters = word.rstrip(_CLOSING_MARKS)
+        if not letters.isalpha():
+            return None
+        marks = word[len(letters) :]
+        if marks not in self._known:
+            self._known[marks] = self._by_model(marks)
+        letters = letters.lower()
+        return (self._known.get(letters) or self._by_model(letters)) + self._known[marks]
+
+    def _by_model(self, piece: bytes) -> bytes:
+        tokens, size = self.tokenizer.model.tokenize(piece.decode()), self.dtype.itemsize
+        return b"".join([token.id.to_bytes(size, "little") for token in tokens])
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -120,5 +150,10 @@ def _encoder(definition: str, dtype: np.dtype) -> _TextEncoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     word_by_word = [each for word in _SPACING_PROBE.split() for each in _ids(tokenizer, word)]
-    drops_spacing = _ids(tokenizer, _SPACING_PROBE) == word_by_word
-    return (_WordEncoder if drops_spacing else _TextEncoder)(tokenizer, dtype)
+    if _ids(tokenizer, _SPACING_PROBE) != word_by_word:
+        return _TextEncoder(tokenizer, dtype)
+    # Added tokens are matched before the model, so the shortcut must not change them either.
+    added = (token.content.encode() for token in tokenizer.get_added_tokens_decoder().values())
+    probe, shortcut = b" ".join([_PLAIN_PROBE, *added]), _PlainWordEncoder(tokenizer, dtype)
+    agrees = shortcut.encode(pa.array([probe]), None)[0].tolist() == _ids(tokenizer, probe.decode())
+    return shortcut if agrees else _WordEncoder(tokenizer, dtype)

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from billsentry.llm.packing import DeficitRoundRobin, assemble_sequences, pack_documents
 from billsentry.llm.queries import packed_pieces
@@ -39,6 +40,22 @@ def test_remembering_words_changes_no_id(subwords, ids_of, texts):
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("aetsZQ.,;:!?'1 ", max_size=30))
+def test_the_shortcut_for_plain_words_changes_no_id(subwords, ids_of, text):
+    (ids,) = subwords.encode(pa.array([text.encode()])).to_pylist()
+    assert np.frombuffer(ids, "<u2").tolist() == ids_of(text)
+
+
+def test_a_tokenizer_that_keeps_case_takes_no_shortcut(spark, tmp_path):
+    cased, path, text = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "cased.json"), "A b."
+    cased.normalizer = NFC()
+    cased.save(path)
+    (ids,) = Subwords(spark, path).encode(pa.array([text.encode()])).to_pylist()
+    expected = cased.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u2").tolist() == [*expected, 2]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     path, text = tokenizer_path("byte_bpe_50k.json"), "two  words\n"
     (ids,) = Subwords(spark, path, end_id=50256).encode(pa.array([text.encode()])).to_pylist()
