@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -19,12 +21,22 @@ from billsentry.llm.workers import pack, unpack
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 500_000
+_REMEMBERED_OTHER_WORDS = 100_000
 _WORDS_PER_CALL = 50
 _SPACING_PROBE = " It's 12  o'clock,\tÉmile!\n\nsee\x0bthe\x0cend\r\n"
 
-_CLOSING_MARKS = b".,;:!?"
-_PLAIN_PROBE = b"a The quick, BROWN fox. jumPs?! over... lazy; dogs: Zyxwvutsrqponmlkjihgfedcba"
+# Ranges of Latin, Greek and Cyrillic letters that stay one letter when composed and lower-cased.
+_LETTERS = ("AZ", "az", "ÀÖ", "Øö", "øį", "ıſ", "ΑΡ", "Σώ", "Ѐџ")
+_CLOSING_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{''.join(map('-'.join, _LETTERS))}]+[{_CLOSING_MARKS}]*$"
+_PLAIN_PROBE = "a The quick, BROWN fox. jumPs?! over... lazy; dogs: " + " ".join(
+    f"{chr(code) * 2}." for first, last in _LETTERS for code in range(ord(first), ord(last) + 1)
+)
+
+# A byte-level model reads bytes as Latin-1, but the invisible ones as the characters from 256 on.
+_INVISIBLE = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_BYTE_ALPHABET = bytes(range(256)).decode("latin-1").translate(_INVISIBLE)
 
 
 class SplitTexts(NamedTuple):
@@ -82,17 +94,19 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """For a tokenizer that drops white space: a word that comes again is not tokenized again."""
 
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, room: int = _REMEMBERED_WORDS):
         super().__init__(tokenizer, dtype)
+        self._room = room
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.BinaryArray, split: SplitTexts | None) -> tuple[np.ndarray, ...]:
         split = split or SplitTexts.of(texts)
-        encoded = self._look_up(split.distinct.to_numpy(zero_copy_only=False).tolist())
-        ids, word_edges = unpack(pa.array(encoded, pa.binary()).take(split.words), self.dtype)
+        ids, word_edges = unpack(self.encode_words(split.distinct).take(split.words), self.dtype)
         return ids, word_edges[split.edges]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def encode_words(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each word."""
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, words))
         new = [place for place, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(new), _WORDS_PER_CALL):
@@ -100,9 +114,9 @@ class _WordEncoder(_TextEncoder):
             for place, ids in zip(places, self._tokenize([words[place] for place in places])):
                 encoded[place] = self._known[words[place]] = ids
         # Frequent words come early, so the latest are the ones to forget.
-        for _ in range(len(self._known) - _REMEMBERED_WORDS):
+        for _ in range(len(self._known) - self._room):
             self._known.popitem()
-        return encoded
+        return pa.array(encoded, pa.binary())
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
         decoded = b" ".join(words).decode(errors="replace")
@@ -114,30 +128,40 @@ class _WordEncoder(_TextEncoder):
 
 
 class _PlainWordEncoder(_WordEncoder):
-    """For a tokenizer that also folds case and sets punctuation apart.
+    """For a byte-level tokenizer that also folds case and sets punctuation apart.
 
-    Normalising and splitting a word take most of its time. A word of ASCII letters and closing
-    marks needs neither, so its letters go straight to the tokenizer's model.
+    A word of plain letters and closing marks is lower-cased and cut in two here, for a whole batch
+    at once. All its spellings then share one remembered entry, and a new one goes straight to the
+    tokenizer's model, without the normalising and splitting that take most of the time.
     """
 
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        plain = list(map(self._if_plain, words))
-        others = iter(super()._tokenize([word for word, ids in zip(words, plain) if ids is None]))
-        return [next(others) if ids is None else ids for ids in plain]
-
-    def _if_plain(self, word: bytes) -> bytes | None:
-        letters = word.rstrip(_CLOSING_MARKS)
-        if not letters.isalpha():
-            return None
-        marks = word[len(letters) :]
-        if marks not in self._known:
-            self._known[marks] = self._by_model(marks)
-        letters = letters.lower()
-        return (self._known.get(letters) or self._by_model(letters)) + self._known[marks]
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
+        super().__init__(tokenizer, dtype, _REMEMBERED_OTHER_WORDS)
+        self._pieces = _PieceEncoder(tokenizer, dtype)
+
+    def encode_words(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        is_plain = pc.match_substring_regex(distinct.view(pa.string()), _PLAIN_WORD)
+        plain = pc.utf8_lower(distinct.filter(is_plain).view(pa.string()))
+        content, edges = unpack(plain, np.uint8)
+        cuts = np.repeat(edges, 2)[:-1]
+        cuts[1::2] += pc.binary_length(pc.ascii_rtrim(plain, _CLOSING_MARKS)).to_numpy()
+        pieces = pack(content, cuts).dictionary_encode()
+        by_piece = self._pieces.encode_words(pieces.dictionary).take(pieces.indices)
+        ids, piece_edges = unpack(by_piece, self.dtype)
+        others = super().encode_words(distinct.filter(pc.invert(is_plain)))
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([pack(ids, piece_edges[::2]), others]).take(places)
+
+
+class _PieceEncoder(_WordEncoder):
+    """For pieces of text that are already normalised and split."""
 
-    def _by_model(self, piece: bytes) -> bytes:
-        tokens, size = self.tokenizer.model.tokenize(piece.decode()), self.dtype.itemsize
-        return b"".join([token.id.to_bytes(size, "little") for token in tokens])
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        spelled, _ = charmap_decode(b" ".join(words), "strict", _BYTE_ALPHABET)
+        tokenized = map(self.tokenizer.model.tokenize, spelled.split(_BYTE_ALPHABET[ord(" ")]))
+        type_code = self.dtype.char
+        return [array(type_code, [token.id for token in own]).tobytes() for own in tokenized]
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -153,7 +177,7 @@ def _encoder(definition: str, dtype: np.dtype) -> _TextEncoder:
     if _ids(tokenizer, _SPACING_PROBE) != word_by_word:
         return _TextEncoder(tokenizer, dtype)
     # Added tokens are matched before the model, so the shortcut must not change them either.
-    added = (token.content.encode() for token in tokenizer.get_added_tokens_decoder().values())
-    probe, shortcut = b" ".join([_PLAIN_PROBE, *added]), _PlainWordEncoder(tokenizer, dtype)
-    agrees = shortcut.encode(pa.array([probe]), None)[0].tolist() == _ids(tokenizer, probe.decode())
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe, shortcut = " ".join([_PLAIN_PROBE, *added]), _PlainWordEncoder(tokenizer, dtype)
+    agrees = shortcut.encode(pa.array([probe.encode()]), None)[0].tolist() == _ids(tokenizer, probe)
     return shortcut if agrees else _WordEncoder(tokenizer, dtype)

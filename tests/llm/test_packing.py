@@ -41,12 +41,19 @@ def test_remembering_words_changes_no_id(subwords, ids_of, texts):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text("aetsZQ.,;:!?'1 ", max_size=30))
+@given(st.text("aetsZQJéÉßŸıİΣςЖ×\u030c.,;:!?'1 ", max_size=30))
 def test_the_shortcut_for_plain_words_changes_no_id(subwords, ids_of, text):
     (ids,) = subwords.encode(pa.array([text.encode()])).to_pylist()
     assert np.frombuffer(ids, "<u2").tolist() == ids_of(text)
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(subwords, ids_of):
+    # Deliberately corrupted for this test.
+    text = b"Caf\xc3. \xff\xfe ok \xe2\x82"
+    (ids,) = subwords.encode(pa.array([text])).to_pylist()
+    assert np.frombuffer(ids, "<u2").tolist() == ids_of(text.decode(errors="replace"))
+
+
 def test_a_tokenizer_that_keeps_case_takes_no_shortcut(spark, tmp_path):
     cased, path, text = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "cased.json"), "A b."
     cased.normalizer = NFC()
