@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billsentry.functions.columns import all_of, named
 from billsentry.storage.folders import Folder, unique_name
+from billsentry.storage.scratch import materialize
 
 SUPERSEDED = "_superseded"
 STAGING = "_staging"
@@ -23,8 +24,8 @@ def read_csv(
     """A CSV file, or a folder of files with the same header. Empty fields read as null.
 
     ``escape`` stands before a quote inside a quoted value: a quote, or a backslash. Quoted values
-    may hold line breaks, which stay as they are. A file that has such a value is put together by
-    one task; all other files are split among many.
+    may hold line breaks, which stay as they are. Every file is split among many tasks; only those
+    that have such a value are shuffled, to put their records together.
 
     Files whose headers differ fail the read instead of being misread by position. Input without
     even a header gives no rows and the columns ``if_empty``.
@@ -82,29 +83,77 @@ def _ends_in_quotes(text: Column, escape: str) -> Column:
 
 
 def _joined_records(lines: DataFrame, escape: str) -> DataFrame:
-    """Each file's non-empty ``record``s, with the lines of one joined, and their ``number``.
+    """Each file's non-empty ``record``s, with the lines of one joined. Its first ``is_header``.
 
-    A line either settles whether it ends inside quotes, whatever came before, or it keeps or flips
-    that state. So the state is that of the last settling line, flipped as often as has been since.
+    A block of a file cannot tell by itself whether it begins inside quotes. So it is read under
+    both assumptions, and one row per block then settles which of them holds.
     """
-    line = F.col("value")
-    if_outside = _ends_in_quotes(line, escape)
-    if_inside = _ends_in_quotes(F.concat(F.lit('"'), line), escape)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    in_file = Window.partitionBy("file").orderBy("place")
-    settled = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("flips"))
-    state = F.zeroifnull(F.last(settled, ignorenulls=True).over(in_file)) + F.col("flips")
-    ends_before = F.count_if("ends_record").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value"))).value, "\n")
+    text = F.col("value")
+    about = named(
+        file=F.col(_FILE),
+        block=F.col("_metadata.file_block_start"),
+        line=F.monotonically_increasing_id(),
+        if_outside=_ends_in_quotes(text, escape),
+        if_inside=_ends_in_quotes(F.concat(F.lit('"'), text), escape),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    lines = _chained(materialize(lines.select("value", *about)), in_block)
+    ends_record = ~F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    ended = F.count_if(ends_record).over(in_block) - ends_record.cast("int")
+    opens_header = F.col("line").eqNullSafe(F.col("header_line"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    record = F.regexp_replace(F.array_join(in_order.value, "\n"), r"\r\z", "")
     return (
-        lines.select("value", *named(file=F.col(_FILE), place=place))
-        .withColumn("flips", F.count_if(if_outside & ~if_inside).over(in_file))
-        .withColumn("ends_record", state % 2 == 0)
-        .withColumn("number", ends_before)
+        lines.join(_block_beginnings(lines), ["file", "block"])
+        .withColumn("number", F.col("records_before") + ended)
         .groupBy("file", "number")
-        .agg(*named(place=F.min("place"), record=F.regexp_replace(text, r"\r\z", "")))
+        .agg(*named(record=record, is_header=F.bool_or(opens_header)))
         .where(F.col("record") != "")
-        .withColumn("number", F.row_number().over(in_file))
+    )
+
+
+def _chained(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Let ``if_outside`` and ``if_inside`` speak of all text from the start of the window on.
+
+    They say whether a part of a text ends inside quotes, if it begins outside or inside them. A
+    part either settles that, whatever came before, or it keeps or flips the state. So the state is
+    that of the last settling part, flipped as often as has been since.
+    """
+    if_outside, if_inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
+    settles = F.when(if_outside == if_inside, if_outside.cast("int") - flips)
+
+    def ends_inside(at_start: int) -> Column:
+        return (F.coalesce("settled", F.lit(at_start)) + flips) % 2 == 1
+
+    return (
+        parts.withColumn("flips", F.count_if(if_outside & ~if_inside).over(in_order))
+        .withColumn("settled", F.last(settles, ignorenulls=True).over(in_order))
+        .withColumns({"if_outside": ends_inside(0), "if_inside": ends_inside(1)})
+        .drop("flips", "settled")
+    )
+
+
+def _block_beginnings(lines: DataFrame) -> DataFrame:
+    """Per block: whether it ``begins_inside`` quotes, ``records_before`` and ``header_line``."""
+    summary = named(
+        if_outside=F.max_by("if_outside", "line"),
+        if_inside=F.max_by("if_inside", "line"),
+        records_if_outside=F.count_if(~F.col("if_outside")),
+        records_if_inside=F.count_if(~F.col("if_inside")),
+        first_filled=F.min(F.when(~F.col("value").isin("", "\r"), F.col("line"))),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    records = F.when(F.col("begins_inside"), F.col("records_if_inside")).otherwise(
+        F.col("records_if_outside")
+    )
+    found = named(
+        records_before=F.sum(records).over(in_file) - records,
+        header_line=F.first("first_filled", ignorenulls=True).over(in_file),
+    )
+    return (
+        _chained(lines.groupBy("file", "block").agg(*summary), in_file)
+        .withColumn("begins_inside", F.lag("if_outside", default=False).over(in_file))
+        .select("file", "block", "begins_inside", *found)
     )
 
 
@@ -118,7 +167,7 @@ def _parsed(records: DataFrame, names: Sequence[str], escape: str) -> DataFrame:
         for place, (name, slot) in enumerate(zip(names, slots))
     )
     refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the others: "), "file"))
-    is_data = F.when(F.col("number") > 1, True).when(all_of(fits), False).otherwise(refusal)
+    is_data = F.when(~F.col("is_header"), True).when(all_of(fits), False).otherwise(refusal)
     return records.where(is_data).select(fields.alias("fields")).select("fields.*")
 
 

@@ -2,9 +2,12 @@
 
 import csv
 import io
+from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from billsentry import cli
 from billsentry.jobs.alert_files import read_alerts_csv, rejects_table, run_csv_job
@@ -14,7 +17,7 @@ from billsentry.sources.schemas import INVOICE, LINE, VENDOR
 from tests import by_hand
 from tests.awkward import awkward_tables
 from tests.made_up import invoices_on, line
-from tests.support import assert_same_rows, rows_of, stopped_before_commit
+from tests.support import assert_same_rows, rows_of, session_settings, stopped_before_commit
 
 HEADER = "invoice_id,invoice_date,period_end_date,total_amount,canonical_vendor_id"
 SOME_LINES = [line("other", "2020-01-01")]
@@ -104,6 +107,27 @@ def test_files_with_and_without_quoted_line_breaks_are_read_together(spark, tmp_
         read_csv(spark, str(tmp_path), []).collect()
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_shared_by_all_tasks(spark, tmp_path, line_end):
+    random, bits = Random(0), ["\n", "\r\n", '"', ",", "a,b", "x"]
+    values = ["".join(random.choices(bits, k=random.randint(1, 9))) for _ in range(600)]
+    # These span several blocks, which hold no quote, or nothing but empty lines.
+    values[100], values[301] = "a,b\n" * 200, "\n" * 700
+    records = list(zip(values[::2], values[1::2]))
+    path = write_input(tmp_path / "a.csv", as_csv([{"a": a, "b": b} for a, b in records], line_end))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
+        rows = read_csv(spark, path, []).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows((row[:2] for row in rows), records)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
+def test_empty_lines_may_stand_before_a_header_with_quoted_line_breaks_below(spark, tmp_path):
+    path = write_input(tmp_path / "a.csv", "\r\n\n" * 30 + 'a,b\n"1\n",2\na,b')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        assert rows_of(read_csv(spark, path, [])) == [("1\n", "2"), ("a", "b")]
+
+
 def test_extra_columns_may_have_any_names(spark, run, output):
     extras = dict.fromkeys(["reason", "bad_columns", "verdict", "rejected", "raw"], "x")
     rows = [row | extras for row in invoices_on("V", "2020-01-01 2021-01-01 never")]
