@@ -16,7 +16,7 @@ from tokenizers.normalizers import NFC
 
 from billsentry.llm.packing import DeficitRoundRobin, assemble_sequences, pack_documents
 from billsentry.llm.queries import packed_pieces
-from billsentry.llm.subwords import DEFAULT_TOKENIZER, Subwords
+from billsentry.llm.subwords import DEFAULT_TOKENIZER, Subwords, _encoder, _PlainWordEncoder
 from tests.llm.corpora import documents, prose
 from tests.support import in_order, rows_of
 
@@ -47,6 +47,11 @@ def test_the_shortcut_for_plain_words_changes_no_id(subwords, ids_of, text):
     assert np.frombuffer(ids, "<u2").tolist() == ids_of(text)
 
 
+def test_the_default_tokenizer_takes_the_shortcut():
+    definition = Path(tokenizer_path()).read_text(encoding="utf-8")
+    assert isinstance(_encoder(definition, np.dtype("<u2")), _PlainWordEncoder)
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(subwords, ids_of):
     # Deliberately corrupted for this test.
     text = b"Caf\xc3. \xff\xfe ok \xe2\x82"
