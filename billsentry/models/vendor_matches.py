@@ -1,8 +1,8 @@
 """Suggestions of ids that stand for one vendor, learned from the merges that staff have made.
 
-When a vendor changes its id, the new one starts to bill about when the old one stops. So the ids
-that share a word of their name are lined up by their first invoice, and only neighbours in such a
-line are compared: one pair per id and word, however common the word is.
+Every two ids that share a word of their name are scored, whether or not they have billed, and each
+id keeps its best partner. The work grows with the square of a word's ids, so those of a common word
+are compared in tiles, by many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from billsentry.functions.columns import named, stacked
 from billsentry.functions.periods import midnight
 from billsentry.models.fitting import as_features, log_size, with_probability
-from billsentry.operators.ordering import with_predecessor
+from billsentry.operators.skew import pairs_within
 from billsentry.operators.vendor_merges import surviving_ids
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
@@ -36,26 +36,18 @@ def suggest_matches(
     """
     known = merges.where(F.col("merged_at") < midnight(cutoff))
     vendors = materialize(_described(directory, invoices, known))
-    by_word = vendors.withColumn("word", F.explode("words"))
-    other, features = F.col("predecessor"), _pair_features()
-    survivors = F.col("surviving_vendor_id"), other.surviving_vendor_id
-    pairs = materialize(
-        with_predecessor(by_word, ["word"], ["first_date", VENDOR])
-        .where(other.isNotNull())
-        .select(
-            *named(one=F.col(VENDOR), other=other[VENDOR], weight=1.0),
-            *named(is_example=F.coalesce(*survivors).isNotNull()),
-            *as_features({"label": survivors[0] == survivors[1], **features}),
-        )
-        .distinct()
-    )
+    features = _pair_features(F.col("one"), F.col("other"))
+    pairs = _pairs(vendors, features)
+    # An id that is not merged yet may still be any namesake's partner, so it is no counterexample.
+    decided = vendors.where(F.col("surviving_vendor_id").isNotNull())
+    examples = materialize(_pairs(decided, features).distinct())
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     both_ways = stacked(
         {VENDOR: F.col("one"), "match_vendor_id": F.col("other")},
         {VENDOR: F.col("other"), "match_vendor_id": F.col("one")},
     )
     best = (
-        with_probability(pairs, "match_score", pairs.where("is_example"), assembler, penalty=1e-3)
+        with_probability(pairs, "match_score", examples, assembler, penalty=1e-3)
         .where(F.col("match_score") > min_score)
         .select(both_ways, "match_score")
         .groupBy(VENDOR)
@@ -82,14 +74,29 @@ def _described(directory: DataFrame, invoices: DataFrame, merges: DataFrame) ->
     )
 
 
-def _pair_features() -> dict[str, Column]:
-    """How an id compares with its ``predecessor``, which began to bill no later."""
-    other, words = F.col("predecessor"), F.col("words")
-    shared, either = F.array_intersect(words, other.words), F.array_union(words, other.words)
+def _pairs(vendors: DataFrame, features: dict[str, Column]) -> DataFrame:
+    """Every two ids, once per word that they share; the ``label`` says if merges join them."""
+    one, other = F.col("one"), F.col("other")
+    return pairs_within(vendors.withColumn("word", F.explode("words")), "word", VENDOR).select(
+        *named(one=one[VENDOR], other=other[VENDOR], weight=1.0),
+        *as_features({"label": one.surviving_vendor_id == other.surviving_vendor_id, **features}),
+    )
+
+
+def _pair_features(one: Column, other: Column) -> dict[str, Column]:
+    """How two ids compare, whichever comes first."""
+    shared = F.size(F.array_intersect(one.words, other.words))
+    later_start = F.greatest(one.first_date, other.first_date)
+    earlier_end = F.least(one.last_date, other.last_date)
+    unbilled = one.first_date.isNull() | other.first_date.isNull()
     return {
-        "same_first_word": words[0] == other.words[0],
-        "shared_words": F.size(shared) / F.size(either),
-        "other_category": F.col("category") != other.category,
-        "billed_at_once": F.col("first_date") < other.last_date,
-        "size_difference": F.abs(F.col("size") - other["size"]),
+        "same_first_word": one.words[0] == other.words[0],
+        "shared_words": shared / (F.size(one.words) + F.size(other.words) - shared),
+        "other_category": one.category != other.category,
+        "billed_at_once": (one.first_date < other.last_date) & (other.first_date < one.last_date),
+        "size_difference": F.abs(one["size"] - other["size"]),
+        # When a vendor changes its id, the new one starts to bill about when the old one stops.
+        "pause": F.when(~unbilled, log_size(F.datediff(later_start, earlier_end))),
+        # Without this, an id that has no invoices would seem to bill just like every other.
+        "unbilled": unbilled,
     }

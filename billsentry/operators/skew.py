@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsentry.functions.columns import count_up_to
+from billsentry.functions.columns import count_up_to, named
 from billsentry.session import shuffle_partitions
 from billsentry.storage.scratch import materialize
 
@@ -20,6 +20,9 @@ _SAMPLED_ROWS_PER_TASK = 50
 # More tasks than any stage has. Where the hot rows would fill them all, each task takes more rows.
 _TASKS_IN_A_STAGE = 1 << 20
 
+# A tile of pairs has about so many rows on each side.
+_TILE_SIDE = 64
+
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys, for a stage that does much work on few bytes.
@@ -73,6 +76,30 @@ def join_back(
     return salted_join(rows, summary.drop("row_count"), keys, how, _too_large(summary, keys))
 
 
+def pairs_within(rows: DataFrame, key: str, identifier: str) -> DataFrame:
+    """Every two rows of one key, once, as the structs ``one`` and ``other``.
+
+    ``identifier`` tells the rows of a key apart. They are dealt into strips by its hash, and every
+    two strips meet in a tile of their own, so the pairs of a large group are made by many tasks.
+    """
+    sizes = rows.groupBy(key).agg(*named(row_count=F.count("*"), _size=F.count("*")))
+    whole_rows = rows.select(key, F.struct(*rows.columns).alias("_row"))
+    sized = materialize(join_back(whole_rows, sizes, [key]))
+    row, strips = F.col("_row"), F.ceil(F.col("_size") / _TILE_SIDE)
+    strip = F.pmod(F.xxhash64(row[identifier]), strips)
+    later, earlier = F.explode(F.sequence(strip, strips - 1)), count_up_to(strip)
+    ones = sized.select(key, *named(one=row, _low=strip, _high=later))
+    others = sized.select(key, *named(other=row, _low=earlier, _high=strip))
+    tile = [key, "_low", "_high"]
+    in_order = F.col("one")[identifier] < F.col("other")[identifier]
+    return (
+        spread_by(ones, *tile)
+        .join(spread_by(others, *tile), tile)
+        .where((F.col("_low") < F.col("_high")) | in_order)
+        .select("one", "other")
+    )
+
+
 def _too_large(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key with more rows than a task takes.
 
