@@ -8,6 +8,10 @@ leaves its share to the others. What the queues send, turn by turn, is cut into
 A queue's credit after any round follows from the quanta alone. So a task starts with exactly the
 deficits that all earlier rounds have left, in whichever partitions those are packed, and the result
 is that of a single pass over the whole corpus.
+
+Sources whose quantum would be only a few tokens are served by a second round-robin, which feeds one
+queue of the first. Each earns in proportion to its size, and carries its deficit until it can send
+a turn of the minimum length. So it too stays within about one turn of its share.
 """
 
 from __future__ import annotations
@@ -29,8 +33,8 @@ from billsentry.storage.scratch import materialize
 
 WINDOW = 4096
 
-# Sources without a target that hold less than this share of the tokens wait in one common queue.
-# That bounds the number of queues, and keeps turns from shrinking to a few tokens.
+# Sources without a target that hold less than this share of the tokens take turns in a common
+# queue. Their turns are this share of a window, which keeps them from shrinking to a few tokens.
 OWN_QUEUE_SHARE = 1 / 128
 
 # The weight of sources for which the targets leave no room: they follow when the others are dry.
@@ -119,7 +123,16 @@ def pack_documents(
     encoded = materialize(encoded.select("*", *about))
     queue, sizes, weights = _queues(encoded, targets)
     queued = _queued(encoded.drop("ids").withColumn("queue", queue), seed)
-    cut = partial(_cut, DeficitRoundRobin(sizes, weights, window), subwords.dtype)
+    # A run is a part of a document that lies in one stretch of its queue.
+    runs = F.array(F.struct("ahead", F.col("doc_tokens").alias("tokens")))
+    if None in sizes:
+        queued = materialize(queued)
+        common = queued.where(F.col("queue") == len(sizes) - 1)
+        turn = math.ceil(window * OWN_QUEUE_SHARE)
+        queued = queued.join(_runs_in_turns(common, turn, sizes[None], seed), "row", "left")
+        runs = F.coalesce("runs", runs)
+    queued = queued.withColumn("runs", runs).drop("ahead", "line_tokens")
+    cut = partial(_cut, DeficitRoundRobin(list(sizes.values()), weights, window), subwords.dtype)
     return map_batches(encoded.select("row", "ids").join(queued, "row"), cut, _PIECE)
 
 
@@ -147,8 +160,8 @@ def _encode(subwords: Subwords, batches: Batches) -> Iterator[Columns]:
 
 def _queues(
     encoded: DataFrame, targets: Mapping[str, float]
-) -> tuple[Column, list[int], list[float]]:
-    """A document's queue, and the tokens and weight of each queue. The common queue is the last."""
+) -> tuple[Column, dict[str | None, int], list[float]]:
+    """A document's queue, and each queue's tokens and weight. The common queue, None, is last."""
     total = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
     has_own_queue = F.col("source").isin(list(targets)) | (F.col("size") >= total * OWN_QUEUE_SHARE)
     by_source = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
@@ -160,58 +173,92 @@ def _queues(
     spare_share = max(1 - sum(targets.values()), _LAST_IN_LINE)
     spare_tokens = sum(size for source, size in sizes.items() if source not in targets)
     weights = [targets.get(name) or spare_share * sizes[name] / spare_tokens for name in sizes]
-    return queue, list(sizes.values()), weights
+    return queue, sizes, weights
 
 
 def _queued(docs: DataFrame, seed: int) -> DataFrame:
-    """Shuffle each queue, and count the tokens ``ahead`` of every document in it.
-
-    The sum runs over the blocks of a queue and then within a block. Both are about as long as the
-    square root of the corpus, also for a source or an id that holds most of it.
-    """
-    blocks, tokens = math.isqrt(docs.count()) + 1, F.col("doc_tokens")
+    """Shuffle each source, and count its ``line_tokens`` and those ``ahead`` of every document."""
+    blocks = math.isqrt(docs.count()) + 1
     drawn = materialize(
         numbered_within(docs, ["doc_id"], ["digest", "source"], "copy")
         .withColumn("copy", F.col("copy").cast("int"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "copy"))
         .withColumn("block", F.pmod("draw", F.lit(blocks)))
     )
-    through_block = F.sum(tokens).over(Window.partitionBy("queue").orderBy("block"))
-    block_starts = (
-        drawn.groupBy("queue", "block")
-        .agg(F.sum(tokens).alias("doc_tokens"))
-        .select("queue", "block", (through_block - tokens).alias("block_start"))
+    return _lined_up(drawn, "source", ["draw", "doc_id", "copy"], "doc_tokens").select(
+        "row", "doc_id", "source", "copy", "doc_tokens", "queue", "ahead", "line_tokens"
+    )
+
+
+def _runs_in_turns(docs: DataFrame, turn: int, queue_tokens: int, seed: int) -> DataFrame:
+    """Per ``row``, the ``runs`` of a document in a queue whose sources send ``turn`` tokens a time.
+
+    At level x, from 0 to 1, a source has earned x times its size, so the turns follow each other by
+    the level that pays for them. Each source starts with a drawn part of a turn as its deficit;
+    otherwise the smallest would all wait until the end.
+    """
+    head, size, first = F.col("ahead"), F.col("line_tokens"), F.col("turn_start")
+    tail, start = head + F.col("doc_tokens"), F.greatest(head, first)
+    deficit = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / (1 << 30)
+    level = (first + (1 - deficit) * F.least(size - first, F.lit(turn))) / size
+    runs = docs.withColumn(
+        "turn_start", F.explode(F.sequence(head - head % turn, tail - 1, F.lit(turn)))
+    ).select(
+        *("row", "queue", "source"),
+        *named(start=start, tokens=F.least(first + turn, tail) - start, level=level),
+        *named(block=F.floor(level * math.isqrt(queue_tokens // turn))),
+    )
+    return (
+        _lined_up(runs, "queue", ["level", "source", "start"], "tokens")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("ahead", "tokens"))).alias("runs"))
     )
-    in_block = Window.partitionBy("queue", "block").orderBy("draw", "doc_id", "copy")
-    ahead = F.col("block_start") + F.sum(tokens).over(in_block) - tokens
-    return drawn.join(block_starts, ["queue", "block"]).select(
-        "row", "doc_id", "source", "copy", "doc_tokens", "queue", ahead.alias("ahead")
+
+
+def _lined_up(rows: DataFrame, line: str, order: Sequence[str], tokens: str) -> DataFrame:
+    """Add the ``line_tokens`` of a row's line, and those ``ahead`` of it by ``block`` and order.
+
+    The sum runs over the blocks of a line and then within a block. Both are about as long as the
+    square root of the corpus, also for a source or an id that holds most of it.
+    """
+    # Inside a struct, a null equals itself in a join.
+    rows, own = rows.withColumn("line", F.struct(line)), F.col(tokens)
+    whole_line = Window.partitionBy("line")
+    sums = named(
+        block_start=F.sum(own).over(whole_line.orderBy("block")) - own,
+        line_tokens=F.sum(own).over(whole_line),
     )
+    block = ["line", "block"]
+    block_starts = rows.groupBy(*block).agg(F.sum(own).alias(tokens)).select(*block, *sums)
+    in_block = Window.partitionBy(*block).orderBy(*order)
+    ahead = F.col("block_start") + F.sum(own).over(in_block) - own
+    return rows.join(block_starts, block).withColumn("ahead", ahead)
 
 
 def _cut(schedule: DeficitRoundRobin, dtype: np.dtype, batches: Batches) -> Iterator[Columns]:
-    """Cut documents where their queue's turn ends, and again where a window ends."""
+    """Cut the runs of documents where their queue's turn ends, and again where a window ends."""
     window = schedule.window
     for batch in batches:
         ids, edges = unpack(batch["ids"], dtype)
-        queue, head = batch["queue"].to_numpy(), batch["ahead"].to_numpy()
-        tail = head + np.diff(edges)
+        owner, _ = expand(batch["runs"].value_lengths().to_numpy())
+        head, tokens = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+        queue, tail = batch["queue"].to_numpy()[owner], head + tokens
         first_round = np.maximum(schedule.round_near(queue, head + 1) - 2, 0)
-        doc, step = expand(schedule.round_near(queue, tail) + 2 - first_round)
-        turn_start, turn_end, turn_place = schedule.turns(queue[doc], first_round[doc] + step)
+        run, step = expand(schedule.round_near(queue, tail) + 2 - first_round)
+        turn_start, turn_end, turn_place = schedule.turns(queue[run], first_round[run] + step)
 
-        start, end = np.maximum(turn_start, head[doc]), np.minimum(turn_end, tail[doc])
+        start, end = np.maximum(turn_start, head[run]), np.minimum(turn_end, tail[run])
         place = turn_place + start - turn_start
         windows_met = (place + end - start - 1) // window - place // window + 1
         turn, step = expand(np.where(start < end, windows_met, 0))
         sequence = place[turn] // window + step
         piece_place = np.maximum(place[turn], sequence * window)
 
-        doc = doc[turn]
-        piece_start = start[turn] - head[doc] + piece_place - place[turn]
-        piece_edges = np.append(edges[doc] + piece_start, edges[-1])
+        run, run_edges = run[turn], np.cumsum(tokens) - tokens
+        doc, into_run = owner[run], start[turn] - head[run] + piece_place - place[turn]
+        piece_edges = np.append(run_edges[run] + into_run, edges[-1])
         yield columns_of(batch.select(["doc_id", "doc_tokens", "source", "copy"]).take(doc)) | {
-            "start": piece_start,
+            "start": piece_edges[:-1] - edges[doc],
             "length": np.diff(piece_edges),
             "ids": pack(ids.astype("<u4"), piece_edges),
             "sequence_id": sequence,

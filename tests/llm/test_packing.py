@@ -139,6 +139,31 @@ def test_many_small_sources_share_a_queue(spark, subwords):
     assert rows_of(sequences, "sequence_id", "n_tokens") == [(n, 100) for n in range(40)]
 
 
+@pytest.mark.parametrize("large_documents", [0, 200])
+def test_small_sources_keep_their_share_of_every_window(spark, subwords, ids_of, large_documents):
+    small = [None, *(f"host{n}" for n in range(199))]
+    sources = small * 2 + small[:50] + ["large"] * large_documents
+    rows = [(n, prose(n, 300), source) for n, source in enumerate(sources)]
+    packed = pack_documents(documents(spark, rows), subwords).collect()
+    held, content = defaultdict(Counter), defaultdict(list)
+    for piece in sorted(packed, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert piece.offset == held[piece.sequence_id].total()
+        assert piece.start == len(content[piece.doc_id])
+        held[piece.sequence_id][piece.source] += piece.length
+        content[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert content == {doc_id: ids_of(text) for doc_id, text, _ in rows}
+    assert {held[number].total() for number in range(len(held) - 1)} == {4096}
+
+    sizes, turn = sum(held.values(), Counter()), 32
+    counts = np.array([[window[source] for source in sizes] for window in held.values()])
+    excess = counts - np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
+    assert abs(excess).max() <= 1.25 * turn
+    assert abs(excess.cumsum(axis=0)).max() <= 1.25 * turn
+
+    reordered = documents(spark, rows[::-1], partitions=1)
+    assert rows_of(pack_documents(reordered, subwords)) == in_order(packed)
+
+
 @pytest.mark.parametrize(("words", "padding"), [(10, 5), (11, 0)])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(
     spark, subwords, ids_of, words, padding
