@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,12 +69,65 @@ def with_probability(
     weights = dict(examples.groupBy("label").sum("weight").collect())
     if len(weights) < 2:
         return rows.withColumn(name, F.lit((weights.get(1, 0) + 1) / (sum(weights.values()) + 2)))
-    regression = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=False, maxIter=iterations, tol=1e-4
-    )
+    regression = _regression(penalty, iterations)
     # A model fresh from training holds on to the session, which cannot be sent to the executors
     # once anything in it has used an Observation. A model that was saved and loaded does not.
     path = f"{temporary_folder(rows.sparkSession)}/model"
     regression.fit(featurizer.transform(examples)).save(path)
     scored = LogisticRegressionModel.load(path).transform(featurizer.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+
+@dataclass(frozen=True)
+class LogOdds:
+    """A fitted logistic regression as plain numbers, which can also bound scores ahead of time."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def of(self, **values: object) -> Column:
+        """The log odds of label 1. A feature without a given value is read from its column."""
+        terms = (weight * values.get(name, F.col(name)) for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
+
+    def best_case(self, **largest: object) -> dict[str, object]:
+        """For features that run from 0 to ``largest``, the values that give the highest odds."""
+        return {name: value if self.weights[name] > 0 else 0.0 for name, value in largest.items()}
+
+
+def fit_log_odds(
+    examples: DataFrame, features: Sequence[str], penalty: float, iterations: int = 25
+) -> LogOdds:
+    """The model of ``with_probability``, for features that are plain columns of the examples."""
+    weights = dict(examples.groupBy("label").sum("weight").collect())
+    if len(weights) < 2:
+        odds = (weights.get(1, 0) + 1) / (weights.get(0, 0) + 1)
+        return LogOdds(math.log(odds), dict.fromkeys(features, 0.0))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = _regression(penalty, iterations).fit(assembler.transform(examples))
+    return LogOdds(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+
+
+def probability(log_odds: Column) -> Column:
+    """The probability that log odds stand for."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def likeliest_odds(rows: DataFrame, evidence: Column) -> float:
+    """The smoothed odds of label 1 among rows without labels, by expectation-maximization.
+
+    ``evidence`` is a row's log odds if both labels were equally common. Only its histogram is
+    collected.
+    """
+    bins = rows.groupBy(F.exp(F.round(clipped(evidence, -30, 30), 1))).count().collect()
+    total, odds = sum(count for _, count in bins), 1.0
+    for _ in range(100):
+        zeros = sum(count / (1 + odds * ratio) for ratio, count in bins)
+        odds = (total - zeros + 1) / (zeros + 1)
+    return odds
+
+
+def _regression(penalty: float, iterations: int) -> LogisticRegression:
+    return LogisticRegression(
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=iterations, tol=1e-4
+    )

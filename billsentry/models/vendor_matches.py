@@ -1,26 +1,49 @@
 """Suggestions of ids that stand for one vendor, learned from the merges that staff have made.
 
-Every two ids that share a word of their name are scored, whether or not they have billed, and each
-id keeps its best partner. The work grows with the square of a word's ids, so those of a common word
-are compared in tiles, by many tasks.
+Each id gets its best partner among all ids that share a word of its name, whether or not they have
+billed. Most of those share just a word like "Inc", and their pairs grow with the square of the
+directory. So the model's weights first tell what two names must share for any billing to lift the
+pair above the least score. Every pair that does is scored, in tiles; no other could be suggested.
+
+The larger a directory, the more unrelated vendors have one name. Where they are many, a second
+model, which sees no names, weighs a pair's billing against the share of such namesakes.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsentry.functions.columns import named, stacked
 from billsentry.functions.periods import midnight
-from billsentry.models.fitting import as_features, log_size, with_probability
-from billsentry.operators.skew import pairs_within
+from billsentry.models.fitting import (
+    LogOdds,
+    as_features,
+    fit_log_odds,
+    likeliest_odds,
+    log_size,
+    probability,
+)
+from billsentry.operators.skew import join_back, pairs_within
 from billsentry.operators.vendor_merges import surviving_ids
 from billsentry.sources.schemas import VENDOR
 from billsentry.storage.scratch import materialize
 
+_PENALTY = 1e-3
+_NAME_FEATURES = ("same_first_word", "shared_words")
+
+# In training, an id is set against about so many other vendors' ids for each word of its name.
+_TRAINING_GROUP = 128
+
+# Counterexamples weigh at most so many times the matches; else the penalty would drown those out.
+_MAX_IMBALANCE = 20
+
+# From these odds on that two ids of a like name are one vendor, names need no second opinion.
+_TRUSTED_ODDS = 9
+
 
 def suggest_matches(
     directory: DataFrame,
@@ -36,22 +59,24 @@ def suggest_matches(
     """
     known = merges.where(F.col("merged_at") < midnight(cutoff))
     vendors = materialize(_described(directory, invoices, known))
-    features = _pair_features(F.col("one"), F.col("other"))
-    pairs = _pairs(vendors, features)
-    # An id that is not merged yet may still be any namesake's partner, so it is no counterexample.
-    decided = vendors.where(F.col("surviving_vendor_id").isNotNull())
-    examples = materialize(_pairs(decided, features).distinct())
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    examples = materialize(_examples(vendors))
+    counts = dict(examples.groupBy("label").count().collect())
+    example_odds = counts.get(1, 1) / counts.get(0, 1)
+    weighted = _weigh_counterexamples(examples, min(1.0, _MAX_IMBALANCE * example_odds))
+    model = fit_log_odds(weighted, list(_pair_features(F.col("one"), F.col("other"))), _PENALTY)
+    pairs, log_odds = _candidates(vendors, model, min_score), model.of()
+    if len(counts) == 2:
+        log_odds = F.least(log_odds, _log_odds_without_names(pairs, examples, example_odds))
     both_ways = stacked(
         {VENDOR: F.col("one"), "match_vendor_id": F.col("other")},
         {VENDOR: F.col("other"), "match_vendor_id": F.col("one")},
     )
     best = (
-        with_probability(pairs, "match_score", examples, assembler, penalty=1e-3)
-        .where(F.col("match_score") > min_score)
+        pairs.withColumn("match_score", probability(log_odds))
         .select(both_ways, "match_score")
         .groupBy(VENDOR)
         .agg(F.max(F.struct("match_score", "match_vendor_id")).alias("best"))
+        .where(F.col("best.match_score") > min_score)
     )
     unmerged = vendors.where(F.col("is_merged").isNull()).join(best, VENDOR, "left")
     return unmerged.select(VENDOR, "best.match_vendor_id", "best.match_score")
@@ -60,29 +85,105 @@ def suggest_matches(
 def _described(directory: DataFrame, invoices: DataFrame, merges: DataFrame) -> DataFrame:
     """Each listed id with the words of its name, its billing, and what the merges say of it."""
     words = F.regexp_extract_all(F.lower("vendor_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    billing = invoices.groupBy(VENDOR).agg(
-        F.min("invoice_date").alias("first_date"),
-        F.max("invoice_date").alias("last_date"),
-        log_size(F.avg(F.abs("total_amount"))).alias("size"),
+    first_date, last_date = F.min("invoice_date"), F.max("invoice_date")
+    habits = named(
+        first_date=first_date,
+        last_date=last_date,
+        size=log_size(F.avg(F.abs("total_amount"))),
+        interval=log_size(F.try_divide(F.datediff(last_date, first_date), F.count("*") - 1)),
+        day=F.avg(F.dayofmonth("invoice_date")),
+        terms=F.avg(F.datediff("due_date", "invoice_date")),
+        period=F.avg(log_size(F.datediff("period_end_date", "period_start_date"))),
+        in_advance=F.avg((F.col("period_end_date") > F.col("invoice_date")).cast("int")),
     )
     named_ids = merges.select(F.explode(F.array("old_vendor_id", "new_vendor_id")).alias(VENDOR))
     return (
         directory.select(VENDOR, "category", F.array_distinct(words).alias("words"))
-        .join(billing, VENDOR, "left")
+        .join(invoices.groupBy(VENDOR).agg(*habits), VENDOR, "left")
         .join(named_ids.distinct().withColumn("is_merged", F.lit(True)), VENDOR, "left")
         .join(surviving_ids(merges).drop("hops"), VENDOR, "left")
     )
 
 
-def _pairs(vendors: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """Every two ids, once per word that they share; the ``label`` says if merges join them."""
+def _by_word(vendors: DataFrame) -> DataFrame:
+    """Each id once per ``word`` of its name, with the number of that word's ``holders``."""
+    rows = vendors.withColumn("word", F.explode("words"))
+    counts = rows.groupBy("word").agg(*named(row_count=F.count("*"), holders=F.count("*")))
+    return join_back(rows, counts, ["word"])
+
+
+def _examples(vendors: DataFrame) -> DataFrame:
+    """The pairs of merged ids to learn from.
+
+    A common word's ids are dealt into groups, vendor by vendor. That keeps every pair of one
+    vendor, while the counterexamples grow only in proportion to the ids.
+    """
+    # An id that is not merged yet may still be any namesake's partner, so it is no counterexample.
+    decided = vendors.where(F.col("surviving_vendor_id").isNotNull())
+    group = F.pmod(F.xxhash64("surviving_vendor_id"), F.ceil(F.col("holders") / _TRAINING_GROUP))
+    keyed = _by_word(decided).withColumn("key", F.concat_ws(" ", "word", group))
+    return _pairs(keyed).distinct()
+
+
+def _weigh_counterexamples(examples: DataFrame, weight: float) -> DataFrame:
+    return examples.withColumn("weight", F.when(F.col("label") == 0, weight).otherwise(1.0))
+
+
+def _candidates(vendors: DataFrame, model: LogOdds, min_score: float) -> DataFrame:
+    """Pairs that share a word, among them all that the model scores above ``min_score``.
+
+    Two ids meet under the rarest word that they share. Their rarer words are then not shared, which
+    bounds ``shared_words``; an id is filed under a word unless even the best case scores too low.
+    Ids with the same first word have a bound and keys of their own.
+    """
+    longest_pause = log_size(F.datediff(F.max("last_date"), F.min("first_date")))
+    spans = vendors.agg(*as_features({"size_difference": F.max("size"), "pause": longest_pause}))
+    largest = dict.fromkeys(model.weights, 1.0) | spans.first().asDict()
+    best_case = model.best_case(**largest | {"shared_words": F.col("most_shared")})
+
+    def may_match(same_first_word: float) -> Column:
+        return probability(model.of(**best_case | {"same_first_word": same_first_word})) > min_score
+
+    word, first_word, word_count = F.col("word"), F.col("words")[0], F.size("words")
+    by_rarity = Window.partitionBy(VENDOR, "words").orderBy("holders", "word")
+    from_here = by_rarity.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    bounds = {
+        "most_shared": (word_count - F.dense_rank().over(by_rarity) + 1) / word_count,
+        "may_share_first": F.bool_or(word == first_word).over(from_here),
+    }
+    keys = F.array(
+        F.when(may_match(0.0), word),
+        F.when(may_match(1.0) & F.col("may_share_first"), F.concat_ws(" ", first_word, word)),
+    )
+    keyed = _by_word(vendors).withColumns(bounds).withColumn("key", F.explode(keys))
+    return _pairs(keyed.where(F.col("key").isNotNull()).drop(*bounds))
+
+
+def _pairs(keyed: DataFrame) -> DataFrame:
+    """Every two ids, once per ``key`` that they share; the ``label`` says if merges join them."""
     one, other = F.col("one"), F.col("other")
-    return pairs_within(vendors.withColumn("word", F.explode("words")), "word", VENDOR).select(
-        *named(one=one[VENDOR], other=other[VENDOR], weight=1.0),
-        *as_features({"label": one.surviving_vendor_id == other.surviving_vendor_id, **features}),
+    label = one.surviving_vendor_id == other.surviving_vendor_id
+    both_unmerged = one.is_merged.isNull() & other.is_merged.isNull()
+    return pairs_within(materialize(keyed.where(F.col("holders") > 1)), "key", VENDOR).select(
+        *named(one=one[VENDOR], other=other[VENDOR], both_unmerged=both_unmerged),
+        *as_features({"label": label, **_pair_features(one, other), **_habit_features(one, other)}),
     )
 
 
+def _log_odds_without_names(pairs: DataFrame, examples: DataFrame, example_odds: float) -> Column:
+    """The highest log odds that a pair's billing allows, given how many namesakes there are."""
+    one, other = F.col("one"), F.col("other")
+    names = [*_pair_features(one, other), *_habit_features(one, other)]
+    features = [name for name in names if name not in _NAME_FEATURES]
+    evidence = fit_log_odds(_weigh_counterexamples(examples, example_odds), features, _PENALTY).of()
+    # Merged ids have partners for certain, and would overstate the odds for the others.
+    odds = likeliest_odds(pairs.where("both_unmerged"), evidence)
+    if odds >= _TRUSTED_ODDS:
+        return F.lit(math.inf)
+    # Evidence is only as strong as the examples called for, so it cannot make up for longer odds.
+    return evidence + math.log(max(odds, example_odds))
+
+
 def _pair_features(one: Column, other: Column) -> dict[str, Column]:
     """How two ids compare, whichever comes first."""
     shared = F.size(F.array_intersect(one.words, other.words))
@@ -100,3 +201,18 @@ def _pair_features(one: Column, other: Column) -> dict[str, Column]:
         # Without this, an id that has no invoices would seem to bill just like every other.
         "unbilled": unbilled,
     }
+
+
+def _habit_features(one: Column, other: Column) -> dict[str, Column]:
+    """The finer points in which two vendors of one name and category differ."""
+    return {
+        "unknown_category": one.category.isNull() | other.category.isNull(),
+        "both_unbilled": one.first_date.isNull() & other.first_date.isNull(),
+        "long_pause": F.pow(_pair_features(one, other)["pause"] / 2, 2),
+        "other_terms": one.terms != other.terms,
+        "terms_difference": log_size(one.terms - other.terms),
+        "day_difference": log_size(one.day - other.day),
+        "interval_difference": F.abs(one.interval - other.interval),
+        "period_difference": F.abs(one.period - other.period),
+        "advance_difference": F.abs(one.in_advance - other.in_advance),
+    }

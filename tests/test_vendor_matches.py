@@ -2,9 +2,13 @@
 
 from datetime import date, datetime
 from itertools import combinations
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from billsentry.models import vendor_matches
+from billsentry.models.fitting import LogOdds
 from billsentry.models.vendor_matches import suggest_matches
 from billsentry.operators import skew
 from billsentry.sources.schemas import VENDOR
@@ -49,6 +53,73 @@ def test_namesakes_hide_no_partner(matches, kind):
         assert (matches[old], matches[new]) == (new, old)
 
 
+def suggest_beside_merged(spark, directory, invoices, merged_vendors):
+    """The suggestions for some ids, beside vendors whose two ids are merged and bill alike."""
+    directory, invoices, merges = list(directory), list(invoices), []
+    for n in range(merged_vendors):
+        ids = {"old_vendor_id": f"known{n}-old", "new_vendor_id": f"known{n}-new"}
+        merges.append({"merge_id": n, "merged_at": datetime(2022, 1, 1), **ids})
+        for year, vendor in enumerate(ids.values(), 2020):
+            directory.append(listed(vendor, f"Known{n} Inc", f"kind{n % 4}"))
+            invoices += invoices_on(vendor, f"{year}-01-{n % 28 + 1}")
+    found = suggest_matches(
+        raw_frame(spark, "vendor_directory", directory),
+        typed_invoices(spark, invoices),
+        raw_frame(spark, "vendor_merges", merges),
+        date(2023, 1, 1),
+    )
+    return dict(rows_of(found, VENDOR, "match_vendor_id"))
+
+
+def listed(vendor, name, category="kind0"):
+    return {VENDOR: vendor, "vendor_name": name, "category": category}
+
+
+def test_a_word_in_every_name_does_not_pair_all_ids(spark, monkeypatch):
+    pair_counts = []
+
+    def counted(*arguments):
+        pairs = skew.pairs_within(*arguments)
+        pair_counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(vendor_matches, "pairs_within", counted)
+    directory = [listed(str(n), f"Name{n // 2} Inc") for n in range(400)]
+    invoices = [row for n in range(400) for row in invoices_on(str(n), f"{2020 + n % 2}-01-05")]
+    found = suggest_beside_merged(spark, directory, invoices, merged_vendors=300)
+    assert 0 < sum(pair_counts) < 50_000
+    assert found == {str(n): str(n ^ 1) for n in range(400)}
+
+
+def test_namesakes_of_one_category_are_told_apart_by_their_billing(spark):
+    directory = [listed(str(n), f"Name{n // 2} Inc") for n in range(200)]
+    days = [f"{2020 + n % 2}-01-{25 if n >= 20 and n % 2 else 5}" for n in range(200)]
+    invoices = [row for n, day in enumerate(days) for row in invoices_on(str(n), day)]
+    found = suggest_beside_merged(spark, directory, invoices, merged_vendors=30)
+    assert found == {str(n): str(n ^ 1) if n < 20 else None for n in range(200)}
+
+
+@pytest.mark.parametrize("first, shared, pause", [(6, -1, 0), (2, 6, 0), (-1, 4, 0.4), (0, 0, 1)])
+def test_no_pair_that_scores_high_enough_is_left_out(spark, first, shared, pause):
+    random, words = Random(0), ["Inc"] * 9 + ["The"] * 5 + list("abcdefghijkl")
+    names = [" ".join(random.choices(words, k=random.randint(1, 5))) for _ in range(150)]
+    days = {str(n): f"{random.randint(2018, 2022)}-{random.randint(1, 12)}-1" for n in range(120)}
+    directory = [listed(str(n), name) for n, name in enumerate(names)]
+    vendors = vendor_matches._described(
+        raw_frame(spark, "vendor_directory", directory),
+        typed_invoices(spark, [row for each in days.items() for row in invoices_on(*each)]),
+        raw_frame(spark, "vendor_merges", []),
+    ).localCheckpoint()
+    weights = {"same_first_word": first, "shared_words": shared, "pause": pause}
+    model = LogOdds(-4.0, weights | {"size_difference": -1.0})
+    every = vendor_matches._pairs(vendor_matches._by_word(vendors).withColumn("key", F.col("word")))
+    expected, found = (
+        set(map(frozenset, rows_of(pairs.where(model.of() > 0), "one", "other")))
+        for pairs in (every, vendor_matches._candidates(vendors, model, 0.5))
+    )
+    assert expected and found == expected
+
+
 def test_tiles_hold_every_pair_of_a_group_once(spark, as_on_a_cluster):
     groups = {"large": range(200), "small": range(200, 203), "single": [203]}
     rows = [(key, n) for key, members in groups.items() for n in members]
