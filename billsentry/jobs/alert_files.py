@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billsentry.jobs.loading import quarantine_table
 from billsentry.operators.alerts import all_findings, findings_as_of
-from billsentry.operators.findings import ALERT_SCHEMA, numbered_alerts
+from billsentry.operators.findings import ALERT_COLUMNS, numbered_alerts
 from billsentry.session import run_together
 from billsentry.settings import STANDARD, RuleSettings
 from billsentry.sources.cleaning import accepted, screened_rows, set_aside
@@ -75,10 +75,12 @@ def run_uploads_job(
 
 
 def read_alerts_csv(spark: SparkSession, output_csv: str) -> DataFrame:
-    """The alerts that a run has written. Vendor alerts have an empty ``invoice_id``."""
-    schema = f"alert_id BIGINT, {ALERT_SCHEMA}"
-    alerts = spark.read.csv(output_csv, schema, header=True, escape='"', multiLine=True)
-    return alerts.fillna("", ["invoice_id"])
+    """The alerts that a run has written. Vendor alerts have an empty ``invoice_id``.
+
+    A few files can hold most of the alerts, so each is split among many tasks.
+    """
+    alerts = read_csv(spark, output_csv, ["alert_id", *ALERT_COLUMNS])
+    return alerts.withColumn("alert_id", alerts.alert_id.cast("bigint")).fillna("", ["invoice_id"])
 
 
 def rejects_table(spark: SparkSession, output_csv: str, kind: RecordKind) -> StoredTable:

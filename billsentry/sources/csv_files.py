@@ -33,11 +33,13 @@ def read_csv(
     rows = spark.read.csv(path, header=True, enforceSchema=False, escape=escape)
     if not rows.columns:
         return spark.range(0).select([F.lit(None).cast("string").alias(name) for name in if_empty])
-    lines = spark.read.text(path, lineSep="\n")
-    unfinished = lines.where(F.col("value").contains('"') & _ends_in_quotes(F.col("value"), escape))
+    # Like the CSV reader, this also ends a line at a lone carriage return.
+    parts = spark.read.text(path)
+    unfinished = parts.where(F.col("value").contains('"') & _ends_in_quotes(F.col("value"), escape))
     (files,) = unfinished.agg(F.collect_set(_FILE)).first()
     if not files:
         return rows
+    lines = spark.read.text(path, lineSep="\n")
     records = _joined_records(lines.where(F.col(_FILE).isin(files)), escape)
     in_other_file = ~rows.metadataColumn("_metadata").file_path.isin(files)
     return rows.where(in_other_file).union(_parsed(records, rows.columns, escape))

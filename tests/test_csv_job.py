@@ -93,6 +93,26 @@ def test_any_character_in_an_id_survives(spark, run, output, line_end):
     assert rows_of(read_alerts_csv(spark, str(output)), "invoice_id", VENDOR) == expected
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("vendor", [' "a", b ', "a\nb", "a\rb"])
+def test_one_file_of_alerts_is_read_back_by_many_tasks(spark, output, vendor):
+    # Made-up alerts, with ids that CSV has to quote.
+    alerts = [(n, "2020-1", f"From {vendor}", "type", "vendor", "", vendor) for n in range(300)]
+    written = spark.createDataFrame(alerts, ["alert_id", *ALERT_COLUMNS])
+    write_csv(written.coalesce(1), str(output))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read_back = read_alerts_csv(spark, str(output))
+        rows = read_back.withColumn("task", F.spark_partition_id()).collect()
+    assert read_back.dtypes == written.dtypes
+    assert_same_rows((row[:-1] for row in rows), alerts)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
+def test_a_quoted_carriage_return_survives_without_any_quoted_line_feed(spark, tmp_path):
+    path = write_input(tmp_path / "a.csv", 'a,b\n1,"x\ry"\n2,"z\r"\n')
+    assert rows_of(read_csv(spark, path, [])) == [("1", "x\ry"), ("2", "z\r")]
+
+
 def test_files_with_and_without_quoted_line_breaks_are_read_together(spark, tmp_path):
     write_input(tmp_path / "plain.csv", 'a,b\n1,"x, ""y"""\n')
     write_input(tmp_path / "broken.csv", 'a,b\r\n2,5" disk\r\n\r\n3,"\r\n\n""\n,\r"\r\n"4\n"')
