@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
+        # rows_moved reads the metrics of past stages, which Spark drops once it holds this many.
+        "spark.ui.retainedStages": "100000",
         "spark.log.level": "ERROR",
     }
     session = build_session("tests", "local[4]", settings)
