@@ -4,19 +4,21 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from billsentry.jobs.alert_history import AlertHistory
 from billsentry.jobs.alert_tables import backfill_alerts, monthly_alerts_table, store_alerts
 from billsentry.jobs.invoice_table import InvoiceTable
 from billsentry.jobs.spend_table import apply_delivery, vendor_month_table
 from billsentry.operators.accrual import accrual_findings
+from billsentry.operators.findings import ACCRUAL, FINDING_SCHEMA, MISSING_MONTH
 from billsentry.plans import stored, stored_sql
 from billsentry.sources.schemas import VENDOR
 from billsentry.sources.tables import read_invoices
 from billsentry.storage.tables import Step
 from tests.awkward import awkward_tables
 from tests.made_up import correction, invoice, raw_frame, typed_invoices, typed_lines, write_tables
-from tests.support import assert_matches_sql, rows_of, stopped_before_commit
+from tests.support import assert_matches_sql, rows_moved, rows_of, stopped_before_commit
 
 
 def accruals(spark, *bills):
@@ -83,6 +85,49 @@ def test_alerts_keep_their_ids_from_run_to_run(spark, tmp_path):
     assert ("b", "one") in rows_of(history.table.read(), VENDOR, "changed_by")
 
 
+def test_a_merge_compares_with_the_stored_alerts_once(spark, tmp_path):
+    def missed_january(vendors):
+        finding = {"rule_name": MISSING_MONTH.name, "alert_day": date(2020, 1, 1), "day_count": 31}
+        rows = [finding | {VENDOR: f"V{n}", "invoice_id": "", "usual_day": 1} for n in vendors]
+        return spark.createDataFrame(rows, FINDING_SCHEMA)
+
+    history = AlertHistory(spark, str(tmp_path))
+    history.merge(missed_january(range(100)), "one")
+    with rows_moved(spark) as moved:
+        history.merge(missed_january(range(1, 101)), "two")
+    # One pass over the 3,100 stored alerts compares them, and one finds the greatest id.
+    assert moved["read"] < 2.5 * 3100
+    assert rows_of(history.read().groupBy("status").agg(F.count("*"), F.min("alert_id"))) == [
+        ("new", 31, 3100),
+        ("unchanged", 3069, 31),
+        ("withdrawn", 31, 0),
+    ]
+
+
+def test_merges_of_no_findings_and_of_findings_with_nulls_or_copies(spark, tmp_path):
+    history, end = AlertHistory(spark, str(tmp_path)), date(2021, 1, 1)
+
+    def merge(run, *accrued):
+        finding = {"rule_name": ACCRUAL.name, "alert_day": date(2020, 1, 1), "day_count": 1}
+        rows = [finding | {VENDOR: "V", "invoice_id": i, "covered_through": e} for i, e in accrued]
+        history.merge(spark.createDataFrame(rows, FINDING_SCHEMA), run)
+        return rows_of(history.read(), "alert_id", "invoice_id", "status")
+
+    assert merge("one") == merge("two") == []
+    # A null id matches nothing, and an alert without an end has no text.
+    odd = [(None, end), ("copied", end), ("copied", end), ("no text", None)]
+    assert merge("three", *odd) == [(0, None, "new"), (1, "copied", "new"), (2, "no text", "new")]
+    assert merge("four", *odd) == [
+        (0, None, "withdrawn"),
+        (1, "copied", "unchanged"),
+        (2, "no text", "withdrawn"),
+        (3, None, "new"),
+    ]
+    before = rows_of(history.read().drop("status"))
+    assert [status for *_, status in merge("five")] == ["withdrawn"] * 4
+    assert rows_of(history.read().drop("status")) == before
+
+
 def test_corrections_may_come_in_any_batches_and_be_interrupted(spark, awkward_dir, tmp_path):
     table = InvoiceTable(spark, str(tmp_path))
     table.start_from(read_invoices(spark, awkward_dir))
