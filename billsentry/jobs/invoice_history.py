invoice_version_history: sort the events of ordinary invoices once

Symptom: All events were cached, range-sorted, written, counted and shuffled again three times over, which only an id with very many events needs.
Evidence: At ten times sf0.1 the query read 12,268,229 rows in 22 file scans and 42 stages, shuffled 477 MB and took 1,893 CPU s a GB.
Fix: The sample that finds the join's hot keys now also marks ids of over 10,000 events. with_predecessor and numbered_within take that mark, split only those ids among tasks, and share one shuffle and sort for the others.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 578 s, shuffle 3.71 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 9.21 -> 1.86 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 3508 -> 1780 s, shuffle 28.70 -> 8.94 GB, spill 0.00 -> 0.00 GB, read 55.22 -> 11.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 437 MB; with hot keys, at 1 GB of input CPU 1055 -> 504 s, shuffle 3.63 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 1.82 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 218 MB.

@@ -1,6 +1,7 @@
 """The stored history of invoices: each version, and from when to when it held.
 
-One id may have a large share of all events, so no step here is a window over an id.
+One id may have a large share of all events. Such ids are marked, and many tasks share their events;
+those of all other ids are sorted once, by id and time, to become versions.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from billsentry.functions.columns import named
 from billsentry.operators.corrections import usable_corrections
-from billsentry.operators.ordering import numbered_within, with_predecessor
+from billsentry.operators.ordering import large_groups, numbered_within, with_predecessor
 from billsentry.operators.skew import salted_join
 from billsentry.sources.schemas import INVOICE_COLUMNS
 from billsentry.storage.scratch import materialize
 from billsentry.storage.tables import Step, StoredTable
 
 _ID = ["invoice_id"]
+_TIME = ["valid_from"]
+_BUSY = "is_busy"
 
 
 def update_history(table: StoredTable, invoices: DataFrame, corrections: DataFrame) -> None:
@@ -25,7 +28,8 @@ def update_history(table: StoredTable, invoices: DataFrame, corrections: DataFra
     A late row can split or renumber old versions, so the history is made from all events.
     """
     events = materialize(invoice_events(invoices, corrections))
-    step = Step.of("events", events)
+    # The mark comes from a sample, so it may differ between two runs over the same rows.
+    step = Step.of("events", events.drop(_BUSY))
     if not table.includes(step):
         table.replace(versions_from(events), step)
 
@@ -34,37 +38,41 @@ def invoice_events(invoices: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per id and instant, the ``values`` that the invoice has from then on; null after a void.
 
     Once an invoice has been corrected, further deliveries of it no longer count. Of events at one
-    instant, the greatest ``correction_id`` decides, or else the greatest values.
+    instant, the greatest ``correction_id`` decides, or else the greatest values. ``is_busy`` marks
+    the ids with too many events for one window.
     """
     values, usable = F.struct(*INVOICE_COLUMNS[1:]), usable_corrections(corrections)
     first_changes = usable.groupBy(_ID).agg(F.min("changed_at").alias("first_change"))
     arrivals = invoices.select(*_ID, *named(valid_from=F.col("received_at"), values=values))
     is_too_late = F.coalesce(F.col("valid_from") >= F.col("first_change"), F.lit(False))
     changes = named(valid_from=F.col("changed_at"), values=F.when(~F.col("voided"), values))
+    busy = large_groups(arrivals.select(_ID).union(usable.select(_ID)), _ID)
     return (
-        salted_join(arrivals, first_changes, _ID, "left")
+        salted_join(arrivals, first_changes, _ID, "left", hot=busy)
         .where(~is_too_late)
         .unionByName(usable.select(*_ID, "correction_id", *changes), allowMissingColumns=True)
         .groupBy(*_ID, "valid_from")
         .agg(F.max(F.struct("correction_id", "values")).alias("deciding"))
-        .select(*_ID, "valid_from", "deciding.*")
+        .join(F.broadcast(busy), _ID, "left")
+        .select(*_ID, "valid_from", "deciding.*", F.col("_tasks").isNotNull().alias(_BUSY))
     )
 
 
 def versions_from(events: DataFrame) -> DataFrame:
     """One row per longest stretch of time in which an invoice is present with the same values."""
     turns = (
-        with_predecessor(events, _ID, ["valid_from"])
+        with_predecessor(events, _ID, _TIME, large=_BUSY)
         .where(~F.col("values").eqNullSafe(F.col("predecessor.values")))
-        .select(*events.columns, F.expr("TIMESTAMP_NTZ '2000-01-01' - valid_from").alias("age"))
+        .select(*events.columns)
     )
-    # In the order of age, a turn's predecessor is the one that ends it.
+    # Going backwards, a turn's predecessor is the one that ends it. One without a time has no end.
+    end = F.when(F.col("valid_from").isNotNull(), F.col("predecessor.valid_from"))
     stretches = (
-        with_predecessor(turns, _ID, ["age"])
+        with_predecessor(turns, _ID, _TIME, backwards=True, large=_BUSY)
         .where(F.col("values").isNotNull())
-        .select(*events.columns, F.col("predecessor.valid_from").alias("valid_to"))
+        .select(*events.columns, end.alias("valid_to"))
     )
     number = F.col("version_number").cast("int")
-    return numbered_within(stretches, _ID, ["valid_from"], "version_number", start=1).select(
+    return numbered_within(stretches, _ID, _TIME, "version_number", start=1, large=_BUSY).select(
         *_ID, number, "valid_from", "valid_to", "values.*", "correction_id"
     )

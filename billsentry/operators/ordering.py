@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billsentry.functions.columns import ColumnOrName, constant, named
-from billsentry.operators.skew import join_back
+from billsentry.operators.skew import ROWS_PER_TASK, hot_keys, join_back
+from billsentry.session import default_settings
 from billsentry.storage.scratch import cached, materialize
 
 ROWS_PER_BLOCK = 10_000
@@ -32,19 +33,43 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -
         return numbered_in_place(ranged, order, name, start)
 
 
+def large_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``hot_keys``, where a key is hot beyond one block unless the session has its own limit."""
+    with default_settings(rows.sparkSession, {ROWS_PER_TASK: str(ROWS_PER_BLOCK)}):
+        # Written down, so that each use is one small scan.
+        return materialize(hot_keys(rows, group))
+
+
 def numbered_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, start: int = 0
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    start: int = 0,
+    *,
+    large: str | None = None,
 ) -> DataFrame:
     """Like ``numbered``, but each group counts from ``start``. Null keys form a group too.
 
-    Unlike a window's ``row_number``, this lets many tasks share a large group.
+    Unlike a window's ``row_number``, this lets many tasks share a large group. ``large`` may name
+    a column that is true for all rows of such groups and false for the others, which then take
+    only one shuffle.
     """
-    # Inside a struct, a null equals itself in a join.
-    placed = numbered(rows, [*group, *order], "_overall").withColumn("_group", F.struct(*group))
-    firsts = placed.groupBy("_group").agg(*named(row_count=F.count("*"), _first=F.min("_overall")))
-    number = F.zeroifnull(F.col("_overall") - F.col("_first")) + start
-    with_firsts = join_back(placed, firsts.where(F.col("row_count") > 1), ["_group"], "left")
-    return with_firsts.select(number.alias(name), *rows.columns)
+
+    def whole(part: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+        return part.select((place - 1 + start).alias(name), *rows.columns)
+
+    def shared(part: DataFrame) -> DataFrame:
+        # Inside a struct, a null equals itself in a join.
+        placed = numbered(part, [*group, *order], "_overall").withColumn("_group", F.struct(*group))
+        summary = named(row_count=F.count("*"), _first=F.min("_overall"))
+        firsts = placed.groupBy("_group").agg(*summary)
+        number = F.zeroifnull(F.col("_overall") - F.col("_first")) + start
+        with_firsts = join_back(placed, firsts.where(F.col("row_count") > 1), ["_group"], "left")
+        return with_firsts.select(number.alias(name), *rows.columns)
+
+    return _by_group_size(rows, large, whole, shared)
 
 
 @contextmanager
@@ -70,7 +95,8 @@ def numbered_in_place(
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
     number = constant(list(firsts), "array<bigint>")[partition] + F.col("_place") % (1 << _ROW_BITS)
-    return placed.select(number.alias(name), *rows.columns)
+    # Once Spark knows that there are no rows, it plans no scans or shuffles for them.
+    return (placed if sizes else placed.limit(0)).select(number.alias(name), *rows.columns)
 
 
 def with_predecessor(
@@ -78,20 +104,54 @@ def with_predecessor(
     group: Sequence[str],
     order: Sequence[str],
     rows_per_block: int = ROWS_PER_BLOCK,
+    *,
+    backwards: bool = False,
+    large: str | None = None,
 ) -> DataFrame:
     """Add ``predecessor``: the row before in its group, as a struct; null for a group's first.
 
-    All rows are numbered and cut into blocks of equal size. Each block borrows the last row of the
+    The rows are numbered and cut into blocks of equal size. Each block borrows the last row of the
     one before it, so that no window ever holds more than one block, however large a group is.
+
+    Args:
+        backwards: Go through the order from its end, without sorting the other way.
+        large: A column that is true for all rows of the ``large_groups`` and false for the others.
+            Those need no numbers or blocks, and calls in a row share one shuffle and sort for them.
     """
-    before = F.lag(F.struct(*rows.columns))
-    own_block = F.floor(F.col("_number") / rows_per_block)
-    successors_block = F.floor((F.col("_number") + 1) / rows_per_block)
-    in_block = Window.partitionBy("_block", *group).orderBy("_number")
-    return (
-        numbered(rows, [*group, *order], "_number")
-        .withColumn("_block", F.explode(F.sequence(own_block, successors_block)))
-        .withColumn("predecessor", before.over(in_block))
-        .where(F.col("_block") == own_block)
-        .drop("_number", "_block")
-    )
+    step = -1 if backwards else 1
+
+    def before(window: WindowSpec) -> Column:
+        # A struct made ahead of the window would have every row shuffled and sorted twice over.
+        fields = (F.lag(name, step).over(window).alias(name) for name in rows.columns)
+        return F.when(F.lag(F.lit(True), step).over(window), F.struct(*fields))
+
+    def whole(part: DataFrame) -> DataFrame:
+        return part.withColumn("predecessor", before(Window.partitionBy(*group).orderBy(*order)))
+
+    def shared(part: DataFrame) -> DataFrame:
+        own_block = F.floor(F.col("_number") / rows_per_block)
+        successors_block = F.floor((F.col("_number") + step) / rows_per_block)
+        in_block = Window.partitionBy("_block", *group).orderBy("_number")
+        return (
+            numbered(part, [*group, *order], "_number")
+            .withColumn("_block", F.explode(F.sequence(own_block, successors_block)))
+            .withColumn("predecessor", before(in_block))
+            .where(F.col("_block") == own_block)
+            .drop("_number", "_block")
+        )
+
+    return _by_group_size(rows, large, whole, shared)
+
+
+def _by_group_size(
+    rows: DataFrame,
+    large: str | None,
+    whole: Callable[[DataFrame], DataFrame],
+    shared: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Groups known to be small are taken ``whole`` by one task; the others are ``shared``."""
+    if large is None:
+        return shared(rows)
+    # With the mark as a constant, a later call's filter on it drops the other half of the plan.
+    of_small = whole(rows.where(~F.col(large))).withColumn(large, F.lit(False))
+    return of_small.union(shared(rows.where(F.col(large))).withColumn(large, F.lit(True)))

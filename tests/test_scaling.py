@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from billsentry.operators.findings import daily, numbered_daily, with_alert_ids
-from billsentry.operators.ordering import numbered, numbered_within, with_predecessor
+from billsentry.operators.ordering import large_groups, numbered, numbered_within, with_predecessor
 from billsentry.operators.skew import ROWS_PER_TASK, hot_keys, join_back, salted_join, spread_by
 from billsentry.plans import alerts, estimates, intake, invoices, vendors
 from billsentry.query import queries_of
@@ -143,6 +143,28 @@ def test_predecessors_in_blocks_equal_those_of_a_window(skewed):
     assert largest_share(in_blocks.where(F.col("predecessor").isNotNull())) < 2 / TASKS
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_marking_the_large_groups_changes_no_predecessor_and_spreads_them(skewed, backwards):
+    rows = skewed.withColumns({"key": F.nullif("key", F.lit(1)), "large": F.col("key") == 0})
+    in_order = Window.partitionBy("key").orderBy(F.desc("id") if backwards else "id")
+    expected = rows.withColumn("predecessor", F.lag(F.struct(*rows.columns)).over(in_order))
+    result = with_predecessor(rows, ["key"], ["id"], 100, backwards=backwards, large="large")
+    assert rows_of(result) == rows_of(expected)
+    assert largest_share(result.where(F.col("predecessor").isNotNull())) < 2 / TASKS
+
+
+def test_marking_the_large_groups_changes_no_number(skewed):
+    rows = skewed.withColumns({"key": F.nullif("key", F.lit(1)), "large": F.col("key") == 0})
+    marked = numbered_within(rows, ["key"], ["id"], "number", start=5, large="large")
+    unmarked = numbered_within(rows, ["key"], ["id"], "number", start=5)
+    assert (marked.dtypes, rows_of(marked)) == (unmarked.dtypes, rows_of(unmarked))
+
+
+def test_a_group_is_large_beyond_one_block(spark):
+    rows = spark.range(32_000).withColumn("key", F.floor(F.col("id") / 30_000))
+    assert rows_of(large_groups(rows, ["key"]), "key") == [(0,)]
+
+
 @pytest.mark.parametrize("query", queries_of(alerts, estimates, invoices, vendors).values())
 def test_no_plan_pairs_all_rows_uses_one_task_or_runs_python(spark, empty_dir, query):
     plan = whole_plan(query, spark, empty_dir)

@@ -164,6 +164,43 @@ def test_unusable_corrections_are_quarantined_once(spark, tmp_path):
     ]
 
 
+def test_a_history_is_made_without_writing_its_events_again_and_again(spark, tmp_path):
+    bills = [invoice(f"V{n}", "2020-01-01") for n in range(1000)]
+    data_dir = write_tables(tmp_path, {"invoices": bills, "invoice_corrections": []})
+    with rows_moved(spark) as moved:
+        history = stored.invoice_version_history(spark, data_dir)
+    # The invoices and the events are each read twice; the events and the versions are written.
+    assert moved == {"read": 4000, "written": 2000}
+    assert history.count() == 1000
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("copies", [1, 12], ids=["ordinary id", "busy id"])
+def test_a_history_of_copies_voids_and_rows_without_id_or_time(spark, tmp_path, copies):
+    day = {number: datetime(2020, 1, number) for number in range(1, 7)}
+
+    def bill(time, amount, invoice_id="x"):
+        return invoice("V", "2020-01-01", amount, invoice_id=invoice_id, received_at=time)
+
+    bills = [bill(day[1], 5), bill(day[2], 5), bill(day[3], 6), bill(None, 7), bill(day[6], 8)]
+    feed = [
+        correction(1, "x", None, bill(None, 4)),
+        correction(2, "x", day[4]),
+        correction(3, "x", day[5], bill(None, 6)),
+        correction(4, None, day[5], bill(None, 9)),
+        correction(5, "only voided", day[1]),
+    ]
+    rows = {"invoices": [*bills, bill(day[1], 9, None)], "invoice_corrections": feed}
+    data_dir = write_tables(tmp_path, {name: table * copies for name, table in rows.items()})
+    history = stored.invoice_version_history(spark, data_dir)
+    assert rows_of(history, "version_number", "valid_from", "valid_to", "total_amount") == [
+        (1, None, None, 4),
+        (2, day[1], day[3], 5),
+        (3, day[3], day[4], 6),
+        (4, day[5], None, 6),
+    ]
+
+
 def test_a_restart_goes_on_with_the_first_unfinished_delivery(spark, awkward_dir, tmp_path):
     path = str(tmp_path / "spend")
     with stopped_before_commit("spend", after=2):
