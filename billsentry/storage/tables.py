@@ -316,6 +316,8 @@ class KeyedTable(StoredTable):
 
     def _newest(self, changes: DataFrame, folders: Sequence[str]) -> DataFrame:
         """Of each key, the rows in the newest of the folders that has any."""
+        if len(folders) == 1:
+            return changes
         newest_first = constant([_id_of(folder) for folder in reversed(folders)], "array<string>")
         age = F.array_position(newest_first, F.col(_CHANGE))
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(age))

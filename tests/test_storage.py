@@ -112,6 +112,14 @@ def test_replacing_months_leaves_the_files_of_other_months_alone(spark, tmp_path
     assert plan_of(table.read()).count("FileScan") == 1
 
 
+def test_a_single_change_is_read_without_ranking_its_rows(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(pairs((None, 0), (1, 1), (2, 2), (3, 3)))
+    table.upsert(pairs((None, 9), (1, None), (1, None), (4, 4)), clear=pairs((1, 0), (2, 0)))
+    assert rows_of(table.read()) == [(None, 0), (None, 9), (1, None), (1, None), (3, 3), (4, 4)]
+    assert "Window" not in plan_of(table.read())
+
+
 def test_stray_files_and_pruned_commits_do_no_harm(spark, tmp_path, pairs):
     table = StoredTable(spark, str(tmp_path))
     for value in range(3):
